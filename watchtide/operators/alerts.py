@@ -74,14 +74,17 @@ def escalated_windows(alerts: DataFrame) -> DataFrame:
 def episodes(alerts: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
     """Merges the alerts of a series that follow each other within ``gap`` into one item."""
     start, end = F.min("window_start"), F.max("window_end")
+    windows = alerts.groupBy(*WINDOW_KEY).agg(
+        end.alias("window_end"), F.min("escalated_at").alias("escalated_at")
+    )
     return (
-        by_episode(alerted_windows(alerts), SERIES, gap)
+        by_episode(windows, SERIES, gap)
         .agg(
             start.alias("episode_start"),
             end.alias("episode_end"),
             F.count("*").alias("windows"),
             elapsed(start, end, MINUTE).cast("long").alias("duration_minutes"),
-            F.min("first_escalated_at").alias("first_escalated_at"),
+            F.min("escalated_at").alias("first_escalated_at"),
         )
         .drop("session_window")
     )
