@@ -47,7 +47,8 @@ def assert_rows(result: DataFrame, expected, *columns: str) -> None:
 
 def run_sql(sql: str, extract_dir: str) -> pa.Table:
     """Runs DuckDB SQL with the tables of an extract as views."""
-    with duckdb.connect() as database:
+    # With several threads, DuckDB's range windows have given different results from run to run.
+    with duckdb.connect(config={"threads": "1"}) as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in EXTRACT_SCHEMAS:
             path = Path(extract_dir, f"{name}.parquet")

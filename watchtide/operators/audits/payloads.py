@@ -14,9 +14,19 @@ _DECLARED = {
     **{path: _JSON_TYPES[kind] for path, kind in leaf_types(PAYLOAD).items()},
 }
 
-# Any JSON string and, if it is the name of a string field, the quotes around that field's value.
-_INSIDE_QUOTES = r'(?:[^"\\]++|\\.)*+'
-_NAME_AND_QUOTES = rf'("{_INSIDE_QUOTES}")(?:(\s*+:\s*+"){_INSIDE_QUOTES}("))?'
+# Only valid string contents match, so that blanking them cannot repair a broken message.
+_CONTENTS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+# Any string and, if it names a string field, the quotes around that field's value.
+_NAME_AND_QUOTES = rf'("{_CONTENTS}")(?:(\s*+:\s*+"){_CONTENTS}("))?'
+# Everything up to the next digits that decide neither validity nor whether 32 bits suffice.
+_UP_TO_PLAIN_DIGITS = rf'\G((?:"{_CONTENTS}"|[^"\d]++|(?<!\.)(?:0\d*+|\d{{10,}}+))*+)\d++'
+
+
+def _shape(value: Column) -> Column:
+    """A message with its string values blanked and its ordinary digits replaced by 1."""
+    text = F.try_validate_utf8(value.cast("string"))
+    blanked = F.regexp_replace(text, _NAME_AND_QUOTES, "$1$2$3")
+    return F.regexp_replace(blanked, _UP_TO_PLAIN_DIGITS, r"$1\1")
 
 
 def _fields(text: Column) -> Column:
@@ -44,20 +54,26 @@ def _json_type(value: Column) -> Column:
 def schema_drift(records: DataFrame) -> DataFrame:
     """Fields that the layout lacks or types differently, how often and since when they came.
 
-    Spark hands out every JSON value as text, in which ``"7"`` and ``7`` look alike. Blanking the
-    strings first tells them apart, and spares the later steps their long contents.
+    Messages are reduced to their shapes, of which there are few, and only those are parsed. In a
+    shape every string is empty, which also tells ``"7"`` from ``7`` after Spark has turned both
+    into text.
     """
-    skeleton = F.regexp_replace(F.col("record_value").cast("string"), _NAME_AND_QUOTES, "$1$2$3")
+    shapes = records.groupBy(_shape(F.col("record_value")).alias("record_value")).agg(
+        F.count("*").alias("records"),
+        F.min("broker_time").alias("first_seen"),
+        F.max("broker_time").alias("last_seen"),
+    )
+    sightings = ["records", "first_seen", "last_seen"]
     top_level = (
-        decode_records(records)
+        decode_records(shapes)
         .where("well_formed")
-        .select("broker_time", F.explode(_fields(skeleton)).alias("top"))
+        .select(*sightings, F.explode(_fields(F.col("record_value"))).alias("top"))
     )
     name, value = F.col("top.key"), F.col("top.value")
     inside = F.when(name.isin(_SECTIONS) & value.startswith("{"), _fields(value))
     fields = top_level.select(
         "*", F.posexplode(F.array_prepend(F.coalesce(inside, F.array()), F.col("top")))
-    ).select("broker_time", F.when(F.col("pos") > 0, name).alias("section"), "col.*")
+    ).select(*sightings, F.when(F.col("pos") > 0, name).alias("section"), "col.*")
 
     path = F.concat_ws(".", "section", "key")
     declarations = F.create_map(*[F.lit(text) for entry in _DECLARED.items() for text in entry])
@@ -70,8 +86,8 @@ def schema_drift(records: DataFrame) -> DataFrame:
         fields.where(finding.isNotNull())
         .groupBy(path.alias("path"), finding.alias("finding"), actual.alias("json_type"))
         .agg(
-            F.count("*").alias("records"),
-            F.min("broker_time").alias("first_seen"),
-            F.max("broker_time").alias("last_seen"),
+            F.sum("records").alias("records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )

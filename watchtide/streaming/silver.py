@@ -1,7 +1,11 @@
 """Cleaning: valid bronze events into the silver table, each id once."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,13 +17,25 @@ from watchtide.sources.tables import Table
 from watchtide.streaming.runtime import append_stream, for_each_batch, with_clock
 
 
+def _newest_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keeps one row per id of each Arrow batch: the newest, which is late only if all are."""
+    for batch in batches:
+        newest_first = pc.array_sort_indices(batch["event_time"], order="descending").to_numpy()
+        ids = batch["event_id"].dictionary_encode().indices.to_numpy()
+        _, firsts = np.unique(ids[newest_first], return_index=True)
+        yield batch.take(np.sort(newest_first[firsts]))
+
+
 def without_repeats(events: DataFrame, lateness: timedelta, forget_ids: bool) -> DataFrame:
     """Drops late rows and rows whose ``event_id`` was seen before.
 
     With ``forget_ids`` an id is remembered only for ``lateness``. State then stays level on an
     endless stream, at the price of letting through a repeat that claims a much later time.
+
+    Spark's streaming deduplication has no step before its shuffle, so all copies of an id that a
+    client sends without end would meet in one task. They are thinned out where they are read.
     """
-    clocked = with_clock(events, lateness)
+    clocked = with_clock(events.mapInArrow(_newest_copies, events.schema), lateness)
     if forget_ids:
         return clocked.dropDuplicatesWithinWatermark(["event_id"]).drop("clock")
     return clocked.dropDuplicates(["event_id"]).drop("clock")
