@@ -37,7 +37,7 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_rows(result: DataFrame, expected, *columns: str) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected, *columns: str) -> None:
     """Checks the whole result, or its ``columns``, against tuples."""
     actual, expected = rows_of(result, *columns), in_order(expected)
     for got, wanted in zip(actual, expected):
@@ -57,7 +57,7 @@ def run_sql(sql: str, extract_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, extract_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, extract_dir)
+def assert_matches_sql(actual: pa.Table, sql: str, extract_dir: str) -> None:
+    expected = run_sql(sql, extract_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(actual, rows_of(expected))

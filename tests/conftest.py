@@ -6,6 +6,8 @@ import pytest
 from watchtide.session import build_session
 from watchtide.sources.lakehouse import Lakehouse
 
+pytest.register_assert_rewrite("tests.compare", "tests.query_checks")
+
 
 @pytest.fixture(scope="session")
 def spark():

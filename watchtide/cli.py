@@ -87,13 +87,15 @@ class Call(Namespace):
         return self.time or datetime.now(timezone.utc)
 
     def tables(self, *arguments: str) -> list[Table]:
-        return [Table(self.spark, getattr(self, name), self.format) for name in arguments]
+        options = dict(self.source_option)
+        return [Table(self.spark, getattr(self, name), self.format, options) for name in arguments]
 
     def open_topic(self) -> Topic:
+        options = dict(self.source_option)
         if not self.topic.startswith(_KAFKA):
-            return FolderTopic(Table(self.spark, self.topic))
+            return FolderTopic(Table(self.spark, self.topic, stream_options=options))
         servers, name = self.topic.removeprefix(_KAFKA).split("/", 1)
-        return KafkaTopic(self.spark, servers, name, dict(self.kafka_option))
+        return KafkaTopic(self.spark, servers, name, options)
 
 
 Handler = Callable[[Call], StreamingQuery | None]
@@ -114,7 +116,8 @@ def command(usage: str) -> Callable[[Handler], Handler]:
 @command("chain topic root --time")
 def _chain(call: Call) -> None:
     """Catch up on every stage from the topic to the alerts."""
-    chain.run_chain(call.open_topic(), Lakehouse(call.spark, call.root, call.format), call.now)
+    lake = Lakehouse(call.spark, call.root, call.format, dict(call.source_option))
+    chain.run_chain(call.open_topic(), lake, call.now)
 
 
 @command("bronze topic bronze checkpoint --position --every")
@@ -326,7 +329,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     parser.add_argument("--format", default="parquet", help="the format of all tables")
     parser.add_argument("--conf", help="a Spark setting", **settings)
-    parser.add_argument("--kafka-option", help="an option of the Kafka connector", **settings)
+    parser.add_argument("--source-option", help="an option of the Kafka or file source", **settings)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (handler, arguments) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)

@@ -1,5 +1,7 @@
 """Column expressions. All of them are built from Spark's own functions and run in the JVM."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +10,8 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def given(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing a costly ``value`` once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]

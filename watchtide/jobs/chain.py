@@ -20,7 +20,10 @@ def run_chain(topic: Topic, lake: Lakehouse, run_time: datetime) -> None:
     checkpoint = lake.checkpoint
     start_bronze(topic, lake.bronze, checkpoint("bronze"), EARLIEST).awaitTermination()
     start_silver_by_arrival(lake.bronze, lake.silver, checkpoint("silver")).awaitTermination()
-    start_gold(lake.silver, lake.gold, checkpoint("gold"), exact_p95=True).awaitTermination()
+    # Nothing in the first backlog is late, so every reset clock would open a date folder of its own.
+    start_gold(
+        lake.silver, lake.gold, checkpoint("gold"), exact_p95=True, date_folders=False
+    ).awaitTermination()
     start_anomalies(lake.gold, lake.anomalies, checkpoint("anomalies"), HISTORY).awaitTermination()
     if lake.anomalies.location.exists():
         escalate(lake.anomalies, lake.alerts, run_time)

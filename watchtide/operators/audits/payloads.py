@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
+from watchtide.functions import given
 from watchtide.operators.codec import decode_records
 from watchtide.schemas import DOUBLE, INT, PAYLOAD, TEXT, leaf_types
 
@@ -36,7 +37,7 @@ def _fields(text: Column) -> Column:
     def last_of_each_name(fields: Column) -> Column:
         return F.filter(fields, lambda f, i: F.array_position(fields["key"], f["key"]) == i + 1)
 
-    return F.transform(F.array(F.reverse(entries)), last_of_each_name)[0]
+    return given(F.reverse(entries), last_of_each_name)
 
 
 def _json_type(value: Column) -> Column:

@@ -33,20 +33,24 @@ def median_outliers(minutes: DataFrame, threshold: float = ROBUST_THRESHOLD) ->
         .withColumn("median_value", median("observed", _SERIES_METRIC))
         .withColumn("distance", F.abs(F.col("observed") - F.col("median_value")))
     )
+    centre = F.struct("metric", "median_value", median("distance", _SERIES_METRIC).alias("mad"))
+    # One row per series, so that the minutes are joined once and not once per metric.
     centres = (
         with_ranks(distances, _SERIES_METRIC, "distance")
-        .select(*_SERIES_METRIC, "median_value", median("distance", _SERIES_METRIC).alias("mad"))
-        .distinct()
+        .select(*SERIES, centre.alias("centre"))
+        .groupBy(*SERIES)
+        .agg(F.collect_set("centre").alias("centres"))
     )
-    score = F.try_divide(_NORMAL_MAD * (F.col("observed") - F.col("median_value")), "mad")
+    observed = F.coalesce(*[F.when(F.col("metric") == m, F.col(m)) for m in MEASURES.values()])
+    score = F.try_divide(_NORMAL_MAD * (observed - F.col("median_value")), "mad")
     return (
-        _observations(minutes)
-        .join(centres, _SERIES_METRIC)
+        minutes.join(centres, list(SERIES))
+        .select("*", F.inline("centres"))
         .where(F.abs(score) > threshold)
         .select(
             *WINDOW_KEY,
             "metric",
-            F.col("observed").cast("double"),
+            observed.cast("double").alias("observed"),
             "median_value",
             "mad",
             score.alias("robust_score"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtide.defaults import FRESHNESS_LIMIT
+from watchtide.functions import given
 from watchtide.functions.time import MINUTE, elapsed, floor_to, instant, micros, parse_iso
 from watchtide.operators.primitives.joins import overall
 from watchtide.schemas import SERIES
@@ -46,7 +47,7 @@ def freshness_timeline(
     """
     last = (last_check - first_check) // every
     waited = F.ceil(elapsed(instant(first_check), parse_iso("ingest_ts"), every))
-    seen_from = F.when(waited <= last, F.greatest(waited, F.lit(0)))
+    seen_from = given(waited, lambda check: F.when(check <= last, F.greatest(check, F.lit(0))))
     arrivals = materialize(
         events.groupBy(F.col("geo.region").alias("region"), seen_from.alias("check")).agg(
             F.max("event_time").alias("newest")

@@ -1,5 +1,8 @@
 """The Spark session that the command line and the tests run on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -36,3 +39,17 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Changes a setting for the length of the block. Streams started inside it keep the value."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

@@ -1,6 +1,6 @@
 """The few file-system calls that jobs need, on whatever storage Hadoop can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -23,6 +23,13 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_read_by(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` come from files below this folder."""
+        uri = self._files.makeQualified(self._path).toUri()
+        # As one text, because fetching the names singly takes a call into the JVM for each.
+        inputs = self._spark._jvm.java.util.Arrays.toString(rows._jdf.inputFiles())
+        return f"//{uri.getRawAuthority() or ''}{uri.getRawPath()}/" in inputs
+
     def count(self, pattern: str) -> int:
         """How many direct children match the glob ``pattern``."""
         return len(self._matches(pattern))

@@ -1,5 +1,7 @@
 """The standard arrangement of tables and stream checkpoints under one root folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from watchtide.sources.scratch import scratch_folder
@@ -9,10 +11,17 @@ from watchtide.sources.tables import Table
 class Lakehouse:
     """Names every layer's table below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, table_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        table_format: str = "parquet",
+        stream_options: Mapping[str, str] | None = None,
+    ):
         self._spark = spark
         self._root = root
         self._format = table_format
+        self._stream_options = stream_options or {}
         self.bronze = self.table("bronze")
         self.quarantine = self.table("quarantine")
         self.silver = self.table("silver")
@@ -27,7 +36,7 @@ class Lakehouse:
         return cls(spark, scratch_folder(spark))
 
     def table(self, name: str) -> Table:
-        return Table(self._spark, f"{self._root}/{name}", self._format)
+        return Table(self._spark, f"{self._root}/{name}", self._format, self._stream_options)
 
     def checkpoint(self, stream: str) -> str:
         return f"{self._root}/checkpoints/{stream}"

@@ -1,7 +1,7 @@
 """A stored table, and the ways in which jobs read and write one."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -26,7 +26,8 @@ class TableLayoutError(ValueError):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(nulls).limit(0)
 
 
 @dataclass(frozen=True)
@@ -34,12 +35,14 @@ class Table:
     """A table at ``path``, in one of Spark's file formats or, given its connector, ``delta``.
 
     Reads take a declared schema. That spares a pass over the file footers, and rows that were
-    written before a column existed show it as null.
+    written before a column existed show it as null. ``stream_options`` go to the stream reader;
+    ``maxBytesPerTrigger``, for one, cuts a backlog into batches.
     """
 
     spark: SparkSession
     path: str
     format: str = "parquet"
+    stream_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def location(self) -> Location:
@@ -83,11 +86,9 @@ class Table:
             .drop(DATE_FOLDER)
         )
 
-    def read_stream(self, schema: StructType, max_files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self, schema: StructType) -> DataFrame:
         """The rows of the table, old and new, as a stream."""
-        reader = self.spark.readStream
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = self.spark.readStream.options(**self.stream_options)
         path = self.path
         if self.location.is_file():
             # A file stream takes a folder or a glob, but not the name of one file.
@@ -121,7 +122,7 @@ class Table:
 
     def replace(self, rows: DataFrame, dated_by: str | None = None) -> None:
         """Replaces rows and schema of the table; in date folders if ``dated_by`` names a time."""
-        self._require_table_or_nothing()
+        self._require_replaceable(rows)
         writer = _by_date(rows, dated_by) if dated_by else rows.write
         self._overwrite(writer.option("overwriteSchema", True), "static")
 
@@ -177,17 +178,17 @@ class Table:
             wanted = f"folders by {column}" if column else f"a folder of {self.format} files"
             raise TableLayoutError(f"{self.path} must hold nothing but {wanted}")
 
-    def _require_table_or_nothing(self) -> None:
+    def _require_replaceable(self, rows: DataFrame) -> None:
         """Guards against a mistyped path, whose contents an overwrite would destroy."""
         location = self.location
+        if self._is_delta or not location.exists():
+            return
         self._require_no_stream(location)
-        fitting = location.count("[!_.]*=*") + location.count(f"part-*.{self._file_suffix}")
+        fitting = location.count("[!_.]*=*") + location.count(f"part-*.{self.format}")
         if location.is_file() or location.count("[!_.]*") > fitting:
-            raise TableLayoutError(f"{self.path} holds something else than one table")
-
-    @property
-    def _file_suffix(self) -> str:
-        return "parquet" if self._is_delta else self.format
+            raise TableLayoutError(f"{self.path} holds something other than one table")
+        if location.is_read_by(rows):
+            raise TableLayoutError(f"{self.path} cannot be replaced by rows that are read from it")
 
     def _require_no_stream(self, location: Location) -> None:
         if location.count("_spark_metadata"):

@@ -11,8 +11,9 @@ from watchtide.functions.events import FLAT_EVENT, is_type
 from watchtide.functions.time import MILLISECOND, floor_to, interval, shift
 from watchtide.operators.behaviour.conversion import with_conversion
 from watchtide.schemas import DOUBLE, EVENT, LONG, TEXT, TIME, layout
+from watchtide.session import setting
 from watchtide.sources.tables import Table
-from watchtide.streaming.runtime import CarriedTable, append_stream, for_each_batch, starting_with
+from watchtide.streaming.runtime import CarriedTable, append_stream, for_each_batch
 
 VISIT = layout(
     user_id=TEXT,
@@ -59,7 +60,7 @@ def start_visits(
             F.avg("latency_ms").alias("avg_latency_ms"),
         )
     )
-    with starting_with(silver.spark, _MERGE_BEFORE_SHUFFLE, "true"):
+    with setting(silver.spark, _MERGE_BEFORE_SHUFFLE, "true"):
         return append_stream(closed.select(VISIT.names), visits, checkpoint, every)
 
 

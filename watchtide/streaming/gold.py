@@ -34,12 +34,14 @@ def start_gold(
     length: timedelta = MINUTE,
     lateness: timedelta = ALLOWED_LATENESS,
     exact_p95: bool = False,
+    date_folders: bool = True,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Event count, mean latency and p95 latency per window, feature and region.
 
     The p95 comes from a sketch of fixed size or, with ``exact_p95``, from a count per distinct
     latency. Either is merged before the shuffle, so a busy series costs no task extra.
+    ``date_folders`` lets backfills skip other days without opening their files.
     """
     if exact_p95:
         p95 = F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY latency_ms)").cast("int")
@@ -59,7 +61,7 @@ def start_gold(
         )
     )
     rows = with_window_end(windows, length).select(GOLD.names)
-    return append_stream(rows, gold, checkpoint, every, dated_by="window_start")
+    return append_stream(rows, gold, checkpoint, every, "window_start" if date_folders else None)
 
 
 def start_error_rates(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from watchtide.functions import given
 from watchtide.functions.time import instant
 from watchtide.sources.scratch import scratch_folder
 from watchtide.sources.tables import Table
@@ -20,7 +21,7 @@ from watchtide.sources.tables import Table
 
 def delivery_number(arrival: Column, cutoffs: Sequence[datetime]) -> Column:
     """1 before the first cutoff, 2 before the second, and so on. Unknown arrivals come last."""
-    passed = sum((arrival >= instant(cutoff)).cast("int") for cutoff in cutoffs)
+    passed = given(arrival, lambda at: sum((at >= instant(c)).cast("int") for c in cutoffs))
     return F.coalesce(passed, F.lit(len(cutoffs))) + 1
 
 

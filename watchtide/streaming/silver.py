@@ -36,9 +36,11 @@ def without_repeats(events: DataFrame, lateness: timedelta, forget_ids: bool) ->
     client sends without end would meet in one task. They are thinned out where they are read.
     """
     clocked = with_clock(events.mapInArrow(_newest_copies, events.schema), lateness)
-    if forget_ids:
-        return clocked.dropDuplicatesWithinWatermark(["event_id"]).drop("clock")
-    return clocked.dropDuplicates(["event_id"]).drop("clock")
+    drop_repeats = clocked.dropDuplicatesWithinWatermark if forget_ids else clocked.dropDuplicates
+    # The clock is never behind the event time, so this changes no value. It keeps the column in
+    # use: were it pruned away, the deduplication would no longer see which rows are late.
+    same_time = F.least("event_time", "clock")
+    return drop_repeats(["event_id"]).withColumn("event_time", same_time).drop("clock")
 
 
 def start_silver(
@@ -68,9 +70,7 @@ def start_silver_by_arrival(
     """
     copies = valid_events(bronze.read_stream(BRONZE))
     new_ids = without_repeats(copies.select("event_id", "event_time"), lateness, forget_ids)
-    marked = copies.unionByName(
-        new_ids.select("event_id", F.lit(True).alias("is_new")), allowMissingColumns=True
-    )
+    marked = copies.unionByName(new_ids.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
         by_id = batch.groupBy("event_id").agg(
