@@ -1,5 +1,6 @@
 """A logistic model of whether a minute belongs to a real incident."""
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ WEIGHTS = layout(input=TEXT, coefficient=DOUBLE, importance=DOUBLE)
 
 _INTERCEPT = "intercept"
 
+_log = logging.getLogger(__name__)
+
 
 def minute_inputs(minutes: DataFrame, baselines: DataFrame) -> DataFrame:
     """The ``INPUTS`` of each minute, from the baselines, itself and the hour before it."""
@@ -92,6 +95,8 @@ def _fit(examples: DataFrame, penalty: float) -> list[dict]:
 
     effects = [c * (spread or 0.0) for c, spread in zip(coefficients, spreads)]
     shares = [effect / (sum(effects) or 1.0) for effect in effects]
+    for meaning, share in zip(INPUTS.values(), shares):
+        _log.info("%3.0f%% of the incident model: %s", 100 * share, meaning)
     weights = [(_INTERCEPT, intercept, None), *zip(INPUTS, coefficients, shares)]
     return [dict(zip(WEIGHTS.names, weight)) for weight in weights]
 

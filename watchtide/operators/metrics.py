@@ -127,8 +127,10 @@ def daily_cube(events: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.sum("weight").alias("events"), F.sum("errors").alias("errors"), *_latency_figures())
     )
+    # With all cells of a user in one task, the eightfold rows are made distinct without a shuffle.
+    user_cells = flat.select(*finest, "user_id").distinct().repartition("event_date", "user_id")
     users = (
-        _in_every_subset(flat.select(*finest, "user_id").distinct())
+        _in_every_subset(user_cells)
         .groupBy(*keys)
         .agg(F.count_distinct("user_id").alias("users"))
     )
