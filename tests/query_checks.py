@@ -305,7 +305,8 @@ def ridge_multipliers(events: list[dict], dimensions) -> list[tuple]:
     design = np.array([[1.0, *(row[name] == value for name, value in levels)] for row in events])
     target = np.log1p([row["latency_ms"] for row in events])
     penalty = np.diag([0.0] + [1.0] * len(levels))
-    multipliers = np.exp(np.linalg.solve(design.T @ design + penalty, design.T @ target))
+    penalised = np.vstack([design, penalty]), np.append(target, np.zeros(len(penalty)))
+    multipliers = np.exp(np.linalg.lstsq(*penalised)[0])
     figures = zip([("intercept", None), *levels], design.sum(axis=0), multipliers.tolist())
     return [(*level, int(count), multiplier) for level, count, multiplier in figures]
 

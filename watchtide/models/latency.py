@@ -93,6 +93,21 @@ def _solve_iteratively(cells: DataFrame, levels: DataFrame) -> DataFrame:
     return state.select("level.*", "events", "coefficient")
 
 
+def _as_multipliers(solved: DataFrame) -> DataFrame:
+    """Moves the mean coefficient of each dimension into the intercept, and exponentiates.
+
+    In the exact solution those means are zero. Only the small penalty holds them there, so that is
+    where the floating-point error of very large sums ends up.
+    """
+    is_intercept = F.col("dimension") == _INTERCEPT
+    means = solved.where(~is_intercept).groupBy("dimension").agg(F.avg("coefficient")).collect()
+    correction = F.when(is_intercept, sum(mean for _, mean in means))
+    for dimension, mean in means:
+        correction = correction.when(F.col("dimension") == dimension, -mean)
+    multiplier = F.exp(F.col("coefficient") + correction)
+    return solved.withColumn("multiplier", multiplier).drop("coefficient")
+
+
 def latency_multipliers(
     events: DataFrame,
     dimensions: Sequence[str] = MODEL_DIMENSIONS,
@@ -120,5 +135,6 @@ def latency_multipliers(
         .withColumn("penalty", F.when(F.col("level.dimension") == _INTERCEPT, 0.0).otherwise(penalty))
     )
     few = levels.take(direct_limit + 1)
-    solved = _solve_directly(cells, few) if len(few) <= direct_limit else _solve_iteratively(cells, levels)
-    return solved.withColumn("multiplier", F.exp("coefficient")).drop("coefficient")
+    if len(few) <= direct_limit:
+        return _as_multipliers(_solve_directly(cells, few))
+    return _as_multipliers(_solve_iteratively(cells, levels))

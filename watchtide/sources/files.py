@@ -26,9 +26,8 @@ class Location:
     def is_read_by(self, rows: DataFrame) -> bool:
         """Whether ``rows`` come from files below this folder."""
         uri = self._files.makeQualified(self._path).toUri()
-        # As one text, because fetching the names singly takes a call into the JVM for each.
-        inputs = self._spark._jvm.java.util.Arrays.toString(rows._jdf.inputFiles())
-        return f"//{uri.getRawAuthority() or ''}{uri.getRawPath()}/" in inputs
+        inside = f"//{uri.getRawAuthority() or ''}{uri.getRawPath()}/"
+        return any(inside in name for name in rows.inputFiles())
 
     def count(self, pattern: str) -> int:
         """How many direct children match the glob ``pattern``."""
