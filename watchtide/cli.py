@@ -113,11 +113,11 @@ def command(usage: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@command("chain topic root --time")
+@command("chain topic root --time --forget-ids")
 def _chain(call: Call) -> None:
     """Catch up on every stage from the topic to the alerts."""
     lake = Lakehouse(call.spark, call.root, call.format, dict(call.source_option))
-    chain.run_chain(call.open_topic(), lake, call.now)
+    chain.run_chain(call.open_topic(), lake, call.now, call.forget_ids)
 
 
 @command("bronze topic bronze checkpoint --position --every")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from watchtide.functions.time import HOUR, floor_to, instant, read_iso
 from watchtide.jobs.alerts import replay_alerts
 from watchtide.operators.anomalies import score_within_day
-from watchtide.operators.backfill import rejected_requests, requested_hours
+from watchtide.operators.backfill import rejected_requests, requested_dates, requested_hours
 from watchtide.operators.metrics import hourly_from_minutes
 from watchtide.operators.primitives.timeline import dates_of, time_span
 from watchtide.schemas import ANOMALY, BACKFILL_REQUEST, GOLD, HOURLY
@@ -50,7 +50,8 @@ def backfill(
     affected = F.col("window_start").between(floor_to(instant(start), HOUR), instant(end))
     recomputed = hourly_from_minutes(minutes, weighted).where(affected)
     days = [day for day in hourly.folders(DATE_FOLDER) if str(first_day) <= day <= str(last_day)]
-    hourly.replace_dates(stored.where(~affected).unionByName(recomputed), "window_start", days)
+    kept = stored.where(~affected).drop(DATE_FOLDER)
+    hourly.replace_dates(kept.unionByName(recomputed), "window_start", days)
 
     scored = anomalies.read(ANOMALY) if anomalies else score_within_day(minutes)
     replay_alerts(scored, alerts, start, end, run_time)
@@ -64,8 +65,9 @@ def serve_requests(requests: Table, gold: Table, hourly: Table, rejected: Table)
     queue = requests.read(BACKFILL_REQUEST)
     rejected.replace(rejected_requests(queue))
 
-    minutes = gold.read_dated(GOLD, "window_start")
-    stored = hourly.read_dated(HOURLY, "window_start", missing_ok=True)
+    reach = requested_dates(queue)
+    minutes = gold.read_dates(GOLD, "window_start", *reach)
+    stored = hourly.read_dates(HOURLY, "window_start", *reach, missing_ok=True)
     starts = minutes.select("window_start").union(stored.select("window_start"))
     hours = materialize(requested_hours(queue, time_span(starts, "window_start")))
     days = dates_of(hours, "window_start")

@@ -11,7 +11,7 @@ from watchtide.streaming.gold import start_gold
 from watchtide.streaming.silver import start_silver_by_arrival
 
 
-def run_chain(topic: Topic, lake: Lakehouse, run_time: datetime) -> None:
+def run_chain(topic: Topic, lake: Lakehouse, run_time: datetime, forget_ids: bool = False) -> None:
     """Lets bronze, silver, gold and anomalies catch up in turn, then escalates.
 
     Every stage has its own checkpoint and handles only what is new to it, so the job can be
@@ -19,7 +19,9 @@ def run_chain(topic: Topic, lake: Lakehouse, run_time: datetime) -> None:
     """
     checkpoint = lake.checkpoint
     start_bronze(topic, lake.bronze, checkpoint("bronze"), EARLIEST).awaitTermination()
-    start_silver_by_arrival(lake.bronze, lake.silver, checkpoint("silver")).awaitTermination()
+    start_silver_by_arrival(
+        lake.bronze, lake.silver, checkpoint("silver"), forget_ids=forget_ids
+    ).awaitTermination()
     # Nothing in the first backlog is late, so every reset clock would open a date folder of its own.
     start_gold(
         lake.silver, lake.gold, checkpoint("gold"), exact_p95=True, date_folders=False

@@ -5,11 +5,13 @@ from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from watchtide.defaults import FRESHNESS_LIMIT
+from watchtide.functions.time import instant, utc_date
 from watchtide.operators.freshness import table_freshness
 from watchtide.schemas import TIME, layout
-from watchtide.sources.tables import Table
+from watchtide.sources.tables import DATE_FOLDER, Table
 
 # The column that tells how far each layer has got. Layers not named here hold events.
 _PROGRESS_COLUMNS = {"GOLD": "window_end", "ANOMALIES": "window_end", "HOURLY": "window_end"}
@@ -22,12 +24,19 @@ class UnhealthyLayerError(RuntimeError):
 def layer_freshness(
     layers: Mapping[str, Table], check_time: datetime, limit: timedelta = FRESHNESS_LIMIT
 ) -> DataFrame:
-    """One row per named layer. A table that was never written counts as empty."""
+    """One row per named layer. A table that was never written counts as empty.
+
+    If a table has rows within the limit, its newest is among them. Only an unhealthy table is
+    therefore read in full; in a healthy one, old folders and row groups are skipped.
+    """
+    cutoff = instant(check_time - limit)
     reports = []
     for layer, table in layers.items():
         column = _PROGRESS_COLUMNS.get(layer.upper(), "event_time")
-        times = table.read(layout(**{column: TIME}), missing_ok=True)
-        reports.append(table_freshness(times, layer, column, check_time, limit))
+        times = table.read_dated(layout(**{column: TIME}), column, missing_ok=True)
+        recent = times.where((F.col(DATE_FOLDER) >= utc_date(cutoff)) & (F.col(column) >= cutoff))
+        candidates = times if recent.isEmpty() else recent
+        reports.append(table_freshness(candidates, layer, column, check_time, limit))
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -1,13 +1,15 @@
 """Making sense of backfill requests that operators typed by hand."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtide.functions.time import parse_iso
+from watchtide.functions.time import parse_iso, utc_date
 from watchtide.operators.primitives.timeline import by_hour
 
 
-def _judged(requests: DataFrame) -> DataFrame:
+def _checked(requests: DataFrame) -> DataFrame:
     start, end = parse_iso("start_ts"), parse_iso("end_ts")
     reason = (
         F.when(start.isNull(), "unreadable_start")
@@ -17,16 +19,27 @@ def _judged(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"start": start, "end": end, "reason": reason})
 
 
+def _valid(requests: DataFrame) -> DataFrame:
+    return _checked(requests).where(F.col("reason").isNull())
+
+
 def rejected_requests(requests: DataFrame) -> DataFrame:
     """The requests that cannot be served, each with its ``reason``."""
-    return _judged(requests).where(F.col("reason").isNotNull()).drop("start", "end")
+    return _checked(requests).where(F.col("reason").isNotNull()).drop("start", "end")
+
+
+def requested_dates(requests: DataFrame) -> tuple[date, date]:
+    """The first and last date that valid requests reach; without any, a range that holds nothing."""
+    first, last = F.min(utc_date("start")), F.max(utc_date("end"))
+    earliest, latest = F.lit(date.min), F.lit(date.max)
+    bounds = F.greatest(F.least(first, latest), earliest), F.least(F.greatest(last, earliest), latest)
+    return tuple(_valid(requests).agg(*bounds).first())
 
 
 def requested_hours(requests: DataFrame, span: Column) -> DataFrame:
     """Each hour within ``span`` that valid requests touch, once however they overlap."""
-    valid = _judged(requests).where(F.col("reason").isNull())
     return (
-        by_hour(valid, "start", "end", span)
+        by_hour(_valid(requests), "start", "end", span)
         .groupBy(F.col("hour").alias("window_start"))
         .agg(F.count("*").alias("requests"), F.min("request_id").alias("first_request_id"))
     )

@@ -15,6 +15,7 @@ from watchtide.functions.time import DAY, HOUR, micros
 from watchtide.operators.metrics import in_windows
 from watchtide.operators.primitives.joins import join_null_safe, repeat_for_periods
 from watchtide.operators.primitives.quantiles import percentile, ranked_histogram
+from watchtide.sources.scratch import materialize
 
 _RELEASE = r"\A[0-9]{1,9}\.[0-9]{1,9}\.[0-9]{1,9}\z"
 
@@ -52,16 +53,15 @@ def error_rate_scores(
 
 def payment_total_scores(events: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Scores each region's hourly takings. An hour with traffic but no payment counts as zero."""
-    flat = in_windows(events, HOUR)
     amount = F.col("value")
-    takings = (
-        flat.where(is_type("payment") & (amount > 0) & (amount < float("inf")))
+    paid = F.when(is_type("payment") & (amount > 0) & (amount < float("inf")), amount)
+    takings = materialize(
+        in_windows(events, HOUR)
         .groupBy("window_start", "region")
-        .agg(F.count("*").alias("payments"), F.sum(amount).alias("total_value"))
-    )
-    grid = repeat_for_periods(
-        takings.select("region").distinct(), flat.select("window_start").distinct()
+        .agg(F.count(paid).alias("payments"), F.sum(paid).alias("total_value"))
     )
+    paying_regions = takings.where(F.col("payments") > 0).select("region").distinct()
+    grid = repeat_for_periods(paying_regions, takings.select("window_start").distinct())
     region = Window.partitionBy("region")
     return (
         join_null_safe(grid, takings, ["window_start", "region"], "left")

@@ -54,7 +54,7 @@ def backtest_thresholds(
     minutes: DataFrame, labels: DataFrame, thresholds: Sequence[float] = THRESHOLD_CHOICES
 ) -> DataFrame:
     """Precision and recall of the anomaly rule at each threshold, all from one pass."""
-    judged = with_incident_flag(score_within(minutes), labels, time_span(minutes, "window_start"))
+    labelled = with_incident_flag(score_within(minutes), labels, time_span(minutes, "window_start"))
     positive = F.col("is_incident")
 
     def outcome(threshold: float) -> Column:
@@ -70,7 +70,7 @@ def backtest_thresholds(
         )
 
     outcomes = F.array(*[outcome(threshold) for threshold in thresholds])
-    return judged.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+    return labelled.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
 
 
 def detection_delays(labels: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ WITH first_checkouts AS (
     WHERE event_type = 'checkout' AND session_id IS NOT NULL
     GROUP BY ALL
 ),
-judged AS (
+assessed AS (
     SELECT {{pays_in_time}} AS pays,
            (SELECT avg(e.metrics.latency_ms) FROM silver_events e
             WHERE e.session_id = c.session_id AND e.event_time <= c.event_time) AS latency
@@ -12,7 +12,7 @@ judged AS (
 )
 SELECT band_start_ms, count(*) AS sessions, count(*) FILTER (pays) AS converted,
        converted / sessions AS conversion_rate,
-       conversion_rate / nullif((SELECT avg(pays::INTEGER) FROM judged), 0) AS lift
-FROM judged
+       conversion_rate / nullif((SELECT avg(pays::INTEGER) FROM assessed), 0) AS lift
+FROM assessed
 ASOF JOIN (SELECT unnest([0, 100, 200, 300, 500, 1000, 2000]) AS band_start_ms) ON latency >= band_start_ms
 GROUP BY band_start_ms

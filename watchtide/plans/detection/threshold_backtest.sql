@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT coalesce(greatest(event_count_zscore, latency_zscore), 0) AS score,
            EXISTS (SELECT 1 FROM incident_labels l
                    WHERE l.feature = s.feature AND l.region = s.region
@@ -10,5 +10,5 @@ SELECT threshold, count(*) FILTER (positive AND score > threshold) AS true_posit
        count(*) FILTER (positive AND score <= threshold) AS false_negatives,
        true_positives / nullif(true_positives + false_positives, 0) AS flag_precision,
        true_positives / nullif(true_positives + false_negatives, 0) AS flag_recall
-FROM (SELECT unnest([2, 2.5, 3, 3.5, 4, 5])::DOUBLE AS threshold) LEFT JOIN judged ON true
+FROM (SELECT unnest([2, 2.5, 3, 3.5, 4, 5])::DOUBLE AS threshold) LEFT JOIN assessed ON true
 GROUP BY threshold

@@ -1,7 +1,9 @@
-"""Scratch space on the storage that all executors share."""
+"""Keeping intermediate results, in ways that survive the loss of an executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return str(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Caches ``rows`` for several actions inside the block. A lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes ``rows`` once into a scratch table and returns that table.
 

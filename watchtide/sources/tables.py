@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from watchtide.functions.time import instant, utc_date
 from watchtide.schemas import DATE, layout
 from watchtide.sources.files import Location
+from watchtide.sources.scratch import cached
 
 # The two columns by which tables are divided into folders.
 DATE_FOLDER = "event_date"
@@ -78,12 +79,12 @@ class Table:
     def read_dates(
         self, schema: StructType, time_column: str, first: date, last: date, missing_ok: bool = False
     ) -> DataFrame:
-        """The rows of a closed range of UTC dates. Other folders and row groups are skipped."""
-        bounds = instant(datetime.combine(first, time.min)), instant(datetime.combine(last, time.max))
+        """:meth:`read_dated` for a closed range of dates, skipping other folders and row groups."""
+        start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
         return (
             self.read_dated(schema, time_column, missing_ok)
-            .where(F.col(DATE_FOLDER).between(first, last) & F.col(time_column).between(*bounds))
-            .drop(DATE_FOLDER)
+            .where(F.col(DATE_FOLDER).between(first, last))
+            .where(F.col(time_column).between(instant(start), instant(end)))
         )
 
     def read_stream(self, schema: StructType) -> DataFrame:
@@ -101,8 +102,7 @@ class Table:
         """Adds rows in the layout that the table already has. No rows, no new files."""
         column = self.folder_column()
         self._require_layout(column)
-        rows = rows.persist()
-        try:
+        with cached(rows):
             if not rows.count():
                 return
             if column == DATE_FOLDER:
@@ -112,8 +112,6 @@ class Table:
             else:
                 writer = rows.hint("rebalance").write
             writer.option("mergeSchema", True).save(self.path, self.format, "append")
-        finally:
-            rows.unpersist()
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Adds a micro-batch in a folder of its own, which a retry of that batch fills anew."""

@@ -12,6 +12,7 @@ from watchtide.functions.time import MILLISECOND, floor_to, interval, shift
 from watchtide.operators.behaviour.conversion import with_conversion
 from watchtide.schemas import DOUBLE, EVENT, LONG, TEXT, TIME, layout
 from watchtide.session import setting
+from watchtide.sources.scratch import cached
 from watchtide.sources.tables import Table
 from watchtide.streaming.runtime import CarriedTable, append_stream, for_each_batch
 
@@ -92,12 +93,13 @@ def start_abandoned_checkouts(
     def decide(arrivals: DataFrame, batch_id: int) -> None:
         carried = undecided.before(batch_id)
         late = is_type("checkout") & (F.col("event_time") <= _watermark(carried, lateness))
-        steps = arrivals.where(~late.eqNullSafe(True)).unionByName(carried)
-        expired = (shift("event_time", deadline) < _watermark(steps, lateness)).eqNullSafe(True)
-
-        decided = with_conversion(steps.where(is_type("checkout") & expired), steps, deadline)
-        abandoned.append_batch(decided.where(~F.col("converted")).select(CHECKOUT.names), batch_id)
-        undecided.store(batch_id, steps.where(~expired))
+        with cached(arrivals.where(~late.eqNullSafe(True)).unionByName(carried)) as steps:
+            overdue = shift("event_time", deadline) < _watermark(steps, lateness)
+            expired = overdue.eqNullSafe(True)
+            decided = with_conversion(steps.where(is_type("checkout") & expired), steps, deadline)
+            unpaid = decided.where(~F.col("converted"))
+            abandoned.append_batch(unpaid.select(CHECKOUT.names), batch_id)
+            undecided.store(batch_id, steps.where(~expired))
 
     purchase_steps = (
         silver.read_stream(EVENT)

@@ -10,6 +10,7 @@ from watchtide.operators.codec import decode_records
 from watchtide.operators.quality import rejection_reason
 from watchtide.schemas import BRONZE, QUARANTINE
 from watchtide.sources.files import Location
+from watchtide.sources.scratch import cached
 from watchtide.sources.tables import Table
 from watchtide.sources.topics import EARLIEST, LATEST, Topic
 from watchtide.streaming.runtime import append_stream, for_each_batch
@@ -51,17 +52,14 @@ def start_quarantine(
 
     def split(records: DataFrame, batch_id: int) -> None:
         rejected = F.col("reason").isNotNull()
-        judged = (
+        checked = (
             decode_records(records)
             .withColumn("reason", rejection_reason())
             .withColumn("record_value", F.when(rejected, F.col("record_value")))
-            .persist()
         )
-        try:
-            accepted.append_batch(judged.where(~rejected).select(BRONZE.names), batch_id)
-            rejects = judged.where(rejected).select(QUARANTINE.names)
+        with cached(checked):
+            accepted.append_batch(checked.where(~rejected).select(BRONZE.names), batch_id)
+            rejects = checked.where(rejected).select(QUARANTINE.names)
             quarantine.append_batch(rejects.hint("rebalance"), batch_id)
-        finally:
-            judged.unpersist()
 
     return for_each_batch(topic.read_stream(EARLIEST), split, checkpoint, every)
