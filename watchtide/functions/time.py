@@ -5,7 +5,7 @@ machine's can change a result.
 """
 
 import re
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(zoned - EPOCH)))
 
 
+def calendar_day(day: date) -> Column:
+    """A date literal. Unlike ``lit``, it also takes the years before 1000 that reset clocks report."""
+    return F.date_from_unix_date(F.lit((day - EPOCH.date()).days))
+
+
 def shift(time: ColumnOrName, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 

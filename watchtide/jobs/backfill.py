@@ -16,7 +16,7 @@ from watchtide.operators.metrics import hourly_from_minutes
 from watchtide.operators.primitives.timeline import dates_of, time_span
 from watchtide.schemas import ANOMALY, BACKFILL_REQUEST, GOLD, HOURLY
 from watchtide.sources.scratch import materialize
-from watchtide.sources.tables import DATE_FOLDER, Table
+from watchtide.sources.tables import DATE_FOLDER, Table, on_dates
 
 
 def read_range(start_text: str, end_text: str) -> tuple[datetime, datetime]:
@@ -72,7 +72,7 @@ def serve_requests(requests: Table, gold: Table, hourly: Table, rejected: Table)
     hours = materialize(requested_hours(queue, time_span(starts, "window_start")))
     days = dates_of(hours, "window_start")
 
-    on_those_days = F.col(DATE_FOLDER).isin(days)
+    on_those_days = on_dates(days)
     kept = stored.where(on_those_days).drop(DATE_FOLDER).join(hours, "window_start", "anti")
     recomputed = hourly_from_minutes(minutes.where(on_those_days)).join(hours, "window_start", "semi")
     hourly.replace_dates(kept.unionByName(recomputed), "window_start", days)

@@ -9,7 +9,7 @@ from watchtide.operators.primitives.joins import join_null_safe
 from watchtide.operators.primitives.timeline import dates_of
 from watchtide.schemas import EVENT, GOLD, WINDOW_KEY
 from watchtide.sources.scratch import materialize
-from watchtide.sources.tables import DATE_FOLDER, Table
+from watchtide.sources.tables import Table, on_dates
 
 
 def repair_gold(late_events: DataFrame, silver: Table, gold: Table) -> DataFrame:
@@ -20,7 +20,7 @@ def repair_gold(late_events: DataFrame, silver: Table, gold: Table) -> DataFrame
     ``previous_count``.
     """
     affected = materialize(in_windows(late_events, MINUTE).select(*WINDOW_KEY).distinct())
-    on_those_days = F.col(DATE_FOLDER).isin(dates_of(affected, "window_start"))
+    on_those_days = on_dates(dates_of(affected, "window_start"))
     events = in_windows(silver.read_dated(EVENT, "event_time").where(on_those_days), MINUTE)
     stored = gold.read_dated(GOLD, "window_start", missing_ok=True).where(on_those_days)
 

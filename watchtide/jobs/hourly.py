@@ -9,7 +9,7 @@ from watchtide.operators.primitives.joins import join_null_safe
 from watchtide.operators.primitives.timeline import dates_of
 from watchtide.schemas import EVENT, HOURLY, INT, WINDOW, layout
 from watchtide.sources.scratch import materialize
-from watchtide.sources.tables import DATE_FOLDER, Table
+from watchtide.sources.tables import Table, on_dates
 
 MERGED_HOURLY = layout(HOURLY, deliveries=ArrayType(INT))
 
@@ -29,7 +29,7 @@ def merge_delivery(events: DataFrame, delivery: int, hourly: Table) -> None:
     dates = dates_of(arrived, "window_start")
     stored = hourly.read_dated(MERGED_HOURLY, "window_start", missing_ok=True)
     both = join_null_safe(
-        stored.where(F.col(DATE_FOLDER).isin(dates)),
+        stored.where(on_dates(dates)),
         arrived.withColumnsRenamed({"event_count": "new_count", "avg_latency_ms": "new_mean"}),
         WINDOW.names,
         "full",

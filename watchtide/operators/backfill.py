@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtide.functions.time import parse_iso, utc_date
+from watchtide.functions.time import calendar_day, parse_iso, utc_date
 from watchtide.operators.primitives.timeline import by_hour
 
 
@@ -31,7 +31,7 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 def requested_dates(requests: DataFrame) -> tuple[date, date]:
     """The first and last date that valid requests reach; without any, a range that holds nothing."""
     first, last = F.min(utc_date("start")), F.max(utc_date("end"))
-    earliest, latest = F.lit(date.min), F.lit(date.max)
+    earliest, latest = calendar_day(date.min), calendar_day(date.max)
     bounds = F.greatest(F.least(first, latest), earliest), F.least(F.greatest(last, earliest), latest)
     return tuple(_valid(requests).agg(*bounds).first())
 

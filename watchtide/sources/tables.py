@@ -4,11 +4,11 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from watchtide.functions.time import instant, utc_date
+from watchtide.functions.time import calendar_day, instant, utc_date
 from watchtide.schemas import DATE, layout
 from watchtide.sources.files import Location
 from watchtide.sources.scratch import cached
@@ -25,6 +25,11 @@ class TableLayoutError(ValueError):
     """The write was refused because it would lose or hide data at this location."""
 
 
+def on_dates(dates: Iterable[date]) -> Column:
+    """A filter for :meth:`Table.read_dated` that skips the folders of all other dates."""
+    return F.col(DATE_FOLDER).isin([calendar_day(day) for day in dates])
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
@@ -83,7 +88,7 @@ class Table:
         start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
         return (
             self.read_dated(schema, time_column, missing_ok)
-            .where(F.col(DATE_FOLDER).between(first, last))
+            .where(F.col(DATE_FOLDER).between(calendar_day(first), calendar_day(last)))
             .where(F.col(time_column).between(instant(start), instant(end)))
         )
 
