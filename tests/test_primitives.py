@@ -4,17 +4,18 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.rows import at, frame
-from watchtide.functions.time import HOUR, MINUTE
+from watchtide.functions.time import HOUR, MICROSECOND, MINUTE, micros
 from watchtide.operators.primitives import quantiles
 from watchtide.operators.primitives.components import connected_components
 from watchtide.operators.primitives.joins import join_null_safe, join_salted
 from watchtide.operators.primitives.ranking import number_rows
-from watchtide.operators.primitives.scans import scan_in_order
-from watchtide.operators.primitives.timeline import by_hour, in_slices, time_span
+from watchtide.operators.primitives.scans import Recurrence, scan_in_order
+from watchtide.operators.primitives.timeline import by_hour, in_slices, time_span, trailing_total
 from watchtide.schemas import LONG, TEXT, TIME, layout
 from watchtide.session import setting
 
@@ -75,17 +76,36 @@ def test_row_numbers_run_on_across_the_parts_of_a_large_group(spark):
     assert_rows(numbered, [(key, x, size - x) for key, size in sizes.items() for x in range(size)])
 
 
-def test_a_scan_carries_its_state_from_batch_to_batch_but_not_from_key_to_key(spark):
+@pytest.mark.parametrize("slice_size", [1000, 40])
+def test_a_scan_carries_its_state_through_batches_and_slices_but_not_from_key_to_key(spark, slice_size):
+    """A running total never forgets its start, so every slice has to wait for the one before."""
+
     def running_total(total, values):
         sums = np.cumsum(values) + (total or 0)
-        return sums[-1], [sums]
+        return int(sums[-1]), [sums]
 
     sizes = {"a": 100, "b": 1, "c": 14, "": 7}
     rows = keyed(spark, [(key, x) for key, size in sizes.items() for x in reversed(range(size))])
+    timed = rows.withColumn("at", F.col("x") * micros(5 * HOUR))
+    summing = Recurrence(running_total, ["x"], layout(total=LONG))
     expected = [(key, *pair) for key, n in sizes.items() for pair in enumerate(accumulate(range(n)))]
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        scanned = scan_in_order(rows, ["key"], "x", ["x"], running_total, layout(total=LONG))
-        assert_rows(scanned, expected)
+        assert_rows(scan_in_order(timed, ["key"], summing, slice_size).drop("at"), expected)
+
+
+def test_no_task_walks_through_much_more_than_one_slice_of_a_hot_key(spark):
+    def rows_walked(_, values):
+        return 0, [np.full(len(values), len(values))]
+
+    rows = spark.range(2400).select(F.lit("hot").alias("key"), (F.col("id") * micros(HOUR)).alias("at"))
+    scanned = scan_in_order(rows, ["key"], Recurrence(rows_walked, ["at"], layout(walked=LONG)), 100)
+    assert_rows(scanned.agg(F.count("*"), F.max("walked")), [(2400, 120)])
+
+
+def test_a_trailing_total_covers_its_lookback_but_not_the_row_itself(spark):
+    rows = keyed(spark, [("a", x) for x in (0, 1, 10, 11, 30)])
+    total = trailing_total(F.sum("x"), Window.partitionBy("key").orderBy("x"), 10 * MICROSECOND)
+    assert_rows(rows.select("x", total), [(0, 0), (1, 0), (10, 1), (11, 11), (30, 0)])
 
 
 def test_slices_borrow_exactly_the_rows_that_they_look_back_on(spark):

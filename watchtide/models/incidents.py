@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from watchtide.functions.time import DAY, HOUR, MINUTE, micros
 from watchtide.operators import anomalies
 from watchtide.operators.incidents import with_incident_flag
-from watchtide.operators.primitives.timeline import in_slices, time_span
+from watchtide.operators.primitives.timeline import in_slices, time_span, trailing_total
 from watchtide.schemas import DOUBLE, SERIES, TEXT, WINDOW_KEY, layout
 from watchtide.sources.scratch import materialize
 from watchtide.sources.tables import Table
@@ -33,6 +33,9 @@ WEIGHTS = layout(input=TEXT, coefficient=DOUBLE, importance=DOUBLE)
 
 _INTERCEPT = "intercept"
 
+# Logarithms are summed as whole numbers of this many units, so a flat series jumps by exactly 0.
+_LEVEL_UNITS = 1_000_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -53,13 +56,14 @@ def minute_inputs(minutes: DataFrame, baselines: DataFrame) -> DataFrame:
         damped(traffic).alias("traffic_excess"),
         damped(-traffic).alias("traffic_shortfall"),
         damped(latency).alias("latency_excess"),
-        *[F.log1p(column).alias(name) for name, column in anomalies.MEASURES.items()],
+        *[F.floor(F.log1p(c) * _LEVEL_UNITS).alias(name) for name, c in anomalies.MEASURES.items()],
     )
     ordered = Window.partitionBy(*SERIES, "slice").orderBy("at")
     last_minutes = ordered.rangeBetween(-micros(2 * MINUTE), 0)
 
     def jump(level: str) -> Column:
-        return F.col(level) - F.avg(level).over(ordered.rangeBetween(-micros(HOUR), -1))
+        total, rows = (trailing_total(figure, ordered, HOUR) for figure in (F.sum(level), F.count("*")))
+        return (F.col(level) - F.try_divide(total, rows)) / _LEVEL_UNITS
 
     trailing = {
         "recent_deviation": F.avg("strongest_deviation").over(last_minutes),

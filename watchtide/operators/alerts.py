@@ -12,7 +12,7 @@ from watchtide.functions.time import MINUTE, elapsed, instant, micros
 from watchtide.operators.anomalies import SCORES
 from watchtide.operators.metrics import with_window_end
 from watchtide.operators.primitives.joins import join_null_safe
-from watchtide.operators.primitives.scans import scan_in_order
+from watchtide.operators.primitives.scans import ROWS_PER_SLICE, Recurrence, scan_in_order
 from watchtide.operators.primitives.timeline import by_episode
 from watchtide.schemas import ALERT_STAMPS, ANOMALY, LONG, SERIES, WINDOW_KEY, layout
 
@@ -96,22 +96,24 @@ def _assign_notifiers(quiet: int, notified: int | None, starts: np.ndarray):
     begin = 0
     while begin < len(starts):
         if notified is None or starts[begin] >= notified + quiet:
-            notified = starts[begin]
+            notified = int(starts[begin])
         end = np.searchsorted(starts, notified + quiet)
         notifiers[begin:end] = notified
         begin = end
     return notified, [notifiers]
 
 
-def notifications(alerts: DataFrame, quiet_time: timedelta = timedelta(minutes=30)) -> DataFrame:
+def notifications(
+    alerts: DataFrame, quiet_time: timedelta = timedelta(minutes=30), slice_size: int = ROWS_PER_SLICE
+) -> DataFrame:
     """The escalations that notify, at most one per series in ``quiet_time``, and what they mute."""
     if quiet_time <= timedelta(0):
         raise ValueError("the quiet time must be positive")
     windows = escalated_windows(alerts).select(*SERIES, F.unix_micros("window_start").alias("at"))
-    step = partial(_assign_notifiers, micros(quiet_time))
+    muting = Recurrence(partial(_assign_notifiers, micros(quiet_time)), ["at"], layout(notifier=LONG))
     muted_start = F.when(F.col("at") > F.col("notifier"), F.timestamp_micros("at"))
     return (
-        scan_in_order(windows, SERIES, "at", ["at"], step, layout(notifier=LONG))
+        scan_in_order(windows, SERIES, muting, slice_size)
         .groupBy(*SERIES, F.timestamp_micros("notifier").alias("window_start"))
         .agg(
             F.count(muted_start).alias("suppressed"),

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from watchtide.defaults import ANOMALY_THRESHOLD
 from watchtide.functions.events import FLAT_EVENT, is_type
 from watchtide.functions.statistics import binomial_zscore, fractional_deviation
-from watchtide.functions.time import DAY, HOUR, micros
+from watchtide.functions.time import DAY, HOUR
 from watchtide.operators.metrics import in_windows
 from watchtide.operators.primitives.joins import join_null_safe, repeat_for_periods
 from watchtide.operators.primitives.quantiles import percentile, ranked_histogram
+from watchtide.operators.primitives.timeline import trailing_total
 from watchtide.sources.scratch import materialize
 
 _RELEASE = r"\A[0-9]{1,9}\.[0-9]{1,9}\.[0-9]{1,9}\z"
@@ -33,18 +34,16 @@ def error_rate_scores(
         .groupBy("window_start", "feature")
         .agg(F.count("*").alias("events"), F.count_if(is_type("error")).alias("errors"))
     )
-    before = (
-        Window.partitionBy("feature")
-        .orderBy(F.unix_micros("window_start"))
-        .rangeBetween(-micros(lookback), -1)
+    ordered = Window.partitionBy("feature").orderBy(F.unix_micros("window_start"))
+    past_events, past_errors = (
+        trailing_total(F.sum(count), ordered, lookback) for count in ("events", "errors")
     )
-    past_events, past_errors = (F.sum(count).over(before) for count in ("events", "errors"))
     alarming = (F.col("zscore") > threshold) & (F.col("errors") >= min_errors)
     return (
         windows.select(
             "*",
-            F.coalesce(past_events, F.lit(0)).alias("baseline_events"),
-            (past_errors / past_events).alias("baseline_rate"),
+            past_events.alias("baseline_events"),
+            F.try_divide(past_errors, past_events).alias("baseline_rate"),
         )
         .withColumn("zscore", binomial_zscore("errors", "events", "baseline_rate"))
         .withColumn("is_anomaly", alarming.eqNullSafe(True))

@@ -1,7 +1,4 @@
-"""Detectors that carry a state from minute to minute: EWMA and CUSUM charts of the p95 latency.
-
-A series has at most one row per minute, whatever its traffic, so series are even units of work.
-"""
+"""Detectors that carry a state from minute to minute: EWMA and CUSUM charts of the p95 latency."""
 
 from datetime import datetime
 from functools import partial
@@ -15,8 +12,9 @@ from watchtide.defaults import ANOMALY_THRESHOLD, MIN_BASELINE_ROWS
 from watchtide.functions.statistics import zscore
 from watchtide.functions.time import instant
 from watchtide.operators.anomalies import named_series, series_baselines
-from watchtide.operators.primitives.scans import scan_in_order
-from watchtide.schemas import DOUBLE, LONG, SERIES, WINDOW_KEY, layout
+from watchtide.operators.primitives.scans import ROWS_PER_SLICE, Recurrence, scan_in_order
+from watchtide.schemas import DOUBLE, LONG, SERIES, layout
+from watchtide.sources.scratch import materialize
 
 # A baseline that varies less than this is flat, and any change would score absurdly high.
 _FLAT_DEVIATION_MS = 0.001
@@ -27,12 +25,12 @@ def _smoothed(start: float, values: np.ndarray, weight: float) -> np.ndarray:
     return pd.Series(np.append(start, values)).ewm(alpha=weight, adjust=False).mean().to_numpy()
 
 
-def _ewma_step(weight: float, state: tuple | None, latencies: np.ndarray):
-    """For each row: how many came before it, and the mean and variance that they left."""
+def _ewma_step(weight: float, enough: int, state: tuple | None, latencies: np.ndarray):
+    """For each row: how many came before it, if not ``enough``, and the mean and variance they left."""
     seen, mean, variance = state or (0, float(latencies[0]), 0.0)
     means = _smoothed(mean, latencies, weight)
     variances = _smoothed(variance, (1 - weight) * (latencies - means[:-1]) ** 2, weight)
-    state = seen + len(latencies), means[-1], variances[-1]
+    state = min(seen + len(latencies), enough), means[-1], variances[-1]
     return state, [seen + np.arange(len(latencies)), means[:-1], variances[:-1]]
 
 
@@ -41,21 +39,23 @@ def ewma_scores(
     weight: float = 0.1,
     min_rows: int = MIN_BASELINE_ROWS,
     threshold: float = ANOMALY_THRESHOLD,
+    slice_size: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Scores each p95 against a mean and variance in which the newest minute has ``weight``."""
-    scanned = scan_in_order(
-        named_series(minutes).select(*WINDOW_KEY, "p95_latency_ms"),
-        SERIES,
-        "window_start",
-        ["p95_latency_ms"],
-        partial(_ewma_step, weight),
-        layout(seen=LONG, mean=DOUBLE, variance=DOUBLE),
+    latencies = named_series(minutes).select(
+        *SERIES, F.unix_micros("window_start").alias("at"), "p95_latency_ms"
+    )
+    smoothing = Recurrence(
+        partial(_ewma_step, weight, max(min_rows, 1)),
+        inputs=["p95_latency_ms"],
+        outputs=layout(seen=LONG, mean=DOUBLE, variance=DOUBLE),
     )
     seen, mean, spread = F.col("seen"), F.col("mean"), F.sqrt("variance")
     trusted = (seen >= min_rows) & (spread >= _FLAT_DEVIATION_MS)
     score = F.when(trusted, (F.col("p95_latency_ms") - mean) / spread)
-    return scanned.select(
-        *WINDOW_KEY,
+    return scan_in_order(latencies, SERIES, smoothing, slice_size).select(
+        F.timestamp_micros("at").alias("window_start"),
+        *SERIES,
         "p95_latency_ms",
         F.when(seen > 0, mean).alias("expected_latency"),
         F.when(seen > 0, spread).alias("expected_std"),
@@ -85,6 +85,7 @@ def cusum_alarms(
     slack: float = 0.5,
     limit: float = 5.0,
     min_rows: int = MIN_BASELINE_ROWS,
+    slice_size: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Lasting rises of the p95 over its level before ``baseline_until`` (Page, 1954).
 
@@ -92,9 +93,8 @@ def cusum_alarms(
     ``limit`` the sum raises an alarm and starts again.
     """
     is_baseline = F.col("window_start") < instant(baseline_until)
-    baselines = series_baselines(minutes.where(is_baseline)).where(
-        (F.col("latency.n") >= min_rows) & (F.col("latency.scatter") > 0)
-    )
+    usable = (F.col("latency.n") >= min_rows) & (F.col("latency.scatter") > 0)
+    baselines = materialize(series_baselines(minutes.where(is_baseline)).where(usable).drop("traffic"))
     scores = (
         minutes.where(~is_baseline)
         .join(baselines, list(SERIES))
@@ -104,10 +104,13 @@ def cusum_alarms(
             zscore("p95_latency_ms", "latency").alias("z"),
         )
     )
-    step = partial(_cusum_step, slack, limit)
-    outputs = layout(cusum=DOUBLE, run_start=LONG, run_rows=LONG)
+    summing = Recurrence(
+        partial(_cusum_step, slack, limit),
+        inputs=["at", "z"],
+        outputs=layout(cusum=DOUBLE, run_start=LONG, run_rows=LONG),
+    )
     return (
-        scan_in_order(scores, SERIES, "at", ["at", "z"], step, outputs)
+        scan_in_order(scores, SERIES, summing, slice_size)
         .where(F.col("cusum").isNotNull())
         .select(
             *SERIES,

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from watchtide.functions.time import HOUR, floor_to, interval, shift, steps, utc_date
+from watchtide.functions.time import HOUR, floor_to, interval, micros, shift, steps, utc_date
 from watchtide.operators.primitives.joins import overall
 
 
@@ -23,6 +23,19 @@ def in_slices(rows: DataFrame, time: str, length: timedelta, lookback: timedelta
     return rows.withColumn("slice", F.explode(slices)).withColumn("borrowed", F.col("slice") != own)
 
 
+def trailing_total(total: Column, ordered: WindowSpec, lookback: timedelta) -> Column:
+    """A sum or count over the ``lookback`` before each row, for a window ordered by microseconds.
+
+    Spark would add up a sliding frame anew for every row. The difference of two running totals
+    takes constant time, and is exact for whole numbers.
+    """
+    earlier, too_old = (
+        F.coalesce(total.over(ordered.rangeBetween(Window.unboundedPreceding, -age)), F.lit(0))
+        for age in (1, micros(lookback) + 1)
+    )
+    return earlier - too_old
+
+
 def time_span(rows: DataFrame, time: str) -> Column:
     """The ``first`` and ``last`` value of ``time`` in a whole frame."""
     return overall(rows, F.struct(F.min(time).alias("first"), F.max(time).alias("last")))
