@@ -15,6 +15,9 @@ from watchtide.sources.tables import Table
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# About half a gigabyte of ordinary messages.
+_MESSAGES_PER_TASK = 1_000_000
+
 # ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
 _ROWS_PER_TASK = 2**33
 
@@ -46,9 +49,9 @@ def from_kafka_columns(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Needs Spark's Kafka connector. ``options`` go to it as they are.
+    """Needs Spark's Kafka ``connector``, or one that behaves alike. ``options`` go to it as they are.
 
-    ``minPartitions`` spreads a busy topic partition over several tasks, and
+    Reads spread a busy topic partition over several tasks, by ``maxRecordsPerPartition``.
     ``maxOffsetsPerTrigger`` cuts a backlog into batches.
     """
 
@@ -56,22 +59,26 @@ class KafkaTopic:
     servers: str
     name: str
     options: dict[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
     seeks_latest = True
 
     def read(self) -> DataFrame:
-        return from_kafka_columns(self._connect(self.spark.read).load(subscribe=self.name))
+        return self._subscribe(self.spark.read)
 
     def read_stream(self, start: str) -> DataFrame:
-        reader = self._connect(self.spark.readStream)
-        return from_kafka_columns(reader.load(subscribe=self.name, startingOffsets=start))
+        return self._subscribe(self.spark.readStream.option("startingOffsets", start))
 
     def publish(self, messages: DataFrame) -> None:
         pairs = messages.selectExpr("record_key AS key", "record_value AS value")
-        self._connect(pairs.write).save(topic=self.name)
+        self._connect(pairs.write).save(mode="append", topic=self.name)
+
+    def _subscribe(self, reader) -> DataFrame:
+        reader = reader.option("maxRecordsPerPartition", _MESSAGES_PER_TASK)
+        return from_kafka_columns(self._connect(reader).load(subscribe=self.name))
 
     def _connect(self, endpoint):
         settings = {"kafka.bootstrap.servers": self.servers, **self.options}
-        return endpoint.format("kafka").options(**settings)
+        return endpoint.format(self.connector).options(**settings)
 
 
 @dataclass(frozen=True)
