@@ -44,7 +44,7 @@ _ODD_MESSAGES = [
 def _event(rng: random.Random, event_id: str) -> dict:
     offset = rng.choice(_DAYS) * _DAY + rng.randrange(600) / 2
     time = at(offset, microseconds=rng.choice([0, 0, 0, 1, -1]))
-    delay = rng.choice([0, 1, 60, 600, 600.000001, -5, 4000, 100_000, rng.random() * 9])
+    delay = rng.choice([0, 1, 60, 600, 600.000001, -5, -60, -200, 4000, 100_000, rng.random() * 9])
     arrival = (time + timedelta(seconds=delay)).isoformat()
     fields = {
         "event_type": rng.choice(_TYPES),
@@ -148,6 +148,8 @@ def _requests() -> list[dict]:
         ("2025-01-20T00:00:00", "2025-01-20T23:59:59"),
         ("2025-01-17T00:00:01", "2025-01-17T00:00:00"),
         ("2025-01-17", "2025-01-18"),
+        ("0001-01-01T00:00:00", "2024-12-31T23:59:59"),
+        ("2025-01-16T12:00:00", "2025-01-16T12:30:00"),
         ("2025-01-16T00:00:00", None),
     ]
     return [{"request_id": n, "start_ts": a, "end_ts": b} for n, (a, b) in enumerate(ranges)]

@@ -9,13 +9,16 @@ import pytest
 from tests.compare import assert_rows, rows_of
 from tests.rows import at, event, frame, minute, record, window
 from watchtide.operators import alerts, anomalies
+from watchtide.operators.audits.spelling import spelling_variants
 from watchtide.operators.audits.topic import partition_audit
 from watchtide.operators.behaviour.conversion import funnel
 from watchtide.operators.behaviour.users import heavy_hitters, user_peaks
 from watchtide.operators.detection import robust, sequential
+from watchtide.operators.detection.budget import budget_burns
 from watchtide.operators.diagnosis.correlation import latency_correlations
 from watchtide.operators.diagnosis.failure_domains import failure_domains
 from watchtide.operators.diagnosis.report import incident_reports
+from watchtide.operators.diagnosis.scope import anomaly_scopes
 from watchtide.operators.freshness import silence_gaps
 from watchtide.schemas import ALERT_LOG, EVENT, GOLD, RECORD
 from watchtide.session import setting
@@ -43,20 +46,21 @@ def test_clipping_goes_on_for_as_long_as_it_removes_something(spark):
     assert_rows(clipped, [("events_count", 40, 20, 20, 1.0, 0.0), ("p95_latency_ms", 60, 0, 0, 100.0, 0.0)])
 
 
-def test_recurrences_do_not_depend_on_how_rows_are_batched(spark):
+def test_recurrences_do_not_depend_on_how_rows_are_batched_or_sliced(spark):
     rng = random.Random(4)
-    minutes = frame(spark, [minute(n, p95=rng.randrange(50) + n) for n in range(120)], GOLD)
-    log = frame(spark, [window(n, escalated_at=at()) for n in rng.sample(range(400), 99)], ALERT_LOG)
+    around_midnight = [day * 1440 + n for day in range(3) for n in range(-20, 20)]
+    rising = [minute(offset, p95=rng.randrange(50) + n) for n, offset in enumerate(around_midnight)]
+    minutes = frame(spark, rising, GOLD)
+    log = frame(spark, [window(n, escalated_at=at()) for n in rng.sample(around_midnight, 99)], ALERT_LOG)
 
-    def results():
-        frames = sequential.ewma_scores(minutes), sequential.cusum_alarms(minutes, at(20))
-        return *frames, alerts.notifications(log)
+    def results(**slicing):
+        yield sequential.ewma_scores(minutes, **slicing)
+        yield sequential.cusum_alarms(minutes, at(0), **slicing)
+        yield alerts.notifications(log, **slicing)
 
     whole = [rows_of(result) for result in results()]
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
-        for result, expected in zip(results(), whole):
-            assert expected
-            assert_rows(result, expected)
+        assert all(whole) and [rows_of(result) for result in results(slice_size=50)] == whole
 
 
 def test_muted_alerts_do_not_extend_the_quiet_time(spark):
@@ -159,3 +163,29 @@ def test_reports_name_the_symptom_and_the_planted_cause(spark):
         "Cause: os=ios accounts for 100% of the excess but usually for 33% of this traffic.",
         "Examples: ios20 (4000 ms), ios25 (4000 ms), android20 (106 ms).",
     ]
+
+
+def test_the_scope_of_an_anomaly_is_what_fails_with_it(spark):
+    def fails(offset: int, feature: str, region: str) -> bool:
+        alone = (feature, region) == ("a", "w")
+        return {0: alone, 1: region == "w", 2: feature == "a", 3: True}.get(offset, False)
+
+    series = [{"feature": feature, "region": region} for feature in "abcd" for region in "wxyz"]
+    rows = [minute(n, p95=900 if fails(n, **one) else 1, **one) for one in series for n in range(60)]
+    scopes = anomaly_scopes(frame(spark, rows, GOLD)).groupBy("window_start", "scope").count()
+    assert_rows(scopes, [(at(0), "series", 1), (at(1), "region", 4), (at(2), "feature", 4), (at(3), "fleet", 16)])
+
+
+def test_a_burn_alert_needs_both_windows_and_ends_with_the_outage(spark):
+    rows = [event(str(n), at(n), event_type="error" if 300 <= n < 315 else None) for n in range(480)]
+    burns = budget_burns(frame(spark, rows, EVENT))
+    expected = [(at(310), "fast_burn", 60, 10, 100.0), (at(315), "fast_burn", 60, 15, 100.0)]
+    assert_rows(burns, expected, "check_time", "rule", "events", "bad_events", "recent_burn_rate")
+
+
+def test_spellings_differ_in_case_spaces_and_unicode_form_but_not_in_accents(spark):
+    counts = {"caf\u00e9": 3, "cafe\u0301": 2, " CAF\u00c9": 1, "cafe": 1, None: 1}
+    rows = [event(f"{name}{n}", at(), feature=name) for name, count in counts.items() for n in range(count)]
+    variants = spelling_variants(frame(spark, rows, EVENT))
+    expected = [("cafe\u0301", 2, "caf\u00e9"), (" CAF\u00c9", 1, "caf\u00e9")]
+    assert_rows(variants, expected, "dimension_value", "events", "usual_value")

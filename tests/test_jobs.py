@@ -151,6 +151,13 @@ def test_deliveries_merge_once_in_any_order_and_spare_other_dates(spark, lake):
     assert next_day < data_files(lake.hourly.path)
 
 
+def test_a_clock_reset_to_the_first_century_gets_a_date_like_any_other(spark, lake):
+    reset = at().replace(year=70)
+    for number in (1, 2):
+        merge_delivery(frame(spark, [event(str(number), reset)], EVENT), number, lake.hourly)
+    assert_rows(lake.hourly.read(HOURLY), [(reset, 2)], "window_start", "event_count")
+
+
 def test_repaired_gold_equals_a_full_recomputation(spark, lake, extract_dir):
     silver = Extract(spark, extract_dir).table("silver_events")
     events = silver.read(EVENT)

@@ -3,9 +3,10 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from tests.rows import at, data_files, event, forget_last_commit, land, minute, record
+from tests.rows import at, data_files, event, forget_last_commit, frame, land, minute, record
 from watchtide.functions.time import EPOCH, MINUTE
 from watchtide.operators.anomalies import score_within, series_baselines
 from watchtide.schemas import ANOMALY, BRONZE, EVENT, GOLD, QUARANTINE, RECORD
@@ -14,6 +15,7 @@ from watchtide.streaming import anomalies as scoring
 from watchtide.streaming.behaviour import CHECKOUT, VISIT, start_abandoned_checkouts, start_visits
 from watchtide.streaming.bronze import start_bronze, start_quarantine
 from watchtide.streaming.gold import ERROR_RATE, start_error_rates, start_gold
+from watchtide.streaming.replay import Replay
 from watchtide.streaming.silver import start_silver, start_silver_by_arrival
 from watchtide.streaming.status import LIVE_STATUS, start_live_status
 
@@ -163,6 +165,26 @@ def test_running_streams_feed_each_other(lake):
     assert_rows(lake.anomalies.read(ANOMALY), [(at(0), 1)], "window_start", "events_count")
 
 
+def test_a_stream_started_on_an_empty_table_takes_the_folders_that_appear(spark, lake):
+    lake.silver.location.make_folder()
+    stream = start_gold(lake.silver, lake.gold, lake.checkpoint("gold"), every=Replay.POLLING)
+    try:
+        lake.silver.append_batch(frame(spark, [event("a", at(0)), event("b", at(30))], EVENT), 0)
+        for _ in range(2):
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(lake.gold.read(GOLD), [(at(0), 1)], "window_start", "events_count")
+
+
+def test_a_replay_can_begin_with_an_empty_inbox(spark, lake):
+    replay = Replay(frame(spark, [record(0, event("a", at()))], RECORD), F.lit(2))
+    topic = FolderTopic(replay.inbox)
+    stream = start_bronze(topic, lake.bronze, lake.checkpoint("bronze"), LATEST, Replay.POLLING)
+    replay.deliver_to_running(stream, 2)
+    assert ids_in(lake.bronze) == ["a"]
+
+
 def test_sliding_windows_stay_open_across_a_restart(feed):
     first = [event("a", at(0), event_type="error")]
     second = [event("b", at(4), event_type=None, latency_ms=2000), event("c", at(16))]

@@ -15,3 +15,8 @@ def as_column(column: ColumnOrName) -> Column:
 def given(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing a costly ``value`` once however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def computed_once(value: Column) -> Column:
+    """A column of a costly ``value`` that Spark cannot copy into later filters and aggregates."""
+    return F.explode(F.array(value))

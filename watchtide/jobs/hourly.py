@@ -20,12 +20,16 @@ def rebuild_hourly(silver: Table, hourly: Table) -> None:
 
 
 def merge_delivery(events: DataFrame, delivery: int, hourly: Table) -> None:
-    """Adds one numbered delivery of events to the hourly table, touching only its dates.
+    """Adds one numbered delivery of events to the hourly table, touching only its dates."""
+    merge_hours(materialize(hourly_metrics(events)), delivery, hourly)
+
+
+def merge_hours(arrived: DataFrame, delivery: int, hourly: Table) -> None:
+    """Adds the :func:`hourly_metrics` of one numbered delivery to the hourly table.
 
     Every row lists the deliveries that it contains. A delivery that comes again, in any order or
     after a run that failed half-way, is skipped row by row.
     """
-    arrived = materialize(hourly_metrics(events))
     dates = dates_of(arrived, "window_start")
     stored = hourly.read_dated(MERGED_HOURLY, "window_start", missing_ok=True)
     both = join_null_safe(

@@ -24,10 +24,24 @@ def named_series(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("feature").isNotNull() & F.col("region").isNotNull())
 
 
+def with_moments(minutes: DataFrame) -> DataFrame:
+    """Adds to each row of a named series the moments of its own two values."""
+    moments = {name: stats.moments_of(column) for name, column in MEASURES.items()}
+    return named_series(minutes).withColumns(moments)
+
+
+def _total_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return moments.groupBy(*keys).agg(*[stats.sum_moments(name).alias(name) for name in MEASURES])
+
+
 def series_moments(minutes: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The moments of both measures per ``keys``. Those of several batches can be added."""
-    sums = [stats.sum_moments(stats.moments_of(c)).alias(name) for name, c in MEASURES.items()]
-    return named_series(minutes).groupBy(*keys).agg(*sums)
+    return _total_moments(with_moments(minutes), keys)
+
+
+def add_minutes(moments: DataFrame, minutes: DataFrame) -> DataFrame:
+    """The :func:`series_moments` of earlier rows, brought up to date with further ``minutes``."""
+    return _total_moments(moments.unionByName(with_moments(minutes).select(moments.columns)), SERIES)
 
 
 def baselines_from(moments: DataFrame) -> DataFrame:

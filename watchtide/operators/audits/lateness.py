@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtide.defaults import ALLOWED_LATENESS
+from watchtide.functions import computed_once
 from watchtide.functions.statistics import sum_if
 from watchtide.functions.time import (
     MINUTE,
@@ -35,8 +36,7 @@ def delay_profile(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) ->
     delays = events.select(
         utc_date("event_time").alias("event_date"),
         "device.os",
-        # The generator keeps Spark from parsing the text again for every use of the delay.
-        F.explode(F.array(waited)).alias("delay"),
+        computed_once(waited).alias("delay"),
     )
     delay = F.col("delay")
     bands = materialize(
@@ -111,3 +111,27 @@ def lateness_tradeoff(
         for minutes, lost in losses.items()
     ]
     return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def clock_skew(events: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
+    """Per day of arrival and client version, the events dated later than they arrived.
+
+    Each one moves the watermark of every stream forward by its lead, which everyone else loses
+    from the allowed lateness. Only clients with a lead beyond ``tolerance`` are listed.
+    """
+    lead = elapsed("arrived_at", "event_time", SECOND)
+    ahead = lead > tolerance / SECOND
+    return (
+        events.where(F.col("event_time").isNotNull())
+        .withColumn("arrived_at", computed_once(parse_iso("ingest_ts")))
+        .where(F.col("arrived_at").isNotNull())
+        .groupBy(utc_date("arrived_at").alias("arrival_date"), "device.os", "device.app_version")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(ahead).alias("events_ahead"),
+            F.count_distinct(F.when(ahead, F.col("user_id"))).alias("users_ahead"),
+            F.avg(F.when(ahead, lead)).alias("mean_lead_s"),
+            F.max(lead).alias("max_lead_s"),
+        )
+        .where(F.col("events_ahead") > 0)
+    )

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtide.functions.time import calendar_day, parse_iso, utc_date
-from watchtide.operators.primitives.timeline import by_hour
+from watchtide.functions.time import HOUR, calendar_day, floor_to, parse_iso, utc_date
+from watchtide.operators.primitives.timeline import by_hour, time_span
+from watchtide.sources.scratch import materialize
 
 
 def _checked(requests: DataFrame) -> DataFrame:
@@ -43,3 +44,11 @@ def requested_hours(requests: DataFrame, span: Column) -> DataFrame:
         .groupBy(F.col("hour").alias("window_start"))
         .agg(F.count("*").alias("requests"), F.min("request_id").alias("first_request_id"))
     )
+
+
+def fruitless_requests(requests: DataFrame, minutes: DataFrame) -> DataFrame:
+    """:func:`rejected_requests`, and as ``no_data`` the valid ones whose hours have no ``minutes``."""
+    hours = materialize(minutes.select(floor_to("window_start", HOUR).alias("hour")).distinct())
+    served = by_hour(_valid(requests), "start", "end", time_span(hours, "hour")).join(hours, "hour")
+    unserved = _checked(requests).join(served.select("request_id").distinct(), "request_id", "anti")
+    return unserved.select(*requests.columns, F.coalesce("reason", F.lit("no_data")).alias("reason"))

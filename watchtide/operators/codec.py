@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from watchtide.functions import computed_once
 from watchtide.functions.time import parse_iso
 from watchtide.schemas import BOOLEAN, DOUBLE, PAYLOAD, TEXT, layout
 
@@ -42,7 +43,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     return (
         parsed.select(*records.columns, payload.alias("payload"))
         .select(*records.columns, "payload.*", F.col("payload").isNotNull().alias("well_formed"))
-        .withColumn("event_time", F.explode(F.array(parse_iso("event_ts"))))
+        .withColumn("event_time", computed_once(parse_iso("event_ts")))
     )
 
 

@@ -1,13 +1,15 @@
 """Scores against a baseline that moves with time and holds only the past."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtide.defaults import ANOMALY_THRESHOLD, MIN_BASELINE_ROWS
+from watchtide.functions import ColumnOrName
 from watchtide.functions import statistics as stats
-from watchtide.functions.time import DAY, HOUR, floor_to, micros, step_within
+from watchtide.functions.time import DAY, HOUR, floor_to, micros, step_within, utc_date
 from watchtide.operators import anomalies
 from watchtide.operators.primitives.timeline import in_slices
 from watchtide.schemas import SERIES, WINDOW_KEY
@@ -51,19 +53,19 @@ def trailing_traffic_changes(
     )
 
 
+def _summed_up_to_each(moments: DataFrame, keys: Sequence[ColumnOrName], order: str) -> DataFrame:
+    """Replaces the moments of every row with the sum of those before it; null comes first."""
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return moments.withColumns({name: stats.sum_moments(name, earlier) for name in anomalies.MEASURES})
+
+
 def seasonal_scores(
     minutes: DataFrame, min_rows: int = MIN_BASELINE_ROWS, threshold: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
     """Scores each minute against the same hour of earlier days, so the daily rhythm is no alarm."""
     hourly = minutes.withColumn("hour", floor_to("window_start", HOUR))
-    earlier_days = (
-        Window.partitionBy(*SERIES, step_within("hour", HOUR, DAY))
-        .orderBy("hour")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    past = anomalies.series_moments(hourly, [*SERIES, "hour"]).withColumns(
-        {name: stats.sum_moments(name, earlier_days) for name in anomalies.MEASURES}
-    )
+    hours = anomalies.series_moments(hourly, [*SERIES, "hour"])
+    past = _summed_up_to_each(hours, [*SERIES, step_within("hour", HOUR, DAY)], "hour")
     baselines = anomalies.baselines_from(past).where(F.col("traffic.n") >= min_rows)
     return anomalies.with_signed_scores(hourly.join(baselines, [*SERIES, "hour"])).select(
         *WINDOW_KEY,
@@ -73,3 +75,30 @@ def seasonal_scores(
         *anomalies.SCORES,
         anomalies.is_anomaly(threshold).alias("is_anomaly"),
     )
+
+
+def scores_against_past(
+    minutes: DataFrame,
+    before: DataFrame,
+    min_rows: int = MIN_BASELINE_ROWS,
+    threshold: float = ANOMALY_THRESHOLD,
+) -> DataFrame:
+    """Scores each minute against all earlier ones of its series, of which ``before`` has the moments.
+
+    Each day of a series is worked on by itself, opened by one row that sums up all that precedes it.
+    """
+    series_day = [*SERIES, "day"]
+    dated = minutes.withColumn("day", utc_date("window_start"))
+    days = anomalies.series_moments(dated, series_day).unionByName(before, allowMissingColumns=True)
+    openings = _summed_up_to_each(days, SERIES, "day").where(F.col("day").isNotNull())
+    opened = anomalies.with_moments(dated).unionByName(openings, allowMissingColumns=True)
+    past = _summed_up_to_each(opened, series_day, "window_start")
+
+    scored = anomalies.with_signed_scores(anomalies.baselines_from(past))
+    rows = F.coalesce("traffic.n", F.lit(0))
+    trusted = [F.when(rows >= min_rows, F.abs(score)).alias(score) for score in anomalies.SCORES]
+    return (
+        scored.where(F.col("window_start").isNotNull())
+        .select(*WINDOW_KEY, rows.alias("baseline_rows"), *trusted)
+        .withColumn("is_anomaly", anomalies.is_anomaly(threshold))
+    )

@@ -93,3 +93,15 @@ def detection_delays(labels: DataFrame, alerts: DataFrame) -> DataFrame:
         "first_escalated_at",
         elapsed("started_at", "first_escalated_at", MINUTE).alias("delay_minutes"),
     )
+
+
+def alert_precision(labels: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per series, how many of its escalated windows lie in a labelled incident."""
+    windows = with_incident_flag(escalated_windows(alerts), labels, time_span(alerts, "window_start"))
+    false_alarm = F.when(~F.col("is_incident"), F.col("window_start"))
+    return windows.groupBy(*SERIES).agg(
+        F.count("*").alias("escalated_windows"),
+        F.count(false_alarm).alias("false_alarms"),
+        (F.count_if("is_incident") / F.count("*")).alias("alert_precision"),
+        F.max(false_alarm).alias("last_false_alarm"),
+    )

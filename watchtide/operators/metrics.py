@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.defaults import ALLOWED_LATENESS
+from watchtide.functions import ColumnOrName
 from watchtide.functions.events import FLAT_EVENT, is_type
 from watchtide.functions.time import HOUR, MINUTE, floor_to, parse_iso, shift, utc_date
 from watchtide.operators.primitives.joins import join_null_safe
@@ -57,11 +58,11 @@ def arrived_late(lateness: timedelta = ALLOWED_LATENESS) -> Column:
     return F.coalesce(parse_iso("ingest_ts") > shift("event_time", lateness), F.lit(False))
 
 
-def hourly_metrics(events: DataFrame) -> DataFrame:
+def hourly_metrics(events: DataFrame, *further_keys: ColumnOrName) -> DataFrame:
     """Event count and mean latency per hour and series."""
     hours = (
         in_windows(events, HOUR)
-        .groupBy(*WINDOW_KEY)
+        .groupBy(*WINDOW_KEY, *further_keys)
         .agg(F.count("*").alias("event_count"), F.avg("latency_ms").alias("avg_latency_ms"))
     )
     return with_window_end(hours, HOUR)

@@ -68,3 +68,9 @@ def incident_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each labelled incident was escalated, and how long after it began."""
     read = Extract(spark, data_dir).read
     return incidents.detection_delays(read("incident_labels"), read("alert_log"))
+
+
+def alert_precision_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which series wake people for nothing: their escalations outside any labelled incident."""
+    read = Extract(spark, data_dir).read
+    return incidents.alert_precision(read("incident_labels"), read("alert_log"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchtide.jobs.health import layer_freshness
 from watchtide.operators import freshness
-from watchtide.operators.audits import events, hourly, lateness, payloads, topic
+from watchtide.operators.audits import events, hourly, lateness, payloads, spelling, topic
 from watchtide.plans import calendar
 from watchtide.sources.extract import Extract
 
@@ -60,6 +60,16 @@ def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.duplicate_audit(Extract(spark, data_dir).read("bronze_events"))
 
 
+def dimension_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that differ from a more common one only in case, spaces or Unicode form."""
+    return spelling.spelling_variants(Extract(spark, data_dir).read("silver_events"))
+
+
+def client_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client versions whose clocks run ahead, and so push the watermark past other events."""
+    return lateness.clock_skew(Extract(spark, data_dir).read("silver_events"))
+
+
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events arrive, per day and os."""
     return lateness.delay_profile(Extract(spark, data_dir).read("silver_events"))

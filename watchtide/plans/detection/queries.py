@@ -1,26 +1,33 @@
 """Queries that look for anomalies in an extract."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtide.functions.time import instant
 from watchtide.operators import anomalies, freshness, incidents
-from watchtide.operators.detection import business, robust, rolling, sequential
+from watchtide.operators.detection import budget, business, robust, rolling, sequential
 from watchtide.plans import calendar
 from watchtide.schemas import ANOMALY, GOLD
 from watchtide.sources.extract import Extract
 from watchtide.sources.lakehouse import Lakehouse
+from watchtide.sources.tables import Table
 from watchtide.streaming import anomalies as streams
 from watchtide.streaming.replay import Replay
 
 
+def _score_day_by_day(spark: SparkSession, data_dir: str, start: Callable) -> Table:
+    lake = Lakehouse.scratch(spark)
+    replay = Replay(Extract(spark, data_dir).read("gold_metrics"), calendar.daily_delivery())
+    replay.run_with_restarts(lambda gold: start(gold, lake.anomalies, lake.checkpoint("scores")))
+    return lake.anomalies
+
+
 def anomaly_detection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams gold a day at a time, scoring each batch against its own statistics."""
-    lake = Lakehouse.scratch(spark)
-    Replay(Extract(spark, data_dir).read("gold_metrics"), calendar.daily_delivery()).run(
-        lambda gold: streams.start_anomalies(gold, lake.anomalies, lake.checkpoint("anomalies"))
-    )
-    return lake.anomalies.read(ANOMALY, missing_ok=True)
+    scores = _score_day_by_day(spark, data_dir, streams.start_anomalies)
+    return scores.read(ANOMALY, missing_ok=True)
 
 
 def baseline_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +44,8 @@ def baseline_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_baseline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores each arriving minute against all that its series reported before."""
-    lake = Lakehouse.scratch(spark)
-    checkpoint = lake.checkpoint("scores")
-    Replay(Extract(spark, data_dir).read("gold_metrics"), calendar.daily_delivery()).run(
-        lambda gold: streams.start_running_baseline_scoring(gold, lake.anomalies, checkpoint)
-    )
-    return lake.anomalies.read(streams.SCORED_MINUTE, missing_ok=True)
+    scores = _score_day_by_day(spark, data_dir, streams.start_running_baseline_scoring)
+    return scores.read(streams.SCORED_MINUTE, missing_ok=True)
 
 
 def anomaly_history_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +101,11 @@ def error_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return business.error_rate_scores(Extract(spark, data_dir).read("silver_events"))
 
 
+def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When errors and slow requests use up a series' 1% budget fast enough to wake someone."""
+    return budget.budget_burns(Extract(spark, data_dir).read("silver_events"))
+
+
 def payment_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours with abnormal takings in a region, hours without any payment included."""
     return business.payment_total_scores(Extract(spark, data_dir).read("silver_events"))

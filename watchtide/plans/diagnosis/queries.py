@@ -6,6 +6,7 @@ from watchtide.operators.diagnosis import attribution, evidence
 from watchtide.operators.diagnosis.correlation import latency_correlations
 from watchtide.operators.diagnosis.failure_domains import failure_domains
 from watchtide.operators.diagnosis.report import incident_reports
+from watchtide.operators.diagnosis.scope import anomaly_scopes
 from watchtide.operators.diagnosis.segments import slow_segments
 from watchtide.sources.extract import Extract
 
@@ -30,6 +31,11 @@ def dimension_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.mix_drift(Extract(spark, data_dir).read("silver_events"))
 
 
+def anomaly_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each anomaly is confined to its series or shared by its region, its feature or both."""
+    return anomaly_scopes(Extract(spark, data_dir).read("gold_metrics"))
+
+
 def anomaly_exemplar_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three slowest events of each latency anomaly."""
     return evidence.exemplar_events(Extract(spark, data_dir).read("silver_events"))

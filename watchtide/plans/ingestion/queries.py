@@ -76,7 +76,8 @@ def silver_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_into_silver(spark: SparkSession, data_dir: str, forget_ids: bool) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     checkpoint, log = lake.checkpoint("silver"), RunLog(lake.silver, EVENT)
-    Replay(Extract(spark, data_dir).read("bronze_events"), calendar.event_delivery()).run(
+    replay = Replay(Extract(spark, data_dir).read("bronze_events"), calendar.event_delivery())
+    replay.run_with_restarts(
         lambda bronze: start_silver(bronze, lake.silver, checkpoint, forget_ids=forget_ids), log.note
     )
     return log.rows("delivery").select("event_id", "delivery", "event_time", "metrics.latency_ms")

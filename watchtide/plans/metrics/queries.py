@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from watchtide.functions.time import HOUR, floor_to, instant
 from watchtide.jobs.backfill import backfill, read_range, serve_requests
 from watchtide.jobs.gold import repair_gold
-from watchtide.jobs.hourly import MERGED_HOURLY, merge_delivery, rebuild_hourly
+from watchtide.jobs.hourly import MERGED_HOURLY, merge_hours, rebuild_hourly
 from watchtide.operators import metrics, sketches
-from watchtide.operators.backfill import rejected_requests
+from watchtide.operators.backfill import fruitless_requests
 from watchtide.plans import calendar
 from watchtide.schemas import ALERT, EVENT, GOLD, HOURLY, SERIES, WINDOW_KEY
 from watchtide.sources.extract import Extract
 from watchtide.sources.lakehouse import Lakehouse
-from watchtide.streaming.gold import ERROR_RATE, start_error_rates, start_gold
+from watchtide.sources.scratch import materialize
+from watchtide.streaming.gold import ERROR_RATE, GOLD_INPUT, start_error_rates, start_gold
 from watchtide.streaming.replay import Replay, RunLog
-from watchtide.streaming.status import LIVE_STATUS, start_live_status
+from watchtide.streaming.status import LIVE_STATUS, STATUS_INPUT, start_live_status
 
 
 def gold_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def gold_metrics_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_restart_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregates three deliveries with restarts in between; closed windows are never revised."""
     lake = Lakehouse.scratch(spark)
-    log = RunLog(lake.gold, GOLD)
-    Replay(Extract(spark, data_dir).read("silver_events"), calendar.event_delivery()).run(
+    events, log = Extract(spark, data_dir).read("silver_events"), RunLog(lake.gold, GOLD)
+    Replay(events, calendar.event_delivery(), GOLD_INPUT).run_with_restarts(
         lambda silver: start_gold(silver, lake.gold, lake.checkpoint("gold")), log.note
     )
     return log.rows("closed_by").drop("p95_latency_ms")
@@ -61,8 +62,8 @@ def sliding_error_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_status_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps the newest minute of every feature, region and os current through three deliveries."""
     lake = Lakehouse.scratch(spark)
-    status = lake.table("status")
-    Replay(Extract(spark, data_dir).read("silver_events"), calendar.event_delivery()).run(
+    events, status = Extract(spark, data_dir).read("silver_events"), lake.table("status")
+    Replay(events, calendar.event_delivery(), STATUS_INPUT).run_with_restarts(
         lambda silver: start_live_status(silver, status, lake.checkpoint("status"))
     )
     return status.read(LIVE_STATUS, missing_ok=True)
@@ -79,8 +80,9 @@ def hourly_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the hourly table by merging in three deliveries, late events for old hours included."""
     hourly = Lakehouse.scratch(spark).hourly
     events = Extract(spark, data_dir).read("silver_events")
+    delivered = materialize(metrics.hourly_metrics(events, calendar.event_delivery().alias("delivery")))
     for number in range(1, len(calendar.DELIVERY_CUTOFFS) + 2):
-        merge_delivery(events.where(calendar.event_delivery() == number), number, hourly)
+        merge_hours(delivered.where(F.col("delivery") == number), number, hourly)
     return hourly.read(MERGED_HOURLY).select(
         *HOURLY.names,
         F.array_min("deliveries").alias("first_delivery"),
@@ -130,8 +132,9 @@ def backfill_request_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backfill requests that the queue turns down, each with the reason."""
-    return rejected_requests(Extract(spark, data_dir).read("backfill_requests"))
+    """The backfill requests that are invalid or find no minute metrics, each with the reason."""
+    read = Extract(spark, data_dir).read
+    return fruitless_requests(read("backfill_requests"), read("gold_metrics"))
 
 
 def dimension_cube_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

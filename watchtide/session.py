@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # These affect speed and memory only. Results are the same on any session.
 TUNING = {
@@ -14,19 +14,22 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Remembered event ids outgrow the heap long before they outgrow a disk.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a local disk the default manager starts a shell process for every file that it renames.
-_LOCAL_CHECKPOINT_MANAGER = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+# These cannot be changed once Spark runs, so only ``settings`` can overrule them.
+_AT_LAUNCH = {
+    # Recording the Python line of every expression doubles the time to plan a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(
     name: str = "watchtide", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """A tuned session. ``settings`` and whatever ``spark-submit`` was given win over the tuning."""
-    builder = SparkSession.builder.appName(name).config(map=settings or {})
+    """A tuned session. ``settings`` and whatever ``spark-submit`` was given win over ``TUNING``."""
+    builder = SparkSession.builder.appName(name).config(map={**_AT_LAUNCH, **(settings or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
@@ -34,7 +37,6 @@ def build_session(
     tuning = dict(TUNING)
     if spark.sparkContext.master.startswith("local"):
         tuning["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        tuning["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_MANAGER
     for key, value in tuning.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -23,6 +23,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_local(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def is_read_by(self, rows: DataFrame) -> bool:
         """Whether ``rows`` come from files below this folder."""
         uri = self._files.makeQualified(self._path).toUri()

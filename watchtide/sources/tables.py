@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchtide.functions.time import calendar_day, instant, utc_date
-from watchtide.schemas import DATE, layout
+from watchtide.schemas import DATE, LONG, layout
 from watchtide.sources.files import Location
 from watchtide.sources.scratch import cached
 
@@ -100,8 +100,9 @@ class Table:
             # A file stream takes a folder or a glob, but not the name of one file.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        # Date folders may first appear after the stream has fixed its columns.
-        return self._load(reader, path, layout(schema, event_date=DATE)).drop(DATE_FOLDER)
+        # Folders may first appear after the stream has fixed its columns.
+        with_folders = layout(schema, event_date=DATE, batch_id=LONG)
+        return self._load(reader, path, with_folders).select(schema.names)
 
     def append(self, rows: DataFrame, time_column: str) -> None:
         """Adds rows in the layout that the table already has. No rows, no new files."""

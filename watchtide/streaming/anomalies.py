@@ -1,33 +1,29 @@
 """Scoring the gold stream. The jobs differ in where a row's baseline comes from."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
 
 from watchtide.defaults import ANOMALY_THRESHOLD, MIN_BASELINE_ROWS
-from watchtide.functions.statistics import sum_moments
 from watchtide.operators import anomalies as scoring
-from watchtide.schemas import ANOMALY, BOOLEAN, DOUBLE, GOLD, LONG, SERIES, TEXT, TIME, layout
+from watchtide.operators.detection.rolling import scores_against_past
+from watchtide.schemas import ANOMALY, BOOLEAN, DOUBLE, GOLD, LONG, TEXT, TIME, layout
 from watchtide.sources.tables import Table
 from watchtide.streaming.runtime import CarriedTable, append_stream, for_each_batch
 
 BATCH = "batch"
 HISTORY = "history"
 
-_SERIES_SCORES = layout(
-    feature=TEXT, region=TEXT, baseline_rows=LONG, event_count_zscore=DOUBLE, latency_zscore=DOUBLE
+SCORED_MINUTE = layout(
+    window_start=TIME,
+    feature=TEXT,
+    region=TEXT,
+    baseline_rows=LONG,
+    event_count_zscore=DOUBLE,
+    latency_zscore=DOUBLE,
+    is_anomaly=BOOLEAN,
 )
-SCORED_MINUTE = layout(layout(window_start=TIME), _SERIES_SCORES, is_anomaly=BOOLEAN)
-
-_PER_MEASURE = ArrayType(DOUBLE)
-_RUNNING_STATE = layout(rows=LONG, origin=_PER_MEASURE, total=_PER_MEASURE, squares=_PER_MEASURE)
 
 
 def start_anomalies(
@@ -49,11 +45,10 @@ def start_anomalies(
     history = CarriedTable(gold.spark, checkpoint, scoring.SERIES_MOMENTS)
 
     def score(minutes: DataFrame, batch_id: int) -> None:
-        moments = scoring.series_moments(minutes)
         if scope == HISTORY:
-            sums = [sum_moments(name).alias(name) for name in scoring.MEASURES]
-            merged = moments.unionByName(history.before(batch_id)).groupBy(*SERIES).agg(*sums)
-            moments = history.store(batch_id, merged)
+            moments = history.store(batch_id, scoring.add_minutes(history.before(batch_id), minutes))
+        else:
+            moments = scoring.series_moments(minutes)
         scored = scoring.score_against(minutes, scoring.baselines_from(moments), threshold)
         anomalies.append_batch(scored.select(ANOMALY.names), batch_id)
 
@@ -73,31 +68,6 @@ def start_stored_baseline_scoring(
     return append_stream(scored.select(SCORED_MINUTE.names), anomalies, checkpoint, every)
 
 
-def _score_against_past(
-    series: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Scores the new minutes of one series, of which a batch has at most one per minute it spans.
-
-    Values are summed as distances from the series' first, which keeps the sums small and exact.
-    """
-    minutes = pd.concat(chunks).sort_values("at")
-    values = minutes[list(scoring.MEASURES.values())].to_numpy(np.float64)
-    seen, origin, total, squares = state.getOption or (0, values[0].tolist(), [0.0] * 2, [0.0] * 2)
-    values = values - origin
-    total = np.cumsum(np.vstack([total, values]), axis=0)
-    squares = np.cumsum(np.vstack([squares, values**2]), axis=0)
-    state.update((seen + len(values), list(origin), total[-1].tolist(), squares[-1].tolist()))
-
-    before = seen + np.arange(len(values))
-    n = before[:, None].astype(np.float64)
-    scatter = n * squares[:-1] - total[:-1] ** 2
-    scatter[scatter <= 0] = np.nan
-    scores = np.sqrt((n * values - total[:-1]) ** 2 * (n - 1) / (n * scatter))
-    yield minutes[["at", *SERIES]].assign(
-        baseline_rows=before, event_count_zscore=scores[:, 0], latency_zscore=scores[:, 1]
-    )
-
-
 def start_running_baseline_scoring(
     gold: Table,
     anomalies: Table,
@@ -106,25 +76,16 @@ def start_running_baseline_scoring(
     threshold: float = ANOMALY_THRESHOLD,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Scores each minute against all earlier ones of its series, remembering seven numbers each.
+    """Scores each minute against all earlier ones of its series, remembering six numbers each.
 
     Batches must arrive in time order, as the gold stream writes them.
     """
-    minutes = scoring.named_series(gold.read_stream(GOLD)).select(
-        F.unix_micros("window_start").alias("at"), *SERIES, *scoring.MEASURES.values()
-    )
-    trusted = F.col("baseline_rows") >= min_rows
-    scored = (
-        minutes.groupBy(*SERIES)
-        .applyInPandasWithState(
-            _score_against_past,
-            layout(layout(at=LONG), _SERIES_SCORES),
-            _RUNNING_STATE,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        .withColumns({score: F.when(trusted, F.col(score)) for score in scoring.SCORES})
-        .withColumn("is_anomaly", scoring.is_anomaly(threshold))
-        .withColumn("window_start", F.timestamp_micros("at"))
-    )
-    return append_stream(scored.select(SCORED_MINUTE.names), anomalies, checkpoint, every)
+    history = CarriedTable(gold.spark, checkpoint, scoring.SERIES_MOMENTS)
+
+    def score(minutes: DataFrame, batch_id: int) -> None:
+        before = history.before(batch_id)
+        scored = scores_against_past(minutes, before, min_rows, threshold)
+        anomalies.append_batch(scored.select(SCORED_MINUTE.names), batch_id)
+        history.store(batch_id, scoring.add_minutes(before, minutes))
+
+    return for_each_batch(gold.read_stream(GOLD), score, checkpoint, every)

@@ -13,6 +13,9 @@ from watchtide.schemas import DOUBLE, EVENT, GOLD, LONG, SERIES, TEXT, TIME, lay
 from watchtide.sources.tables import Table
 from watchtide.streaming.runtime import append_stream, with_clock
 
+# The silver columns that the minute metrics depend on.
+GOLD_INPUT = ("event_time", "product", "geo", "metrics")
+
 ERROR_RATE = layout(
     window_start=TIME,
     window_end=TIME,

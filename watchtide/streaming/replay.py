@@ -26,20 +26,23 @@ def delivery_number(arrival: Column, cutoffs: Sequence[datetime]) -> Column:
 
 
 class Replay:
-    """Hands ``rows``, unchanged, to a stream's ``inbox`` in order of the number ``delivery``."""
+    """Hands ``rows``, unchanged, to a stream's ``inbox`` in order of the number ``delivery``.
+
+    If the stream uses only some ``columns``, naming them spares copying the others.
+    """
 
     # The trigger for a stream that takes deliveries while it runs: look again as soon as idle.
     POLLING = timedelta(0)
 
-    def __init__(self, rows: DataFrame, delivery: Column):
+    def __init__(self, rows: DataFrame, delivery: Column, columns: Sequence[str] = ("*",)):
         spark = rows.sparkSession
         folder = scratch_folder(spark)
         self._waiting = Table(spark, f"{folder}/waiting")
-        rows.withColumn("delivery", delivery).write.parquet(
-            self._waiting.path, partitionBy="delivery"
-        )
+        numbered = rows.select(*columns, delivery.alias("delivery"))
+        numbered.write.parquet(self._waiting.path, partitionBy="delivery")
         self.deliveries = sorted(int(number) for number in self._waiting.folders("delivery"))
-        self.inbox = Table(spark, f"{folder}/inbox")
+        # Looked up recursively, the names of the folders do not turn into a column.
+        self.inbox = Table(spark, f"{folder}/inbox", stream_options={"recursiveFileLookup": "true"})
         self.inbox.location.make_folder()
 
     def deliver(self, number: int) -> None:
@@ -58,7 +61,7 @@ class Replay:
         finally:
             stream.stop()
 
-    def run(
+    def run_with_restarts(
         self,
         start: Callable[[Table], StreamingQuery],
         after_each: Callable[[int], None] | None = None,

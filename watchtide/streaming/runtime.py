@@ -1,6 +1,7 @@
 """Sinks, triggers and carried state that the streaming jobs have in common."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from watchtide.functions.time import EPOCH, MILLISECOND, instant, interval, utc_date
+from watchtide.session import setting
+from watchtide.sources.files import Location
 from watchtide.sources.tables import DATE_FOLDER, Table, no_rows
 
+# On a local disk the default manager starts shell processes for every file that it renames.
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_LOCAL_FILE_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
-def _writer(rows: DataFrame, checkpoint: str, every: timedelta | None) -> DataStreamWriter:
-    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if every is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval(every))
+
+@contextmanager
+def _writer(rows: DataFrame, checkpoint: str, every: timedelta | None) -> Iterator[DataStreamWriter]:
+    """A writer in append mode, to be started inside the block."""
+    spark = rows.sparkSession
+    trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
+    local = Location(spark, checkpoint).is_local() and spark.conf.get(_FILE_MANAGER, None) is None
+    with setting(spark, _FILE_MANAGER, _LOCAL_FILE_MANAGER) if local else nullcontext():
+        writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+        yield writer.trigger(**trigger)
 
 
 def append_stream(
@@ -27,10 +40,10 @@ def append_stream(
     dated_by: str | None = None,
 ) -> StreamingQuery:
     """Appends each row exactly once; to date folders if ``dated_by`` names a time column."""
-    if dated_by is None:
-        return _writer(rows, checkpoint, every).start(table.path, table.format)
-    dated = rows.withColumn(DATE_FOLDER, utc_date(dated_by))
-    return _writer(dated, checkpoint, every).start(table.path, table.format, partitionBy=DATE_FOLDER)
+    if dated_by:
+        rows = rows.withColumn(DATE_FOLDER, utc_date(dated_by))
+    with _writer(rows, checkpoint, every) as writer:
+        return writer.start(table.path, table.format, partitionBy=DATE_FOLDER if dated_by else None)
 
 
 def for_each_batch(
@@ -40,7 +53,8 @@ def for_each_batch(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Calls ``handle(batch, batch_id)``. After a failure it is called again for the same batch."""
-    return _writer(rows, checkpoint, every).foreachBatch(handle).start()
+    with _writer(rows, checkpoint, every) as writer:
+        return writer.foreachBatch(handle).start()
 
 
 def with_clock(events: DataFrame, lateness: timedelta) -> DataFrame:

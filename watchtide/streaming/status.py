@@ -13,6 +13,9 @@ from watchtide.schemas import DOUBLE, EVENT, LONG, TEXT, TIME, layout
 from watchtide.sources.tables import Table
 from watchtide.streaming.runtime import CarriedTable, for_each_batch
 
+# The silver columns that the status depends on.
+STATUS_INPUT = ("event_time", "event_type", "product", "device", "geo", "metrics")
+
 _SEGMENT = ("feature", "region", "os")
 _COUNTS = layout(
     feature=TEXT, region=TEXT, os=TEXT, window_start=TIME, events_count=LONG, errors=LONG
