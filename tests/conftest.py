@@ -13,6 +13,9 @@ pytest.register_assert_rewrite("tests.compare", "tests.query_checks")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Hundreds of tiny jobs spend more time in the optimizing compiler than it saves them.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.rows import as_arrow, at, event, message, minute, record, window
+from watchtide.schemas import ALERT_STAMPS
 from watchtide.sources.extract import EXTRACT_SCHEMAS
 
 _DAY = 1440
@@ -78,7 +79,10 @@ def _bronze(rng: random.Random) -> list[dict]:
     for row in rng.sample(rows, 150):
         faults = [("event_id", None), ("event_time", None), ("event_ts", "?"), ("metrics", None)]
         row.update([rng.choice([*faults, ("metrics", {"latency_ms": -1, "value": None})])])
-    twins = [event("twin", at(), product=None, value=0.0), event("twin", at(), feature=None, action=None, value=-0.0)]
+    twins = [
+        event("twin", at(), product=None, value=0.0),
+        event("twin", at(), feature=None, action=None, value=-0.0),
+    ]
     resent = [event("resent", at(), ingest_ts=text) for text in (None, "later")]
     return rows + rows[:50] + twins + resent
 
@@ -115,7 +119,8 @@ def _gold(rng: random.Random) -> list[dict]:
             if offset in failing or rng.random() < 0.85:
                 count = rng.randint(20, 30) * rng.choice([1] * 200 + [5]) // rng.choice([1] * 200 + [20])
                 p95 = rng.randint(90, 110) + 900 * (offset in failing) + 90 * (offset > 0)
-                rows.append(minute(offset, count, p95, rng.random() * 90, feature=feature, region=region))
+                mean = rng.random() * 90
+                rows.append(minute(offset, count, p95, mean, feature=feature, region=region))
     return rows
 
 
@@ -123,7 +128,7 @@ def _alerts(rng: random.Random) -> list[dict]:
     rows = []
     for _ in range(500):
         offset = rng.choice([-_DAY, 0]) + rng.randrange(-200, 200)
-        stamps = {s: rng.choice([None, at(offset + 99 * rng.random())]) for s in ("escalated_at", "replayed_at")}
+        stamps = {s: rng.choice([None, at(offset + 99 * rng.random())]) for s in ALERT_STAMPS.names}
         feature, region = rng.choice(_SERIES[:4])
         rows += [window(offset, feature=feature, region=region, **stamps)] * rng.choice([1, 1, 3])
     return rows
@@ -134,7 +139,7 @@ def _labels(rng: random.Random) -> list[dict]:
     for number in range(80):
         start = rng.choice(_DAYS) * _DAY + rng.randrange(-60, 60) / 2
         feature, region = rng.choice(_SERIES)
-        end = rng.choice([None, at(start), at(start - 3), at(start + 0.5), at(start + 9), at(start + 60)])
+        end = rng.choice([None, *(at(start + length) for length in (0, -3, 0.5, 9, 60))])
         rows.append((number, feature, region, at(start), end, rng.choice([None, "traffic_spike"])))
     rows.append((99, "cart", "south", at(5), at(days=2_000_000), "latency_regression"))
     return [dict(zip(EXTRACT_SCHEMAS["incident_labels"].names, row)) for row in rows]

@@ -278,16 +278,32 @@ def area_under_roc(labels: list[bool], scores: list[float]) -> float:
     return (ranks - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
 
 
+def plain_score(past: list[dict]):
+    """The greater absolute z-score of a row against ``past``, 0 where there is none."""
+    columns = ("events_count", "p95_latency_ms") if len(past) > 1 else ()
+    usual = {c: (fmean(row[c] for row in past), stdev(row[c] for row in past)) for c in columns}
+    return lambda row: max([0, *(abs(row[c] - mean) / s for c, (mean, s) in usual.items() if s)])
+
+
 @check
 def incident_classifier(result, folder):
     incidents = grouped((r for r in read(folder, "incident_labels") if r["ended_at"]), series_of)
     predicted = {(*series_of(row), row["window_start"]): row for row in result.to_pylist()}
+    taught, labels, probabilities, scores = [], [], [], []
     for series, rows in gold_series(folder).items():
-        for start in [row["window_start"] for row in rows if row["window_start"] >= january(20)]:
-            row = predicted.pop((*series, start))
-            labelled = any(i["started_at"] <= start < i["ended_at"] for i in incidents[series])
-            assert row["is_incident"] == labelled and 0 <= row["probability"] <= 1
+        past = [row for row in rows if row["window_start"] < january(20)]
+        spans = [(label["started_at"], label["ended_at"]) for label in incidents[series]]
+        labelled = [any(start <= row["window_start"] < end for start, end in spans) for row in rows]
+        taught += labelled[: len(past)]
+        labels += labelled[len(past) :]
+        scores += map(plain_score(past), rows[len(past) :])
+        for row, label in zip(rows[len(past) :], labelled[len(past) :]):
+            verdict = predicted.pop((*series, row["window_start"]))
+            assert verdict["is_incident"] == label and 0 <= verdict["probability"] <= 1
+            probabilities.append(verdict["probability"])
     assert not predicted
+    if min(part.count(label) for part in (taught, labels) for label in (True, False)) >= 20:
+        assert area_under_roc(labels, probabilities) >= area_under_roc(labels, scores) - 0.02
 
 
 @check

@@ -30,7 +30,13 @@ def test_the_flag_has_three_values_and_needs_eleven_rows(spark):
         rows += [minute(n, 10 if n else 99, feature=f"flat latency {size}") for n in range(size)]
         rows += [minute(n, 10 if n else 99, n, feature=f"both vary {size}") for n in range(size)]
     scored = anomalies.score_within(frame(spark, rows, GOLD))
-    flags = {"single": None, "flat latency 10": None, "flat latency 11": True, "both vary 10": False, "both vary 11": True}
+    flags = {
+        "single": None,
+        "flat latency 10": None,
+        "flat latency 11": True,
+        "both vary 10": False,
+        "both vary 11": True,
+    }
     assert_rows(scored.where(scored.window_start == at(0)), flags.items(), "feature", "is_anomaly")
 
 
@@ -43,7 +49,8 @@ def test_latency_leads_when_both_scores_are_equal(spark):
 def test_clipping_goes_on_for_as_long_as_it_removes_something(spark):
     rows = [minute(n, 4 ** max(0, n - 39)) for n in range(60)]
     clipped = robust.clipped_baselines(frame(spark, rows, GOLD)).drop("feature", "region")
-    assert_rows(clipped, [("events_count", 40, 20, 20, 1.0, 0.0), ("p95_latency_ms", 60, 0, 0, 100.0, 0.0)])
+    expected = [("events_count", 40, 20, 20, 1.0, 0.0), ("p95_latency_ms", 60, 0, 0, 100.0, 0.0)]
+    assert_rows(clipped, expected)
 
 
 def test_recurrences_do_not_depend_on_how_rows_are_batched_or_sliced(spark):
@@ -51,7 +58,8 @@ def test_recurrences_do_not_depend_on_how_rows_are_batched_or_sliced(spark):
     around_midnight = [day * 1440 + n for day in range(3) for n in range(-20, 20)]
     rising = [minute(offset, p95=rng.randrange(50) + n) for n, offset in enumerate(around_midnight)]
     minutes = frame(spark, rising, GOLD)
-    log = frame(spark, [window(n, escalated_at=at()) for n in rng.sample(around_midnight, 99)], ALERT_LOG)
+    escalated = [window(offset, escalated_at=at()) for offset in rng.sample(around_midnight, 99)]
+    log = frame(spark, escalated, ALERT_LOG)
 
     def results(**slicing):
         yield sequential.ewma_scores(minutes, **slicing)
@@ -107,7 +115,8 @@ def test_a_burst_is_as_large_wherever_it_falls(spark):
 
 
 def test_heavy_hitters_are_found_among_more_users_than_the_sketch_holds(spark):
-    user = "CASE WHEN id < 10000 THEN 'first' WHEN id >= 190000 THEN 'last' WHEN id % 30 = 0 THEN 'small' ELSE string(id) END"
+    user = """CASE WHEN id < 10000 THEN 'first' WHEN id >= 190000 THEN 'last'
+                   WHEN id % 30 = 0 THEN 'small' ELSE string(id) END"""
     events = spark.range(200_000).selectExpr(f"{user} AS user_id", "timestamp_seconds(0) AS event_time")
     found = dict(rows_of(heavy_hitters(events), "user_id", "estimated_events"))
     assert found == pytest.approx({"first": 10_000, "last": 10_000}, abs=500)
@@ -117,7 +126,7 @@ def test_heavy_hitters_are_found_among_more_users_than_the_sketch_holds(spark):
 def test_correlations_match_numpy_across_tiles_days_and_huge_values(spark, tile_size, level):
     rng = random.Random(5)
     series = {f: {n: rng.randrange(9) for n in rng.sample(range(-20, 20), 30)} for f in "abcde"}
-    rows = [minute(n, p95=level + x, feature=f) for f, points in series.items() for n, x in points.items()]
+    rows = [minute(n, p95=level + x, feature=f) for f in series for n, x in series[f].items()]
     expected = []
     for a, b in [(a, b) for a in series for b in series if a < b]:
         common = [(series[a][n], series[b][n]) for n in series[a].keys() & series[b].keys()]
@@ -135,7 +144,7 @@ def test_failure_domains_follow_chains_and_ignore_one_common_outage(spark):
         "outage only": [0],
         "outage only too": [0],
     }
-    rows = [minute(n, p95=900 if n in bad else 1, feature=f) for f, bad in failing.items() for n in range(60)]
+    rows = [minute(n, p95=900 if n in failing[f] else 1, feature=f) for f in failing for n in range(60)]
     links = {"a": 2, "twin of a": 2, "b": 3, "c": 1}
     expected = [(f, links[f], 4, "a") if f in links else (f, 0, 1, f) for f in failing]
     groups = failure_domains(frame(spark, rows, GOLD))
@@ -148,14 +157,16 @@ def test_reports_name_the_symptom_and_the_planted_cause(spark):
         return event(f"{os}{n}", at(n), os=os, latency_ms=4000 if slow else 100 + n % 7)
 
     rows = [usual(n, os) for n in range(200) for os in ("ios", "web", "android")]
-    rows += [event(f"flood{n}", at(90), os=os, country="SG") for n, os in enumerate(["ios", "web", "android"] * 20)]
+    flood = ["ios", "web", "android"] * 20
+    rows += [event(f"flood{n}", at(90), os=os, country="SG") for n, os in enumerate(flood)]
     reports = incident_reports(frame(spark, rows, EVENT), gap=timedelta(minutes=10))
     expected = [
         (at(20), at(26), "latency_regression", "os", "ios"),
         (at(90), at(91), "traffic_spike", "country", "SG"),
         (at(150), at(151), "latency_regression", "feature", "search"),
     ]
-    assert_rows(reports, expected, "episode_start", "episode_end", "symptom", "cause_dimension", "cause_value")
+    columns = "episode_start", "episode_end", "symptom", "cause_dimension", "cause_value"
+    assert_rows(reports, expected, *columns)
     assert min(rows_of(reports, "episode_start", "report"))[1].splitlines() == [
         "latency regression of search in north, from 2025-01-20 00:20 to 2025-01-20 00:26 UTC",
         "What: p95 latency in ms reached 4000 against a usual 161.4; 2 abnormal minute(s).",
@@ -173,7 +184,8 @@ def test_the_scope_of_an_anomaly_is_what_fails_with_it(spark):
     series = [{"feature": feature, "region": region} for feature in "abcd" for region in "wxyz"]
     rows = [minute(n, p95=900 if fails(n, **one) else 1, **one) for one in series for n in range(60)]
     scopes = anomaly_scopes(frame(spark, rows, GOLD)).groupBy("window_start", "scope").count()
-    assert_rows(scopes, [(at(0), "series", 1), (at(1), "region", 4), (at(2), "feature", 4), (at(3), "fleet", 16)])
+    expected = [(at(0), "series", 1), (at(1), "region", 4), (at(2), "feature", 4), (at(3), "fleet", 16)]
+    assert_rows(scopes, expected)
 
 
 def test_a_burn_alert_needs_both_windows_and_ends_with_the_outage(spark):
@@ -185,7 +197,7 @@ def test_a_burn_alert_needs_both_windows_and_ends_with_the_outage(spark):
 
 def test_spellings_differ_in_case_spaces_and_unicode_form_but_not_in_accents(spark):
     counts = {"caf\u00e9": 3, "cafe\u0301": 2, " CAF\u00c9": 1, "cafe": 1, None: 1}
-    rows = [event(f"{name}{n}", at(), feature=name) for name, count in counts.items() for n in range(count)]
+    rows = [event(f"{name}{n}", at(), feature=name) for name in counts for n in range(counts[name])]
     variants = spelling_variants(frame(spark, rows, EVENT))
     expected = [("cafe\u0301", 2, "caf\u00e9"), (" CAF\u00c9", 1, "caf\u00e9")]
     assert_rows(variants, expected, "dimension_value", "events", "usual_value")

@@ -88,7 +88,8 @@ def test_only_plain_latencies_are_salvaged(spark):
     outcomes = {"012": 12, 7.9: 7, 999999999.5: 999999999, "1.5": None, "-1": None, -0.5: None}
     outcomes |= {"": None, "12\n": None, "١٢": None, "1234567890": None, 1e9: None, True: None}
     rows = [record(n, event("a", at(), latency_ms=sent)) for n, sent in enumerate(outcomes)]
-    salvaged = frame(spark, rows, RECORD).select("record_offset", salvaged_latency(F.col("record_value")))
+    latency = salvaged_latency(F.col("record_value"))
+    salvaged = frame(spark, rows, RECORD).select("record_offset", latency)
     assert_rows(salvaged, enumerate(outcomes.values()))
 
 

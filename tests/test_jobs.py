@@ -61,13 +61,21 @@ def test_a_window_is_escalated_once(spark, lake):
     series = {"new": 15, "escalated": 15, "replayed": 15, "mild": 14}
     minutes = [row for feature, rows in series.items() for row in one_spike(rows, feature=feature)]
     lake.anomalies.replace(score_within(frame(spark, minutes, GOLD)))
-    log = [window(0, feature="escalated", escalated_at=at(1)), window(0, feature="replayed", replayed_at=at(1))]
+    log = [
+        window(0, feature="escalated", escalated_at=at(1)),
+        window(0, feature="replayed", replayed_at=at(1)),
+    ]
     land(lake.alerts, log, ALERT_LOG)
 
     escalate(lake.anomalies, lake.alerts, at(20), since=at(1))
     escalate(lake.anomalies, lake.alerts, at(30))
     escalate(lake.anomalies, lake.alerts, at(40))
-    expected = [("escalated", at(1), None), ("replayed", None, None), ("replayed", at(30), 1000), ("new", at(30), 1000)]
+    expected = [
+        ("escalated", at(1), None),
+        ("replayed", None, None),
+        ("replayed", at(30), 1000),
+        ("new", at(30), 1000),
+    ]
     assert_rows(lake.alerts.read(ALERT), expected, "feature", "escalated_at", "events_count")
 
 
@@ -171,7 +179,8 @@ def test_compaction_keeps_every_row_as_it_is(spark, lake, extract_dir):
     silver = Extract(spark, extract_dir).table("silver_events")
     compact_silver(silver, lake.silver)
     as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    assert rows_of(lake.silver.read(EVENT).select(as_text)) == rows_of(silver.read(EVENT).select(as_text))
+    compacted, original = (rows_of(table.read(EVENT).select(as_text)) for table in (lake.silver, silver))
+    assert compacted == original
 
 
 def test_republished_events_rebuild_the_same_silver(lake):
@@ -201,7 +210,11 @@ def test_freshness_names_every_failing_layer(lake):
         "SILVER": lake.silver,
         "GOLD": land(lake.gold, [minute(-2)], GOLD),
     }
-    expected = [("BRONZE", at(0), 15.0, "healthy"), ("SILVER", None, None, "empty"), ("GOLD", at(-1), 16.0, "stale")]
+    expected = [
+        ("BRONZE", at(0), 15.0, "healthy"),
+        ("SILVER", None, None, "empty"),
+        ("GOLD", at(-1), 16.0, "stale"),
+    ]
     assert_rows(layer_freshness(layers, at(15)), expected)
     with pytest.raises(UnhealthyLayerError, match="SILVER is empty; GOLD is stale.* 16.0 minutes"):
         require_fresh(layers, at(15))

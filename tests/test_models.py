@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.query_checks import area_under_roc, ridge_multipliers
-from tests.rows import at, event, frame, minute
+from tests.rows import at, event, frame, minute, window
 from watchtide.models.clusters import PROFILE_TYPES, cluster_users
 from watchtide.models.forecast import learn_profiles, predict_traffic
 from watchtide.models.incidents import IncidentModel
@@ -38,8 +38,9 @@ def test_the_classifier_beats_the_plain_score_on_unseen_days(spark, samples):
 
 def test_a_stored_classifier_predicts_without_looking_ahead(spark, tmp_path):
     rows = [minute(n, 10 + n % 3, 900 if n % 100 in (50, 51) else 100) for n in range(300)]
-    labels = [{"feature": "search", "region": "north", "started_at": at(n), "ended_at": at(n + 2)} for n in (50, 150)]
-    IncidentModel.train(frame(spark, rows[:200], GOLD), frame(spark, labels, INCIDENT_LABEL), str(tmp_path))
+    incidents = [window(n, started_at=at(n), ended_at=at(n + 2)) for n in (50, 150)]
+    labels = frame(spark, incidents, INCIDENT_LABEL)
+    IncidentModel.train(frame(spark, rows[:200], GOLD), labels, str(tmp_path))
 
     model = IncidentModel.load(spark, str(tmp_path))
     whole, cut = (
@@ -65,10 +66,14 @@ def test_both_solvers_find_the_ridge_solution(spark, direct_limit):
 def test_rules_isolate_a_planted_combination(spark):
     segments = [(os, region) for os in ("ios", "web", None) for region in ("a", "b", "c", None)] * 3
     rows = [
-        event(str(n), at(), os=os, region=region, latency_ms=2000 if (os, region) == ("ios", "b") else 1999)
+        event(str(n), at(), os=os, region=region, latency_ms=1999 + ((os, region) == ("ios", "b")))
         for n, (os, region) in enumerate(segments)
     ]
-    expected = [(1, ["region=b", "os=ios"], 3, 3), (2, ["region=b", "os!=ios"], 6, 0), (3, ["region!=b"], 27, 0)]
+    expected = [
+        (1, ["region=b", "os=ios"], 3, 3),
+        (2, ["region=b", "os!=ios"], 6, 0),
+        (3, ["region!=b"], 27, 0),
+    ]
     assert_rows(slow_request_rules(frame(spark, rows, EVENT)), expected)
 
 
@@ -77,7 +82,11 @@ def test_without_slow_events_one_rule_covers_all(spark):
 
 
 def users_with(spark, histories: list[list[str]]):
-    rows = [event("e", at(), user_id=str(n), event_type=kind) for n, kinds in enumerate(histories) for kind in kinds]
+    rows = [
+        event("e", at(), user_id=str(n), event_type=kind)
+        for n, kinds in enumerate(histories)
+        for kind in kinds
+    ]
     return frame(spark, rows, EVENT)
 
 

@@ -122,7 +122,7 @@ def test_forgotten_ids_leave_the_state(lake):
 
 def test_of_differing_copies_the_first_in_the_topic_wins(feed):
     copies = [
-        {**record(offset, None, broker_time=at(time), partition_id=part), **event("a", at(), latency_ms=n)}
+        record(offset, None, broker_time=at(time), partition_id=part) | event("a", at(), latency_ms=n)
         for n, (time, part, offset) in enumerate([(2, 0, 0), (1, 1, 0), (1, 0, 9), (1, 0, 8)])
     ]
     silver = feed(start_silver_by_arrival, BRONZE, copies, crash=True)
@@ -214,10 +214,14 @@ def test_stored_baselines_score_single_rows_and_new_series(feed, lake):
     baselines.replace(series_baselines(past.read(GOLD)))
 
     def score(source, sink, checkpoint):
-        return scoring.start_stored_baseline_scoring(source.read_stream(GOLD), baselines, sink, checkpoint)
+        minutes = source.read_stream(GOLD)
+        return scoring.start_stored_baseline_scoring(minutes, baselines, sink, checkpoint)
 
     sink = feed(score, GOLD, [minute(5, 14)], [minute(6, feature="new")], crash=True)
-    expected = [(at(5), "search", "north", 3, 4.0, None, True), (at(6), "new", "north", 0, None, None, None)]
+    expected = [
+        (at(5), "search", "north", 3, 4.0, None, True),
+        (at(6), "new", "north", 0, None, None, None),
+    ]
     assert_rows(sink.read(scoring.SCORED_MINUTE), expected)
 
 

@@ -10,6 +10,7 @@ from watchtide.functions import statistics as stats
 from watchtide.functions.time import utc_date
 from watchtide.operators.primitives.ranking import number_rows
 from watchtide.schemas import ANOMALY, SERIES, TEXT, WINDOW_KEY, layout
+from watchtide.sources.scratch import materialize
 
 # The two monitored measures: the name of each one's baseline, and its gold column.
 MEASURES = {"traffic": "events_count", "latency": "p95_latency_ms"}
@@ -86,25 +87,28 @@ def score_against(
 
     Baselines grow with the number of series, so whether to broadcast them is left to Spark.
     """
-    keys = [column for column in baselines.columns if column not in MEASURES]
-    return with_flags(named_series(minutes).join(baselines, keys, "left"), threshold)
+    return with_flags(named_series(minutes).join(baselines, list(SERIES), "left"), threshold)
+
+
+def _with_own_baselines(minutes: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Stored, the baselines have a known size: while they are small, no minute is shuffled."""
+    return minutes.join(materialize(series_baselines(minutes, keys)), list(keys))
 
 
 def score_within(minutes: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Anomaly rows: each minute against all given minutes of its series, itself included."""
-    return score_against(minutes, series_baselines(minutes), threshold).select(ANOMALY.names)
+    return with_flags(_with_own_baselines(minutes), threshold).select(ANOMALY.names)
 
 
 def score_within_day(minutes: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Anomaly rows: each minute against its series on the same UTC day, itself included."""
     dated = minutes.withColumn("day", utc_date("window_start"))
-    baselines = series_baselines(dated, [*SERIES, "day"])
-    return score_against(dated, baselines, threshold).select(ANOMALY.names)
+    return with_flags(_with_own_baselines(dated, [*SERIES, "day"]), threshold).select(ANOMALY.names)
 
 
 def signed_history_scores(minutes: DataFrame) -> DataFrame:
     """Rows with their baselines and signed scores against the whole history of their series."""
-    return with_signed_scores(named_series(minutes).join(series_baselines(minutes), list(SERIES)))
+    return with_signed_scores(_with_own_baselines(minutes))
 
 
 def severity_of(score: str, escalation: float = ESCALATION_THRESHOLD) -> Column:

@@ -12,6 +12,7 @@ from watchtide.defaults import ANOMALY_THRESHOLD
 from watchtide.operators.anomalies import MEASURES, named_series
 from watchtide.operators.primitives.quantiles import median, ranked_histogram, with_ranks
 from watchtide.schemas import DOUBLE, INT, LONG, SERIES, WINDOW_KEY, layout
+from watchtide.sources.scratch import materialize
 
 # The median absolute deviation of a normal distribution, in standard deviations, and the limit
 # that Iglewicz and Hoaglin (1993) recommend for scores scaled by it.
@@ -35,7 +36,7 @@ def median_outliers(minutes: DataFrame, threshold: float = ROBUST_THRESHOLD) ->
     )
     centre = F.struct("metric", "median_value", median("distance", _SERIES_METRIC).alias("mad"))
     # One row per series, so that the minutes are joined once and not once per metric.
-    centres = (
+    centres = materialize(
         with_ranks(distances, _SERIES_METRIC, "distance")
         .select(*SERIES, centre.alias("centre"))
         .groupBy(*SERIES)

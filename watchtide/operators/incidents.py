@@ -14,6 +14,7 @@ from watchtide.operators.alerts import escalated_windows
 from watchtide.operators.anomalies import SCORES, score_within
 from watchtide.operators.primitives.timeline import by_hour, time_span
 from watchtide.schemas import SERIES
+from watchtide.sources.scratch import materialize
 
 THRESHOLD_CHOICES = (2.0, 2.5, 3.0, 3.5, 4.0, 5.0)
 
@@ -26,7 +27,8 @@ def _is_usable() -> Column:
 
 
 def _label_hours(labels: DataFrame, span: Column) -> DataFrame:
-    return by_hour(labels.where(_is_usable()), "started_at", "ended_at", span)
+    """Stored, because the size of the labels says little about how many hours they cover."""
+    return materialize(by_hour(labels.where(_is_usable()), "started_at", "ended_at", span))
 
 
 def with_incident_flag(minutes: DataFrame, labels: DataFrame, span: Column) -> DataFrame:

@@ -17,8 +17,8 @@ from watchtide.functions.time import utc_date
 from watchtide.schemas import TEXT, layout
 from watchtide.sources.scratch import materialize
 
-# Ten weeks of minutes.
-ROWS_PER_SLICE = 100_000
+# About two years of minutes, which one task walks through in a few seconds.
+ROWS_PER_SLICE = 1_000_000
 
 
 @dataclass(frozen=True)
