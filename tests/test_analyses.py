@@ -1,5 +1,6 @@
 """Operators on small inputs whose right answer is known by construction."""
 
+import math
 import random
 from datetime import timedelta
 
@@ -20,10 +21,18 @@ from watchtide.operators.diagnosis.failure_domains import failure_domains
 from watchtide.operators.diagnosis.report import incident_reports
 from watchtide.operators.diagnosis.scope import anomaly_scopes
 from watchtide.operators.freshness import silence_gaps
+from watchtide.operators.metrics import window_metrics
 from watchtide.schemas import ALERT_LOG, EVENT, GOLD, RECORD
 from watchtide.session import setting
 
 
+def test_the_p95_of_a_minute_sits_at_the_exact_rank_for_every_size(spark):
+    sizes = range(1, 130)
+    rows = [event(f"{n}-{x}", at(n), latency_ms=x) for n in sizes for x in range(1, n + 1)]
+    expected = [(n, math.ceil(n * 95 / 100)) for n in sizes]
+    assert_rows(window_metrics(frame(spark, rows, EVENT)), expected, "events_count", "p95_latency_ms")
+
+
 def test_the_flag_has_three_values_and_needs_eleven_rows(spark):
     rows = [minute(0, feature="single"), minute(0, region=None)]
     for size in (10, 11):

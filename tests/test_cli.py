@@ -4,7 +4,7 @@ from tests.compare import assert_rows
 from tests.rows import at, data_files, event, land, record
 from watchtide.cli import main
 from watchtide.plans.catalog import all_queries
-from watchtide.schemas import ALERT, BACKFILL_REQUEST, RECORD
+from watchtide.schemas import ALERT, BACKFILL_REQUEST, EVENT, RECORD
 
 DAY = "2025-01-20T00:00:00 2025-01-20T23:59:59"
 
@@ -42,6 +42,13 @@ def test_the_stages_run_one_after_the_other(run, lake, topic, capsys):
     assert "GOLD is healthy: newest row is 25.0 minutes old" in capsys.readouterr().out
 
 
+def test_a_stream_logs_what_it_drops_as_late(run, lake, caplog):
+    for rows in [event("a", at(60))], [event("b", at(61)), event("late", at(0))]:
+        land(lake.bronze, rows, EVENT)
+        assert run("silver @bronze @silver @checkpoint") == 0
+    assert "read 2 rows, dropped 1 as late, remembers 2, watermark 2025-01-20T00:50" in caplog.text
+
+
 def test_every_other_job_writes_its_table(run, lake, topic, tmp_path):
     land(lake.table("requests"), [{"request_id": 1, "start_ts": "yesterday"}], BACKFILL_REQUEST)
     written = {

@@ -55,6 +55,14 @@ def test_appending_follows_the_layout_of_the_table(spark, lake):
         assert data_files(table.path) == files
 
 
+def test_a_stream_on_a_new_checkpoint_never_overwrites_the_batches_of_an_old_one(spark, lake):
+    for batch_id in (0, 0, 1):
+        lake.gold.append_batch(minutes(spark, batch_id), batch_id)
+    with pytest.raises(TableLayoutError, match="another checkpoint"):
+        lake.gold.append_batch(minutes(spark, 9), 0)
+    assert_starts(lake.gold, 0, 1)
+
+
 def test_a_read_of_dates_opens_only_their_folders(spark, lake):
     lake.gold.replace(minutes(spark, -1, 0, DAY - 1, DAY), dated_by="window_start")
     for path in data_files(f"{lake.gold.path}/event_date=2025-01-21"):

@@ -28,6 +28,7 @@ from watchtide.streaming import anomalies as scoring
 from watchtide.streaming.behaviour import start_abandoned_checkouts, start_visits
 from watchtide.streaming.bronze import start_bronze, start_quarantine
 from watchtide.streaming.gold import start_error_rates, start_gold
+from watchtide.streaming.runtime import await_logged
 from watchtide.streaming.silver import start_silver
 from watchtide.streaming.status import start_live_status
 
@@ -346,7 +347,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     handler, _ = _COMMANDS[call.command]
     try:
         if stream := handler(call):
-            stream.awaitTermination()
+            await_logged(stream)
     except (ValueError, health.UnhealthyLayerError) as error:
         print(f"watchtide {call.command}: {error}", file=sys.stderr)
         return 1

@@ -11,11 +11,14 @@ from watchtide.functions import ColumnOrName
 from watchtide.functions.events import FLAT_EVENT, is_type
 from watchtide.functions.time import HOUR, MINUTE, floor_to, parse_iso, shift, utc_date
 from watchtide.operators.primitives.joins import join_null_safe
-from watchtide.operators.primitives.quantiles import percentile, ranked_histogram, with_ranks
-from watchtide.schemas import GOLD, HOURLY, SERIES, WINDOW_KEY
+from watchtide.operators.primitives.quantiles import percentile, with_ranks
+from watchtide.schemas import HOURLY, SERIES, WINDOW_KEY
 
 CUBE_DIMENSIONS = ("feature", "region", "os")
 
+# The sketch's rank error is at most one part in this many, so windows below 10,000 are exact.
+_P95_ACCURACY = 20_000
+
 
 def in_windows(events: DataFrame, length: timedelta) -> DataFrame:
     """Flattened events, each with the ``window_start`` of its tumbling window."""
@@ -29,23 +32,26 @@ def with_window_end(windows: DataFrame, length: timedelta) -> DataFrame:
     return windows.select("window_start", end, *others)
 
 
-def _latency_figures() -> list[Column]:
-    """Aggregates over a ranked histogram of ``latency_ms``."""
-    total = F.sum(F.col("latency_ms") * F.col("weight"))
+def gold_figures(exact_p95: bool = True) -> list[Column]:
+    """Aggregates over flattened events: their number, their mean latency and its p95.
+
+    The p95 comes from a count per distinct latency or, unless ``exact_p95``, from a sketch of fixed
+    size. Either is merged before the shuffle, so a busy window costs no task extra.
+    """
+    if exact_p95:
+        p95 = F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY latency_ms)").cast("int")
+    else:
+        p95 = F.percentile_approx("latency_ms", 0.95, _P95_ACCURACY)
     return [
-        (total / F.sum("weight")).alias("avg_latency_ms"),
-        percentile("latency_ms", 95).alias("p95_latency_ms"),
+        F.count("*").alias("events_count"),
+        F.avg("latency_ms").alias("avg_latency_ms"),
+        p95.alias("p95_latency_ms"),
     ]
 
 
 def summarise_windows(windowed: DataFrame, length: timedelta) -> DataFrame:
     """Gold rows, with an exact p95, from the output of :func:`in_windows`."""
-    summary = (
-        ranked_histogram(windowed, WINDOW_KEY, "latency_ms")
-        .groupBy(*WINDOW_KEY)
-        .agg(F.sum("weight").alias("events_count"), *_latency_figures())
-    )
-    return with_window_end(summary, length).select(GOLD.names)
+    return with_window_end(windowed.groupBy(*WINDOW_KEY).agg(*gold_figures()), length)
 
 
 def window_metrics(events: DataFrame, length: timedelta = MINUTE) -> DataFrame:
@@ -126,7 +132,12 @@ def daily_cube(events: DataFrame) -> DataFrame:
     traffic = (
         with_ranks(histogram, keys, "latency_ms")
         .groupBy(*keys)
-        .agg(F.sum("weight").alias("events"), F.sum("errors").alias("errors"), *_latency_figures())
+        .agg(
+            F.sum("weight").alias("events"),
+            F.sum("errors").alias("errors"),
+            (F.sum(F.col("latency_ms") * F.col("weight")) / F.sum("weight")).alias("avg_latency_ms"),
+            percentile("latency_ms", 95).alias("p95_latency_ms"),
+        )
     )
     # With all cells of a user in one task, the eightfold rows are made distinct without a shuffle.
     user_cells = flat.select(*finest, "user_id").distinct().repartition("event_date", "user_id")

@@ -120,8 +120,14 @@ class Table:
             writer.option("mergeSchema", True).save(self.path, self.format, "append")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Adds a micro-batch in a folder of its own, which a retry of that batch fills anew."""
-        self._require_layout(BATCH_FOLDER)
+        """Adds a micro-batch in a folder of its own, which a retry of that batch fills anew.
+
+        Only a stream's first batch inspects the table, so later ones cost the same however old it is.
+        """
+        if batch_id == 0:
+            self._require_layout(BATCH_FOLDER)
+            if self.location.count(f"{BATCH_FOLDER}=[1-9]*"):
+                raise TableLayoutError(f"{self.path} holds the batches of another checkpoint")
         self._overwrite(_by_batch(rows, batch_id), "dynamic")
 
     def replace(self, rows: DataFrame, dated_by: str | None = None) -> None:

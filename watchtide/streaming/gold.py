@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from watchtide.defaults import ALLOWED_LATENESS
 from watchtide.functions.events import is_slow, is_type
 from watchtide.functions.time import MINUTE, floor_to, interval
-from watchtide.operators.metrics import with_window_end
+from watchtide.operators.metrics import gold_figures, with_window_end
 from watchtide.schemas import DOUBLE, EVENT, GOLD, LONG, SERIES, TEXT, TIME, layout
 from watchtide.sources.tables import Table
 from watchtide.streaming.runtime import append_stream, with_clock
@@ -26,9 +26,6 @@ ERROR_RATE = layout(
     slow_events=LONG,
 )
 
-# The sketch's rank error is at most one part in this many, so windows below 10,000 are exact.
-_P95_ACCURACY = 20_000
-
 
 def start_gold(
     silver: Table,
@@ -42,14 +39,9 @@ def start_gold(
 ) -> StreamingQuery:
     """Event count, mean latency and p95 latency per window, feature and region.
 
-    The p95 comes from a sketch of fixed size or, with ``exact_p95``, from a count per distinct
-    latency. Either is merged before the shuffle, so a busy series costs no task extra.
+    The p95 is sketched unless ``exact_p95``, which keeps a count per distinct latency in the state.
     ``date_folders`` lets backfills skip other days without opening their files.
     """
-    if exact_p95:
-        p95 = F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY latency_ms)").cast("int")
-    else:
-        p95 = F.percentile_approx("latency_ms", 0.95, _P95_ACCURACY)
     events = silver.read_stream(EVENT).select(
         "event_time", "product.feature", "geo.region", "metrics.latency_ms"
     )
@@ -57,11 +49,7 @@ def start_gold(
     windows = (
         with_clock(events, lateness)
         .groupBy(F.window("clock", interval(length)), start, *SERIES)
-        .agg(
-            F.count("*").alias("events_count"),
-            F.avg("latency_ms").alias("avg_latency_ms"),
-            p95.alias("p95_latency_ms"),
-        )
+        .agg(*gold_figures(exact_p95))
     )
     rows = with_window_end(windows, length).select(GOLD.names)
     return append_stream(rows, gold, checkpoint, every, "window_start" if date_folders else None)

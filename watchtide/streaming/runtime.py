@@ -1,5 +1,6 @@
 """Sinks, triggers and carried state that the streaming jobs have in common."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 from datetime import timedelta
@@ -20,6 +21,8 @@ _LOCAL_FILE_MANAGER = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
 
+_log = logging.getLogger(__name__)
+
 
 @contextmanager
 def _writer(rows: DataFrame, checkpoint: str, every: timedelta | None) -> Iterator[DataStreamWriter]:
@@ -57,6 +60,26 @@ def for_each_batch(
         return writer.foreachBatch(handle).start()
 
 
+def await_logged(stream: StreamingQuery, look_every: timedelta = timedelta(seconds=5)) -> None:
+    """Waits until ``stream`` ends, and logs each batch: what it read, dropped as late and remembers."""
+    logged, ended = -1, False
+    while not ended:
+        ended = stream.awaitTermination(look_every.total_seconds())
+        for batch in stream.recentProgress:
+            # An idle stream also reports, under the number of the batch that is yet to come.
+            if batch.batchId <= logged or "addBatch" not in batch.durationMs:
+                continue
+            logged = batch.batchId
+            _log.info(
+                "batch %d: read %d rows, dropped %d as late, remembers %d, watermark %s",
+                batch.batchId,
+                batch.numInputRows,
+                sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
+                sum(state.numRowsTotal for state in batch.stateOperators),
+                batch.eventTime.get("watermark", "none"),
+            )
+
+
 def with_clock(events: DataFrame, lateness: timedelta) -> DataFrame:
     """Adds ``clock``, a watermarked copy of ``event_time``.
 
