@@ -71,7 +71,10 @@ def _silver(rng: random.Random) -> list[dict]:
         event(f"burst{n}", at(70, seconds=n), user_id="bot", os="ios", latency_ms=9000 + n % 3)
         for n in range(-150, 150)
     ]
-    return [_event(rng, f"e{n}") for n in range(3000)] + burst
+    unpaid = [
+        event(f"unpaid{n}", at(75), event_type="checkout", session_id=f"unpaid{n}") for n in range(90)
+    ]
+    return [_event(rng, f"e{n}") for n in range(3000)] + burst + unpaid
 
 
 def _bronze(rng: random.Random) -> list[dict]:

@@ -14,10 +14,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, run_sql
 from watchtide.functions.time import read_iso
 from watchtide.models.clusters import PROFILE_TYPES
 from watchtide.models.incidents import INPUTS
+from watchtide.plans.catalog import all_queries, sql_for
 
 CHECKS = {}
 
@@ -208,8 +209,7 @@ def clipped_baselines(result, folder):
     assert_rows(result, expected)
 
 
-@check
-def ewma_latency_scores(result, folder):
+def ewma_rows(folder: str) -> list[tuple]:
     expected = []
     for series, rows in gold_series(folder).items():
         mean, spread = rows[0]["p95_latency_ms"], 0.0
@@ -220,11 +220,15 @@ def ewma_latency_scores(result, folder):
             verdict = score, score is not None and score > 3
             expected.append((row["window_start"], *series, row["p95_latency_ms"], *baseline, *verdict))
             mean, spread = mean + 0.1 * gap, math.sqrt(0.9 * (spread**2 + 0.1 * gap * gap))
-    assert_rows(result, expected)
+    return expected
 
 
 @check
-def cusum_latency_shifts(result, folder):
+def ewma_latency_scores(result, folder):
+    assert_rows(result, ewma_rows(folder))
+
+
+def cusum_rows(folder: str) -> list[tuple]:
     expected = []
     for series, rows in gold_series(folder).items():
         past = [row["p95_latency_ms"] for row in rows if row["window_start"] < january(18)]
@@ -237,6 +241,43 @@ def cusum_latency_shifts(result, folder):
             if total > 5:
                 expected.append((*series, run[-1], run[0], len(run), total))
                 total, run = 0.0, []
+    return expected
+
+
+@check
+def cusum_latency_shifts(result, folder):
+    assert_rows(result, cusum_rows(folder))
+
+
+@check
+def detector_scorecard(result, folder):
+    def flagged_by(query: str) -> set[tuple]:
+        rows = run_sql(sql_for(all_queries()[query]), folder).to_pylist()
+        return {(series_of(row), row["window_start"]) for row in rows if row.get("is_anomaly", True)}
+
+    def share(part: int, whole: int) -> float | None:
+        return part / whole if whole else None
+
+    detectors = {
+        "history": flagged_by("anomaly_history_scores"),
+        "trailing": flagged_by("traffic_spike_trailing"),
+        "seasonal": flagged_by("seasonal_anomaly_scores"),
+        "median": flagged_by("robust_anomaly_scores"),
+        "ewma": {(row[1:3], row[0]) for row in ewma_rows(folder) if row[-1]},
+        "cusum": {(row[:2], row[2]) for row in cusum_rows(folder)},
+    }
+    labels = [(series_of(r), r["started_at"], r["ended_at"]) for r in read(folder, "incident_labels")]
+    usable = [(s, start, end) for s, start, end in labels if None not in (*s, end) and end > start]
+    expected = []
+    for detector, flags in detectors.items():
+        true_flags, delays = set(), []
+        for series, start, end in usable:
+            if inside := {(s, time) for s, time in flags if s == series and start <= time < end}:
+                true_flags |= inside
+                delays.append((min(inside)[1] - start) / timedelta(minutes=1))
+        counts = len(flags), len(true_flags), len(delays)
+        shares = share(len(true_flags), len(flags)), share(len(delays), len(usable))
+        expected.append((detector, *counts, fmean(delays) if delays else None, *shares))
     assert_rows(result, expected)
 
 

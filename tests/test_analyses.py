@@ -16,8 +16,11 @@ from watchtide.operators.behaviour.conversion import funnel
 from watchtide.operators.behaviour.users import heavy_hitters, user_peaks
 from watchtide.operators.detection import robust, sequential
 from watchtide.operators.detection.budget import budget_burns
+from watchtide.operators.detection.business import release_canaries
+from watchtide.operators.detection.shifts import level_shifts
 from watchtide.operators.diagnosis.correlation import latency_correlations
 from watchtide.operators.diagnosis.failure_domains import failure_domains
+from watchtide.operators.diagnosis.failures import error_causes, lost_checkout_causes
 from watchtide.operators.diagnosis.report import incident_reports
 from watchtide.operators.diagnosis.scope import anomaly_scopes
 from watchtide.operators.freshness import silence_gaps
@@ -160,6 +163,20 @@ def test_failure_domains_follow_chains_and_ignore_one_common_outage(spark):
     assert_rows(groups, expected, "feature", "links", "group_size", "group_feature")
 
 
+@pytest.mark.parametrize("min_percent", [5, 30])
+def test_failure_domains_miss_no_link_among_overlapping_outages(spark, min_percent):
+    rng = random.Random(8)
+    failing = {f"f{n}": set(rng.sample(range(45), rng.randint(1, 25))) for n in range(40)}
+    rows = [minute(n, p95=900 if n in failing[f] else 1, feature=f) for f in failing for n in range(300)]
+
+    def linked(a: set, b: set) -> bool:
+        return len(a & b) >= 2 and 100 * len(a & b) >= min_percent * len(a | b)
+
+    expected = [(f, sum(linked(failing[f], failing[g]) for g in failing if g != f)) for f in failing]
+    groups = failure_domains(frame(spark, rows, GOLD), min_percent=min_percent)
+    assert_rows(groups, expected, "feature", "links")
+
+
 def test_reports_name_the_symptom_and_the_planted_cause(spark):
     def usual(n: int, os: str) -> dict:
         slow = (os == "ios" and n in (20, 25)) or n == 150
@@ -210,3 +227,51 @@ def test_spellings_differ_in_case_spaces_and_unicode_form_but_not_in_accents(spa
     variants = spelling_variants(frame(spark, rows, EVENT))
     expected = [("cafe\u0301", 2, "caf\u00e9"), (" CAF\u00c9", 1, "caf\u00e9")]
     assert_rows(variants, expected, "dimension_value", "events", "usual_value")
+
+
+def test_the_faulty_value_outranks_those_that_merely_contain_it(spark):
+    def request(n: int) -> dict:
+        os, region = ("ios", "web")[n % 2], "abcde"[n % 5]
+        failed = n % 97 == 0 or (region == "c" and 600 <= n < 720)
+        return event(str(n), at(n / 2), os=os, region=region, event_type="error" if failed else None)
+
+    causes = error_causes(frame(spark, [request(n) for n in range(1200)], EVENT))
+    columns = "window_start", "dimension", "dimension_value", "failures"
+    assert_rows(causes.where("cause_rank = 1"), [(at(300), "region", "c", 24)], *columns)
+    assert causes.where("dimension = 'os'").count() == 2
+
+
+def test_a_release_without_history_can_be_blamed_for_lost_checkouts(spark):
+    def step(kind: str, n: int, **fields) -> dict:
+        return event(f"{kind}{n}", at(n % 200), event_type=kind, session_id=str(n), **fields)
+
+    rows = [step(kind, n) for n in range(200) for kind in ("checkout", "payment")]
+    rows += [step("checkout", n, app_version="2.0.0") for n in range(200, 205)]
+    causes = lost_checkout_causes(frame(spark, rows, EVENT), ["app_version"])
+    assert_rows(causes, [(at(0), "2.0.0", 5, 5)], "window_start", "dimension_value", "attempts", "failures")
+
+
+def test_a_lasting_shift_is_dated_and_a_short_spike_is_none(spark):
+    rows = [minute(n, p95=149 if n >= 240 else 99, feature="shifted") for n in range(600)]
+    rows += [minute(n, p95=9000 if n == 300 else 99, feature="spiky") for n in range(600)]
+    rows += [minute(n, feature="too short") for n in range(119)]
+    shifts = level_shifts(frame(spark, rows, GOLD))
+    assert_rows(shifts, [("shifted", True), ("spiky", False)], "feature", "is_shift")
+    assert_rows(shifts.where("is_shift"), [("shifted", "north", at(240), 240, 360, 99, 149, 0.5, True)])
+
+
+def test_a_canary_is_not_blamed_for_an_outage_during_its_rollout(spark):
+    def requests(version: str, hour: int, count: int, errors: int, os: str) -> list[dict]:
+        kinds = ["error"] * errors + ["page_view"] * (count - errors)
+        return [event("e", at(60 * hour), event_type=k, os=os, app_version=version) for k in kinds]
+
+    rows = requests("old", 0, 900, 9, "ios") + requests("new", 0, 100, 1, "ios")
+    rows += requests("old", 1, 100, 50, "ios") + requests("new", 1, 900, 450, "ios")
+    rows += requests("old", 0, 900, 9, "web") + requests("new", 0, 100, 11, "web")
+    expected = [
+        ("ios", "old", 59, 59.0, False),
+        ("ios", "new", 451, 451.0, False),
+        ("web", "old", 9, 18.0, False),
+        ("web", "new", 11, 2.0, True),
+    ]
+    assert_rows(release_canaries(frame(spark, rows, EVENT)).drop("compared_events", "zscore"), expected)

@@ -30,7 +30,7 @@ def topic(lake):
 def test_the_stages_run_one_after_the_other(run, lake, topic, capsys):
     for line in (
         "bronze @topic @bronze @checkpoints/bronze --position earliest",
-        "silver @bronze @silver @checkpoints/silver --forget-ids",
+        "silver @bronze @silver @checkpoints/silver --forget-ids --max-lead 5",
         "gold @silver @gold @checkpoints/gold --lateness 5",
         "anomalies @gold @anomalies @checkpoints/anomalies --scope history",
         "escalate @anomalies @alerts --at-least 6 --time 2025-01-20T02:00:00",
@@ -53,6 +53,8 @@ def test_every_other_job_writes_its_table(run, lake, topic, tmp_path):
     land(lake.table("requests"), [{"request_id": 1, "start_ts": "yesterday"}], BACKFILL_REQUEST)
     written = {
         "chain @topic @lake": "lake/alerts",
+        "alerts @lake/anomalies @streamed @checkpoints/h": "streamed",
+        "query incident_explanation_report @lake --output @reports": "reports",
         "rebuild-silver @topic @silver": "silver",
         "quarantine @topic @accepted @held @checkpoints/a": "held",
         "reprocess @held @silver": "silver",

@@ -9,9 +9,10 @@ from tests.compare import assert_rows, rows_of
 from tests.rows import at, data_files, event, forget_last_commit, frame, land, minute, record
 from watchtide.functions.time import EPOCH, MINUTE
 from watchtide.operators.anomalies import score_within, series_baselines
-from watchtide.schemas import ANOMALY, BRONZE, EVENT, GOLD, QUARANTINE, RECORD
+from watchtide.schemas import ALERT, ANOMALY, BRONZE, EVENT, GOLD, QUARANTINE, RECORD
 from watchtide.sources.topics import EARLIEST, LATEST, FolderTopic
 from watchtide.streaming import anomalies as scoring
+from watchtide.streaming.alerts import start_escalations
 from watchtide.streaming.behaviour import CHECKOUT, VISIT, start_abandoned_checkouts, start_visits
 from watchtide.streaming.bronze import start_bronze, start_quarantine
 from watchtide.streaming.gold import ERROR_RATE, start_error_rates, start_gold
@@ -103,6 +104,19 @@ def test_silver_drops_late_rows_and_repeats_across_restarts(feed, start, forget_
     assert ids_in(silver) == ["just in time", *["old"] * (1 + forget_ids), "recent", "reset clock"]
 
 
+@pytest.mark.parametrize("start", [start_silver, start_silver_by_arrival])
+def test_a_clock_far_ahead_can_be_kept_from_making_all_others_late(feed, start):
+    first = [
+        event("a little ahead", at(5), ingest_ts=at(0).isoformat()),
+        event("a day ahead", at(days=1), ingest_ts=at(0).isoformat()),
+        event("arrival unknown", at(0), ingest_ts=None),
+        event("both times far ahead", at(days=400_000)),
+    ]
+    deliveries = [[record(0, None) | row for row in rows] for rows in (first, [event("next", at(1))])]
+    silver = feed(start, BRONZE, *deliveries, max_lead=5 * MINUTE)
+    assert ids_in(silver) == ["a little ahead", "arrival unknown", "next"]
+
+
 def test_copies_of_a_hot_id_are_thinned_out_before_they_reach_the_state(lake):
     land(lake.bronze, [event("hot", at(seconds=n % 60)) for n in range(5000)], EVENT)
     stream = start_silver(lake.bronze, lake.silver, lake.checkpoint("silver"))
@@ -185,6 +199,14 @@ def test_a_replay_can_begin_with_an_empty_inbox(spark, lake):
     assert ids_in(lake.bronze) == ["a"]
 
 
+def test_a_replay_of_some_fields_keeps_them_in_their_structs(spark):
+    events = frame(spark, [event("a", at()), event("b", at(), geo=None)], EVENT)
+    replay = Replay(events, F.lit(1), ["event_id", "geo.region"])
+    replay.deliver(1)
+    expected = [("a", "north", None), ("b", None, None)]
+    assert_rows(replay.inbox.read(EVENT), expected, "event_id", "geo.region", "geo.country")
+
+
 def test_sliding_windows_stay_open_across_a_restart(feed):
     first = [event("a", at(0), event_type="error")]
     second = [event("b", at(4), event_type=None, latency_ms=2000), event("c", at(16))]
@@ -208,6 +230,19 @@ def test_an_empty_batch_writes_nothing(feed):
     assert not data_files(sink.path)
 
 
+def test_streamed_escalations_survive_their_own_retries_and_those_of_scoring(spark, lake):
+    def score_and_escalate(batch_id: int) -> None:
+        spike = [minute(100 * batch_id + n, 10 if n else 1000) for n in range(15)]
+        lake.anomalies.append_batch(score_within(frame(spark, spike, GOLD)), batch_id)
+        start_escalations(lake.anomalies, lake.alerts, lake.checkpoint("alerts")).awaitTermination()
+
+    score_and_escalate(0)
+    forget_last_commit(lake.checkpoint("alerts"))
+    score_and_escalate(0)
+    score_and_escalate(1)
+    assert_rows(lake.alerts.read(ALERT), [(at(0),), (at(100),)], "window_start")
+
+
 def test_stored_baselines_score_single_rows_and_new_series(feed, lake):
     baselines = lake.table("baselines")
     past = land(lake.gold, [minute(n, 9 + n) for n in range(3)], GOLD)

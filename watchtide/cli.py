@@ -25,6 +25,7 @@ from watchtide.sources.lakehouse import Lakehouse
 from watchtide.sources.tables import Table
 from watchtide.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, Topic
 from watchtide.streaming import anomalies as scoring
+from watchtide.streaming.alerts import start_escalations
 from watchtide.streaming.behaviour import start_abandoned_checkouts, start_visits
 from watchtide.streaming.bronze import start_bronze, start_quarantine
 from watchtide.streaming.gold import start_error_rates, start_gold
@@ -58,12 +59,13 @@ _ARGUMENTS = {
     "layers": {"type": pair, "nargs": "+", "metavar": "LAYER=LOCATION"},
     "delivery": {"type": int, "help": "a number that no other delivery has"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "see the command 'queries'"},
-    "extract": {"help": "a folder that holds each table as NAME.parquet"},
+    "extract": {"help": "a folder that holds each table as NAME.parquet, or the root of a chain"},
     "--output": {"help": "write the result to this table instead of showing its first rows"},
     "--anomalies": {"help": "replay from this anomaly table instead of scoring afresh"},
     "--every": {"type": seconds, "metavar": "SECONDS", "help": "keep running at this interval"},
     "--position": {"choices": (EARLIEST, LATEST), "default": LATEST, "help": "for the first start"},
     "--lateness": {"type": minutes, "metavar": "MINUTES", "default": defaults.ALLOWED_LATENESS},
+    "--max-lead": {"type": minutes, "metavar": "MINUTES", "help": "how far a clock may run ahead"},
     "--limit": {"type": minutes, "metavar": "MINUTES", "default": defaults.FRESHNESS_LIMIT},
     "--scope": {"choices": (scoring.BATCH, scoring.HISTORY), "default": scoring.BATCH},
     "--above": {"type": float, "metavar": "Z", "default": defaults.ANOMALY_THRESHOLD},
@@ -114,11 +116,11 @@ def command(usage: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@command("chain topic root --time --forget-ids")
+@command("chain topic root --time --forget-ids --max-lead")
 def _chain(call: Call) -> None:
     """Catch up on every stage from the topic to the alerts."""
     lake = Lakehouse(call.spark, call.root, call.format, dict(call.source_option))
-    chain.run_chain(call.open_topic(), lake, call.now, call.forget_ids)
+    chain.run_chain(call.open_topic(), lake, call.now, call.forget_ids, call.max_lead)
 
 
 @command("bronze topic bronze checkpoint --position --every")
@@ -135,11 +137,11 @@ def _quarantine(call: Call) -> StreamingQuery:
     return start_quarantine(call.open_topic(), *targets, call.checkpoint, call.every)
 
 
-@command("silver bronze silver checkpoint --lateness --forget-ids --every")
+@command("silver bronze silver checkpoint --lateness --forget-ids --max-lead --every")
 def _silver(call: Call) -> StreamingQuery:
     """Stream valid events into the silver table, each id once."""
-    tables = call.tables("bronze", "silver")
-    return start_silver(*tables, call.checkpoint, call.lateness, call.forget_ids, call.every)
+    rules = call.lateness, call.forget_ids, call.max_lead
+    return start_silver(*call.tables("bronze", "silver"), call.checkpoint, *rules, call.every)
 
 
 @command("gold silver gold checkpoint --lateness --exact-p95 --every")
@@ -156,6 +158,13 @@ def _anomalies(call: Call) -> StreamingQuery:
     return scoring.start_anomalies(*tables, call.checkpoint, call.scope, call.above, call.every)
 
 
+@command("alerts anomalies alerts checkpoint --at-least --every")
+def _alerts(call: Call) -> StreamingQuery:
+    """Stream severe anomalies into the alerts table as they are scored."""
+    tables = call.tables("anomalies", "alerts")
+    return start_escalations(*tables, call.checkpoint, call.at_least, every=call.every)
+
+
 @command("baselines gold baselines start end")
 def _baselines(call: Call) -> None:
     """Store each series' baseline from a range of gold rows."""

@@ -1,18 +1,24 @@
 """The whole way from a topic to alerts, as one job."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from watchtide.jobs.alerts import escalate
 from watchtide.sources.lakehouse import Lakehouse
 from watchtide.sources.topics import EARLIEST, Topic
+from watchtide.streaming.alerts import start_escalations
 from watchtide.streaming.anomalies import HISTORY, start_anomalies
 from watchtide.streaming.bronze import start_bronze
 from watchtide.streaming.gold import start_gold
 from watchtide.streaming.silver import start_silver_by_arrival
 
 
-def run_chain(topic: Topic, lake: Lakehouse, run_time: datetime, forget_ids: bool = False) -> None:
-    """Lets bronze, silver, gold and anomalies catch up in turn, then escalates.
+def run_chain(
+    topic: Topic,
+    lake: Lakehouse,
+    run_time: datetime,
+    forget_ids: bool = False,
+    max_lead: timedelta | None = None,
+) -> None:
+    """Lets bronze, silver, gold, anomalies and alerts catch up in turn.
 
     Every stage has its own checkpoint and handles only what is new to it, so the job can be
     scheduled, or started again after a failure at any point.
@@ -20,7 +26,7 @@ def run_chain(topic: Topic, lake: Lakehouse, run_time: datetime, forget_ids: boo
     checkpoint = lake.checkpoint
     start_bronze(topic, lake.bronze, checkpoint("bronze"), EARLIEST).awaitTermination()
     start_silver_by_arrival(
-        lake.bronze, lake.silver, checkpoint("silver"), forget_ids=forget_ids
+        lake.bronze, lake.silver, checkpoint("silver"), forget_ids=forget_ids, max_lead=max_lead
     ).awaitTermination()
     # Nothing in the first backlog is late, so every reset clock would open a date folder of its own.
     start_gold(
@@ -28,4 +34,6 @@ def run_chain(topic: Topic, lake: Lakehouse, run_time: datetime, forget_ids: boo
     ).awaitTermination()
     start_anomalies(lake.gold, lake.anomalies, checkpoint("anomalies"), HISTORY).awaitTermination()
     if lake.anomalies.location.exists():
-        escalate(lake.anomalies, lake.alerts, run_time)
+        start_escalations(
+            lake.anomalies, lake.alerts, checkpoint("alerts"), run_time=run_time
+        ).awaitTermination()

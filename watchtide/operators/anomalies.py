@@ -1,6 +1,11 @@
-"""Z-scores of minute metrics against the baseline of their series."""
+"""Z-scores of minute metrics against the baseline of their series.
 
-from collections.abc import Sequence
+Streams score a batch every few seconds, and building these expressions takes a thousand calls into
+the JVM. The functions that return them are therefore cached.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +30,24 @@ def named_series(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("feature").isNotNull() & F.col("region").isNotNull())
 
 
+@cache
+def _per_measure(expression: Callable[[str], Column]) -> dict[str, Column]:
+    return {name: expression(name) for name in MEASURES}
+
+
+@cache
+def _own_moments() -> dict[str, Column]:
+    return {name: stats.moments_of(column) for name, column in MEASURES.items()}
+
+
 def with_moments(minutes: DataFrame) -> DataFrame:
     """Adds to each row of a named series the moments of its own two values."""
-    moments = {name: stats.moments_of(column) for name, column in MEASURES.items()}
-    return named_series(minutes).withColumns(moments)
+    return named_series(minutes).withColumns(_own_moments())
 
 
 def _total_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return moments.groupBy(*keys).agg(*[stats.sum_moments(name).alias(name) for name in MEASURES])
+    totals = _per_measure(stats.sum_moments)
+    return moments.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
 
 
 def series_moments(minutes: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -46,17 +61,21 @@ def add_minutes(moments: DataFrame, minutes: DataFrame) -> DataFrame:
 
 
 def baselines_from(moments: DataFrame) -> DataFrame:
-    return moments.withColumns({name: stats.to_baseline(name) for name in MEASURES})
+    return moments.withColumns(_per_measure(stats.to_baseline))
 
 
 def series_baselines(minutes: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     return baselines_from(series_moments(minutes, keys))
 
 
+@cache
+def _signed_scores() -> dict[str, Column]:
+    return dict(zip(SCORES, [stats.zscore(column, name) for name, column in MEASURES.items()]))
+
+
 def with_signed_scores(minutes: DataFrame) -> DataFrame:
     """Adds both z-scores, with their sign, to rows that carry their baselines."""
-    scores = [stats.zscore(column, name) for name, column in MEASURES.items()]
-    return minutes.withColumns(dict(zip(SCORES, scores)))
+    return minutes.withColumns(_signed_scores())
 
 
 def is_anomaly(threshold: float = ANOMALY_THRESHOLD) -> Column:
@@ -65,19 +84,22 @@ def is_anomaly(threshold: float = ANOMALY_THRESHOLD) -> Column:
     return traffic | latency
 
 
+@cache
+def _flags(threshold: float) -> dict[str, Column]:
+    return {
+        "baseline_rows": F.coalesce("traffic.n", F.lit(0)),
+        "mean_events": stats.mean("traffic"),
+        "std_events": stats.deviation("traffic"),
+        "mean_latency": stats.mean("latency"),
+        "std_latency": stats.deviation("latency"),
+        "is_anomaly": is_anomaly(threshold),
+        **{score: F.abs(score) for score in SCORES},
+    }
+
+
 def with_flags(minutes: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Adds the columns of the anomaly table, and ``baseline_rows``, to rows with baselines."""
-    return with_signed_scores(minutes).withColumns(
-        {
-            "baseline_rows": F.coalesce("traffic.n", F.lit(0)),
-            "mean_events": stats.mean("traffic"),
-            "std_events": stats.deviation("traffic"),
-            "mean_latency": stats.mean("latency"),
-            "std_latency": stats.deviation("latency"),
-            "is_anomaly": is_anomaly(threshold),
-            **{score: F.abs(score) for score in SCORES},
-        }
-    )
+    return with_signed_scores(minutes).withColumns(_flags(threshold))
 
 
 def score_against(

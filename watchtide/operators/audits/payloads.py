@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import DataType, MapType, StructType
 
 from watchtide.functions import given
 from watchtide.operators.codec import decode_records
@@ -15,6 +15,8 @@ _DECLARED = {
     **{path: _JSON_TYPES[kind] for path, kind in leaf_types(PAYLOAD).items()},
 }
 
+_PLAIN_VALUES = {TEXT: r'"[^"\\]*+"', INT: r"-?\d{1,9}", DOUBLE: r"[-\d.]++"}
+
 # Only valid string contents match, so that blanking them cannot repair a broken message.
 _CONTENTS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 # Any string and, if it names a string field, the quotes around that field's value.
@@ -23,6 +25,14 @@ _NAME_AND_QUOTES = rf'("{_CONTENTS}")(?:(\s*+:\s*+"){_CONTENTS}("))?'
 _UP_TO_PLAIN_DIGITS = rf'\G((?:"{_CONTENTS}"|[^"\d]++|(?<!\.)(?:0\d*+|\d{{10,}}+))*+)\d++'
 
 
+def _as_declared(kind: DataType) -> str:
+    """A pattern for JSON of this type. What it matches is either free of findings or not JSON at all."""
+    if not isinstance(kind, StructType):
+        return _PLAIN_VALUES[kind]
+    members = "|".join(rf'{f.name}": ?+(?:{_as_declared(f.dataType)}|null)' for f in kind)
+    return rf'\{{(?:"(?:{members}),?+ ?+)*+\}}'
+
+
 def _shape(value: Column) -> Column:
     """A message with its string values blanked and its ordinary digits replaced by 1."""
     text = F.try_validate_utf8(value.cast("string"))
@@ -55,11 +65,12 @@ def _json_type(value: Column) -> Column:
 def schema_drift(records: DataFrame) -> DataFrame:
     """Fields that the layout lacks or types differently, how often and since when they came.
 
-    Messages are reduced to their shapes, of which there are few, and only those are parsed. In a
-    shape every string is empty, which also tells ``"7"`` from ``7`` after Spark has turned both
-    into text.
+    One pattern match dismisses the great majority, which are plainly as declared. The others are
+    reduced to their shapes, of which there are few, and only those are parsed. In a shape every
+    string is empty, which also tells ``"7"`` from ``7`` after Spark has turned both into text.
     """
-    shapes = records.groupBy(_shape(F.col("record_value")).alias("record_value")).agg(
+    suspects = records.where(~F.col("record_value").cast("string").rlike(rf"\A{_as_declared(PAYLOAD)}"))
+    shapes = suspects.groupBy(_shape(F.col("record_value")).alias("record_value")).agg(
         F.count("*").alias("records"),
         F.min("broker_time").alias("first_seen"),
         F.max("broker_time").alias("last_seen"),

@@ -10,7 +10,7 @@ from watchtide.functions.statistics import sum_if
 from watchtide.functions.time import MINUTE, floor_to, shift, utc_date
 from watchtide.operators.codec import decode_records
 from watchtide.operators.primitives.joins import overall
-from watchtide.operators.quality import first_arrival, is_valid
+from watchtide.operators.quality import CHECKED_FIELDS, first_arrival, is_valid
 from watchtide.sources.scratch import materialize
 
 _OFFSETS_PER_BLOCK = 100_000
@@ -89,7 +89,7 @@ def reconcile_layers(records: DataFrame, lateness: timedelta = ALLOWED_LATENESS)
     """
     valid_id = F.when(is_valid(), F.col("event_id")).alias("valid_id")
     ids_by_date = (
-        decode_records(records)
+        decode_records(records, CHECKED_FIELDS)
         .groupBy(valid_id, utc_date("broker_time").alias("arrival_date"))
         .agg(F.count("*").alias("records"), first_arrival(["event_time"]).alias("first"))
     )

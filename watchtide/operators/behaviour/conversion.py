@@ -89,16 +89,21 @@ def funnel(events: DataFrame) -> DataFrame:
     )
 
 
-def conversion_drops(events: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Tests each hour's share of converting first checkouts against its region's other hours."""
+def first_checkouts(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``event_time`` and ``columns`` of each session's first checkout, and whether it converted."""
     flat = session_events(events)
-    first_checkouts = (
+    firsts = (
         flat.where(is_type("checkout"))
         .groupBy("session_id")
-        .agg(F.min("event_time").alias("event_time"), of_first_event("region").alias("region"))
+        .agg(of_first_event(F.struct("event_time", *columns)).alias("first"))
     )
+    return with_conversion(firsts.select("session_id", "first.*"), flat)
+
+
+def conversion_drops(events: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Tests each hour's share of converting first checkouts against its region's other hours."""
     hours = (
-        with_conversion(first_checkouts, flat)
+        first_checkouts(events, ["region"])
         .groupBy(floor_to("event_time", HOUR).alias("window_start"), "region")
         .agg(F.count("*").alias("checkouts"), F.count_if("converted").alias("converted"))
     )

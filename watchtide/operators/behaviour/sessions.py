@@ -7,7 +7,7 @@ from watchtide.defaults import ANOMALY_THRESHOLD
 from watchtide.functions import ColumnOrName
 from watchtide.functions.events import FLAT_EVENT, is_type
 from watchtide.functions.statistics import fractional_deviation
-from watchtide.functions.time import MINUTE, floor_to
+from watchtide.functions.time import MINUTE, step_number
 from watchtide.operators.primitives.joins import overall
 from watchtide.sources.scratch import materialize
 
@@ -29,56 +29,52 @@ def of_first_event(value: ColumnOrName, among: Column | None = None) -> Column:
 
 def session_summaries(events: DataFrame) -> DataFrame:
     """Per session: its user, length, entry and exit, errors, latency and whether it paid."""
-    return (
-        session_events(events)
-        .groupBy("session_id")
-        .agg(
-            of_first_event("user_id", among=F.isnotnull("user_id")).alias("user_id"),
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            of_first_event("feature").alias("entry_feature"),
-            F.max_by("feature", F.struct(*EVENT_ORDER)).alias("exit_feature"),
-            F.count("*").alias("events"),
-            F.count_distinct("feature").alias("features"),
-            F.count_if(is_type("error")).alias("errors"),
-            F.avg("latency_ms").alias("avg_latency_ms"),
-            F.max("latency_ms").alias("max_latency_ms"),
-            F.bool_or(is_type("payment")).alias("has_payment"),
-        )
+    sessions = session_events(events).groupBy("session_id")
+    summaries = sessions.agg(
+        of_first_event("user_id", among=F.isnotnull("user_id")).alias("user_id"),
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+        of_first_event("feature").alias("entry_feature"),
+        F.max_by("feature", F.struct(*EVENT_ORDER)).alias("exit_feature"),
+        F.count("*").alias("events"),
+        F.count_if(is_type("error")).alias("errors"),
+        F.avg("latency_ms").alias("avg_latency_ms"),
+        F.max("latency_ms").alias("max_latency_ms"),
+        F.bool_or(is_type("payment")).alias("has_payment"),
     )
+    # Beside the other figures, a distinct count would shuffle all of them twice, once per feature.
+    variety = sessions.agg(F.count_distinct("feature").alias("features"))
+    columns = summaries.columns
+    columns.insert(columns.index("errors"), "features")
+    return summaries.join(variety, "session_id").select(columns)
 
 
 def feature_transitions(events: DataFrame) -> DataFrame:
     """How many ``times`` each session moved from feature ``previous`` straight to ``feature``.
 
-    Neighbours are found within time slices of a session. Only the first and last event of each
-    slice are then put in order per session, to find the moves from one slice to the next.
+    Neighbours are found and counted within time slices of a session. Only these counts are then put
+    in order per session, to join the first event of each slice to the last of the one before.
     """
     in_slice = Window.partitionBy("session_id", "slice").orderBy(*EVENT_ORDER)
-    steps = (
+    counted = (
         session_events(events)
         .where(F.col("feature").isNotNull())
-        .withColumn("slice", floor_to("event_time", _PATH_SLICE))
+        .withColumn("slice", step_number("event_time", _PATH_SLICE))
         .withColumns(
             {"previous": F.lag("feature").over(in_slice), "next": F.lead("feature").over(in_slice)}
         )
+        .groupBy("session_id", "slice", "previous", "feature")
+        .agg(F.count("*").alias("times"), F.bool_or(F.isnull("next")).alias("ends_slice"))
     )
-    in_session = Window.partitionBy("session_id").orderBy("slice")
-    crossings = (
-        steps.groupBy("session_id", "slice")
-        .agg(
-            F.max(F.when(F.isnull("previous"), F.col("feature"))).alias("feature"),
-            F.max(F.when(F.isnull("next"), F.col("feature"))).alias("exit"),
-        )
-        .withColumn("previous", F.lag("exit").over(in_session))
+    earlier_slices = (
+        Window.partitionBy("session_id").orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
     )
-    move = ["session_id", "previous", "feature"]
+    last_exit = F.last(F.when(F.col("ends_slice"), F.col("feature")), ignorenulls=True)
     return (
-        steps.select(move)
-        .union(crossings.select(move))
+        counted.withColumn("previous", F.coalesce("previous", last_exit.over(earlier_slices)))
         .where(F.col("previous").isNotNull())
-        .groupBy(move)
-        .agg(F.count("*").alias("times"))
+        .groupBy("session_id", "previous", "feature")
+        .agg(F.sum("times").alias("times"))
     )
 
 

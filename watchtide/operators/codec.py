@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from watchtide.functions import computed_once
 from watchtide.functions.time import parse_iso
@@ -22,18 +22,19 @@ def _framed(value: Column) -> Column:
     return F.concat(F.lit('{"payloads":['), text, F.lit('],"complete":true}'))
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, fields: StructType = PAYLOAD) -> DataFrame:
     """Adds the event columns, and ``well_formed``, to rows that have a ``record_value``.
 
     No message fails or disappears. One that is not exactly one JSON object in UTF-8 is null in
-    every field; a field of the wrong type is null and leaves the others intact.
+    every field; a field of the wrong type is null and leaves the others intact. It is faster to
+    decode fewer ``fields``, which must include ``event_ts``.
 
     On its own ``from_json`` ignores text after the object and keeps the fields that precede a
     syntax error. The frame reveals the former. Only messages that draw a complaint are read a
     second time, for syntax alone, to tell the latter from a wrong type.
     """
     framed = _framed(F.col("record_value"))
-    frame = layout(payloads=ArrayType(PAYLOAD), complete=BOOLEAN, complaint=TEXT)
+    frame = layout(payloads=ArrayType(fields), complete=BOOLEAN, complaint=TEXT)
     # Behind a generator the message is parsed once; later filters cannot get their own copy.
     parsed = records.select("*", F.inline(F.array(F.from_json(framed, frame, _STRICT_JSON))))
 
@@ -41,7 +42,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     complete = F.when(F.col("complaint").isNull(), F.col("complete")).otherwise(syntax_only)
     payload = F.when((F.array_size("payloads") == 1) & complete, F.get("payloads", 0))
     return (
-        parsed.select(*records.columns, payload.alias("payload"))
+        parsed.select(*records.columns, computed_once(payload).alias("payload"))
         .select(*records.columns, "payload.*", F.col("payload").isNotNull().alias("well_formed"))
         .withColumn("event_time", computed_once(parse_iso("event_ts")))
     )

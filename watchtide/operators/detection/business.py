@@ -109,3 +109,37 @@ def release_regressions(events: DataFrame, threshold: float = ANOMALY_THRESHOLD)
         previous("p95_latency_ms").alias("previous_p95_ms"),
         score.alias("zscore"),
     ).withColumn("is_regression", (F.col("zscore") > threshold).eqNullSafe(True))
+
+
+def release_canaries(
+    events: DataFrame, min_errors: int = 3, threshold: float = ANOMALY_THRESHOLD
+) -> DataFrame:
+    """Tests each version's errors against the versions that ran beside it on the same os.
+
+    Versions are compared within one hour and feature (Mantel and Haenszel, 1959), so an outage
+    during a rollout is not blamed on the release. Where a version ran alone, it counts for nothing.
+    """
+    stratum = ("os", "window_start", "feature")
+    side_by_side = Window.partitionBy(*stratum)
+    cells = (
+        in_windows(events, HOUR)
+        .where(F.col("os").isNotNull() & F.col("app_version").isNotNull())
+        .groupBy(*stratum, "app_version")
+        .agg(F.count("*").alias("events"), F.count_if(is_type("error")).alias("errors"))
+        .withColumns({f"all_{c}": F.sum(c).over(side_by_side) for c in ("events", "errors")})
+    )
+    own, everyone = F.col("events"), F.col("all_events")
+    rate = F.col("all_errors") / everyone
+    variance = own * rate * (1 - rate) * (everyone - own) / (everyone - 1)
+    alarming = (F.col("zscore") > threshold) & (F.col("errors") >= min_errors)
+    return (
+        cells.where(own < everyone)
+        .groupBy("os", "app_version")
+        .agg(
+            F.sum(own).alias("compared_events"),
+            F.sum("errors").alias("errors"),
+            F.sum(own * rate).alias("expected_errors"),
+            F.try_divide(F.sum("errors") - F.sum(own * rate), F.sqrt(F.sum(variance))).alias("zscore"),
+        )
+        .withColumn("is_regression", alarming.eqNullSafe(True))
+    )

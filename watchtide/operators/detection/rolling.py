@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from watchtide.defaults import ANOMALY_THRESHOLD, MIN_BASELINE_ROWS
 from watchtide.functions import ColumnOrName
 from watchtide.functions import statistics as stats
-from watchtide.functions.time import DAY, HOUR, floor_to, micros, step_within, utc_date
+from watchtide.functions.time import DAY, HOUR, floor_to, micros, step_within
 from watchtide.operators import anomalies
 from watchtide.operators.primitives.timeline import in_slices
 from watchtide.schemas import SERIES, WINDOW_KEY
@@ -85,14 +85,11 @@ def scores_against_past(
 ) -> DataFrame:
     """Scores each minute against all earlier ones of its series, of which ``before`` has the moments.
 
-    Each day of a series is worked on by itself, opened by one row that sums up all that precedes it.
+    Those moments open the running sums as one extra row. A task sorts only the new ``minutes`` of a
+    series, which are at most 1,440 for each day that they span, however busy the series is.
     """
-    series_day = [*SERIES, "day"]
-    dated = minutes.withColumn("day", utc_date("window_start"))
-    days = anomalies.series_moments(dated, series_day).unionByName(before, allowMissingColumns=True)
-    openings = _summed_up_to_each(days, SERIES, "day").where(F.col("day").isNotNull())
-    opened = anomalies.with_moments(dated).unionByName(openings, allowMissingColumns=True)
-    past = _summed_up_to_each(opened, series_day, "window_start")
+    own = anomalies.with_moments(minutes.select(*WINDOW_KEY, *anomalies.MEASURES.values()))
+    past = _summed_up_to_each(own.unionByName(before, allowMissingColumns=True), SERIES, "window_start")
 
     scored = anomalies.with_signed_scores(anomalies.baselines_from(past))
     rows = F.coalesce("traffic.n", F.lit(0))

@@ -5,8 +5,6 @@ vectors are multiplied as matrices, tile by tile. What leaves a task is one row
 pair and day.
 """
 
-from decimal import Decimal
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -16,15 +14,24 @@ from watchtide.defaults import MIN_BASELINE_ROWS
 from watchtide.functions.statistics import EXACT
 from watchtide.functions.time import DAY, MINUTE, step_within, utc_date
 from watchtide.operators.anomalies import named_series
+from watchtide.operators.primitives.joins import shuffle_partitions
 from watchtide.schemas import TEXT, layout
 
 _PAIR = layout(region=TEXT, feature_a=TEXT, feature_b=TEXT)
+_TILE_PAIR = ("region", "day", "left", "right")
 _SUMS = ("n", "a", "b", "aa", "bb", "ab")
 
 # Below this latency a day's sum of squares stays under 2**53, where doubles are exact.
 _EXACT_AS_DOUBLE = 2**21
 
 
+def _as_decimals(whole_numbers: np.ndarray) -> pa.Array:
+    exact = pa.decimal128(EXACT.precision)
+    if whole_numbers.dtype == object:
+        return pa.array(whole_numbers.tolist(), exact)
+    return pa.array(whole_numbers.astype(np.int64)).cast(exact)
+
+
 def _tile_sums(vectors: pa.Table) -> pa.Table:
     """Exact sums over the common minutes of each feature of one tile with each of the other."""
     vectors = vectors.sort_by("place").combine_chunks()
@@ -42,7 +49,7 @@ def _tile_sums(vectors: pa.Table) -> pa.Table:
     i, j = np.nonzero((left[:, None] < right) & (sums[0] > 0))
 
     names = [vectors["region"].take(i), *(vectors["feature"].take(f) for f in (left[i], right[j]))]
-    totals = [pa.array(map(Decimal, s[i, j].tolist()), pa.decimal128(38, 0)) for s in sums]
+    totals = [_as_decimals(matrix[i, j]) for matrix in sums]
     return pa.table(names + totals, names=[*_PAIR.names, *_SUMS])
 
 
@@ -78,7 +85,9 @@ def latency_correlations(
             F.col("points.minute").alias("minutes"),
             F.col("points.p95_latency_ms").alias("latencies"),
         )
-        .groupBy("region", "day", "left", "right")
+        # The work grows faster than the bytes, by which Spark would merge these tasks.
+        .repartition(shuffle_partitions(minutes), *_TILE_PAIR)
+        .groupBy(*_TILE_PAIR)
         .applyInArrow(_tile_sums, layout(_PAIR, **dict.fromkeys(_SUMS, EXACT)))
     )
 

@@ -5,11 +5,12 @@ anomalous minutes therefore count as one *pattern*, and patterns meet only on th
 minutes, by the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtide.operators.anomalies import score_within
 from watchtide.operators.primitives.components import connected_components
+from watchtide.operators.primitives.joins import shuffle_partitions
 from watchtide.schemas import SERIES
 from watchtide.sources.scratch import materialize
 
@@ -27,37 +28,51 @@ def _patterns(series: DataFrame) -> DataFrame:
     )
 
 
+def _overlap_needed(min_shared: int, min_percent: int) -> Column:
+    """shared / (size_a + size_b - shared) >= min_percent / 100, solved for shared."""
+    both_sizes = F.col("size_a") + F.col("size_b")
+    return F.greatest(F.lit(min_shared), F.ceil(both_sizes * min_percent / (100 + min_percent)))
+
+
 def _candidates(patterns: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
-    """Pairs ``a < b`` that may be linked; no linked pair is missing.
+    """Pairs ``a < b``, with their sizes, that may be linked; no linked pair is missing.
 
     If two patterns must share k minutes, the least crowded of those is not among the k - 1 most
-    crowded of either, so these need not be joined on.
+    crowded of either, so these need not be joined on. Pairs that met by chance are ruled out by
+    counting: they stay short of a link even if they share every minute that was left out.
     """
+
+    def left_out(size: Column) -> Column:
+        return F.greatest(F.lit(min_shared), F.ceil(size * min_percent / 100)) - 1
+
     postings = patterns.select(
         "pattern", F.array_size("minutes").alias("size"), F.explode("minutes").alias("minute")
     )
     crowds = postings.groupBy("minute").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     most_crowded_first = Window.partitionBy("pattern").orderBy(F.desc("crowd"), "minute")
-    must_share = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_percent / 100))
     probes = (
         postings.join(crowds, "minute")
         .withColumn("place", F.row_number().over(most_crowded_first))
-        .where(F.col("place") >= must_share)
-        .select("minute", "pattern", F.ceil(F.col("crowd") / _TILE_SIZE).alias("tiles"))
+        .where(F.col("place") > left_out(F.col("size")))
     )
-    in_one_tile = probes.select(
-        "minute", F.pmod(F.xxhash64("pattern"), "tiles").alias("tile"), F.col("pattern").alias("a")
-    )
-    in_every_tile = probes.select(
-        "minute",
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.col("pattern").alias("b"),
+
+    def side(name: str, tile: Column) -> DataFrame:
+        own = F.col("pattern").alias(name), F.col("size").alias(f"size_{name}")
+        return probes.select("minute", tile.alias("tile"), *own)
+
+    tiles = F.ceil(F.col("crowd") / _TILE_SIZE)
+    # Few rows make many pairs, so the number of tasks must not follow from their size in bytes.
+    in_one_tile = side("a", F.pmod(F.xxhash64("pattern"), tiles)).repartition(
+        shuffle_partitions(patterns), "minute", "tile"
     )
+    in_every_tile = side("b", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    shared_at_most = F.col("count") + left_out(F.greatest("size_a", "size_b"))
     return (
         in_one_tile.join(in_every_tile, ["minute", "tile"])
         .where(F.col("a") < F.col("b"))
-        .select("a", "b")
-        .distinct()
+        .groupBy("a", "b", "size_a", "size_b")
+        .count()
+        .where(shared_at_most >= _overlap_needed(min_shared, min_percent))
     )
 
 
@@ -67,10 +82,8 @@ def _links(patterns: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
         renamed = f"pattern AS {side}", f"minutes AS minutes_{side}", f"members AS members_{side}"
         pairs = pairs.join(patterns.selectExpr(*renamed), side)
     shared = F.array_size(F.array_intersect("minutes_a", "minutes_b"))
-    both_sizes = F.array_size("minutes_a") + F.array_size("minutes_b")
-    # shared / (both_sizes - shared) >= min_percent / 100, solved for shared.
-    needed = F.greatest(F.lit(min_shared), F.ceil(both_sizes * min_percent / (100 + min_percent)))
-    return pairs.where(shared >= needed).select("a", "b", "members_a", "members_b")
+    linked = pairs.where(shared >= _overlap_needed(min_shared, min_percent))
+    return linked.select("a", "b", "members_a", "members_b")
 
 
 def failure_domains(minutes: DataFrame, min_shared: int = 2, min_percent: int = 5) -> DataFrame:

@@ -21,14 +21,15 @@ THRESHOLD_CHOICES = (2.0, 2.5, 3.0, 3.5, 4.0, 5.0)
 _SERIES_HOUR = [*SERIES, "hour"]
 
 
-def _is_usable() -> Column:
+def is_usable() -> Column:
+    """Whether a label names a series and ends after it starts. Never null."""
     named = F.col("feature").isNotNull() & F.col("region").isNotNull()
     return (named & (F.col("ended_at") > F.col("started_at"))).eqNullSafe(True)
 
 
 def _label_hours(labels: DataFrame, span: Column) -> DataFrame:
     """Stored, because the size of the labels says little about how many hours they cover."""
-    return materialize(by_hour(labels.where(_is_usable()), "started_at", "ended_at", span))
+    return materialize(by_hour(labels.where(is_usable()), "started_at", "ended_at", span))
 
 
 def with_incident_flag(minutes: DataFrame, labels: DataFrame, span: Column) -> DataFrame:
@@ -75,18 +76,24 @@ def backtest_thresholds(
     return labelled.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
 
 
+def labelled_windows(windows: DataFrame, labels: DataFrame, span: Column) -> DataFrame:
+    """Each of the ``windows``, which lie within ``span``, once for every label that covers it."""
+    start = F.col("window_start")
+    return (
+        _label_hours(labels, span)
+        .join(windows.withColumn("hour", floor_to(start, HOUR)), _SERIES_HOUR)
+        .where((start >= F.col("started_at")) & (start < F.col("ended_at")))
+    )
+
+
 def detection_delays(labels: DataFrame, alerts: DataFrame) -> DataFrame:
     """For each label, whether any of its windows was escalated, and how long after its start."""
-    windows = escalated_windows(alerts).withColumn("hour", floor_to("window_start", HOUR))
-    start = F.col("window_start")
     matches = (
-        _label_hours(labels, time_span(alerts, "window_start"))
-        .join(windows, _SERIES_HOUR)
-        .where((start >= F.col("started_at")) & (start < F.col("ended_at")))
+        labelled_windows(escalated_windows(alerts), labels, time_span(alerts, "window_start"))
         .groupBy("incident_id")
         .agg(F.count("*").alias("windows"), F.min("first_escalated_at").alias("first_escalated_at"))
     )
-    status = F.when(~_is_usable(), "invalid").when(F.isnull("windows"), "missed").otherwise("detected")
+    status = F.when(~is_usable(), "invalid").when(F.isnull("windows"), "missed").otherwise("detected")
     return labels.join(matches, "incident_id", "left").select(
         "incident_id",
         "kind",

@@ -31,13 +31,18 @@ def repeat_for_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
     return rows.withColumn("calendar", calendar).select(*rows.columns, F.inline("calendar"))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session of ``rows`` gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def join_salted(many: DataFrame, few: DataFrame, key: str, spread_by: str) -> DataFrame:
     """An inner join that deals the rows of each key in ``many`` out over several tasks.
 
     ``few`` is copied once per salt, so it should be cut down to the keys that need the join.
     The salt is a hash of ``spread_by``, which keeps a retried task's output the same.
     """
-    salts = min(int(many.sparkSession.conf.get("spark.sql.shuffle.partitions")), 256)
+    salts = min(shuffle_partitions(many), 256)
     dealt = many.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(copied, [key, "salt"]).drop("salt")

@@ -1,13 +1,19 @@
 """The rules that an event must pass to reach the silver table, and removal of repeats."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchtide.functions.time import parse_iso, shift
 from watchtide.operators.codec import decode_records, salvaged_latency
-from watchtide.schemas import ARRIVAL_ORDER, BRONZE, RECORD
+from watchtide.schemas import ARRIVAL_ORDER, BRONZE, INT, RECORD, TEXT, layout
 
 BAD_LATENCY = "bad_latency"
 
+# The part of a message that decides whether it is valid.
+CHECKED_FIELDS = layout(event_id=TEXT, event_ts=TEXT, metrics=layout(latency_ms=INT))
+
 
 def is_valid() -> Column:
     """Whether an event has an id, a time and a latency of 0 or more. Never null."""
@@ -38,8 +44,17 @@ def rejection_reason() -> Column:
     )
 
 
-def valid_events(events: DataFrame) -> DataFrame:
-    return events.where(is_valid())
+def valid_events(events: DataFrame, max_lead: timedelta | None = None) -> DataFrame:
+    """The events that pass the rules and, given ``max_lead``, are dated at most so long after arrival.
+
+    One event from a clock that runs a day ahead moves the watermark by a day, and streams then drop
+    everyone else's as late. Without a readable ``ingest_ts``, an event counts as arriving now.
+    """
+    valid = events.where(is_valid())
+    if max_lead is None:
+        return valid
+    arrival = F.least(parse_iso("ingest_ts"), F.current_timestamp())
+    return valid.where(F.col("event_time") <= shift(arrival, max_lead))
 
 
 def first_arrival(columns: list[str]) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from watchtide.functions.time import instant
 from watchtide.operators import anomalies, freshness, incidents
-from watchtide.operators.detection import budget, business, robust, rolling, sequential
+from watchtide.operators.detection import budget, business, comparison, robust, rolling, sequential
+from watchtide.operators.detection.shifts import level_shifts
 from watchtide.plans import calendar
 from watchtide.schemas import ANOMALY, GOLD
 from watchtide.sources.extract import Extract
@@ -91,6 +92,11 @@ def cusum_latency_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequential.cusum_alarms(minutes, calendar.CUSUM_BASELINE_END)
 
 
+def latency_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour at which each series' latency most clearly moved to a new level, and by how much."""
+    return level_shifts(Extract(spark, data_dir).read("gold_metrics"))
+
+
 def series_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages in which a series produced no metrics at all."""
     return freshness.silence_gaps(Extract(spark, data_dir).read("gold_metrics"))
@@ -116,7 +122,19 @@ def release_latency_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return business.release_regressions(Extract(spark, data_dir).read("silver_events"))
 
 
+def release_error_canary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests each app version's errors against the versions that ran at the same time."""
+    return business.release_canaries(Extract(spark, data_dir).read("silver_events"))
+
+
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the anomaly rule at several thresholds, against labelled incidents."""
     read = Extract(spark, data_dir).read
     return incidents.backtest_thresholds(read("gold_metrics"), read("incident_labels"))
+
+
+def detector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and delay of six detectors, side by side, against labelled incidents."""
+    read = Extract(spark, data_dir).read
+    flags = comparison.flags_by_detector(read("gold_metrics"), calendar.CUSUM_BASELINE_END)
+    return comparison.scorecard(flags, read("incident_labels"))

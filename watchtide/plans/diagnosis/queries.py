@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchtide.operators.diagnosis import attribution, evidence
+from watchtide.operators.diagnosis import attribution, evidence, failures
 from watchtide.operators.diagnosis.correlation import latency_correlations
 from watchtide.operators.diagnosis.failure_domains import failure_domains
 from watchtide.operators.diagnosis.report import incident_reports
@@ -21,6 +21,16 @@ def root_cause_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.latency_causes(Extract(spark, data_dir).read("silver_events"))
 
 
+def root_cause_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features, regions, systems and versions behind each hour's excess errors."""
+    return failures.error_causes(Extract(spark, data_dir).read("silver_events"))
+
+
+def root_cause_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features, regions, systems and versions behind each hour's excess of unpaid checkouts."""
+    return failures.lost_checkout_causes(Extract(spark, data_dir).read("silver_events"))
+
+
 def root_cause_segment_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simplest segments in which slow requests concentrate, hour by hour."""
     return slow_segments(Extract(spark, data_dir).read("silver_events"))

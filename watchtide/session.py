@@ -1,7 +1,7 @@
 """The Spark session that the command line and the tests run on."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,15 +13,23 @@ TUNING = {
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # This is also the smallest split, and the default of 4 MB holds half a million gold rows.
+    "spark.sql.files.openCostInBytes": "1m",
     # Remembered event ids outgrow the heap long before they outgrow a disk.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Without this, a task sorts all its rows by folder before it writes any, even into a single folder.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 # These cannot be changed once Spark runs, so only ``settings`` can overrule them.
 _AT_LAUNCH = {
     # Recording the Python line of every expression doubles the time to plan a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default of 100 classes is less than the chain generates, so each run would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
 }
 
 
@@ -55,3 +63,13 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+@contextmanager
+def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Applies, for the length of the block, those ``settings`` that the session leaves open."""
+    with ExitStack() as changes:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                changes.enter_context(setting(spark, key, value))
+        yield

@@ -1,4 +1,7 @@
-"""An extract: a read-only folder that holds each table as ``<name>.parquet``."""
+"""An extract: a read-only folder that holds each table as ``<name>.parquet``.
+
+The root of a lakehouse serves as one too, so every query can look at the tables that the jobs keep.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,16 @@ EXTRACT_SCHEMAS = {
     "backfill_requests": schemas.BACKFILL_REQUEST,
 }
 
+# What a lakehouse calls these tables.
+_LAYERS = {
+    "topic_records": "topic",
+    "bronze_events": "bronze",
+    "silver_events": "silver",
+    "gold_metrics": "gold",
+    "hourly_store": "hourly",
+    "alert_log": "alerts",
+}
+
 
 class Extract:
     """Opens the tables in ``folder``. Each may be one Parquet file or a folder of them."""
@@ -26,7 +39,11 @@ class Extract:
         self._folder = folder
 
     def table(self, name: str) -> Table:
-        return Table(self._spark, f"{self._folder}/{name}.parquet")
+        exported = Table(self._spark, f"{self._folder}/{name}.parquet")
+        if exported.location.exists():
+            return exported
+        layer = Table(self._spark, f"{self._folder}/{_LAYERS.get(name, name)}")
+        return layer if layer.location.exists() else exported
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read(EXTRACT_SCHEMAS[name])

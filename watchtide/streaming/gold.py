@@ -10,11 +10,15 @@ from watchtide.functions.events import is_slow, is_type
 from watchtide.functions.time import MINUTE, floor_to, interval
 from watchtide.operators.metrics import gold_figures, with_window_end
 from watchtide.schemas import DOUBLE, EVENT, GOLD, LONG, SERIES, TEXT, TIME, layout
+from watchtide.session import fallback_settings
 from watchtide.sources.tables import Table
 from watchtide.streaming.runtime import append_stream, with_clock
 
-# The silver columns that the minute metrics depend on.
-GOLD_INPUT = ("event_time", "product", "geo", "metrics")
+# The silver fields that the minute metrics depend on.
+GOLD_INPUT = ("event_time", "product.feature", "geo.region", "metrics.latency_ms")
+
+# By default a task that computes percentiles sorts all its events once it meets over 128 windows.
+_HASHED_WINDOWS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "50000"}
 
 ERROR_RATE = layout(
     window_start=TIME,
@@ -42,9 +46,7 @@ def start_gold(
     The p95 is sketched unless ``exact_p95``, which keeps a count per distinct latency in the state.
     ``date_folders`` lets backfills skip other days without opening their files.
     """
-    events = silver.read_stream(EVENT).select(
-        "event_time", "product.feature", "geo.region", "metrics.latency_ms"
-    )
+    events = silver.read_stream(EVENT).select(*GOLD_INPUT)
     start = floor_to("event_time", length).alias("window_start")
     windows = (
         with_clock(events, lateness)
@@ -52,7 +54,8 @@ def start_gold(
         .agg(*gold_figures(exact_p95))
     )
     rows = with_window_end(windows, length).select(GOLD.names)
-    return append_stream(rows, gold, checkpoint, every, "window_start" if date_folders else None)
+    with fallback_settings(silver.spark, _HASHED_WINDOWS):
+        return append_stream(rows, gold, checkpoint, every, "window_start" if date_folders else None)
 
 
 def start_error_rates(

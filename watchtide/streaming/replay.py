@@ -13,33 +13,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from watchtide.functions import given
 from watchtide.functions.time import instant
+from watchtide.session import UNSORTED_WRITES, fallback_settings
 from watchtide.sources.scratch import scratch_folder
 from watchtide.sources.tables import Table
 
 
 def delivery_number(arrival: Column, cutoffs: Sequence[datetime]) -> Column:
     """1 before the first cutoff, 2 before the second, and so on. Unknown arrivals come last."""
-    passed = given(arrival, lambda at: sum((at >= instant(c)).cast("int") for c in cutoffs))
+    passed = sum(((arrival >= instant(cutoff)).cast("int") for cutoff in cutoffs), F.lit(0))
     return F.coalesce(passed, F.lit(len(cutoffs))) + 1
 
 
+def _nested(paths: Sequence[str]) -> list[Column]:
+    """The fields at ``paths``, each still inside its struct."""
+    columns = []
+    for name in dict.fromkeys(path.partition(".")[0] for path in paths):
+        leaves = [path for path in paths if path.startswith(f"{name}.")]
+        columns.append(F.struct(*leaves).alias(name) if leaves else F.col(name))
+    return columns
+
+
 class Replay:
     """Hands ``rows``, unchanged, to a stream's ``inbox`` in order of the number ``delivery``.
 
-    If the stream uses only some ``columns``, naming them spares copying the others.
+    If the stream uses only some ``fields``, such as ``geo.region``, naming them spares copying the rest.
     """
 
     # The trigger for a stream that takes deliveries while it runs: look again as soon as idle.
     POLLING = timedelta(0)
 
-    def __init__(self, rows: DataFrame, delivery: Column, columns: Sequence[str] = ("*",)):
+    def __init__(self, rows: DataFrame, delivery: Column, fields: Sequence[str] = ("*",)):
         spark = rows.sparkSession
         folder = scratch_folder(spark)
         self._waiting = Table(spark, f"{folder}/waiting")
-        numbered = rows.select(*columns, delivery.alias("delivery"))
-        numbered.write.parquet(self._waiting.path, partitionBy="delivery")
+        numbered = rows.select(*_nested(fields), delivery.alias("delivery"))
+        with fallback_settings(spark, UNSORTED_WRITES):
+            numbered.write.parquet(self._waiting.path, partitionBy="delivery")
         self.deliveries = sorted(int(number) for number in self._waiting.folders("delivery"))
         # Looked up recursively, the names of the folders do not turn into a column.
         self.inbox = Table(spark, f"{folder}/inbox", stream_options={"recursiveFileLookup": "true"})

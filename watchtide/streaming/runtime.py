@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from watchtide.functions.time import EPOCH, MILLISECOND, instant, interval, utc_date
-from watchtide.session import setting
+from watchtide.session import UNSORTED_WRITES, fallback_settings
 from watchtide.sources.files import Location
 from watchtide.sources.tables import DATE_FOLDER, Table, no_rows
 
 # On a local disk the default manager starts shell processes for every file that it renames.
-_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
-_LOCAL_FILE_MANAGER = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 _log = logging.getLogger(__name__)
 
@@ -29,8 +30,8 @@ def _writer(rows: DataFrame, checkpoint: str, every: timedelta | None) -> Iterat
     """A writer in append mode, to be started inside the block."""
     spark = rows.sparkSession
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    local = Location(spark, checkpoint).is_local() and spark.conf.get(_FILE_MANAGER, None) is None
-    with setting(spark, _FILE_MANAGER, _LOCAL_FILE_MANAGER) if local else nullcontext():
+    local = _LOCAL_CHECKPOINTS if Location(spark, checkpoint).is_local() else {}
+    with fallback_settings(spark, UNSORTED_WRITES | local):
         writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
         yield writer.trigger(**trigger)
 

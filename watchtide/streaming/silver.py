@@ -1,6 +1,5 @@
 """Cleaning: valid bronze events into the silver table, each id once."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
 import numpy as np
@@ -12,18 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchtide.defaults import ALLOWED_LATENESS
 from watchtide.operators.quality import first_arrival, valid_events
-from watchtide.schemas import BRONZE, EVENT
+from watchtide.schemas import BOOLEAN, BRONZE, EVENT
 from watchtide.sources.tables import Table
 from watchtide.streaming.runtime import append_stream, for_each_batch, with_clock
 
 
-def _newest_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps one row per id of each Arrow batch: the newest, which is late only if all are."""
-    for batch in batches:
-        newest_first = pc.array_sort_indices(batch["event_time"], order="descending").to_numpy()
-        ids = batch["event_id"].dictionary_encode().indices.to_numpy()
-        _, firsts = np.unique(ids[newest_first], return_index=True)
-        yield batch.take(np.sort(newest_first[firsts]))
+def _is_newest_copy(ids: pa.Array, times: pa.Array) -> pa.Array:
+    """Marks one row per id of an Arrow batch: the newest, which is late only if all are."""
+    newest_first = pc.array_sort_indices(times, order="descending").to_numpy()
+    numbers = ids.dictionary_encode().indices.to_numpy()
+    _, firsts = np.unique(numbers[newest_first], return_index=True)
+    marks = np.zeros(len(ids), dtype=bool)
+    marks[newest_first[firsts]] = True
+    return pa.array(marks)
 
 
 def without_repeats(events: DataFrame, lateness: timedelta, forget_ids: bool) -> DataFrame:
@@ -33,9 +33,12 @@ def without_repeats(events: DataFrame, lateness: timedelta, forget_ids: bool) ->
     endless stream, at the price of letting through a repeat that claims a much later time.
 
     Spark's streaming deduplication has no step before its shuffle, so all copies of an id that a
-    client sends without end would meet in one task. They are thinned out where they are read.
+    client sends without end would meet in one task. They are thinned out where they are read, for
+    which only ids and times leave the JVM.
     """
-    clocked = with_clock(events.mapInArrow(_newest_copies, events.schema), lateness)
+    # Its verdict on a row depends on the rows around it, so the optimizer must not move it.
+    is_newest = F.arrow_udf(_is_newest_copy, BOOLEAN).asNondeterministic()
+    clocked = with_clock(events.where(is_newest("event_id", F.unix_micros("event_time"))), lateness)
     drop_repeats = clocked.dropDuplicatesWithinWatermark if forget_ids else clocked.dropDuplicates
     # The clock is never behind the event time, so this changes no value. It keeps the column in
     # use: were it pruned away, the deduplication would no longer see which rows are late.
@@ -49,10 +52,14 @@ def start_silver(
     checkpoint: str,
     lateness: timedelta = ALLOWED_LATENESS,
     forget_ids: bool = False,
+    max_lead: timedelta | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Appends one valid row per event id. The rules come first, so no bad copy hides a good one."""
-    events = without_repeats(valid_events(bronze.read_stream(EVENT)), lateness, forget_ids)
+    """Appends one valid row per event id. The rules come first, so no bad copy hides a good one.
+
+    Events dated more than ``max_lead`` after their arrival stay in bronze and move no watermark.
+    """
+    events = without_repeats(valid_events(bronze.read_stream(EVENT), max_lead), lateness, forget_ids)
     return append_stream(events, silver, checkpoint, every)
 
 
@@ -62,13 +69,14 @@ def start_silver_by_arrival(
     checkpoint: str,
     lateness: timedelta = ALLOWED_LATENESS,
     forget_ids: bool = False,
+    max_lead: timedelta | None = None,
 ) -> StreamingQuery:
     """Like :func:`start_silver`, but of differing copies the first in the topic always wins.
 
     The state store only says which ids of a batch are new; an aggregate then picks their rows. A
     retried batch writes new files, so the next stage must start after this one has caught up.
     """
-    copies = valid_events(bronze.read_stream(BRONZE))
+    copies = valid_events(bronze.read_stream(BRONZE), max_lead)
     new_ids = without_repeats(copies.select("event_id", "event_time"), lateness, forget_ids)
     marked = copies.unionByName(new_ids.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
 

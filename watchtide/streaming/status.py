@@ -11,10 +11,11 @@ from watchtide.functions.time import MINUTE
 from watchtide.operators.metrics import in_windows
 from watchtide.schemas import DOUBLE, EVENT, LONG, TEXT, TIME, layout
 from watchtide.sources.tables import Table
+from watchtide.streaming.gold import GOLD_INPUT
 from watchtide.streaming.runtime import CarriedTable, for_each_batch
 
-# The silver columns that the status depends on.
-STATUS_INPUT = ("event_time", "event_type", "product", "device", "geo", "metrics")
+# The silver fields that the status depends on.
+STATUS_INPUT = (*GOLD_INPUT, "event_type", "device.os")
 
 _SEGMENT = ("feature", "region", "os")
 _COUNTS = layout(
