@@ -248,7 +248,8 @@ def test_a_release_without_history_can_be_blamed_for_lost_checkouts(spark):
     rows = [step(kind, n) for n in range(200) for kind in ("checkout", "payment")]
     rows += [step("checkout", n, app_version="2.0.0") for n in range(200, 205)]
     causes = lost_checkout_causes(frame(spark, rows, EVENT), ["app_version"])
-    assert_rows(causes, [(at(0), "2.0.0", 5, 5)], "window_start", "dimension_value", "attempts", "failures")
+    columns = "window_start", "dimension_value", "attempts", "failures"
+    assert_rows(causes, [(at(0), "2.0.0", 5, 5)], *columns)
 
 
 def test_a_lasting_shift_is_dated_and_a_short_spike_is_none(spark):

@@ -15,7 +15,8 @@ _DECLARED = {
     **{path: _JSON_TYPES[kind] for path, kind in leaf_types(PAYLOAD).items()},
 }
 
-_PLAIN_VALUES = {TEXT: r'"[^"\\]*+"', INT: r"-?\d{1,9}", DOUBLE: r"[-\d.]++"}
+# The common ways to write a value of each type. A message with a rarer one merely takes longer.
+_PLAIN_VALUES = {TEXT: r'"[^"]*+(?<!\\)"', INT: r"-?\d{1,9}", DOUBLE: r"[-\d.]++"}
 
 # Only valid string contents match, so that blanking them cannot repair a broken message.
 _CONTENTS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'

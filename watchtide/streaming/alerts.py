@@ -4,10 +4,12 @@ from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtide.defaults import ESCALATION_THRESHOLD
 from watchtide.operators.alerts import new_escalations
+from watchtide.operators.primitives.joins import overall
 from watchtide.schemas import ALERT, ANOMALY
 from watchtide.sources.tables import Table
 from watchtide.streaming.runtime import for_each_batch
@@ -28,9 +30,12 @@ def start_escalations(
     """
 
     def escalate(scored: DataFrame, batch_id: int) -> None:
-        known, now = alerts.read(ALERT, missing_ok=True), run_time or datetime.now(timezone.utc)
+        oldest = overall(scored, F.min("window_start"))
+        known = alerts.read(ALERT, missing_ok=True).where(F.col("window_start") >= oldest)
+        now = run_time or datetime.now(timezone.utc)
         alerts.append(new_escalations(scored, known, now, threshold), "window_start")
 
     # When scoring retries a batch, its files vanish and their rows arrive again in new ones.
-    source = replace(anomalies, stream_options={"ignoreMissingFiles": "true", **anomalies.stream_options})
-    return for_each_batch(source.read_stream(ANOMALY), escalate, checkpoint, every)
+    options = {"ignoreMissingFiles": "true", **anomalies.stream_options}
+    arrivals = replace(anomalies, stream_options=options).read_stream(ANOMALY)
+    return for_each_batch(arrivals, escalate, checkpoint, every)
