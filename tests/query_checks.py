@@ -283,18 +283,34 @@ def detector_scorecard(result, folder):
 
 @check
 def incident_explanation_report(result, folder):
-    events = grouped(read(folder, "silver_events"), series_of)
+    def is_error(event: dict) -> bool:
+        return event["event_type"] == "error"
+
+    levels = {
+        "error_burst": lambda events: fmean(map(is_error, events)),
+        "latency_regression": lambda events: np.expm1(fmean(np.log1p(e["latency_ms"]) for e in events)),
+        "traffic_spike": len,
+    }
+    events = read(folder, "silver_events")
     for row in result.to_pylist():
-        start, end = row["episode_start"], row["episode_end"]
-        during = [event for event in events[series_of(row)] if start <= event["event_time"] < end]
-        slowest = sorted(during, key=lambda event: (-event["latency_ms"], event["event_id"]))[:3]
+        start, end, level = row["episode_start"], row["episode_end"], levels[row["symptom"]]
+        own = [event for event in events if event.get(row["cause_dimension"]) == row["cause_value"]]
+        during = [event for event in own if start <= event["event_time"] < end]
         assert row["events"] == len(during)
         assert row["users"] == len({event["user_id"] for event in during} - {None})
+        assert row["errors"] == sum(map(is_error, during))
+
+        quarters = grouped(during, lambda event: (event["event_time"] - start) // timedelta(minutes=15))
+        assert pytest.approx(row["observed"]) in [level(quarter) for quarter in quarters.values()]
+        assert level is len or row["expected"] == pytest.approx(level(own))
+        assert row["score"] > 6 and row["observed"] >= 2 * row["expected"]
+        reach = [row["traffic_share"] >= s and row["users"] >= n for s, n in ((0.05, 10), (0.25, 25))]
+        assert row["severity"] == ("minor", "major", "critical")[sum(reach)]
+
+        telling = [event for event in during if row["symptom"] != "error_burst" or is_error(event)]
+        slowest = sorted(telling, key=lambda event: (-event["latency_ms"], event["event_id"]))[:3]
         assert row["example_event_ids"] == [event["event_id"] for event in slowest]
-        assert row["cause_value"] in {event[row["cause_dimension"]] for event in during}
-        assert row["score"] > 3 and row["observed"] > row["expected"]
-        assert row["severity"] == ("escalated" if row["score"] >= 3.5 else "anomaly")
-        for part in (*series_of(row), f"{start:%Y-%m-%d %H:%M}", *row["example_event_ids"]):
+        for part in (row["cause_value"] or "", f"{start:%Y-%m-%d %H:%M}", *row["example_event_ids"]):
             assert part in row["report"]
 
 

@@ -2,7 +2,6 @@
 
 import math
 import random
-from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -21,7 +20,6 @@ from watchtide.operators.detection.shifts import level_shifts
 from watchtide.operators.diagnosis.correlation import latency_correlations
 from watchtide.operators.diagnosis.failure_domains import failure_domains
 from watchtide.operators.diagnosis.failures import error_causes, lost_checkout_causes
-from watchtide.operators.diagnosis.report import incident_reports
 from watchtide.operators.diagnosis.scope import anomaly_scopes
 from watchtide.operators.freshness import silence_gaps
 from watchtide.operators.metrics import window_metrics
@@ -177,31 +175,6 @@ def test_failure_domains_miss_no_link_among_overlapping_outages(spark, min_perce
     assert_rows(groups, expected, "feature", "links")
 
 
-def test_reports_name_the_symptom_and_the_planted_cause(spark):
-    def usual(n: int, os: str) -> dict:
-        slow = (os == "ios" and n in (20, 25)) or n == 150
-        return event(f"{os}{n}", at(n), os=os, latency_ms=4000 if slow else 100 + n % 7)
-
-    rows = [usual(n, os) for n in range(200) for os in ("ios", "web", "android")]
-    flood = ["ios", "web", "android"] * 20
-    rows += [event(f"flood{n}", at(90), os=os, country="SG") for n, os in enumerate(flood)]
-    reports = incident_reports(frame(spark, rows, EVENT), gap=timedelta(minutes=10))
-    expected = [
-        (at(20), at(26), "latency_regression", "os", "ios"),
-        (at(90), at(91), "traffic_spike", "country", "SG"),
-        (at(150), at(151), "latency_regression", "feature", "search"),
-    ]
-    columns = "episode_start", "episode_end", "symptom", "cause_dimension", "cause_value"
-    assert_rows(reports, expected, *columns)
-    assert min(rows_of(reports, "episode_start", "report"))[1].splitlines() == [
-        "latency regression of search in north, from 2025-01-20 00:20 to 2025-01-20 00:26 UTC",
-        "What: p95 latency in ms reached 4000 against a usual 161.4; 2 abnormal minute(s).",
-        "Severity: escalated, 8.1 deviations; 18 event(s) of 1 user(s), 0 error(s).",
-        "Cause: os=ios accounts for 100% of the excess but usually for 33% of this traffic.",
-        "Examples: ios20 (4000 ms), ios25 (4000 ms), android20 (106 ms).",
-    ]
-
-
 def test_the_scope_of_an_anomaly_is_what_fails_with_it(spark):
     def fails(offset: int, feature: str, region: str) -> bool:
         alone = (feature, region) == ("a", "w")

@@ -18,24 +18,22 @@ from watchtide.operators.primitives.timeline import by_episode
 from watchtide.schemas import SERIES, WINDOW_KEY
 from watchtide.sources.scratch import materialize
 
-EPISODE_KEY = (*SERIES, "episode_start")
-
-
-def scored_minutes(events: DataFrame) -> DataFrame:
-    """The minute metrics of ``events``, with signed scores against their series' history."""
-    minutes = summarise_windows(named_series(in_windows(events, MINUTE)), MINUTE)
-    return signed_history_scores(materialize(minutes))
-
 
 def slow_minutes(events: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    slow = scored_minutes(events).where(F.col("latency_zscore") > threshold)
+    """The minutes of ``events`` whose p95 is abnormally high against the history of their series."""
+    minutes = materialize(summarise_windows(named_series(in_windows(events, MINUTE)), MINUTE))
+    slow = signed_history_scores(minutes).where(F.col("latency_zscore") > threshold)
     return slow.select(*WINDOW_KEY, "window_end", "p95_latency_ms", "latency_zscore")
 
 
-def to_episodes(minutes: DataFrame, gap: timedelta, *figures: Column) -> DataFrame:
-    """Merges the minutes of a series that start within ``gap`` of each other."""
-    bounds = F.min("window_start").alias("episode_start"), F.max("window_end").alias("episode_end")
-    return by_episode(minutes, SERIES, gap).agg(*bounds, *figures).drop("session_window")
+def _episodes(minutes: DataFrame, gap: timedelta) -> DataFrame:
+    """Merges the slow minutes of a series that start within ``gap`` of each other."""
+    episodes = by_episode(minutes, SERIES, gap).agg(
+        F.min("window_start").alias("episode_start"),
+        F.max("window_end").alias("episode_end"),
+        F.count("*").alias("slow_windows"),
+    )
+    return episodes.drop("session_window")
 
 
 def events_during(episodes: DataFrame, events: DataFrame) -> DataFrame:
@@ -81,5 +79,5 @@ def impact_figures() -> list[Column]:
 
 def blast_radius(events: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
     """The events, users and sessions that each episode of slow minutes touched."""
-    episodes = to_episodes(slow_minutes(events), gap, F.count("*").alias("slow_windows"))
+    episodes = _episodes(slow_minutes(events), gap)
     return events_during(episodes, events).groupBy(episodes.columns).agg(*impact_figures())

@@ -1,178 +1,100 @@
-"""One readable report per incident, put together from scores, attribution and example events."""
+"""One readable report per incident: its symptom, cause, impact and example events."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtide.defaults import ANOMALY_THRESHOLD, EPISODE_GAP
-from watchtide.functions import statistics as stats
-from watchtide.functions.events import FLAT_EVENT, each_dimension
-from watchtide.functions.time import utc_text
-from watchtide.operators.anomalies import SCORES, named_series, severity_of
-from watchtide.operators.diagnosis import evidence
-from watchtide.operators.diagnosis.evidence import EPISODE_KEY
+from watchtide.functions.events import is_type
+from watchtide.functions.time import MINUTE, shift, steps, utc_text
+from watchtide.operators.diagnosis import evidence, search
+from watchtide.operators.diagnosis.search import CAUSE_DIMENSIONS, INCIDENT_KEY, STEP
+from watchtide.operators.metrics import in_windows
 from watchtide.operators.primitives.joins import join_null_safe
-from watchtide.schemas import SERIES
 from watchtide.sources.scratch import materialize
 
-CAUSE_DIMENSIONS = ("os", "app_version", "country")
+# How each symptom is put in words, and the factor that brings its figures into that unit.
+_WORDING = {
+    search.ERRORS: ("errors reached %.0f%% of events against a usual %.1f%%", 100),
+    search.LATENCY: ("typical latency reached %.0f ms against a usual %.0f ms", 1),
+    search.TRAFFIC: ("traffic reached %.1f events a minute against a usual %.1f", MINUTE / STEP),
+}
 
-# A value is blamed if its share of the excess is at least this much above its usual share.
-_MIN_CONCENTRATION = 0.25
+# The least share of traffic and number of users for each severity. One client that is stuck
+# retrying can make up much of the traffic, but harms nobody else.
+_SEVERITIES = {"critical": (0.25, 25), "major": (0.05, 10), "minor": (0.0, 0)}
 
-_LATENCY = "latency_regression"
-_TRAFFIC = "traffic_spike"
 
+def _severity() -> Column:
+    reached = [
+        F.when((F.col("traffic_share") >= share) & (F.col("users") >= users), name)
+        for name, (share, users) in _SEVERITIES.items()
+    ]
+    return F.coalesce(*reached)
 
-def _incidents(events: DataFrame, threshold: float, gap: timedelta) -> DataFrame:
-    """Episodes of minutes with abnormally high traffic or latency, described by their worst."""
-    traffic_score, latency_score = (F.col(score) for score in SCORES)
 
-    def finding(symptom: str, score: Column, observed: str, baseline: str) -> Column:
-        return F.struct(
-            score.alias("score"),
-            F.lit(symptom).alias("symptom"),
-            F.col(observed).cast("double").alias("observed"),
-            stats.mean(baseline).alias("expected"),
-        )
-
-    worse = F.greatest(
-        finding(_TRAFFIC, traffic_score, "events_count", "traffic"),
-        finding(_LATENCY, latency_score, "p95_latency_ms", "latency"),
-    )
-    abnormal = evidence.scored_minutes(events).where(F.greatest(*SCORES) > threshold)
-    figures = F.count("*").alias("abnormal_minutes"), F.max(worse).alias("worst")
-    episodes = evidence.to_episodes(abnormal, gap, *figures).select("*", "worst.*").drop("worst")
-    return episodes.withColumn("severity", severity_of("score"))
-
-
-def _causes(during: DataFrame, events: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Per incident, the value whose share of the excess lies farthest above its usual share.
-
-    The excess of a traffic spike is its events. That of a latency regression is the time that
-    events took beyond what is usual for their value in this series.
-    """
-    value = [*SERIES, "dimension", "dimension_value"]
-    usual = (
-        named_series(events.select(*FLAT_EVENT))
-        .groupBy(*SERIES, *dimensions)
-        .agg(F.count("*").alias("events"), F.sum("latency_ms").alias("latency_sum"))
-        .select("*", each_dimension(dimensions))
-        .groupBy(value)
-        .agg(F.sum("events").alias("events"), F.sum("latency_sum").alias("latency_sum"))
-    )
-    series_events = F.sum("events").over(Window.partitionBy(*SERIES, "dimension"))
-    usual = usual.select(
-        *value,
-        (F.col("events") / series_events).alias("usual_share"),
-        (F.col("latency_sum") / F.col("events")).alias("usual_latency"),
-    )
-    seen = (
-        during.select("*", each_dimension(dimensions))
-        .groupBy(*value, "episode_start", "symptom")
-        .agg(F.count("*").alias("events"), F.sum("latency_ms").alias("latency_sum"))
-    )
-    lost_time = F.col("latency_sum") - F.col("events") * F.col("usual_latency")
-    excess = F.when(F.col("symptom") == _TRAFFIC, F.col("events")).otherwise(
-        F.greatest(lost_time, F.lit(0.0))
-    )
-    share = F.try_divide(excess, F.sum(excess).over(Window.partitionBy(*EPISODE_KEY, "dimension")))
-    concentration = F.round(F.col("cause_share") - F.col("usual_share"), 9)
-    cause = F.struct(
-        F.col("dimension").alias("cause_dimension"),
-        F.col("dimension_value").alias("cause_value"),
-        "cause_share",
-        "usual_share",
-    )
+def _touched_events(incidents: DataFrame, events: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The events of each incident. They meet by step, in which there are only a few incidents."""
+    covered = steps("episode_start", shift("episode_end", -STEP), STEP)
+    periods = materialize(incidents.select(*INCIDENT_KEY, F.explode(covered).alias("window_start")))
+    own_value = F.coalesce(*[F.when(F.col("cause_dimension") == d, F.col(d)) for d in dimensions])
     return (
-        join_null_safe(seen, usual, value, "inner")
-        .withColumn("cause_share", share)
-        .where(concentration >= _MIN_CONCENTRATION)
-        .groupBy(*EPISODE_KEY)
-        .agg(F.min_by(cause, F.struct(-concentration, "dimension", "dimension_value")).alias("top"))
-        .select(*EPISODE_KEY, "top.*")
+        in_windows(events, STEP)
+        .join(periods, "window_start")
+        .where(own_value.eqNullSafe(F.col("cause_value")))
+        .select(*INCIDENT_KEY, "event_id", "event_type", "user_id", "session_id", "latency_ms")
     )
 
 
-def _examples(during: DataFrame, count: int) -> DataFrame:
+def _examples(touched: DataFrame, count: int) -> DataFrame:
+    """The slowest events of each incident; of an error burst, the slowest errors."""
+    telling = touched.where((F.col("symptom") != search.ERRORS) | is_type("error"))
     ordered = F.sort_array(F.collect_list(F.struct("slow_rank", "event_id", "latency_ms")))
-    return evidence.slowest(during, EPISODE_KEY, count).groupBy(*EPISODE_KEY).agg(ordered.alias("top"))
+    slowest = evidence.slowest(telling, INCIDENT_KEY, count)
+    return slowest.groupBy(*INCIDENT_KEY).agg(ordered.alias("examples"))
 
 
 def _report_text() -> Column:
-    measure = F.when(F.col("symptom") == _TRAFFIC, "events per minute").otherwise("p95 latency in ms")
-    blamed = F.format_string(
-        "%s=%s accounts for %.0f%% of the excess but usually for %.0f%% of this traffic",
-        "cause_dimension",
-        F.coalesce("cause_value", F.lit("(missing)")),
-        F.col("cause_share") * 100,
-        F.col("usual_share") * 100,
+    def worded(sentence: str, factor: float) -> Column:
+        return F.format_string(sentence, F.col("observed") * factor, F.col("expected") * factor)
+
+    what = F.coalesce(*[F.when(F.col("symptom") == s, worded(*how)) for s, how in _WORDING.items()])
+    cause = F.when(F.col("cause_dimension") == search.EVERYTHING, "none stands out").otherwise(
+        F.concat_ws("=", "cause_dimension", F.coalesce("cause_value", F.lit("(missing)")))
     )
-    general = F.format_string("no device or country stands out; look at feature=%s itself", "feature")
-    examples = F.transform("top", lambda e: F.format_string("%s (%d ms)", e.event_id, e.latency_ms))
+    examples = F.transform("examples", lambda e: F.format_string("%s (%d ms)", e.event_id, e.latency_ms))
     return F.concat_ws(
         "\n",
         F.format_string(
-            "%s of %s in %s, from %s to %s UTC",
-            F.replace("symptom", F.lit("_"), F.lit(" ")),
-            *SERIES,
+            "%s from %s to %s UTC",
+            F.replace(F.initcap("symptom"), F.lit("_"), F.lit(" ")),
             utc_text("episode_start"),
             utc_text("episode_end"),
         ),
+        F.format_string("What: %s (%.0f deviations).", what, "score"),
+        F.format_string("Cause: %s.", cause),
         F.format_string(
-            "What: %s reached %.0f against a usual %.1f; %d abnormal minute(s).",
-            measure,
-            "observed",
-            "expected",
-            "abnormal_minutes",
-        ),
-        F.format_string(
-            "Severity: %s, %.1f deviations; %d event(s) of %d user(s), %d error(s).",
+            "Severity: %s, %.0f%% of all traffic; %d event(s) of %d user(s), %d error(s).",
             "severity",
-            "score",
+            F.col("traffic_share") * 100,
             "events",
             "users",
             "errors",
         ),
-        F.format_string("Cause: %s.", F.when(F.isnull("cause_share"), general).otherwise(blamed)),
         F.format_string("Examples: %s.", F.array_join(examples, ", ")),
     )
 
 
 def incident_reports(
-    events: DataFrame,
-    dimensions: Sequence[str] = CAUSE_DIMENSIONS,
-    examples: int = 3,
-    threshold: float = ANOMALY_THRESHOLD,
-    gap: timedelta = EPISODE_GAP,
+    events: DataFrame, dimensions: Sequence[str] = CAUSE_DIMENSIONS, examples: int = 3
 ) -> DataFrame:
-    """One row per incident: its symptom, severity, impact, cause and examples, also as a text.
-
-    An incident is an episode of minutes in which the traffic or p95 latency of a series is more
-    than ``threshold`` deviations above its history. Where no value of ``dimensions`` stands out,
-    the cause is the feature itself.
-    """
-    incidents = materialize(_incidents(events, threshold, gap))
-    needed = ["symptom", "event_id", "event_type", "user_id", "session_id", "latency_ms"]
-    during = materialize(
-        evidence.events_during(incidents, events).select(*EPISODE_KEY, *needed, *dimensions)
-    )
-    key = list(EPISODE_KEY)
-    impact = during.groupBy(key).agg(*evidence.impact_figures())
-    unexplained = F.isnull("cause_share")
-    return (
-        incidents.join(impact, key)
-        .join(_examples(during, examples), key)
-        .join(_causes(during, events, dimensions), key, "left")
-        .select(
-            *incidents.columns,
-            *impact.drop(*key).columns,
-            F.coalesce("cause_dimension", F.lit("feature")).alias("cause_dimension"),
-            F.when(unexplained, F.col("feature")).otherwise(F.col("cause_value")).alias("cause_value"),
-            "cause_share",
-            F.col("top.event_id").alias("example_event_ids"),
-            _report_text().alias("report"),
-        )
+    """The rows of :func:`search.find_incidents` with impact, severity and examples, also as a text."""
+    incidents = materialize(search.find_incidents(events, dimensions))
+    touched = materialize(_touched_events(incidents, events, dimensions))
+    impact = touched.groupBy(*INCIDENT_KEY).agg(*evidence.impact_figures())
+    rated = join_null_safe(incidents, impact, INCIDENT_KEY, "inner").withColumn("severity", _severity())
+    return join_null_safe(rated, _examples(touched, examples), INCIDENT_KEY, "inner").select(
+        *rated.columns,
+        F.col("examples.event_id").alias("example_event_ids"),
+        _report_text().alias("report"),
     )
