@@ -55,6 +55,12 @@ def test_appending_follows_the_layout_of_the_table(spark, lake):
         assert data_files(table.path) == files
 
 
+def test_an_append_does_not_publish_the_leftovers_of_one_that_was_killed(spark, lake):
+    land(lake.table("gold/_temporary/0/task_202501200000_0001_m_000000"), [minute(0)], GOLD)
+    lake.gold.append(minutes(spark, 0), "window_start")
+    assert_starts(lake.gold, 0)
+
+
 def test_a_stream_on_a_new_checkpoint_never_overwrites_the_batches_of_an_old_one(spark, lake):
     for batch_id in (0, 0, 1):
         lake.gold.append_batch(minutes(spark, batch_id), batch_id)

@@ -20,14 +20,11 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Without this, a task sorts all its rows by folder before it writes any, even into a single folder.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-
 # These cannot be changed once Spark runs, so only ``settings`` can overrule them.
 _AT_LAUNCH = {
     # Recording the Python line of every expression doubles the time to plan a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The default of 100 classes is less than the chain generates, so each run would compile anew.
+    # With the default of 100, streams in one session would evict each other's compiled classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }

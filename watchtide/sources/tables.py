@@ -1,5 +1,6 @@
 """A stored table, and the ways in which jobs read and write one."""
 
+import secrets
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, time
@@ -20,6 +21,9 @@ BATCH_FOLDER = "batch_id"
 # Rows that a batch job adds to a table of micro-batches go under a number that no stream uses.
 _OUTSIDE_ANY_BATCH = -1
 
+# Hadoop publishes all task output that waits under this number, also that of a job which was killed.
+_WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 class TableLayoutError(ValueError):
     """The write was refused because it would lose or hide data at this location."""
@@ -117,6 +121,7 @@ class Table:
                 writer = _by_batch(rows, _OUTSIDE_ANY_BATCH)
             else:
                 writer = rows.hint("rebalance").write
+            writer = writer.option(_WRITE_ATTEMPT, secrets.randbits(31))
             writer.option("mergeSchema", True).save(self.path, self.format, "append")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from watchtide.functions.time import EPOCH, MILLISECOND, instant, interval, utc_date
-from watchtide.session import UNSORTED_WRITES, fallback_settings
+from watchtide.session import fallback_settings
 from watchtide.sources.files import Location
 from watchtide.sources.tables import DATE_FOLDER, Table, no_rows
 
@@ -30,8 +30,7 @@ def _writer(rows: DataFrame, checkpoint: str, every: timedelta | None) -> Iterat
     """A writer in append mode, to be started inside the block."""
     spark = rows.sparkSession
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    local = _LOCAL_CHECKPOINTS if Location(spark, checkpoint).is_local() else {}
-    with fallback_settings(spark, UNSORTED_WRITES | local):
+    with fallback_settings(spark, _LOCAL_CHECKPOINTS if Location(spark, checkpoint).is_local() else {}):
         writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
         yield writer.trigger(**trigger)
 
