@@ -8,7 +8,7 @@ edges than it started with.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtide.sources.scratch import materialize
+from watchtide.sources.scratch import Workspace
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -44,6 +44,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
+    passes = Workspace()
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.advance(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -36,8 +36,8 @@ def all_queries() -> dict[str, Query]:
 
 def sql_for(query: Query) -> str | None:
     """The DuckDB SQL beside ``query``, if any. A ``{{name}}`` in it includes ``shared/name.sql``."""
-    file = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    if not file.is_file():
+    package = query.__module__.rpartition(".")[0]
+    if not package or not (file := resources.files(package) / f"{query.__name__}.sql").is_file():
         return None
     shared = resources.files(__package__) / "shared"
 

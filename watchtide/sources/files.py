@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The absolute, percent-encoded address, for libraries other than Hadoop."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -43,13 +47,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Creates a new folder that disappears when the application ends."""
-        if self.exists():
-            raise FileExistsError(f"{self} is not new, so it cannot be temporary")
-        self.make_folder()
-        self._files.deleteOnExit(self._path)
-
     def touch(self) -> None:
         self._files.createNewFile(self._path)
 
@@ -59,3 +56,19 @@ class Location:
 
     def _matches(self, pattern: str):
         return self._files.globStatus((self / pattern)._path) or []
+
+
+class TemporaryFolder(Location):
+    """A folder that this object creates, and that disappears when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(f"{self} is not new, so it cannot be temporary")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Frees the folder early."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchtide.sources.files import Location
+from watchtide.session import fallback_settings
+from watchtide.sources.files import TemporaryFolder
+
+# Once a table is written, nothing reads the shuffles that led to it.
+_WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -21,11 +25,20 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{_shared_root(spark)}/watchtide-{uuid.uuid4().hex}")
+
+
+def _write(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    spark = rows.sparkSession
+    with fallback_settings(spark, _WRITE_SETTINGS):
+        rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = Location(spark, f"{_shared_root(spark)}/watchtide-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
-    return str(folder)
+    return str(_new_folder(spark))
 
 
 @contextmanager
@@ -38,12 +51,37 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Computes ``rows`` once into a scratch table and returns that table.
+    """Computes ``rows`` once into a scratch table that lasts as long as the application.
 
     The result survives the loss of any executor, and Spark knows its size: a later join
     broadcasts it only while it is under ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, _new_folder(rows.sparkSession))
+
+
+class Workspace:
+    """Scratch tables for the steps of one computation, freed when its ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: list[TemporaryFolder] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._free(len(self._folders))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for as long as this workspace lasts."""
+        self._folders.append(_new_folder(rows.sparkSession))
+        return _write(rows, self._folders[-1])
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Keeps the next state of a loop, and then frees all earlier tables."""
+        table = self.keep(rows)
+        self._free(len(self._folders) - 1)
+        return table
+
+    def _free(self, count: int) -> None:
+        for _ in range(count):
+            self._folders.pop(0).remove()
