@@ -91,8 +91,8 @@ class BlockParser(HTMLParser):
         self._place, self._visible = Place(0, "body", "", 0, 0), True
         if len(self._markers) > 10_000:
             self._markers.clear()
-        self.feed(html)
-        self.close()
+        # The line break flushes the last text. A tag or comment that never ends is dropped, as browsers do.
+        self.feed(html + "\n")
         self._end_block()
         return self._blocks
 
@@ -137,6 +137,10 @@ class BlockParser(HTMLParser):
             container = self._containers = self._containers + 1
         self._place = Place(path | bits, tag, _governing_part(outer, part, tag), container, depth + 1)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """HTML has no such sections, and the inherited method fails on those that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
             if tag in ("br", "hr"):

@@ -31,6 +31,13 @@ _PHRASES = {
     "notice": ["We use cookies to improve your experience.", "Accept all cookies", "Sign in to continue."],
     "teasers": ["Related articles", "Share this", "Read more"],
 }
+# Elements that say nothing about what they hold, as formats for a class and the content.
+_WRAPPERS = [
+    *['<div class="{}">{}</div>'] * 8,
+    *['<section class="{}">{}</section>'] * 2,
+    '<table><tr><td class="{}">{}</td></tr></table>',
+    '<ul><li class="{}"><div>{}</div></li></ul>',
+]
 _NEUTRAL_CLASSES = "block box col container grid inner item layout page panel row text wrap wrapper".split()
 
 
@@ -77,16 +84,14 @@ class Layouts:
             return _Element(part, [self._random.choice([caption, f"<h1>{self._text(1, 4)}</h1>"])])
         if part == "comments":
             return _Element(part, [caption, *self._several(self._comment, 1, 3)])
-        extras = [self._links(8), self._paragraph(30)]
+        extras = [self._links(8), self._paragraph(60), self._structure()]
         return _Element(part, [caption, *self._random.sample(extras, self._random.randint(0, 2))])
 
     def _some(self, parts: str, chance: float) -> list[_Element]:
         chosen = [part for part in parts.split() if self._random.random() < chance]
         return [self._boilerplate(part) for part in self._random.sample(chosen, len(chosen))]
 
-    def _passage(self) -> str | _Element:
-        if self._random.random() < 0.65:
-            return self._paragraph(90)
+    def _structure(self) -> str:
         level, points = self._random.randint(2, 4), self._several(lambda: self._text(2, 14), 2, 3)
         return self._random.choice(
             [
@@ -97,35 +102,45 @@ class Layouts:
                 f"<blockquote>{self._random.choice([self._paragraph(40), points[0]])}</blockquote>",
                 f"<pre>{self._text(3, 30)}</pre>",
                 f"<figure><figcaption>{points[0]}</figcaption></figure>",
-                _Element("", self._several(lambda: self._paragraph(90), 1, 3)),
-                _Element("", [self._text(25, 90) + "."]),
-                *self._some("advert teasers form sidebar notice", 0.5),
             ]
         )
 
+    def _passage(self) -> str | _Element:
+        makers = {
+            lambda: self._paragraph(90): 12,
+            self._structure: 4,
+            lambda: _Element("", self._several(lambda: self._paragraph(90), 1, 3)): 1,
+            lambda: _Element("", [self._text(25, 90) + "."]): 1,
+            lambda: self._boilerplate(self._random.choice("advert teasers form sidebar notice".split())): 2,
+        }
+        return self._random.choices(list(makers), makers.values())[0]()
+
     def _page(self) -> _Element:
-        title = [f"<h1>{self._text(1, 12)}</h1>"] * (self._random.random() < 0.85)
+        heading = "<{0}>{1}</{0}>".format(self._random.choice(["h1", "h1", "h2"]), self._text(1, 12))
+        title = self._random.choice([[], [_Element("header", [heading])], *[[heading]] * 4])
         body = self._several(self._passage, 1, self._random.choice([3, 10, 20]))
         article = _Element("article", [*title, *body, *self._some("teasers footer comments", 0.1)])
         middle = [article, *self._some("comments teasers advert", 0.35)]
         before = self._some("notice header menu advert", 0.55) + self._some("sidebar form", 0.15)
         after = self._some("sidebar form advert notice", 0.25) + self._some("footer", 0.8)
-        return _Element("", [*before, _Element(self._random.choice(["main", ""]), middle), *after])
+        wrapper = "form" if self._random.random() < 0.1 else ""
+        return _Element(wrapper, [*before, _Element(self._random.choice(["main", ""]), middle), *after])
 
     def _markup(self, node: str | _Element, content_named: float, others_named: float) -> str:
         if isinstance(node, str):
             return node
-        tag, name = self._random.choice(["div", "div", "section"]), self._random.choice(["", *_NEUTRAL_CLASSES])
-        if node.part and self._random.random() < (content_named if node.part in CONTENT_PARTS else others_named):
+        wrapper, name = self._random.choice(_WRAPPERS), self._random.choice(["", *_NEUTRAL_CLASSES])
+        chance = content_named if node.part in CONTENT_PARTS else others_named
+        if node.part and self._random.random() < chance:
             if node.part in _TAGS and self._random.random() < 0.6:
-                tag = _TAGS[node.part]
+                wrapper = _WRAPPERS[0].replace("div", _TAGS[node.part])
             else:
                 name += " " + self._random.choice(PARTS[node.part].split())
         inside = "".join(self._markup(child, content_named, others_named) for child in node.children)
-        return f'<{tag} class="{name}">{inside}</{tag}>'
+        return wrapper.format(name, inside)
 
     def draw(self) -> tuple[str, str]:
         """One page with all parts named, and the same page with all, some or none of them named."""
         page = self._page()
-        named = self._random.choice([(1, 1), (1, 1), (1, 0.7), (0, 1), (0, 0.7), (0, 0)])
+        named = self._random.choice([(1, 1), (1, 0.7), (0.5, 1), (0.5, 1), (0, 0.7), (0, 0)])
         return self._markup(page, 1, 1), self._random.choice(["<body>", ""]) + self._markup(page, *named)
