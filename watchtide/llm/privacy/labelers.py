@@ -112,14 +112,15 @@ def _passes_luhn() -> Column:
     return total(F.transform(F.split(F.reverse(_digits()), ""), term)) % 10 == 0
 
 
-def _by_kind(values: Mapping[str, Column]) -> Column:
+def by_kind(values: Mapping[str, Column]) -> Column:
+    """The value for a candidate's kind; null if there is none."""
     return F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in values.items()))
 
 
 def passes_check() -> Column:
     """Whether a candidate of a base kind is valid; null for the other kinds."""
     in_range = F.forall(F.split("value", r"\."), lambda part: F.ifnull(part.try_cast("int"), F.lit(256)) <= 255)
-    return _by_kind(
+    return by_kind(
         {
             "email": F.lit(True),
             "ip": in_range,
@@ -145,24 +146,25 @@ def _vote(personal: Column, impersonal: Column) -> Column:
 def votes() -> dict[str, Column]:
     """The vote of each labeler: two by pattern, three by gazetteer and two by context."""
     kind, value, never = F.col("kind"), F.col("value"), F.lit(False)
-    usual = _by_kind({name: value.rlike(rf"^(?:{it.usual})\z") for name, it in KINDS.items() if it.usual})
+    usual = by_kind({name: value.rlike(rf"^(?:{it.usual})\z") for name, it in KINDS.items() if it.usual})
     valid = F.coalesce(passes_check(), (kind == "account") & _passes_luhn())
     filler = kind.isin(*NUMERIC_KINDS) & _digits().rlike(r"^(?:(.)\1*+|0?123456789[0-9]*+)$")
-    person = kind.isin("name", "email")
+    institution = _holds_any(IMPERSONAL_WORDS)
+    person = kind.isin("name", "email") & ~institution
     listed = (person & _holds_any(GIVEN_NAMES)) | ((kind == "address") & _holds_any(STREET_WORDS))
     return {
         "usual_form": _vote(usual, never),
         "checksum": _vote(valid, filler),
         "given_name_or_street": _vote(listed, never),
         "surname": _vote(person & _holds_any(SURNAMES), never),
-        "institution": _vote(never, _holds_any(IMPERSONAL_WORDS)),
-        "cue": _vote(_by_kind({name: _follows(it.cues) for name, it in KINDS.items()}), never),
+        "institution": _vote(never, institution),
+        "cue": _vote(by_kind({name: _follows(it.cues) for name, it in KINDS.items()}), never),
         "counter_cue": _vote(never, _follows(COUNTER_CUES)),
     }
 
 
 def traits() -> dict[str, Column]:
-    """What the classifier sees of a candidate beyond the votes and its kind."""
+    """What the classifier sees of a candidate beyond the votes."""
     before, value = F.col("before"), F.col("value")
     return {
         "after_label": before.rlike(r"[:=]\s*\z"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchtide.llm import corpus
 from watchtide.llm.privacy import labelers, spans
 from watchtide.llm.privacy.labelers import BASE_KINDS, KINDS, NUMERIC_KINDS
-from watchtide.llm.privacy.weak_supervision import fit_classifier
+from watchtide.llm.privacy.weak_supervision import fit_classifiers
 from watchtide.sources.scratch import Workspace, materialize
 
 
@@ -33,8 +33,7 @@ def _outside_base_spans(found: DataFrame) -> DataFrame:
 
 
 def _personal_spans(docs: DataFrame, min_probability: float) -> DataFrame:
-    votes = list(labelers.votes().values())
-    traits = [*labelers.traits().values(), *(F.col("kind") == kind for kind in KINDS)]
+    votes, traits = labelers.votes().values(), labelers.traits().values()
     place = ["doc_id", "kind", "start", "end"]
     with Workspace() as work:
         voted = work.keep(
@@ -42,8 +41,10 @@ def _personal_spans(docs: DataFrame, min_probability: float) -> DataFrame:
                 *place, F.array(*votes).alias("votes"), F.array(*traits).cast("array<int>").alias("traits")
             )
         )
-        likely = fit_classifier(voted, len(votes), len(traits)).probability() > min_probability
-        return materialize(_outside_base_spans(voted.where(F.col("kind").isin(*BASE_KINDS) | likely).select(place)))
+        classifiers = fit_classifiers(voted, KINDS, len(votes), len(traits))
+        probability = labelers.by_kind({kind: it.probability() for kind, it in classifiers.items()})
+        accepted = F.col("kind").isin(*BASE_KINDS) | (probability > min_probability)
+        return materialize(_outside_base_spans(voted.where(accepted).select(place)))
 
 
 def find_personal_data(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:

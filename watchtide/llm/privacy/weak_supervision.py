@@ -5,17 +5,18 @@ classifier depend on the data only through how often each pattern of votes and t
 Spark counts the patterns of all candidates and the fit runs on that small table.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # Before any data, a labeler counts as having been right this often in so many votes.
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 20
 # The belief that a candidate is positive when all labelers abstain.
 _WITHOUT_VOTES = 0.05
-# Where the classifier starts: a tie of the votes is negative.
+# Added to the log odds of the votes, so that a tie is negative.
 _PRIOR_BIAS = -0.5
 _TOLERANCE, _MAX_ITERATIONS = 1e-9, 500
 
@@ -65,19 +66,26 @@ def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, p
     return weights
 
 
-def fit_classifier(candidates: DataFrame, labelers: int, traits: int) -> Classifier:
-    """Fits on the ``votes`` (-1, 0 or 1) and ``traits`` (0 or 1) of all ``candidates``.
-
-    At most ``3 ** labelers * 2 ** traits`` rows are collected, however many candidates there are.
-    Without any, the result is a majority vote.
-    """
-    patterns = sorted(candidates.groupBy("votes", "traits").count().collect())
+def _fit(patterns: list[Row], labelers: int, traits: int) -> Classifier:
     inputs = np.array([[*row.votes, *row.traits, 1] for row in patterns], float)
     inputs = inputs.reshape(len(patterns), labelers + traits + 1)
     counts, votes = np.array([row["count"] for row in patterns], float), inputs[:, :labelers]
 
     accuracies = estimate_accuracies(votes, counts)
-    targets = np.where(votes.any(axis=1), _sigmoid(votes @ _log_odds(accuracies)), _WITHOUT_VOTES)
     prior = np.concatenate([_log_odds(accuracies), np.zeros(traits), [_PRIOR_BIAS]])
+    targets = np.where(votes.any(axis=1), _sigmoid(inputs @ prior), _WITHOUT_VOTES)
     *weights, bias = _fit_logistic(inputs, targets, counts, prior).tolist()
     return Classifier(accuracies.tolist(), weights, bias)
+
+
+def fit_classifiers(
+    candidates: DataFrame, kinds: Iterable[str], labelers: int, traits: int
+) -> dict[str, Classifier]:
+    """Fits on the ``votes`` (-1, 0 or 1) and ``traits`` (0 or 1) of all ``candidates`` of each ``kind``.
+
+    A labeler that is reliable about one kind may not be about another. At most ``3 ** labelers *
+    2 ** traits`` rows are collected per kind, however many candidates there are. Without any, the
+    classifier is a majority vote.
+    """
+    patterns = sorted(candidates.groupBy("kind", "votes", "traits").count().collect())
+    return {kind: _fit([row for row in patterns if row.kind == kind], labelers, traits) for kind in kinds}
