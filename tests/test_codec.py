@@ -24,6 +24,10 @@ NOT_ONE_OBJECT = [
     b'{"event_id": "a"}}',
     b'{"event_id": "a"}, {"event_id": "b"}',
     b'{"event_id": "a"}, "geo": {}',
+    b'{"event_id": "a"}],"x":[1',
+    b'{"event_id": "a"}],"complete":true}',
+    b'{"event_id": "a"}, {"event_ts": "guess"}],"end":""}',
+    b'1],"payloads":[{"event_id": "a"}',
     b"{'event_id': 'a'}",
     b'{"event_id": "a", "user_id": "\xff"}',
     b'{"event_id": "a", "user_id": "\\x}',
@@ -59,6 +63,18 @@ def test_a_wrongly_typed_field_leaves_the_others_intact(spark):
     assert_rows(decoded(spark, values), expected, "record_offset", "event_id", "user_id", "metrics.*")
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["4.10", "4.1", "1e3", "-0", "2E+400", "0.12345678901234567890123", "12345678901234567890"]
+    template = (
+        '{"event_id": %s, "device": {"app_version" : %s}, "user_id": "\\"os\\": 1.50", '
+        '"product": {"action": {"os": 7}}, "geo": 1.5, "metrics": {"latency_ms": 5, "value": 2.50}}'
+    )
+    events = decoded(spark, [(template % (number, number)).encode() for number in numbers])
+    expected = [(number, number, '"os": 1.50', '{"os":7}', None, 5, 2.5) for number in numbers]
+    columns = "event_id", "device.app_version", "user_id", "product.action", "geo", "metrics.*"
+    assert_rows(events, expected, *columns)
+
+
 def test_the_reason_is_the_first_fault(spark):
     reasons = [
         (b"{", "malformed_json"),

@@ -1,12 +1,16 @@
 """Between raw topic messages and typed events."""
 
+import secrets
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from watchtide.functions import computed_once
+from watchtide.functions import computed_once, given
 from watchtide.functions.time import parse_iso
-from watchtide.schemas import BOOLEAN, DOUBLE, PAYLOAD, TEXT, layout
+from watchtide.schemas import DOUBLE, PAYLOAD, TEXT, layout, leaf_types
 
 # Spark's JSON reader accepts both of these by default, though neither is JSON.
 _STRICT_JSON = {
@@ -15,11 +19,35 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "complaint",
 }
 
+# No sender knows this, so no message can imitate the frame that it is read in.
+_SEAL = secrets.token_hex(8)
+_PAYLOADS = f"payloads_{_SEAL}"
+
+# A number, other than the declared one, that Spark would write differently as text.
+_RESPELLED_NUMBER = r'"(?<!"value")\s*+:\s*+(?:-?\d++[.eE]|-0)'
+# Everything up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
+
+
+def _framed(text: Column) -> Column:
+    """The message in an array whose second element is the seal only if the message is one value."""
+    return F.concat(F.lit(f'{{"{_PAYLOADS}":['), text, F.lit(f',{{"event_ts":"{_SEAL}"}}],"end":""}}'))
+
+
+def _with_literal_numbers(payload: Column, text: Column, fields: StructType) -> Column:
+    """``payload`` with the numbers in its text fields as they were sent: ``4.10``, not ``4.1``."""
+    quoted = F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+
+    def merged(literal: Column) -> Column:
+        result = payload
+        for path in (path for path, kind in leaf_types(fields).items() if kind == TEXT):
+            parsed, sent = (reduce(getitem, path.split("."), source) for source in (payload, literal))
+            is_nested = F.left(parsed, F.lit(1)).isin("{", "[")
+            result = result.withField(path, F.when(is_nested, parsed).otherwise(sent))
+        return result
 
-def _framed(value: Column) -> Column:
-    """The message inside a frame whose last field is read only if the message ends cleanly."""
-    text = F.try_validate_utf8(value.cast("string"))
-    return F.concat(F.lit('{"payloads":['), text, F.lit('],"complete":true}'))
+    respelled = given(F.from_json(quoted, fields, _STRICT_JSON), merged)
+    return F.when(text.rlike(_RESPELLED_NUMBER), respelled).otherwise(payload)
 
 
 def decode_records(records: DataFrame, fields: StructType = PAYLOAD) -> DataFrame:
@@ -30,17 +58,19 @@ def decode_records(records: DataFrame, fields: StructType = PAYLOAD) -> DataFram
     decode fewer ``fields``, which must include ``event_ts``.
 
     On its own ``from_json`` ignores text after the object and keeps the fields that precede a
-    syntax error. The frame reveals the former. Only messages that draw a complaint are read a
-    second time, for syntax alone, to tell the latter from a wrong type.
+    syntax error. The frame reveals the former. Ordinary messages are parsed once. One that draws a
+    complaint is read again for syntax alone, to tell the latter from a wrong type.
     """
-    framed = _framed(F.col("record_value"))
-    frame = layout(payloads=ArrayType(fields), complete=BOOLEAN, complaint=TEXT)
+    text = F.col("record_value").cast("string")
+    framed = _framed(F.try_validate_utf8(text))
+    frame = layout(**{_PAYLOADS: ArrayType(fields)}, complaint=TEXT)
     # Behind a generator the message is parsed once; later filters cannot get their own copy.
     parsed = records.select("*", F.inline(F.array(F.from_json(framed, frame, _STRICT_JSON))))
 
-    syntax_only = F.from_json(framed, layout(complete=BOOLEAN), _STRICT_JSON)["complete"]
-    complete = F.when(F.col("complaint").isNull(), F.col("complete")).otherwise(syntax_only)
-    payload = F.when((F.array_size("payloads") == 1) & complete, F.get("payloads", 0))
+    sealed = (F.array_size(_PAYLOADS) == 2) & (F.get(_PAYLOADS, 1)["event_ts"] == _SEAL)
+    ends_cleanly = F.from_json(framed, layout(end=TEXT), _STRICT_JSON)["end"].isNotNull()
+    is_object = sealed & (F.col("complaint").isNull() | ends_cleanly)
+    payload = F.when(is_object, _with_literal_numbers(F.get(_PAYLOADS, 0), text, fields))
     return (
         parsed.select(*records.columns, computed_once(payload).alias("payload"))
         .select(*records.columns, "payload.*", F.col("payload").isNotNull().alias("well_formed"))
