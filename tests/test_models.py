@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tests.query_checks import area_under_roc, ridge_multipliers
 from tests.rows import at, event, frame, minute, window
-from watchtide.models.clusters import PROFILE_TYPES, cluster_users
+from watchtide.models.clusters import PROFILE_TYPES, cluster_centres, cluster_users
 from watchtide.models.forecast import learn_profiles, predict_traffic
 from watchtide.models.incidents import IncidentModel
 from watchtide.models.latency import latency_multipliers
@@ -51,18 +51,32 @@ def test_a_stored_classifier_predicts_without_looking_ahead(spark, tmp_path):
     assert whole[at(250)] > 0.5 > whole[at(249)]
 
 
-@pytest.mark.parametrize("direct_limit", [1000, 0], ids=["direct", "iterative"])
-def test_both_solvers_find_the_ridge_solution(spark, direct_limit):
+@pytest.mark.parametrize(("regions", "count"), [(2, 50), (1200, 3500)])
+def test_the_solver_finds_the_ridge_solution_for_few_and_many_levels(spark, regions, count):
     rng = random.Random(6)
     fields = [
-        {"os": rng.choice(["web", None]), "region": rng.choice("ab"), "latency_ms": rng.randrange(900)}
-        for _ in range(50)
+        {"os": rng.choice(["web", None]), "region": str(n % regions), "latency_ms": rng.randrange(900)}
+        for n in range(count)
     ]
     events = frame(spark, [event(str(n), at(), **row) for n, row in enumerate(fields)], EVENT)
-    multipliers = latency_multipliers(events, ["os", "region"], direct_limit=direct_limit)
+    multipliers = latency_multipliers(events, ["os", "region"])
     assert_rows(multipliers, ridge_multipliers(fields, ["os", "region"]))
 
 
+def test_the_weights_name_what_the_labelled_incidents_have_in_common(spark, tmp_path):
+    """Slow minutes are labelled; equally strange spikes and drops of traffic are not."""
+    rows = [
+        minute(n, {20: 900, 70: 1}.get(n % 100, 100 + n % 3), 900 if n % 100 == 50 else 100 + n % 5)
+        for n in range(1000)
+    ]
+    incidents = [window(n, started_at=at(n), ended_at=at(n + 1)) for n in range(50, 1000, 100)]
+    labels = frame(spark, incidents, INCIDENT_LABEL)
+    model = IncidentModel.train(frame(spark, rows, GOLD), labels, str(tmp_path))
+    importance = dict(rows_of(model.weights, "input", "importance"))
+    assert set(sorted(importance, key=importance.get)[-2:]) == {"latency_excess", "latency_jump"}
+    assert importance["traffic_excess"] == importance["traffic_jump"] == 0
+
+
 def test_rules_isolate_a_planted_combination(spark):
     segments = [(os, region) for os in ("ios", "web", None) for region in ("a", "b", "c", None)] * 3
     rows = [
@@ -98,6 +112,17 @@ def test_no_cluster_is_empty_even_if_profiles_are_nearly_equal(spark, profiles):
     assert clustered.select("error", "cluster_id").distinct().count() == profiles
 
 
+def test_planted_profiles_come_out_as_the_centres(spark):
+    """Of each type, one user sends nothing else and one sends a tenth of the next type."""
+    neighbours = list(zip(PROFILE_TYPES, [*PROFILE_TYPES[1:], PROFILE_TYPES[0]]))
+    histories = [[kind] * 9 + [last] for kind, other in neighbours for last in (kind, other)]
+    expected = [
+        (2, *({kind: 0.95, other: 0.05}.get(name, 0.0) for name in PROFILE_TYPES), 0.05 * 2**0.5)
+        for kind, other in neighbours
+    ]
+    assert_rows(cluster_centres(cluster_users(users_with(spark, histories))).drop("cluster_id"), expected)
+
+
 def test_clusters_do_not_depend_on_the_order_of_rows(spark):
     rng = random.Random(7)
     events = users_with(spark, [rng.choices(PROFILE_TYPES, k=rng.randint(1, 12)) for _ in range(300)])

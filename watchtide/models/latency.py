@@ -1,140 +1,93 @@
 """A ridge regression of log latency on the dimensions of an event.
 
-Every dimension value, or *level*, has a coefficient. Events with the same values have the same
-inputs, so they are reduced to one *cell* with a count and a sum, and only cells are used from there.
+Every dimension value, or *level*, has a coefficient. Spark counts how often each two levels occur
+together, which gives the normal equations as a sparse matrix. Its size follows from the dimension
+values alone, not from the number of events, and only it is collected.
 """
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.functions.events import FLAT_EVENT
-from watchtide.sources.scratch import materialize
 
 MODEL_DIMENSIONS = ("feature", "region", "os", "app_version")
 
 _INTERCEPT = "intercept"
+_LEVEL = ["dimension", "dimension_value"]
 
-# Up to this many levels the normal equations are one 8 MB matrix, which is solved directly.
-_DIRECT_LIMIT = 1000
+# The solver stops when the residual has shrunk to this share of its first size.
+_TOLERANCE = 1e-15
 
-# The iterative solver stops when the residual has shrunk to this share of its first size.
-_TOLERANCE = 1e-12
 
-
-def _level(dimension: str, value: Column) -> Column:
-    return F.struct(F.lit(dimension).alias("dimension"), value.alias("dimension_value"))
-
-
-def _solve_directly(cells: DataFrame, levels: list) -> DataFrame:
-    """Spark counts how often each two levels occur together, which gives the normal equations."""
-    spark = cells.sparkSession
-    names = pa.table(
-        {
-            "dimension": pa.array([row.level.dimension for row in levels], pa.string()),
-            "dimension_value": pa.array([row.level.dimension_value for row in levels], pa.string()),
-            "events": pa.array([row.events for row in levels], pa.int64()),
-        }
-    )
-    together = (
-        cells.withColumn("row", F.explode("levels"))
-        .withColumn("column", F.explode("levels"))
-        .where(F.col("row") <= F.col("column"))
+def _level_pairs(events: DataFrame, dimensions: Sequence[str]) -> pa.Table:
+    """The ``events`` and summed ``target`` of each two levels that meet, a level with itself too."""
+    levels = [
+        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("dimension_value"))
+        for name in (_INTERCEPT, *dimensions)
+    ]
+    pairs = [F.struct(a.alias("row"), b.alias("column")) for a, b in combinations_with_replacement(levels, 2)]
+    return (
+        events.select(*FLAT_EVENT)
+        .groupBy(*dimensions)
+        .agg(F.count("*").alias("events"), F.sum(F.log1p("latency_ms")).alias("target"))
+        .withColumn(_INTERCEPT, F.lit(None).cast("string"))
+        .select(F.inline(F.array(*pairs)), "events", "target")
         .groupBy("row", "column")
-        .agg(F.sum("events"))
-    )
-    place = {row.level: number for number, row in enumerate(levels)}
-    normal = np.zeros((len(levels), len(levels)))
-    for row, column, events in together.collect():
-        normal[place[row], place[column]] = normal[place[column], place[row]] = events
-    normal += np.diag([row.penalty for row in levels])
-    solution = np.linalg.solve(normal, [row.target for row in levels])
-    return spark.createDataFrame(names.append_column("coefficient", pa.array(solution)))
-
-
-def _solve_iteratively(cells: DataFrame, levels: DataFrame) -> DataFrame:
-    """Preconditioned conjugate gradients, with every vector a table of one row per level."""
-    diagonal = F.col("events") + F.col("penalty")
-    residual, direction = F.col("residual"), F.col("direction")
-    members = cells.select(F.col("levels").alias("cell"), "events", F.explode("levels").alias("level"))
-
-    def size_of(state: DataFrame) -> float:
-        return state.agg(F.sum(residual**2 / diagonal)).first()[0]
-
-    state = levels.withColumns(
-        {"coefficient": F.lit(0.0), "residual": F.col("target"), "direction": F.lit(0.0)}
+        .agg(F.sum("events").alias("events"), F.sum("target").alias("target"))
+        .toArrow()
     )
-    size = first_size = size_of(state)
-    momentum = 0.0
+
+
+def _solve(
+    rows: np.ndarray, columns: np.ndarray, entries: np.ndarray, diagonal: np.ndarray, targets: np.ndarray
+) -> np.ndarray:
+    """Preconditioned conjugate gradients, for a symmetric matrix given by one triangle of ``entries``."""
+    solution, direction, residual = np.zeros_like(targets), np.zeros_like(targets), targets
+    size = first_size = previous = residual @ (residual / diagonal)
     while size > first_size * _TOLERANCE**2:
-        state = state.withColumn("direction", residual / diagonal + momentum * direction)
-        pulls = (
-            members.join(state.select("level", "direction"), "level")
-            .groupBy("cell")
-            .agg(F.sum(F.col("events") * direction).alias("pull"))
-            .withColumn("level", F.explode("cell"))
-            .groupBy("level")
-            .agg(F.sum("pull").alias("pull"))
-        )
-        state = materialize(state.join(pulls, "level"))
-        response = F.col("pull") + F.col("penalty") * direction
-        step = size / state.agg(F.sum(direction * response)).first()[0]
-        state = state.withColumns(
-            {
-                "coefficient": F.col("coefficient") + step * direction,
-                "residual": residual - step * response,
-            }
-        ).drop("pull")
-        previous, size = size, size_of(state)
-        momentum = size / previous
-    return state.select("level.*", "events", "coefficient")
-
-
-def _as_multipliers(solved: DataFrame) -> DataFrame:
-    """Moves the mean coefficient of each dimension into the intercept, and exponentiates.
+        direction = residual / diagonal + size / previous * direction
+        response = diagonal * direction
+        for own, other in ((rows, columns), (columns, rows)):
+            response += np.bincount(own, entries * direction[other], len(targets))
+        step = size / (direction @ response)
+        solution, residual = solution + step * direction, residual - step * response
+        previous, size = size, residual @ (residual / diagonal)
+    return solution
+
+
+def _centred(coefficients: np.ndarray, dimensions: pd.Series) -> np.ndarray:
+    """Moves the mean coefficient of each dimension into the intercept.
 
     In the exact solution those means are zero. Only the small penalty holds them there, so that is
     where the floating-point error of very large sums ends up.
     """
-    is_intercept = F.col("dimension") == _INTERCEPT
-    means = solved.where(~is_intercept).groupBy("dimension").agg(F.avg("coefficient")).collect()
-    correction = F.when(is_intercept, sum(mean for _, mean in means))
-    for dimension, mean in means:
-        correction = correction.when(F.col("dimension") == dimension, -mean)
-    multiplier = F.exp(F.col("coefficient") + correction)
-    return solved.withColumn("multiplier", multiplier).drop("coefficient")
+    means = pd.Series(coefficients).groupby(dimensions).mean()
+    return np.where(dimensions == _INTERCEPT, means.sum(), coefficients - dimensions.map(means))
 
 
 def latency_multipliers(
-    events: DataFrame,
-    dimensions: Sequence[str] = MODEL_DIMENSIONS,
-    penalty: float = 1.0,
-    direct_limit: int = _DIRECT_LIMIT,
+    events: DataFrame, dimensions: Sequence[str] = MODEL_DIMENSIONS, penalty: float = 1.0
 ) -> DataFrame:
     """By what factor each dimension value slows a request, other things being equal.
 
     Minimises the squared error of ln(1 + latency) plus ``penalty`` times the squared coefficients,
     the intercept aside.
     """
-    cell = F.array(
-        _level(_INTERCEPT, F.lit(None).cast("string")), *[_level(d, F.col(d)) for d in dimensions]
-    )
-    cells = materialize(
-        events.select(*FLAT_EVENT)
-        .groupBy(*dimensions)
-        .agg(F.count("*").alias("events"), F.sum(F.log1p("latency_ms")).alias("target"))
-        .select(cell.alias("levels"), "events", "target")
-    )
-    levels = (
-        cells.withColumn("level", F.explode("levels"))
-        .groupBy("level")
-        .agg(F.sum("events").alias("events"), F.sum("target").alias("target"))
-        .withColumn("penalty", F.when(F.col("level.dimension") == _INTERCEPT, 0.0).otherwise(penalty))
-    )
-    few = levels.take(direct_limit + 1)
-    if len(few) <= direct_limit:
-        return _as_multipliers(_solve_directly(cells, few))
-    return _as_multipliers(_solve_iteratively(cells, levels))
+    pairs = _level_pairs(events, dimensions)
+    ends = pa.concat_tables(pa.Table.from_struct_array(pairs[end].combine_chunks()) for end in ("row", "column"))
+    rows, columns = ends.to_pandas().groupby(_LEVEL, dropna=False).ngroup().to_numpy().reshape(2, -1)
+    own, apart = np.flatnonzero(rows == columns), rows != columns
+    own = own[np.argsort(rows[own])]
+    levels, counts = ends.take(own), pairs["events"].to_numpy()
+
+    names = levels["dimension"].to_pandas()
+    diagonal = counts[own] + penalty * (names != _INTERCEPT).to_numpy()
+    solution = _solve(rows[apart], columns[apart], counts[apart], diagonal, pairs["target"].to_numpy()[own])
+    figures = [*levels.columns, counts[own], np.exp(_centred(solution, names))]
+    return events.sparkSession.createDataFrame(pa.table(figures, names=[*_LEVEL, "events", "multiplier"]))
