@@ -12,7 +12,7 @@ from tests.rows import at, frame
 from watchtide.functions.time import HOUR, MICROSECOND, MINUTE, micros
 from watchtide.operators.primitives import quantiles
 from watchtide.operators.primitives.components import connected_components
-from watchtide.operators.primitives.joins import join_null_safe, join_salted
+from watchtide.operators.primitives.joins import join_null_safe, join_salted, join_skewed
 from watchtide.operators.primitives.ranking import number_rows
 from watchtide.operators.primitives.scans import Recurrence, scan_in_order
 from watchtide.operators.primitives.timeline import by_hour, in_slices, time_span, trailing_total
@@ -76,10 +76,14 @@ def test_row_numbers_run_on_across_the_parts_of_a_large_group(spark):
     assert_rows(numbered, [(key, x, size - x) for key, size in sizes.items() for x in range(size)])
 
 
-@pytest.mark.parametrize("slice_size", [1000, 40])
-def test_a_scan_carries_its_state_through_batches_and_slices_but_not_from_key_to_key(spark, slice_size):
-    """A running total never forgets its start, so every slice has to wait for the one before."""
+def test_a_join_that_salts_only_busy_keys_matches_every_row_once(spark):
+    many = keyed(spark, [("hot", x) for x in range(100)] + [("cold", 1), ("unmatched", 2)])
+    few = many.where("key != 'unmatched'").groupBy("key").agg(F.count("*").alias("rows"))
+    joined = join_skewed(many, few, "key", "x", rows_per_salt=7)
+    assert_rows(joined, [("hot", x, 100) for x in range(100)] + [("cold", 1, 1)])
 
+
+def test_a_scan_carries_its_state_through_batches_but_not_from_key_to_key(spark):
     def running_total(total, values):
         sums = np.cumsum(values) + (total or 0)
         return int(sums[-1]), [sums]
@@ -90,16 +94,17 @@ def test_a_scan_carries_its_state_through_batches_and_slices_but_not_from_key_to
     summing = Recurrence(running_total, ["x"], layout(total=LONG))
     expected = [(key, *pair) for key, n in sizes.items() for pair in enumerate(accumulate(range(n)))]
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        assert_rows(scan_in_order(timed, ["key"], summing, slice_size).drop("at"), expected)
+        assert_rows(scan_in_order(timed, ["key"], summing).drop("at"), expected)
 
 
-def test_no_task_walks_through_much_more_than_one_slice_of_a_hot_key(spark):
+def test_a_scan_holds_one_batch_of_a_long_key_at_a_time(spark):
     def rows_walked(_, values):
         return 0, [np.full(len(values), len(values))]
 
     rows = spark.range(2400).select(F.lit("hot").alias("key"), (F.col("id") * micros(HOUR)).alias("at"))
-    scanned = scan_in_order(rows, ["key"], Recurrence(rows_walked, ["at"], layout(walked=LONG)), 100)
-    assert_rows(scanned.agg(F.count("*"), F.max("walked")), [(2400, 120)])
+    scanned = scan_in_order(rows, ["key"], Recurrence(rows_walked, ["at"], layout(walked=LONG)))
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
+        assert_rows(scanned.agg(F.count("*"), F.max("walked")), [(2400, 100)])
 
 
 def test_a_trailing_total_covers_its_lookback_but_not_the_row_itself(spark):

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.defaults import EPISODE_GAP, ESCALATION_THRESHOLD
-from watchtide.functions.time import MINUTE, elapsed, instant, micros
+from watchtide.functions.time import MINUTE, elapsed, instant, micros, shift
 from watchtide.operators.anomalies import SCORES
 from watchtide.operators.metrics import with_window_end
 from watchtide.operators.primitives.joins import join_null_safe
-from watchtide.operators.primitives.scans import ROWS_PER_SLICE, Recurrence, scan_in_order
+from watchtide.operators.primitives.scans import Recurrence, scan_in_order
 from watchtide.operators.primitives.timeline import by_episode
 from watchtide.schemas import ALERT_STAMPS, ANOMALY, LONG, SERIES, WINDOW_KEY, layout
 
@@ -47,6 +47,40 @@ def new_replays(anomalies: DataFrame, alerts: DataFrame, run_time: datetime) ->
     return _stamped(fresh, "replayed_at", run_time)
 
 
+def _score() -> Column:
+    return F.greatest(*SCORES)
+
+
+def _reaches(score: Column, threshold: float) -> Column:
+    """Rounded, so that the last bits of a score never raise or retract an alert. Never null."""
+    return (F.round(score, 6) >= threshold).eqNullSafe(True)
+
+
+def revisions(previous: DataFrame, revised: DataFrame, threshold: float = ESCALATION_THRESHOLD) -> DataFrame:
+    """The windows that are severe in either of two scorings: confirmed, retracted or raised."""
+    before = previous.select(*WINDOW_KEY, _score().alias("previous_score"))
+    after = revised.select(*WINDOW_KEY, _score().alias("revised_score"))
+    was, still = (_reaches(F.col(name), threshold) for name in ("previous_score", "revised_score"))
+    revision = F.when(was & still, "confirmed").when(was, "retracted").otherwise("raised")
+    return before.join(after, list(WINDOW_KEY), "full").where(was | still).withColumn("revision", revision)
+
+
+def alert_changes(
+    anomalies: DataFrame, alerts: DataFrame, run_time: datetime, threshold: float = ESCALATION_THRESHOLD
+) -> DataFrame:
+    """Rows that escalate the severe windows without a standing alert, and retract the reverse.
+
+    An alert stands if its window was last escalated after it was last retracted.
+    """
+    stands = F.max("escalated_at").isNotNull() & ~(F.max("retracted_at") >= F.max("escalated_at")).eqNullSafe(True)
+    standing = alerts.groupBy(*WINDOW_KEY).agg(stands.alias("stands"))
+    severe, now = _reaches(_score(), threshold), instant(run_time)
+    changed = anomalies.join(standing, list(WINDOW_KEY), "left").where(severe != F.col("stands").eqNullSafe(True))
+    return changed.select(
+        *ANOMALY.names, F.when(severe, now).alias("escalated_at"), F.when(~severe, now).alias("retracted_at")
+    )
+
+
 def alert_source(escalated_at: str = "escalated_at", replayed_at: str = "replayed_at") -> Column:
     """Which kind of run wrote an alert; null if it carries no stamp."""
     return F.when(F.isnotnull(escalated_at), "escalation").when(F.isnotnull(replayed_at), "replay")
@@ -72,11 +106,12 @@ def escalated_windows(alerts: DataFrame) -> DataFrame:
 
 
 def episodes(alerts: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
-    """Merges the alerts of a series that follow each other within ``gap`` into one item."""
-    start, end = F.min("window_start"), F.max("window_end")
-    windows = alerts.groupBy(*WINDOW_KEY).agg(
-        end.alias("window_end"), F.min("escalated_at").alias("escalated_at")
-    )
+    """Merges the alerts of a series that follow each other within ``gap`` into one item.
+
+    Every window lasts one minute; the stored ends, which may be wrong, are not read.
+    """
+    start, end = F.min("window_start"), shift(F.max("window_start"), MINUTE)
+    windows = alerts.groupBy(*WINDOW_KEY).agg(F.min("escalated_at").alias("escalated_at"))
     return (
         by_episode(windows, SERIES, gap)
         .agg(
@@ -103,9 +138,7 @@ def _assign_notifiers(quiet: int, notified: int | None, starts: np.ndarray):
     return notified, [notifiers]
 
 
-def notifications(
-    alerts: DataFrame, quiet_time: timedelta = timedelta(minutes=30), slice_size: int = ROWS_PER_SLICE
-) -> DataFrame:
+def notifications(alerts: DataFrame, quiet_time: timedelta = timedelta(minutes=30)) -> DataFrame:
     """The escalations that notify, at most one per series in ``quiet_time``, and what they mute."""
     if quiet_time <= timedelta(0):
         raise ValueError("the quiet time must be positive")
@@ -113,7 +146,7 @@ def notifications(
     muting = Recurrence(partial(_assign_notifiers, micros(quiet_time)), ["at"], layout(notifier=LONG))
     muted_start = F.when(F.col("at") > F.col("notifier"), F.timestamp_micros("at"))
     return (
-        scan_in_order(windows, SERIES, muting, slice_size)
+        scan_in_order(windows, SERIES, muting)
         .groupBy(*SERIES, F.timestamp_micros("notifier").alias("window_start"))
         .agg(
             F.count(muted_start).alias("suppressed"),

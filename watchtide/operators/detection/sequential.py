@@ -12,7 +12,7 @@ from watchtide.defaults import ANOMALY_THRESHOLD, MIN_BASELINE_ROWS
 from watchtide.functions.statistics import zscore
 from watchtide.functions.time import instant
 from watchtide.operators.anomalies import named_series, series_baselines
-from watchtide.operators.primitives.scans import ROWS_PER_SLICE, Recurrence, scan_in_order
+from watchtide.operators.primitives.scans import Recurrence, scan_in_order
 from watchtide.schemas import DOUBLE, LONG, SERIES, layout
 from watchtide.sources.scratch import materialize
 
@@ -39,7 +39,6 @@ def ewma_scores(
     weight: float = 0.1,
     min_rows: int = MIN_BASELINE_ROWS,
     threshold: float = ANOMALY_THRESHOLD,
-    slice_size: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Scores each p95 against a mean and variance in which the newest minute has ``weight``."""
     latencies = named_series(minutes).select(
@@ -53,7 +52,7 @@ def ewma_scores(
     seen, mean, spread = F.col("seen"), F.col("mean"), F.sqrt("variance")
     trusted = (seen >= min_rows) & (spread >= _FLAT_DEVIATION_MS)
     score = F.when(trusted, (F.col("p95_latency_ms") - mean) / spread)
-    return scan_in_order(latencies, SERIES, smoothing, slice_size).select(
+    return scan_in_order(latencies, SERIES, smoothing).select(
         F.timestamp_micros("at").alias("window_start"),
         *SERIES,
         "p95_latency_ms",
@@ -64,19 +63,42 @@ def ewma_scores(
     )
 
 
+def _runs_from_every_row(carried: float, z: np.ndarray, slack: float, limit: float):
+    """The last row and the sum of the run that would begin at each row; the first has ``carried``."""
+    lasts, sums = np.arange(len(z)), np.zeros(len(z))
+    sums[0], going = carried, np.arange(len(z))
+    while len(going):
+        sums[going] = now = sums[going] + z[lasts[going]] - slack
+        going = going[(now > 0) & (now <= limit) & (lasts[going] + 1 < len(z))]
+        lasts[going] += 1
+    return lasts, sums
+
+
+def _path_from_first(successors: np.ndarray) -> np.ndarray:
+    """Row 0, its successor and so on to the end of the rows, found by doubling the stride."""
+    jumps, path = np.append(successors, len(successors)), np.zeros(1, np.int64)
+    while path[-1] < len(successors):
+        jumps, path = jumps[jumps], np.concatenate([path, jumps[path]])
+    return path[path < len(successors)]
+
+
 def _cusum_step(slack: float, limit: float, state: tuple | None, at: np.ndarray, z: np.ndarray):
-    """The sum at each alarm, NaN elsewhere, with the start and length of the run that led to it."""
-    total, run_start, run_rows = state or (0.0, 0, 0)
+    """The sum at each alarm, NaN elsewhere, with the start and length of the run that led to it.
+
+    A run ends at zero or in an alarm, and the next starts afresh. So all possible runs can advance
+    side by side, and those that really follow each other are picked out afterwards.
+    """
+    carried, carried_start, carried_rows = state or (0.0, at[0], 0)
+    lasts, sums = _runs_from_every_row(carried, z, slack, limit)
+    firsts = _path_from_first(lasts + 1)
+    lasts, sums = lasts[firsts], sums[firsts]
+
     alarms, starts, lengths = np.full(len(z), np.nan), np.zeros_like(at), np.zeros_like(at)
-    for row, (time, score) in enumerate(zip(at.tolist(), z.tolist())):
-        if total == 0:
-            run_start, run_rows = time, 0
-        total = max(0.0, total + score - slack)
-        run_rows += 1
-        if total > limit:
-            alarms[row], starts[row], lengths[row] = total, run_start, run_rows
-            total = 0.0
-    return (total, run_start, run_rows), [alarms, starts, lengths]
+    alarms[lasts] = np.where(sums > limit, sums, np.nan)
+    starts[lasts], lengths[lasts] = np.append(carried_start, at[firsts[1:]]), lasts - firsts + 1
+    lengths[lasts[0]] += carried_rows
+    unfinished = (sums[-1], starts[-1], lengths[-1]) if 0 < sums[-1] <= limit else None
+    return unfinished, [alarms, starts, lengths]
 
 
 def cusum_alarms(
@@ -85,7 +107,6 @@ def cusum_alarms(
     slack: float = 0.5,
     limit: float = 5.0,
     min_rows: int = MIN_BASELINE_ROWS,
-    slice_size: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Lasting rises of the p95 over its level before ``baseline_until`` (Page, 1954).
 
@@ -110,7 +131,7 @@ def cusum_alarms(
         outputs=layout(cusum=DOUBLE, run_start=LONG, run_rows=LONG),
     )
     return (
-        scan_in_order(scores, SERIES, summing, slice_size)
+        scan_in_order(scores, SERIES, summing)
         .where(F.col("cusum").isNotNull())
         .select(
             *SERIES,

@@ -7,6 +7,7 @@ pair and day.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,15 +22,16 @@ _PAIR = layout(region=TEXT, feature_a=TEXT, feature_b=TEXT)
 _TILE_PAIR = ("region", "day", "left", "right")
 _SUMS = ("n", "a", "b", "aa", "bb", "ab")
 
-# Below this latency a day's sum of squares stays under 2**53, where doubles are exact.
-_EXACT_AS_DOUBLE = 2**21
+# Latencies are multiplied in halves of this many bits, so a day's sums stay exact in doubles.
+_HALF = 16
 
 
-def _as_decimals(whole_numbers: np.ndarray) -> pa.Array:
-    exact = pa.decimal128(EXACT.precision)
-    if whole_numbers.dtype == object:
-        return pa.array(whole_numbers.tolist(), exact)
-    return pa.array(whole_numbers.astype(np.int64)).cast(exact)
+def _as_decimals(low: np.ndarray, middle: np.ndarray | int = 0, high: np.ndarray | int = 0) -> pa.Array:
+    """Exact numbers from their sums in the places 1, 2 ** 16 and 2 ** 32."""
+    low, middle, high = np.array(np.broadcast_arrays(low, middle, high), np.int64)
+    lower, upper = (pa.array(part).cast(pa.decimal128(19)) for part in (low + (middle << _HALF), high))
+    whole = pc.add(lower, pc.multiply(upper, pa.scalar(1 << 2 * _HALF, pa.decimal128(10))))
+    return whole.cast(pa.decimal128(EXACT.precision))
 
 
 def _tile_sums(vectors: pa.Table) -> pa.Table:
@@ -37,19 +39,24 @@ def _tile_sums(vectors: pa.Table) -> pa.Table:
     vectors = vectors.sort_by("place").combine_chunks()
     minutes, latencies = (vectors[name].chunk(0) for name in ("minutes", "latencies"))
     cells = minutes.value_parent_indices().to_numpy(), minutes.flatten().to_numpy()
-    observed = latencies.flatten().to_numpy()
-    kind = np.float64 if observed.max() < _EXACT_AS_DOUBLE else object
-    values, present = np.zeros((2, len(vectors), DAY // MINUTE), dtype=kind)
-    values[cells], present[cells] = observed.astype(kind), 1
+    present, high, low = parts = np.zeros((3, len(vectors), DAY // MINUTE))
+    present[cells], high[cells], low[cells] = 1, *np.divmod(latencies.flatten().to_numpy(), 1 << _HALF)
 
     tiles = vectors["tile"].to_numpy()
     left, right = (np.flatnonzero(tiles == vectors[side][0].as_py()) for side in ("left", "right"))
-    a, has_a, b, has_b = values[left], present[left], values[right].T, present[right].T
-    sums = has_a @ has_b, a @ has_b, has_a @ b, (a * a) @ has_b, has_a @ (b * b), a @ b
-    i, j = np.nonzero((left[:, None] < right) & (sums[0] > 0))
+    (has_a, a1, a0), (has_b, b1, b0) = parts[:, left], parts[:, right].transpose(0, 2, 1)
+    sums = [
+        [has_a @ has_b],
+        [a0 @ has_b, a1 @ has_b],
+        [has_a @ b0, has_a @ b1],
+        [square @ has_b for square in (a0 * a0, 2 * a0 * a1, a1 * a1)],
+        [has_a @ square for square in (b0 * b0, 2 * b0 * b1, b1 * b1)],
+        [a0 @ b0, a0 @ b1 + a1 @ b0, a1 @ b1],
+    ]
+    i, j = np.nonzero((left[:, None] < right) & (sums[0][0] > 0))
 
     names = [vectors["region"].take(i), *(vectors["feature"].take(f) for f in (left[i], right[j]))]
-    totals = [_as_decimals(matrix[i, j]) for matrix in sums]
+    totals = [_as_decimals(*(matrix[i, j] for matrix in places)) for places in sums]
     return pa.table(names + totals, names=[*_PAIR.names, *_SUMS])
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchtide.sources.scratch import materialize
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The keys appear once, in front."""
@@ -46,3 +48,18 @@ def join_salted(many: DataFrame, few: DataFrame, key: str, spread_by: str) -> Da
     dealt = many.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(copied, [key, "salt"]).drop("salt")
+
+
+def join_skewed(
+    many: DataFrame, few: DataFrame, key: str, spread_by: str, rows_per_salt: int = 100_000
+) -> DataFrame:
+    """Like :func:`join_salted`, where ``few`` has each key once, with its number of ``rows`` in ``many``.
+
+    A key gets as many salts as its rows need, so only the busy keys of ``few`` are copied.
+    """
+    salts = F.ceil(F.col("rows") / rows_per_salt)
+    busy = materialize(few.select(key, salts.alias("salts")).where("salts > 1"))
+    salt = F.zeroifnull(F.pmod(F.hash(spread_by), F.col("salts")))
+    dealt = many.join(busy, key, "left").withColumn("salt", salt).drop("salts")
+    copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "salt"]).drop("salt")

@@ -1,6 +1,5 @@
 """Recurrences, in which each row depends on the outcome of the row before."""
 
-import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -9,24 +8,18 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from watchtide.functions.time import utc_date
-from watchtide.schemas import TEXT, layout
-from watchtide.sources.scratch import materialize
-
-# About two years of minutes, which one task walks through in a few seconds.
-ROWS_PER_SLICE = 1_000_000
+from watchtide.schemas import layout
 
 
 @dataclass(frozen=True)
 class Recurrence:
     """``step(state, *inputs)`` gets the next stretch of one key's rows as NumPy arrays.
 
-    It returns the new state, made of plain numbers, and one array per field of ``outputs``, with
-    NaN for null. The first state is ``None``.
+    It returns the new state and one array per field of ``outputs``, with NaN for null. The first
+    state is ``None``.
     """
 
     step: Callable[..., tuple[Any, Sequence[np.ndarray]]]
@@ -42,76 +35,27 @@ def _run_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
     return [0, *(np.flatnonzero(changed) + 1).tolist(), batch.num_rows]
 
 
-def _walk(rows: DataFrame, keys: Sequence[str], recurrence: Recurrence) -> DataFrame:
-    """Runs through each group from its ``entry`` state; its last row gets the ``exit`` state.
+def scan_in_order(rows: DataFrame, keys: Sequence[str], recurrence: Recurrence) -> DataFrame:
+    """Adds the outputs of ``recurrence`` to the rows of each non-null key, in order of ``at``.
 
-    Spark sorts, spilling if it must, and the rows stream through in Arrow batches.
+    It is meant for series of windows, whose length the calendar bounds however busy they are. Spark
+    sorts, spilling if it must, and the rows stream through in Arrow batches.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = None, None
         for batch in filter(len, batches):
             arrays = [batch[name].to_numpy(zero_copy_only=False) for name in recurrence.inputs]
-            stretches, exits = [], [None] * len(batch)
+            stretches = []
             for begin, end in pairwise(_run_bounds(batch, keys)):
                 key = [batch[name][begin] for name in keys]
                 if key != current:
-                    current, state = key, json.loads(batch["entry"][begin].as_py() or "null")
+                    current, state = key, None
                 state, results = recurrence.step(state, *(array[begin:end] for array in arrays))
                 stretches.append(results)
-                exits[end - 1] = json.dumps(state)
             for name, pieces in zip(recurrence.outputs.names, zip(*stretches)):
                 batch = batch.append_column(name, pa.array(np.concatenate(pieces), from_pandas=True))
-            yield batch.append_column("exit", pa.array(exits, pa.string()))
+            yield batch
 
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys, "at")
-    return ordered.mapInArrow(scan, layout(rows.schema, recurrence.outputs, exit=TEXT))
-
-
-def _in_even_slices(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Adds ``slice``, which numbers runs of whole days with about ``size`` rows of a key."""
-    dated = rows.withColumn("day", utc_date(F.timestamp_micros("at")))
-    rows_before = F.sum("count").over(Window.partitionBy(*keys).orderBy("day")) - F.col("count")
-    days = dated.groupBy(*keys, "day").count().withColumn("slice", F.floor(rows_before / size))
-    return dated.join(materialize(days.drop("count")), [*keys, "day"]).drop("day")
-
-
-def _entry_states(sliced: DataFrame, keys: Sequence[str], recurrence: Recurrence) -> DataFrame:
-    """The true ``entry`` state of every slice but the first of its key.
-
-    All slices run side by side from a guess, and those whose guess differs from the state that
-    their predecessor left run again. Detectors forget their start within a slice, so two passes are
-    the rule; in any case every pass settles one more slice.
-    """
-    slice_key = [*keys, "slice"]
-    long_keys = sliced.where(F.col("slice") > 0).select(*keys).distinct()
-    pending = sliced.join(long_keys, list(keys)).withColumn("entry", F.lit(None).cast(TEXT))
-    settled = None
-    while True:
-        walked = _walk(pending, slice_key, recurrence).where(F.col("exit").isNotNull())
-        states = walked.groupBy(*slice_key, "entry").agg(F.max_by("exit", "at").alias("exit"))
-        due = F.lag("exit").over(Window.partitionBy(*keys).orderBy("slice"))
-        known = materialize((settled.unionByName(states) if settled else states).withColumn("due", due))
-        fits = F.col("entry").eqNullSafe(F.col("due"))
-        settled = known.where(fits).drop("due")
-        wrong = known.where(~fits).select(*slice_key, F.col("due").alias("entry"))
-        if wrong.isEmpty():
-            return settled.drop("exit")
-        pending = sliced.join(wrong, slice_key)
-
-
-def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], recurrence: Recurrence, slice_size: int = ROWS_PER_SLICE
-) -> DataFrame:
-    """Adds the outputs of ``recurrence`` to the rows of each non-null key, in order of ``at``.
-
-    ``at`` is the time in microseconds. A key with more than ``slice_size`` rows is cut into slices
-    that run in parallel, with exactly the result of one walk through all of them.
-    """
-    if rows.groupBy(*keys).count().where(F.col("count") > slice_size).isEmpty():
-        walked = _walk(rows.withColumn("entry", F.lit(None).cast(TEXT)), keys, recurrence)
-    else:
-        sliced, slice_key = _in_even_slices(rows, keys, slice_size), [*keys, "slice"]
-        entered = sliced.join(_entry_states(sliced, keys, recurrence), slice_key, "left")
-        walked = _walk(entered, slice_key, recurrence)
-    return walked.select(*rows.columns, *recurrence.outputs.names)
+    return ordered.mapInArrow(scan, layout(rows.schema, recurrence.outputs))

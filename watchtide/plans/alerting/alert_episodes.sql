@@ -3,7 +3,8 @@ WITH marked AS (
     FROM alert_log
     WINDOW in_order AS (PARTITION BY feature, region ORDER BY window_start)
 )
-SELECT feature, region, min(window_start) AS episode_start, max(window_end) AS episode_end,
+SELECT feature, region, min(window_start) AS episode_start,
+       max(window_start) + INTERVAL 1 MINUTE AS episode_end,
        count(DISTINCT window_start) AS windows,
        date_diff('minute', episode_start, episode_end) AS duration_minutes,
        min(escalated_at) AS first_escalated_at
