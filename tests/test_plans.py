@@ -34,6 +34,8 @@ def steps_in(plan: str) -> list[str]:
         ("hourly_unweighted_rollup", 1),
         ("heavy_hitter_users", 1),
         ("traffic_spike_trailing", 1),
+        ("session_metrics", 1),
+        ("ewma_latency_scores", 1),
         ("error_rate_anomalies", 2),
         ("latency_level_shifts", 2),
     ],
@@ -43,6 +45,21 @@ def test_one_scan_and_no_needless_shuffle(spark, extract_dir, plan_of, name, shu
     assert (steps.count("Scan"), steps.count("Exchange")) == (1, shuffles)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "scans", "shuffles"),
+    [
+        ("cusum_latency_shifts", "gold_metrics", 1, 1),
+        ("latency_conversion_impact", "silver_events", 1, 3),
+        ("failure_domain_groups", "gold_metrics", 0, 2),
+    ],
+)
+def test_beside_small_stored_tables_the_large_one_is_read_at_most_once_more(
+    spark, extract_dir, plan_of, name, table, scans, shuffles
+):
+    plan = plan_of(all_queries()[name](spark, extract_dir))
+    assert (plan.count(f"{table}.parquet"), steps_in(plan).count("Exchange")) == (scans, shuffles)
+
+
 @pytest.mark.parametrize(
     "name", ["gold_metrics_batch", "session_metrics", "conversion_funnel", "dimension_cube_metrics"]
 )

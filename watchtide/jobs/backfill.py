@@ -15,7 +15,7 @@ from watchtide.operators.backfill import rejected_requests, requested_dates, req
 from watchtide.operators.metrics import hourly_from_minutes
 from watchtide.operators.primitives.timeline import dates_of, time_span
 from watchtide.schemas import ANOMALY, BACKFILL_REQUEST, GOLD, HOURLY
-from watchtide.sources.scratch import materialize
+from watchtide.sources.scratch import cached, materialize
 from watchtide.sources.tables import DATE_FOLDER, Table, on_dates
 
 
@@ -48,13 +48,13 @@ def backfill(
     stored = hourly.read_dates(HOURLY, "window_start", first_day, last_day, missing_ok=True)
 
     affected = F.col("window_start").between(floor_to(instant(start), HOUR), instant(end))
-    recomputed = hourly_from_minutes(minutes, weighted).where(affected)
     days = [day for day in hourly.folders(DATE_FOLDER) if str(first_day) <= day <= str(last_day)]
     kept = stored.where(~affected).drop(DATE_FOLDER)
-    hourly.replace_dates(kept.unionByName(recomputed), "window_start", days)
-
-    scored = anomalies.read(ANOMALY) if anomalies else score_within_day(minutes)
-    replay_alerts(scored, alerts, start, end, run_time)
+    with cached(minutes):
+        recomputed = hourly_from_minutes(minutes, weighted).where(affected)
+        hourly.replace_dates(kept.unionByName(recomputed), "window_start", days)
+        scored = anomalies.read(ANOMALY) if anomalies else score_within_day(minutes)
+        replay_alerts(scored, alerts, start, end, run_time)
 
 
 def serve_requests(requests: Table, gold: Table, hourly: Table, rejected: Table) -> DataFrame:

@@ -20,7 +20,7 @@ from watchtide.functions.time import (
     utc_date,
 )
 from watchtide.operators.metrics import in_windows
-from watchtide.operators.primitives.joins import join_null_safe, overall
+from watchtide.operators.primitives.joins import join_null_safe
 from watchtide.operators.primitives.quantiles import band_of, percentiles_by_band
 from watchtide.schemas import WINDOW_KEY
 from watchtide.sources.scratch import materialize
@@ -66,13 +66,12 @@ def delay_profile(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) ->
 def _high_marks(batches: DataFrame) -> DataFrame:
     """Per ``batch`` minute, the ``newest`` of all earlier ones: within its day, then across days."""
     dated = batches.withColumn("day", utc_date("batch"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = dated.groupBy("day").agg(F.max("newest").alias("newest"))
+    before = days.select("day", F.max("newest").over(earlier_days).alias("before"))
     earlier = Window.partitionBy("day").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_days = F.filter("days", lambda other: other["day"] < F.col("day"))
-    high_mark = F.greatest(F.max("newest").over(earlier), F.array_max(earlier_days["newest"]))
-    return dated.withColumn("days", overall(days, F.collect_list(F.struct("*")))).select(
-        "batch", high_mark.alias("high_mark")
-    )
+    high_mark = F.greatest(F.max("newest").over(earlier), "before")
+    return dated.join(before, "day").select("batch", high_mark.alias("high_mark"))
 
 
 def lateness_tradeoff(

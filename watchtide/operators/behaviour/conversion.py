@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from watchtide.defaults import ANOMALY_THRESHOLD, PAYMENT_DEADLINE
 from watchtide.functions.events import is_type
 from watchtide.functions.statistics import binomial_zscore
-from watchtide.functions.time import HOUR, MINUTE, floor_to, shift, step_number, utc_date
+from watchtide.functions.time import HOUR, floor_to, shift, step_number, utc_date
 from watchtide.operators.behaviour.sessions import of_first_event, session_events
-from watchtide.operators.primitives.joins import join_salted, overall
+from watchtide.operators.primitives.joins import join_salted, join_skewed
+from watchtide.sources.scratch import materialize
 
 LATENCY_BANDS_MS = (0, 100, 200, 300, 500, 1000, 2000)
 
@@ -119,46 +120,30 @@ def conversion_drops(events: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
     )
 
 
-def _up_to_checkout(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sums up, per ``keys``, the parts that start no later than the first checkout among them."""
-    first_checkout = F.min("checkout_at").over(Window.partitionBy(*keys))
-    return (
-        parts.withColumn("checkout_at", first_checkout)
-        .where(F.isnull("checkout_at") | (F.col("started_at") <= F.col("checkout_at")))
-        .groupBy(*keys, "checkout_at")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.sum("events").alias("events"),
-            F.sum("latency_sum").alias("latency_sum"),
-        )
-    )
-
-
-def conversion_by_latency(events: DataFrame, bands: Sequence[int] = LATENCY_BANDS_MS) -> DataFrame:
+def conversion_by_latency(
+    events: DataFrame, bands: Sequence[int] = LATENCY_BANDS_MS, deadline: timedelta = PAYMENT_DEADLINE
+) -> DataFrame:
     """The payment rate of sessions, by the mean latency that they met up to their first checkout.
 
-    Each minute of a session is cut at its own first checkout, and then the session's minutes at the
-    first of those. No task sees more of a session than one minute, or one row per minute.
+    One pass finds the first checkouts, and a second sums up the events of only those sessions.
     """
-    flat = session_events(events)
-    singles = flat.select(
-        "session_id",
-        floor_to("event_time", MINUTE).alias("minute"),
-        F.col("event_time").alias("started_at"),
-        _time_of("checkout").alias("checkout_at"),
-        F.lit(1).alias("events"),
-        F.col("latency_ms").alias("latency_sum"),
-    )
-    sessions = _up_to_checkout(_up_to_checkout(singles, ["session_id", "minute"]), ["session_id"])
-    checkouts = sessions.where(F.isnotnull("checkout_at")).withColumnRenamed(
-        "checkout_at", "event_time"
+    flat, time, checkout = session_events(events), F.col("event_time"), F.col("checkout_at")
+    firsts = materialize(
+        flat.groupBy("session_id")
+        .agg(F.min(_time_of("checkout")).alias("checkout_at"), F.count("*").alias("rows"))
+        .where(checkout.isNotNull())
     )
+    met = F.when(time <= checkout, F.col("latency_ms"))
+    paid = is_type("payment") & time.between(checkout, shift(checkout, deadline))
     reached = F.filter(F.lit(list(bands)), lambda b: b * F.col("events") <= F.col("latency_sum"))
     by_band = (
-        with_conversion(checkouts, flat)
+        join_skewed(flat, firsts, "session_id", spread_by="event_time")
+        .groupBy("session_id")
+        .agg(F.count(met).alias("events"), F.sum(met).alias("latency_sum"), F.bool_or(paid).alias("paid"))
         .groupBy(F.array_max(reached).alias("band_start_ms"))
-        .agg(F.count("*").alias("sessions"), F.count_if("converted").alias("converted"))
+        .agg(F.count("*").alias("sessions"), F.count_if("paid").alias("converted"))
     )
-    overall_rate = overall(by_band, F.sum("converted") / F.sum("sessions"))
+    all_bands = Window.partitionBy()
+    overall_rate = F.sum("converted").over(all_bands) / F.sum("sessions").over(all_bands)
     rate = F.col("converted") / F.col("sessions")
     return by_band.withColumns({"conversion_rate": rate, "lift": F.try_divide(rate, overall_rate)})

@@ -30,23 +30,20 @@ def of_first_event(value: ColumnOrName, among: Column | None = None) -> Column:
 def session_summaries(events: DataFrame) -> DataFrame:
     """Per session: its user, length, entry and exit, errors, latency and whether it paid."""
     sessions = session_events(events).groupBy("session_id")
-    summaries = sessions.agg(
+    return sessions.agg(
         of_first_event("user_id", among=F.isnotnull("user_id")).alias("user_id"),
         F.min("event_time").alias("started_at"),
         F.max("event_time").alias("ended_at"),
         of_first_event("feature").alias("entry_feature"),
         F.max_by("feature", F.struct(*EVENT_ORDER)).alias("exit_feature"),
         F.count("*").alias("events"),
+        # A distinct count would shuffle all the other figures once per feature.
+        F.size(F.collect_set("feature")).cast("long").alias("features"),
         F.count_if(is_type("error")).alias("errors"),
         F.avg("latency_ms").alias("avg_latency_ms"),
         F.max("latency_ms").alias("max_latency_ms"),
         F.bool_or(is_type("payment")).alias("has_payment"),
     )
-    # Beside the other figures, a distinct count would shuffle all of them twice, once per feature.
-    variety = sessions.agg(F.count_distinct("feature").alias("features"))
-    columns = summaries.columns
-    columns.insert(columns.index("errors"), "features")
-    return summaries.join(variety, "session_id").select(columns)
 
 
 def feature_transitions(events: DataFrame) -> DataFrame:

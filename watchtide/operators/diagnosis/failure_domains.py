@@ -12,7 +12,7 @@ from watchtide.operators.anomalies import score_within
 from watchtide.operators.primitives.components import connected_components
 from watchtide.operators.primitives.joins import shuffle_partitions
 from watchtide.schemas import SERIES
-from watchtide.sources.scratch import materialize
+from watchtide.sources.scratch import Workspace, materialize
 
 # The patterns of one minute are compared in tiles of about this many, each tile in any task.
 _TILE_SIZE = 1000
@@ -34,27 +34,30 @@ def _overlap_needed(min_shared: int, min_percent: int) -> Column:
     return F.greatest(F.lit(min_shared), F.ceil(both_sizes * min_percent / (100 + min_percent)))
 
 
-def _candidates(patterns: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
-    """Pairs ``a < b``, with their sizes, that may be linked; no linked pair is missing.
+def _left_out(size: Column, min_shared: int, min_percent: int) -> Column:
+    """How many minutes of a pattern need not be joined on: one fewer than any partner shares."""
+    return F.greatest(F.lit(min_shared), F.ceil(size * min_percent / 100)) - 1
 
-    If two patterns must share k minutes, the least crowded of those is not among the k - 1 most
-    crowded of either, so these need not be joined on. Pairs that met by chance are ruled out by
-    counting: they stay short of a link even if they share every minute that was left out.
-    """
-
-    def left_out(size: Column) -> Column:
-        return F.greatest(F.lit(min_shared), F.ceil(size * min_percent / 100)) - 1
 
+def _postings(patterns: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
+    """The minutes that each pattern shares with others. All but its most crowded are ``probed``."""
     postings = patterns.select(
         "pattern", F.array_size("minutes").alias("size"), F.explode("minutes").alias("minute")
     )
     crowds = postings.groupBy("minute").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    most_crowded_first = Window.partitionBy("pattern").orderBy(F.desc("crowd"), "minute")
-    probes = (
-        postings.join(crowds, "minute")
-        .withColumn("place", F.row_number().over(most_crowded_first))
-        .where(F.col("place") > left_out(F.col("size")))
-    )
+    place = F.row_number().over(Window.partitionBy("pattern").orderBy(F.desc("crowd"), "minute"))
+    probed = place > _left_out(F.col("size"), min_shared, min_percent)
+    return postings.join(crowds, "minute").withColumn("probed", probed)
+
+
+def _candidates(postings: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
+    """Pairs ``a < b`` that may be linked, with their sizes and the ``count`` of minutes both probe.
+
+    If two patterns must share k minutes, the least crowded of those is not among the k - 1 most
+    crowded of either, so no linked pair is missing. Pairs that met by chance are ruled out by
+    counting: they stay short of a link even if they share every minute that was left out.
+    """
+    probes = postings.where("probed")
 
     def side(name: str, tile: Column) -> DataFrame:
         own = F.col("pattern").alias(name), F.col("size").alias(f"size_{name}")
@@ -63,10 +66,10 @@ def _candidates(patterns: DataFrame, min_shared: int, min_percent: int) -> DataF
     tiles = F.ceil(F.col("crowd") / _TILE_SIZE)
     # Few rows make many pairs, so the number of tasks must not follow from their size in bytes.
     in_one_tile = side("a", F.pmod(F.xxhash64("pattern"), tiles)).repartition(
-        shuffle_partitions(patterns), "minute", "tile"
+        shuffle_partitions(postings), "minute", "tile"
     )
     in_every_tile = side("b", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    shared_at_most = F.col("count") + left_out(F.greatest("size_a", "size_b"))
+    shared_at_most = F.col("count") + _left_out(F.greatest("size_a", "size_b"), min_shared, min_percent)
     return (
         in_one_tile.join(in_every_tile, ["minute", "tile"])
         .where(F.col("a") < F.col("b"))
@@ -77,13 +80,23 @@ def _candidates(patterns: DataFrame, min_shared: int, min_percent: int) -> DataF
 
 
 def _links(patterns: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
-    pairs = _candidates(patterns, min_shared, min_percent)
-    for side in "ab":
-        renamed = f"pattern AS {side}", f"minutes AS minutes_{side}", f"members AS members_{side}"
-        pairs = pairs.join(patterns.selectExpr(*renamed), side)
-    shared = F.array_size(F.array_intersect("minutes_a", "minutes_b"))
-    linked = pairs.where(shared >= _overlap_needed(min_shared, min_percent))
-    return linked.select("a", "b", "members_a", "members_b")
+    """The linked pairs. Only those that their count leaves open look up their left-out minutes."""
+    needed = _overlap_needed(min_shared, min_percent)
+    with Workspace() as work:
+        postings = work.keep(_postings(patterns, min_shared, min_percent))
+        pairs = work.keep(_candidates(postings, min_shared, min_percent))
+        uncounted = (
+            pairs.where(F.col("count") < needed)
+            .selectExpr("a", "b", "stack(2, a, b, b, a) AS (pattern, other)")
+            .join(postings.where("NOT probed"), "pattern")
+            .join(postings.selectExpr("pattern AS other", "minute"), ["other", "minute"], "semi")
+            .groupBy("a", "b")
+            .agg(F.count_distinct("minute").alias("more"))
+        )
+        links = pairs.join(uncounted, ["a", "b"], "left").where(F.col("count") + F.zeroifnull("more") >= needed)
+        for side in "ab":
+            links = links.join(patterns.selectExpr(f"pattern AS {side}", f"members AS members_{side}"), side)
+        return materialize(links.select("a", "b", "members_a", "members_b"))
 
 
 def failure_domains(minutes: DataFrame, min_shared: int = 2, min_percent: int = 5) -> DataFrame:
@@ -101,7 +114,7 @@ def failure_domains(minutes: DataFrame, min_shared: int = 2, min_percent: int =
         .agg(F.sort_array(F.collect_list(F.unix_seconds("window_start"))).alias("minutes"))
     )
     patterns = materialize(_patterns(series.where(F.array_size("minutes") >= min_shared)))
-    links = materialize(_links(patterns, min_shared, min_percent))
+    links = _links(patterns, min_shared, min_percent)
 
     neighbours = (
         links.selectExpr("stack(2, a, members_b, b, members_a) AS (pattern, others)")

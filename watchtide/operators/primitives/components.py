@@ -15,18 +15,18 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hands the higher neighbours of every node over to its lowest one."""
-    return edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left").select(
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Hands the higher neighbours of every node over to its ``lowest`` one."""
+    return edges.join(lowest, F.col("low") == F.col("node"), "left").select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hands every node and its lower neighbours over to its lowest one."""
+def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Hands every node and its lower neighbours over to its ``lowest`` one."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
+        edges.join(lowest, F.col("high") == F.col("node"))
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )
@@ -46,5 +46,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     )
     passes = Workspace()
     while not _all_stars(edges):
-        edges = passes.advance(_small_star(_large_star(edges)))
+        # Stored, the neighbours meet the edges in a plain join, in which Spark can split a hub's edges.
+        with Workspace() as work:
+            lowered = _large_star(edges, work.keep(_lowest_neighbours(edges)))
+            edges = passes.advance(_small_star(lowered, work.keep(_lowest_neighbours(lowered))))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
