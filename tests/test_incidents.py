@@ -90,3 +90,42 @@ def test_a_report_reads_as_plain_text(reports):
         "Severity: critical, 100% of all traffic; 120 event(s) of 118 user(s), 3 error(s).",
         "Examples: e240 (1000 ms), e241 (1000 ms), e242 (1000 ms).",
     ]
+
+
+@pytest.fixture(scope="module")
+def crowded(spark):
+    """Faults that share their hours, an outage, and checkouts that go unpaid."""
+    rng, rows = random.Random(3), ordinary_days()
+    slow_spells = [
+        (within(780, 840, region="east"), 1000),
+        (within(780, 840, region="south"), 9000),
+        *((within(1080, 1140, region=region), 3000) for region in ("north", "south")),
+        *((within(2400, 2460, region=region), 3000) for region in ("north", "south", "east")),
+        (within(2700, 2760, region="east"), 3000),
+        (within(2700, 2760, feature="help"), 2000),
+    ]
+    for affected, latency in slow_spells:
+        for row in filter(affected, rows):
+            row["latency_ms"] = latency
+    for number, row in enumerate(rows[::6]):
+        unpaid = within(3720, 3840, os="web")(row) or rng.random() < 0.2
+        kinds = ["checkout"] if unpaid else ["checkout", "payment"]
+        rows += [{**row, "session_id": f"buyer{number}", "event_type": kind} for kind in kinds]
+    return incident_reports(as_events(spark, [row for row in rows if not within(1500, 1800, region="north")(row)]))
+
+
+def test_simultaneous_faults_are_all_named(crowded):
+    causes = {780: ["east", "south"], 1080: ["north", "south"], 2400: ["north", "south", "east"]}
+    expected = [("region", region, at(start), at(start + 60)) for start in causes for region in causes[start]]
+    expected += [("region", "east", at(2700), at(2760)), ("feature", "help", at(2700), at(2760))]
+    assert_rows(crowded.where("symptom NOT LIKE '%drop'"), expected, *crowded.columns[1:5])
+
+
+def test_an_outage_and_a_conversion_drop_give_one_report_each(crowded):
+    expected = [
+        ("traffic_drop", "region", "north", at(1500), at(1800)),
+        ("conversion_drop", "os", "web", at(3720), at(3840)),
+    ]
+    assert_rows(crowded.where("symptom LIKE '%drop'"), expected, *crowded.columns[:5])
+    outage = crowded.where("symptom = 'traffic_drop' AND severity != 'minor'")
+    assert_rows(outage, [(0.0, 0, [])], "observed", "events", "example_event_ids")

@@ -7,48 +7,55 @@ from pyspark.sql import functions as F
 
 from watchtide.functions.events import is_type
 from watchtide.functions.time import MINUTE, shift, steps, utc_text
-from watchtide.operators.diagnosis import evidence, search
-from watchtide.operators.diagnosis.search import CAUSE_DIMENSIONS, INCIDENT_KEY, STEP
+from watchtide.operators.diagnosis import evidence, search, symptoms
+from watchtide.operators.diagnosis.search import CAUSE_DIMENSIONS, INCIDENT_KEY
+from watchtide.operators.diagnosis.symptoms import STEP
 from watchtide.operators.metrics import in_windows
 from watchtide.operators.primitives.joins import join_null_safe
 from watchtide.sources.scratch import materialize
 
 # How each symptom is put in words, and the factor that brings its figures into that unit.
 _WORDING = {
-    search.ERRORS: ("errors reached %.0f%% of events against a usual %.1f%%", 100),
-    search.LATENCY: ("typical latency reached %.0f ms against a usual %.0f ms", 1),
-    search.TRAFFIC: ("traffic reached %.1f events a minute against a usual %.1f", MINUTE / STEP),
+    symptoms.ERRORS: ("errors reached %.0f%% of events against a usual %.1f%%", 100),
+    symptoms.LATENCY: ("typical latency reached %.0f ms against a usual %.0f ms", 1),
+    symptoms.TRAFFIC: ("traffic reached %.1f events a minute against a usual %.1f", MINUTE / STEP),
+    symptoms.OUTAGE: ("traffic fell to %.1f events a minute against a usual %.1f", MINUTE / STEP),
+    symptoms.CONVERSION: ("%.0f%% of checkouts were paid against a usual %.0f%%", 100),
 }
 
 # The least share of traffic and number of users for each severity. One client that is stuck
-# retrying can make up much of the traffic, but harms nobody else.
+# retrying can make up much of the traffic, but harms nobody else. Those whom an outage keeps away
+# cannot be counted.
 _SEVERITIES = {"critical": (0.25, 25), "major": (0.05, 10), "minor": (0.0, 0)}
 
 
 def _severity() -> Column:
+    uncounted = F.col("symptom") == symptoms.OUTAGE
     reached = [
-        F.when((F.col("traffic_share") >= share) & (F.col("users") >= users), name)
+        F.when((F.col("traffic_share") >= share) & (uncounted | (F.col("users") >= users)), name)
         for name, (share, users) in _SEVERITIES.items()
     ]
     return F.coalesce(*reached)
 
 
 def _touched_events(incidents: DataFrame, events: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """The events of each incident. They meet by step, in which there are only a few incidents."""
-    covered = steps("episode_start", shift("episode_end", -STEP), STEP)
-    periods = materialize(incidents.select(*INCIDENT_KEY, F.explode(covered).alias("window_start")))
-    own_value = F.coalesce(*[F.when(F.col("cause_dimension") == d, F.col(d)) for d in dimensions])
-    return (
-        in_windows(events, STEP)
-        .join(periods, "window_start")
-        .where(own_value.eqNullSafe(F.col("cause_value")))
-        .select(*INCIDENT_KEY, "event_id", "event_type", "user_id", "session_id", "latency_ms")
+    """The events of each incident. They meet by minute, dimension and value."""
+    covered = steps("episode_start", shift("episode_end", -MINUTE), MINUTE)
+    minutes = materialize(incidents.select(*INCIDENT_KEY, F.explode(covered).alias("window_start")))
+    candidates = symptoms.by_value(in_windows(events, MINUTE), dimensions).withColumnsRenamed(
+        {"dimension": "cause_dimension", "dimension_value": "cause_value"}
     )
+    touched = join_null_safe(candidates, minutes, ["window_start", "cause_dimension", "cause_value"], "inner")
+    return touched.select(*INCIDENT_KEY, "event_id", "event_type", "user_id", "session_id", "latency_ms")
 
 
 def _examples(touched: DataFrame, count: int) -> DataFrame:
-    """The slowest events of each incident; of an error burst, the slowest errors."""
-    telling = touched.where((F.col("symptom") != search.ERRORS) | is_type("error"))
+    """The slowest events of each incident: errors for an error burst, checkouts for a conversion drop."""
+    telling = touched.where(
+        F.when(F.col("symptom") == symptoms.ERRORS, is_type("error"))
+        .when(F.col("symptom") == symptoms.CONVERSION, is_type("checkout"))
+        .otherwise(True)
+    )
     ordered = F.sort_array(F.collect_list(F.struct("slow_rank", "event_id", "latency_ms")))
     slowest = evidence.slowest(telling, INCIDENT_KEY, count)
     return slowest.groupBy(*INCIDENT_KEY).agg(ordered.alias("examples"))
@@ -59,7 +66,7 @@ def _report_text() -> Column:
         return F.format_string(sentence, F.col("observed") * factor, F.col("expected") * factor)
 
     what = F.coalesce(*[F.when(F.col("symptom") == s, worded(*how)) for s, how in _WORDING.items()])
-    cause = F.when(F.col("cause_dimension") == search.EVERYTHING, "none stands out").otherwise(
+    cause = F.when(F.col("cause_dimension") == symptoms.EVERYTHING, "none stands out").otherwise(
         F.concat_ws("=", "cause_dimension", F.coalesce("cause_value", F.lit("(missing)")))
     )
     examples = F.transform("examples", lambda e: F.format_string("%s (%d ms)", e.event_id, e.latency_ms))
@@ -81,7 +88,7 @@ def _report_text() -> Column:
             "users",
             "errors",
         ),
-        F.format_string("Examples: %s.", F.array_join(examples, ", ")),
+        F.format_string("Examples: %s.", F.coalesce(F.array_join(examples, ", "), F.lit("none"))),
     )
 
 
@@ -89,12 +96,13 @@ def incident_reports(
     events: DataFrame, dimensions: Sequence[str] = CAUSE_DIMENSIONS, examples: int = 3
 ) -> DataFrame:
     """The rows of :func:`search.find_incidents` with impact, severity and examples, also as a text."""
-    incidents = materialize(search.find_incidents(events, dimensions))
+    incidents = search.find_incidents(events, dimensions)
     touched = materialize(_touched_events(incidents, events, dimensions))
     impact = touched.groupBy(*INCIDENT_KEY).agg(*evidence.impact_figures())
-    rated = join_null_safe(incidents, impact, INCIDENT_KEY, "inner").withColumn("severity", _severity())
-    return join_null_safe(rated, _examples(touched, examples), INCIDENT_KEY, "inner").select(
+    counted = join_null_safe(incidents, impact, INCIDENT_KEY, "left")
+    rated = counted.fillna(0, ["events", "users", "sessions", "errors"]).withColumn("severity", _severity())
+    return join_null_safe(rated, _examples(touched, examples), INCIDENT_KEY, "left").select(
         *rated.columns,
-        F.col("examples.event_id").alias("example_event_ids"),
+        F.coalesce("examples.event_id", F.array()).alias("example_event_ids"),
         _report_text().alias("report"),
     )

@@ -1,103 +1,92 @@
 """Finding incidents together with their cause.
 
-A fault in one region makes every feature and os look somewhat abnormal too. So all dimension values
-are scored, and such *echoes* give way to the value in which the symptom is strongest. Events are
-read once, into counts; the window functions see one row per quarter of an hour and value.
+A fault in one region makes every feature and os look somewhat abnormal too. To tell such *echoes*
+from causes, the value that explains most is blamed, its events are taken out, and the others are
+scored again on what is left, until nothing is abnormal. So any number of causes can share a step.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtide.functions.events import each_dimension, is_type
 from watchtide.functions.statistics import sum_if
-from watchtide.functions.time import DAY, HOUR, MINUTE, shift, step_within, utc_date
-from watchtide.operators.metrics import in_windows
-from watchtide.operators.primitives.joins import overall
-from watchtide.operators.primitives.timeline import by_episode
-from watchtide.sources.scratch import materialize
+from watchtide.functions.time import shift, step_number
+from watchtide.operators.diagnosis import symptoms
+from watchtide.operators.diagnosis.symptoms import EVERYTHING, STEP, SYMPTOMS, VALUE
+from watchtide.operators.primitives.joins import join_null_safe
+from watchtide.sources.scratch import Workspace, materialize
 
 CAUSE_DIMENSIONS = ("feature", "region", "os", "app_version")
 INCIDENT_KEY = ("symptom", "cause_dimension", "cause_value", "episode_start")
-STEP = 15 * MINUTE
 
-ERRORS, LATENCY, TRAFFIC = "error_burst", "latency_regression", "traffic_spike"
+_CASE = ("step", "symptom")
+# From this share of all events on, a rest that looks healthy is taken to be so.
+_TELLING_SHARE = 0.1
 
-# The dimension of an incident that touches all events alike. Its only value is null.
-EVERYTHING = "all"
 
-# A value that has nearly all events scores about as they all do. To be blamed, it must beat them by
-# this factor.
-_CLEAR_LEAD = 1.05
+def _overlaps(cells: DataFrame, suspects: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Per case, the ``total`` and ``weight`` of the cells that belong to just the same ``members``."""
 
-# Events come in visits of about this many, so their number varies more than that of single arrivals.
-_EVENTS_PER_VISIT = 10
+    def figure(role: str, source: DataFrame) -> Column:
+        columns = {name: getattr(symptom, role) for name, symptom in SYMPTOMS.items()}
+        known = [F.when(F.col("symptom") == name, F.col(c)) for name, c in columns.items() if c in source.columns]
+        return F.coalesce(*known, F.lit(0.0)).alias(role)
 
-_VALUE = ("dimension", "dimension_value")
-_TOTALS = ("events", "errors", "log_latency")
-
-
-def _cells(events: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    log_latency = F.log1p("latency_ms")
-    return materialize(
-        in_windows(events, STEP)
-        .groupBy("window_start", *dimensions)
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(is_type("error")).alias("errors"),
-            F.sum(log_latency).alias("log_latency"),
-            F.sum(log_latency * log_latency).alias("log_latency_squared"),
+    def shared_out(source: DataFrame, cases: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return (
+            join_null_safe(symptoms.by_value(source, dimensions), cases.select(*keys, *_CASE, "suspect"), keys, "inner")
+            .groupBy(*_CASE, *source.columns)
+            .agg(F.sort_array(F.collect_list("suspect")).alias("members"))
+            .select(*_CASE, "members", figure("total", source), figure("weight", source))
         )
-    )
-
-
-def _finding(symptom: str, observed: Column, expected: Column, score: Column) -> Column:
-    figures = {"observed": observed, "expected": expected, "score": score}
-    named = [figure.cast("double").alias(name) for name, figure in figures.items()]
-    return F.struct(F.lit(symptom).alias("symptom"), *named)
-
-
-def _findings(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Per step, value and symptom: what was ``observed``, what was ``expected``, and the z-score."""
-    events = F.col("events")
-
-    def variance(total: str, squares: str) -> Column:
-        return (F.sum(squares) / F.sum(events) - (F.sum(total) / F.sum(events)) ** 2).alias(total)
-
-    def usual(total: str) -> Column:
-        history = Window.partitionBy(*_VALUE)
-        return F.sum(total).over(history) / F.sum(events).over(history)
-
-    def compared(total: str) -> tuple[Column, Column, Column]:
-        mean, expected = F.col(total) / events, F.col(f"usual_{total}")
-        spread = F.sqrt(F.greatest(f"variances.{total}", F.lit(0.0)) / events)
-        return mean, expected, F.try_divide(mean - expected, spread)
-
-    # Traffic must stand out from its hour of the day, or it is the daily rhythm, and from its own
-    # day, or it is growth such as a rollout.
-    periods = step_within("window_start", HOUR, DAY), utc_date("window_start")
-    medians = [F.median(events).over(Window.partitionBy(*_VALUE, period)) for period in periods]
-    usual_events = F.col("usual_events")
-    traffic_score = (events - usual_events) / F.sqrt(_EVENTS_PER_VISIT * (usual_events + 1))
-
-    variances = F.struct(variance("errors", "errors"), variance("log_latency", "log_latency_squared"))
-    log_latency, usual_log_latency, latency_score = compared("log_latency")
-    findings = F.array(
-        _finding(ERRORS, *compared("errors")),
-        _finding(LATENCY, F.expm1(log_latency), F.expm1(usual_log_latency), latency_score),
-        _finding(TRAFFIC, events, usual_events, traffic_score),
-    )
-    return (
-        cells.withColumn(EVERYTHING, F.lit(None).cast("string"))
-        .select("window_start", each_dimension([EVERYTHING, *dimensions]), *_TOTALS)
-        .groupBy("window_start", *_VALUE)
-        .agg(*[F.sum(total).alias(total) for total in _TOTALS])
-        .withColumns({f"usual_{total}": usual(total) for total in ("errors", "log_latency")})
-        .withColumn("usual_events", F.greatest(*medians))
-        .withColumn("variances", overall(cells, variances))
-        .select("window_start", *_VALUE, events, F.inline(findings))
-    )
+
+    history = cells.groupBy(*dimensions).agg(F.sum("events").alias("history"))
+    about_traffic = suspects.where(F.col("symptom").isin(symptoms.TRAFFIC, symptoms.OUTAGE))
+    parts = shared_out(cells, suspects, ["window_start", *VALUE]).union(shared_out(history, about_traffic, VALUE))
+    return parts.groupBy(*_CASE, "members").agg(F.sum("total").alias("total"), F.sum("weight").alias("weight"))
+
+
+def _peel(suspects: pd.DataFrame, parts: pd.DataFrame, threshold: float, min_events: int) -> pd.DataFrame:
+    """The suspects of one step and symptom that are causes, not echoes."""
+    suspects = suspects.sort_values("suspect", ignore_index=True)
+    symptom = SYMPTOMS[suspects.symptom[0]]
+    sign, least_weight = -1 if symptom.falls else 1, min_events if symptom.weight == "events" else 1
+    usual, bound, variance = suspects[["usual", "bound", "variance"]].to_numpy().T
+    is_whole = (suspects.dimension == EVERYTHING).to_numpy()
+    figures = parts[["total", "weight"]].to_numpy()
+    holds = np.zeros((len(suspects), len(parts)), bool)
+    holds[np.concatenate(parts.members), np.repeat(np.arange(len(parts)), parts.members.map(len))] = True
+
+    def spares_the_rest(blamed: np.ndarray) -> bool:
+        whole, inside = is_whole.argmax(), holds[blamed].any(axis=0)
+        total, weight = (np.array([inside, holds[whole] & ~inside]) @ figures).T
+        effect = sign * (total / np.maximum(weight, 1) - usual[whole])
+        would_show = effect[0] * np.sqrt(weight[1] / variance[whole]) > threshold
+        return effect[1] < effect[0] / 2 and (would_show or weight[1] >= _TELLING_SHARE * weight.sum())
+
+    causes = []
+    while True:
+        total, weight = (holds @ figures).T
+        score = sign * (total - usual * weight) / np.sqrt(variance * np.maximum(weight, 1))
+        abnormal = (score > threshold) & (sign * (total - bound * weight) >= 0) & (weight >= least_weight)
+        if not abnormal.any():
+            return suspects.loc[causes, [*_CASE, "suspect"]]
+        explained = pd.Series(np.where(abnormal & ~is_whole, score**2, 0)).round(6)
+        best = (explained > 0) & (suspects.dimension == explained.groupby(suspects.dimension).sum().idxmax())
+        is_general = abnormal[is_whole].any() and not (best.any() and spares_the_rest(best.to_numpy()))
+        causes.append(is_whole.argmax() if is_general else explained[best].idxmax())
+        holds = holds & ~holds[causes[-1]]
+
+
+def _episodes(suspects: DataFrame) -> DataFrame:
+    """Adds ``episode``: the run of a drop, or of rises at most two steps apart."""
+    in_order = Window.partitionBy("symptom", *VALUE).orderBy("step")
+    opens = F.col("step") - F.lag("step").over(in_order) > 2
+    episode = F.when(F.col("falls"), F.col("run")).otherwise(F.count_if("opens").over(in_order))
+    return suspects.withColumn("opens", opens).withColumn("episode", episode)
 
 
 def find_incidents(
@@ -107,34 +96,44 @@ def find_incidents(
     min_factor: float = 2.0,
     min_events: int = 5,
 ) -> DataFrame:
-    """Runs of steps in which one value has abnormal errors, latency or traffic, with their worst.
+    """Runs of steps in which one value has abnormal errors, latency, traffic or conversion.
 
     Thousands of tests are made each day, hence the high ``threshold``. Given enough events any
-    difference passes it, so the symptom must also reach ``min_factor`` times its usual level. A run
-    is an echo unless it gathers most of its score in steps where no other value scores higher.
-    ``traffic_share`` is the value's share of all events in the abnormal steps.
+    difference passes it, so the symptom must also be ``min_factor`` times above or below its usual
+    level. A run is an echo unless it gathers most of its score in steps where its value is a cause.
+    ``traffic_share`` is the value's share of all events in the abnormal steps, missing ones included.
     """
-    cells = _cells(events, dimensions)
-    traffic = cells.groupBy("window_start").agg(F.sum("events").alias("all_events"))
-    claim = F.col("score") * F.when(F.col("dimension") == EVERYTHING, _CLEAR_LEAD).otherwise(1.0)
-    rivals = Window.partitionBy("window_start", "symptom").orderBy(F.round(claim, 6).desc(), *_VALUE)
-    abnormal = (
-        _findings(cells, dimensions)
-        .where((F.col("score") > threshold) & (F.col("events") >= min_events))
-        .where(F.col("observed") >= min_factor * F.col("expected"))
-        .withColumn("leads", F.row_number().over(rivals) == 1)
-        .join(traffic, "window_start")
-        .withColumnsRenamed({"dimension": "cause_dimension", "dimension_value": "cause_value"})
-    )
-    return (
-        by_episode(abnormal, INCIDENT_KEY[:-1], gap=2 * STEP)
-        .agg(
-            F.min("window_start").alias("episode_start"),
-            shift(F.max("window_start"), STEP).alias("episode_end"),
-            F.max(F.struct("score", "observed", "expected")).alias("worst"),
-            (F.sum("events") / F.sum("all_events")).alias("traffic_share"),
-            (2 * sum_if(F.col("leads"), "score") <= F.sum("score")).alias("is_echo"),
+    with Workspace() as work:
+        cells = work.keep(symptoms.count_cells(events, dimensions))
+        totals = work.keep(symptoms.value_totals(cells, dimensions))
+        suspects = work.keep(
+            symptoms.abnormal_steps(totals, threshold, min_factor, min_events)
+            .withColumn("step", step_number("window_start", STEP))
+            .withColumn("suspect", F.row_number().over(Window.partitionBy(*_CASE).orderBy(*VALUE)) - 1)
+        )
+        variance = (F.col("variance") / F.col("evidence")).alias("variance")
+        causes = (
+            suspects.select(*_CASE, "suspect", "dimension", "usual", "bound", variance)
+            .groupBy(*_CASE)
+            .cogroup(work.keep(_overlaps(cells, suspects, dimensions)).groupBy(*_CASE))
+            .applyInPandas(
+                lambda own, parts: _peel(own, parts, threshold, min_events), "step long, symptom string, suspect int"
+            )
+            .withColumn("is_cause", F.lit(True))
+        )
+        traffic = totals.where(F.col("dimension") == EVERYTHING).selectExpr("window_start", "events AS all_events")
+        missing = sum_if(F.col("symptom") == symptoms.OUTAGE, F.col("expected") - F.col("observed"))
+        return materialize(
+            _episodes(suspects.join(causes, [*_CASE, "suspect"], "left").join(traffic, "window_start"))
+            .groupBy("symptom", *VALUE, "episode")
+            .agg(
+                F.min("window_start").alias("episode_start"),
+                shift(F.max("window_start"), STEP).alias("episode_end"),
+                F.max(F.struct("score", "observed", "expected")).alias("worst"),
+                ((F.sum("events") + missing) / (F.sum("all_events") + missing)).alias("traffic_share"),
+                (2 * sum_if(F.col("is_cause"), "score") <= F.sum("score")).alias("is_echo"),
+            )
+            .where(~F.col("is_echo"))
+            .withColumnsRenamed({"dimension": "cause_dimension", "dimension_value": "cause_value"})
+            .select(*INCIDENT_KEY, "episode_end", "worst.*", "traffic_share")
         )
-        .where(~F.col("is_echo"))
-        .select(*INCIDENT_KEY, "episode_end", "worst.*", "traffic_share")
-    )
