@@ -1,3 +1,5 @@
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.rows import at, data_files, event, frame, land, minute
 from watchtide.schemas import EVENT, GOLD
-from watchtide.sources.scratch import materialize, scratch_folder
-from watchtide.sources.tables import Table, TableLayoutError
+from watchtide.sources.files import Location
+from watchtide.sources.scratch import Workspace, materialize, scratch_folder
+from watchtide.sources.tables import BY_WINDOW, Table, TableLayoutError
 from watchtide.streaming.silver import start_silver
 
 DAY = 1440
@@ -61,6 +64,63 @@ def test_an_append_does_not_publish_the_leftovers_of_one_that_was_killed(spark,
     assert_starts(lake.gold, 0)
 
 
+def test_an_append_that_overlaps_a_finished_and_a_failed_one_lands_in_full(spark, lake, monkeypatch):
+    written, may_end, publish = threading.Event(), threading.Event(), Location.merge_into
+
+    def first_one_waits(pending, target):
+        if not written.is_set():
+            written.set()
+            may_end.wait()
+        publish(pending, target)
+
+    monkeypatch.setattr(Location, "merge_into", first_one_waits)
+    with ThreadPoolExecutor() as pool:
+        slow = pool.submit(lake.gold.append, minutes(spark, 0), "window_start")
+        try:
+            assert written.wait(120)
+            lake.gold.append(minutes(spark, 1), "window_start")
+            unwritable = minutes(spark, 2).withColumn("extra", F.expr("make_interval(1, 1, 1)"))
+            with pytest.raises(Exception, match="(?i)interval"):
+                lake.gold.append(unwritable, "window_start")
+            assert_starts(lake.gold, 1)
+        finally:
+            may_end.set()
+    slow.result()
+    assert_starts(lake.gold, 0, 1)
+    assert not lake.gold.location.names("_pending*")
+
+
+def test_a_retried_batch_keeps_the_files_that_readers_may_have_seen(spark, lake):
+    lake.gold.append_batch(minutes(spark, 0), 0)
+    files = data_files(lake.gold.path)
+    lake.gold.append_batch(minutes(spark, 0), 0)
+    assert data_files(lake.gold.path) == files
+
+
+def test_corrections_replace_add_and_withdraw_rows_and_outlast_later_appends(spark, lake):
+    def correct(*rows) -> int:
+        return lake.gold.correct(BY_WINDOW, frame(spark, list(rows), GOLD), lake.gold.read(GOLD))
+
+    lake.gold.append_batch(frame(spark, [minute(0), minute(1, region=None), minute(2)], GOLD), 0)
+    wanted = minute(0), minute(1, 99, region=None), minute(3)
+    assert [correct(*wanted) for _ in range(2)] == [3, 0]
+    lake.gold.append_batch(frame(spark, [minute(3, 1)], GOLD), 1)
+    assert_rows(lake.gold.read(GOLD), [(at(0), 10), (at(1), 99), (at(3), 10)], "window_start", "events_count")
+    assert correct(minute(2)) == 4
+    assert_starts(lake.gold, 2)
+
+
+def test_a_workspace_frees_its_tables_as_a_loop_advances_and_when_it_ends(spark):
+    def exists(table) -> bool:
+        return all(Path(name.removeprefix("file:")).exists() for name in table.inputFiles())
+
+    with Workspace() as work:
+        first = work.keep(spark.range(3))
+        second = work.advance(first.where("id > 0"))
+        assert (exists(first), second.count()) == (False, 2)
+    assert not exists(second)
+
+
 def test_a_stream_on_a_new_checkpoint_never_overwrites_the_batches_of_an_old_one(spark, lake):
     for batch_id in (0, 0, 1):
         lake.gold.append_batch(minutes(spark, batch_id), batch_id)

@@ -22,8 +22,9 @@ def layout(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
 SERIES = ("feature", "region")
 WINDOW_KEY = ("window_start", *SERIES)
 
-# The order in which the topic received its messages.
-ARRIVAL_ORDER = ("broker_time", "partition_id", "record_offset")
+# What identifies a message, and the order in which the topic received them.
+RECORD_ID = ("partition_id", "record_offset")
+ARRIVAL_ORDER = ("broker_time", *RECORD_ID)
 
 # The JSON object that clients send.
 PAYLOAD = layout(
@@ -62,6 +63,8 @@ ANOMALY = layout(
 ALERT_STAMPS = layout(escalated_at=TIME, replayed_at=TIME)
 ALERT_LOG = layout(WINDOW, ALERT_STAMPS)
 ALERT = layout(ANOMALY, ALERT_STAMPS)
+# A row with only this stamp retracts the earlier escalations of its window.
+REVISED_ALERT = layout(ALERT, retracted_at=TIME)
 
 INCIDENT_LABEL = layout(
     incident_id=LONG, feature=TEXT, region=TEXT, started_at=TIME, ended_at=TIME, kind=TEXT

@@ -54,6 +54,14 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def merge_into(self, target: "Location") -> None:
+        """Moves the visible contents of this folder into ``target``, which keeps all that it has."""
+        for name in self.names("[!_.]*"):
+            if (target / name).exists():
+                (self / name).merge_into(target / name)
+            else:
+                (self / name).move_to(target / name)
+
     def _matches(self, pattern: str):
         return self._files.globStatus((self / pattern)._path) or []
 

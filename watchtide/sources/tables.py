@@ -1,18 +1,20 @@
 """A stored table, and the ways in which jobs read and write one."""
 
-import secrets
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, time
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchtide.functions.time import calendar_day, instant, utc_date
-from watchtide.schemas import DATE, LONG, layout
-from watchtide.sources.files import Location
-from watchtide.sources.scratch import cached
+from watchtide.operators.primitives.joins import join_null_safe
+from watchtide.schemas import BOOLEAN, DATE, LONG, TEXT, TIME, layout
+from watchtide.sources.files import Location, TemporaryFolder
+from watchtide.sources.scratch import Workspace, cached
 
 # The two columns by which tables are divided into folders.
 DATE_FOLDER = "event_date"
@@ -21,8 +23,20 @@ BATCH_FOLDER = "batch_id"
 # Rows that a batch job adds to a table of micro-batches go under a number that no stream uses.
 _OUTSIDE_ANY_BATCH = -1
 
-# Hadoop publishes all task output that waits under this number, also that of a job which was killed.
-_WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
+# Spark's readers, and so all streams, pass over folders whose names begin with an underscore.
+_CORRECTIONS, _PENDING = "_corrections_by_", "_pending"
+
+
+class RowKey(NamedTuple):
+    """The ``columns`` that identify a row of a table, and the ``time`` that dates it."""
+
+    name: str
+    columns: StructType
+    time: str
+
+
+BY_EVENT = RowKey("event", layout(event_id=TEXT), "event_time")
+BY_WINDOW = RowKey("window", layout(window_start=TIME, feature=TEXT, region=TEXT), "window_start")
 
 
 class TableLayoutError(ValueError):
@@ -67,14 +81,22 @@ class Table:
         location = self.location
         return next((c for c in (DATE_FOLDER, BATCH_FOLDER) if location.count(f"{c}=*")), None)
 
+    def is_streamed(self) -> bool:
+        """Whether a stream appends to the table, so that others may only :meth:`correct` its rows."""
+        return self.location.count(f"{{_spark_metadata,{BATCH_FOLDER}=*}}") > 0
+
     def folders(self, column: str) -> list[str]:
         """The values of ``column`` that have a folder, as sorted text."""
         return [name.partition("=")[2] for name in self.location.names(f"{column}=*")]
 
     def read(self, schema: StructType, missing_ok: bool = False) -> DataFrame:
-        """The declared columns. With ``missing_ok``, a table not yet written reads as empty."""
+        """The declared columns, as corrected. With ``missing_ok``, an unwritten table is empty."""
         if missing_ok and not self.location.exists():
             return no_rows(self.spark, schema)
+        corrected = self.location.names(f"{_CORRECTIONS}*")
+        for key in (BY_EVENT, BY_WINDOW):
+            if _CORRECTIONS + key.name in corrected:
+                return self._read_corrected(schema, key)
         return self._load(self.spark.read, self.path, schema)
 
     def read_dated(
@@ -97,7 +119,7 @@ class Table:
         )
 
     def read_stream(self, schema: StructType) -> DataFrame:
-        """The rows of the table, old and new, as a stream."""
+        """The appended rows, old and new, as a stream. Corrections are not part of it."""
         reader = self.spark.readStream.options(**self.stream_options)
         path = self.path
         if self.location.is_file():
@@ -109,7 +131,11 @@ class Table:
         return self._load(reader, path, with_folders).select(schema.names)
 
     def append(self, rows: DataFrame, time_column: str) -> None:
-        """Adds rows in the layout that the table already has. No rows, no new files."""
+        """Adds rows in the layout that the table already has. No rows, no new files.
+
+        Each append prepares its files in a folder of its own and then moves them in, so several may
+        overlap, and one that fails while it computes leaves no row behind.
+        """
         column = self.folder_column()
         self._require_layout(column)
         with cached(rows):
@@ -121,19 +147,62 @@ class Table:
                 writer = _by_batch(rows, _OUTSIDE_ANY_BATCH)
             else:
                 writer = rows.hint("rebalance").write
-            writer = writer.option(_WRITE_ATTEMPT, secrets.randbits(31))
-            writer.option("mergeSchema", True).save(self.path, self.format, "append")
+            if self._is_delta:
+                writer.option("mergeSchema", True).save(self.path, self.format, "append")
+                return
+            pending = TemporaryFolder(self.spark, f"{self.path}/{_PENDING}-{uuid.uuid4().hex}")
+            try:
+                writer.save(str(pending), self.format, "append")
+                # With the folders in place only files move, so no two appends contend for a name.
+                for folder in pending.names("*=*"):
+                    (self.location / folder).make_folder()
+                pending.merge_into(self.location)
+            finally:
+                pending.remove()
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Adds a micro-batch in a folder of its own, which a retry of that batch fills anew.
+        """Adds a micro-batch in a folder that appears whole, and that a retry leaves as it is.
 
-        Only a stream's first batch inspects the table, so later ones cost the same however old it is.
+        So a stream that reads this table sees each batch once and in one piece. Only the first batch
+        inspects the table, so later ones cost the same however old it is.
         """
         if batch_id == 0:
             self._require_layout(BATCH_FOLDER)
             if self.location.count(f"{BATCH_FOLDER}=[1-9]*"):
                 raise TableLayoutError(f"{self.path} holds the batches of another checkpoint")
-        self._overwrite(_by_batch(rows, batch_id), "dynamic")
+        if self._is_delta:
+            self._overwrite(_by_batch(rows, batch_id), "dynamic")
+            return
+        location = self.location
+        if (location / f"{BATCH_FOLDER}={batch_id}").exists():
+            # The stream's state advances only if the batch is computed.
+            rows.write.save(format="noop", mode="overwrite")
+        else:
+            _by_batch(rows, batch_id).save(str(location / _PENDING), self.format, "overwrite")
+        (location / _PENDING).merge_into(location)
+
+    def correct(self, key: RowKey, wanted: DataFrame, outdated: DataFrame | None = None) -> int:
+        """Lets ``wanted`` take the place of the stored rows ``outdated``. Returns how many keys differ.
+
+        Only the differences are written, beside the appended files, and :meth:`read` applies them. So
+        streams into and out of the table run on undisturbed, and a row that one of them appends later
+        for a corrected key does not count a second time.
+        """
+        keys = key.columns.names
+        content = F.xxhash64(F.to_json(F.struct(*wanted.columns)), key.time).alias("content")
+        balance = wanted.select(*keys, content, F.lit(1).alias("sign"))
+        if outdated is not None:
+            balance = balance.union(outdated.select(*keys, content, F.lit(-1)))
+        unmatched = balance.groupBy(*keys, "content").agg(F.sum("sign").alias("net")).where("net != 0")
+        with Workspace() as work:
+            differing = work.keep(unmatched.select(keys).distinct())
+            if count := differing.count():
+                fixes = join_null_safe(wanted, differing, keys, "semi").withColumn("is_row", F.lit(True))
+                fixes = fixes.unionByName(differing, allowMissingColumns=True)
+                log = self._corrections(key)
+                dated = fixes.withColumn(DATE_FOLDER, utc_date(key.time)).hint("rebalance")
+                log.append_batch(dated, len(log.folders(BATCH_FOLDER)))
+        return count
 
     def replace(self, rows: DataFrame, dated_by: str | None = None) -> None:
         """Replaces rows and schema of the table; in date folders if ``dated_by`` names a time."""
@@ -153,6 +222,19 @@ class Table:
         writer = rows.write.partitionBy(BATCH_FOLDER)
         self._replace_folders(writer, BATCH_FOLDER, batch_ids, rows.schema)
 
+    def _corrections(self, key: RowKey) -> "Table":
+        """Per correction and key: a marker that withdraws its rows, and the new row if there is one."""
+        return Table(self.spark, f"{self.path}/{_CORRECTIONS}{key.name}/rows")
+
+    def _read_corrected(self, schema: StructType, key: RowKey) -> DataFrame:
+        keys = key.columns.names
+        keyed = StructType([*schema, *(column for column in key.columns if column.name not in schema.names)])
+        fixes = self._corrections(key).read(layout(keyed, is_row=BOOLEAN, batch_id=LONG))
+        newest_first = Window.partitionBy(keys).orderBy(F.desc(BATCH_FOLDER), F.desc("is_row"))
+        latest = fixes.withColumn("recency", F.row_number().over(newest_first)).where("recency = 1 AND is_row")
+        untouched = join_null_safe(self._load(self.spark.read, self.path, keyed), fixes.select(keys), keys, "anti")
+        return untouched.select(schema.names).union(latest.select(schema.names))
+
     def _load(self, reader, path: str, schema: StructType) -> DataFrame:
         if self._is_delta:
             return reader.format(self.format).load(path).to(schema)
@@ -209,7 +291,7 @@ class Table:
         if location.count("_spark_metadata"):
             raise TableLayoutError(
                 f"{self.path} belongs to a stream, whose file log would hide batch writes; "
-                "work on a compacted copy or use a transactional table format"
+                "correct it, or work on a compacted copy"
             )
 
 
