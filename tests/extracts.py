@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 
 from tests.rows import as_arrow, at, event, message, minute, record, window
 from watchtide.schemas import ALERT_STAMPS
+from watchtide.functions.time import EPOCH
 from watchtide.sources.extract import EXTRACT_SCHEMAS
 
 _DAY = 1440
@@ -74,7 +75,8 @@ def _silver(rng: random.Random) -> list[dict]:
     unpaid = [
         event(f"unpaid{n}", at(75), event_type="checkout", session_id=f"unpaid{n}") for n in range(90)
     ]
-    return [_event(rng, f"e{n}") for n in range(3000)] + burst + unpaid
+    reset = [event(f"reset{n}", EPOCH + timedelta(minutes=n)) for n in (-120, -100, -1, 0)]
+    return [_event(rng, f"e{n}") for n in range(3000)] + burst + unpaid + reset
 
 
 def _bronze(rng: random.Random) -> list[dict]:

@@ -143,6 +143,12 @@ def test_of_differing_copies_the_first_in_the_topic_wins(feed):
     assert_rows(silver.read(EVENT), [(3,)], "metrics.latency_ms")
 
 
+def test_a_late_copy_does_not_win_over_a_timely_one_that_follows_it(feed):
+    second = [record(n, None) | event("a", at(time)) for n, time in enumerate([50, 51, 52], 1)]
+    silver = feed(start_silver_by_arrival, BRONZE, [record(0, None) | event("b", at(60))], second, crash=True)
+    assert_rows(silver.read(EVENT), [("a", at(51)), ("b", at(60))], "event_id", "event_time")
+
+
 @pytest.mark.parametrize("exact_p95", [False, True])
 def test_gold_counts_late_events_only_while_their_window_is_open(feed, exact_p95):
     first = [event("a", at(0)), event("b", at(50)), event("c", at(60.5)), event("r", EPOCH - MINUTE)]
@@ -290,6 +296,19 @@ def test_a_visit_continues_across_a_restart_and_a_pause_of_exactly_the_limit(fee
     assert_rows(visits, [(at(0), 2), (at(60, microseconds=1), 1)], "started_at", "events")
 
 
+def test_sliding_windows_before_1970_are_kept_across_a_restart(feed):
+    deliveries = [event("a", EPOCH - 2 * MINUTE)], [event("b", EPOCH)], [event("closes them", at())]
+    rates = feed(start_error_rates, EVENT, *deliveries).read(ERROR_RATE)
+    expected = [(EPOCH + n * MINUTE, EPOCH + (n + 5) * MINUTE, 1 + (-4 <= n <= -2)) for n in range(-6, 1)]
+    assert_rows(rates, expected, "window_start", "window_end", "events")
+
+
+def test_visits_before_1970_are_kept_and_kept_apart(feed):
+    times = [EPOCH + n * MINUTE for n in (-200, -20, 0)]
+    visits = feed(start_visits, EVENT, *([event("e", time)] for time in [*times, at()])).read(VISIT)
+    assert_rows(visits, [(times[0], 1), (times[1], 2)], "started_at", "events")
+
+
 def test_checkouts_are_decided_once_and_then_forgotten(feed, lake):
     def step(kind: str, session: str, offset: float) -> dict:
         return event(session, at(offset), event_type=kind, session_id=session)

@@ -7,7 +7,7 @@ the JVM. The functions that return them are therefore cached.
 from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtide.defaults import ANOMALY_THRESHOLD, ESCALATION_THRESHOLD
@@ -122,6 +122,16 @@ def score_within(minutes: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
     return with_flags(_with_own_baselines(minutes), threshold).select(ANOMALY.names)
 
 
+def _series_total(moments: str) -> Column:
+    return stats.sum_moments(moments, Window.partitionBy(*SERIES))
+
+
+def score_in_one_pass(minutes: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """:func:`score_within` for a micro-batch, which is better shuffled once than read twice."""
+    baselines = baselines_from(with_moments(minutes).withColumns(_per_measure(_series_total)))
+    return with_flags(baselines, threshold).select(ANOMALY.names)
+
+
 def score_within_day(minutes: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Anomaly rows: each minute against its series on the same UTC day, itself included."""
     dated = minutes.withColumn("day", utc_date("window_start"))

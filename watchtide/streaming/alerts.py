@@ -1,6 +1,5 @@
 """Escalation as a stream, which looks at each scored window once."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
@@ -35,7 +34,4 @@ def start_escalations(
         now = run_time or datetime.now(timezone.utc)
         alerts.append(new_escalations(scored, known, now, threshold), "window_start")
 
-    # When scoring retries a batch, its files vanish and their rows arrive again in new ones.
-    options = {"ignoreMissingFiles": "true", **anomalies.stream_options}
-    arrivals = replace(anomalies, stream_options=options).read_stream(ANOMALY)
-    return for_each_batch(arrivals, escalate, checkpoint, every)
+    return for_each_batch(anomalies.read_stream(ANOMALY), escalate, checkpoint, every)

@@ -9,6 +9,7 @@ from watchtide.defaults import ANOMALY_THRESHOLD, MIN_BASELINE_ROWS
 from watchtide.operators import anomalies as scoring
 from watchtide.operators.detection.rolling import scores_against_past
 from watchtide.schemas import ANOMALY, BOOLEAN, DOUBLE, GOLD, LONG, TEXT, TIME, layout
+from watchtide.sources.scratch import cached
 from watchtide.sources.tables import Table
 from watchtide.streaming.runtime import CarriedTable, append_stream, for_each_batch
 
@@ -44,14 +45,16 @@ def start_anomalies(
         raise ValueError(f"scope must be {BATCH} or {HISTORY}, not {scope!r}")
     history = CarriedTable(gold.spark, checkpoint, scoring.SERIES_MOMENTS)
 
-    def score(minutes: DataFrame, batch_id: int) -> None:
-        if scope == HISTORY:
+    def score_alone(minutes: DataFrame, batch_id: int) -> None:
+        anomalies.append_batch(scoring.score_in_one_pass(minutes, threshold), batch_id)
+
+    def score_with_history(minutes: DataFrame, batch_id: int) -> None:
+        with cached(minutes):
             moments = history.store(batch_id, scoring.add_minutes(history.before(batch_id), minutes))
-        else:
-            moments = scoring.series_moments(minutes)
-        scored = scoring.score_against(minutes, scoring.baselines_from(moments), threshold)
-        anomalies.append_batch(scored.select(ANOMALY.names), batch_id)
+            scored = scoring.score_against(minutes, scoring.baselines_from(moments), threshold)
+            anomalies.append_batch(scored.select(ANOMALY.names), batch_id)
 
+    score = score_with_history if scope == HISTORY else score_alone
     return for_each_batch(gold.read_stream(GOLD), score, checkpoint, every)
 
 
@@ -84,8 +87,9 @@ def start_running_baseline_scoring(
 
     def score(minutes: DataFrame, batch_id: int) -> None:
         before = history.before(batch_id)
-        scored = scores_against_past(minutes, before, min_rows, threshold)
-        anomalies.append_batch(scored.select(SCORED_MINUTE.names), batch_id)
-        history.store(batch_id, scoring.add_minutes(before, minutes))
+        with cached(minutes):
+            scored = scores_against_past(minutes, before, min_rows, threshold)
+            anomalies.append_batch(scored.select(SCORED_MINUTE.names), batch_id)
+            history.store(batch_id, scoring.add_minutes(before, minutes))
 
     return for_each_batch(gold.read_stream(GOLD), score, checkpoint, every)

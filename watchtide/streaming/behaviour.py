@@ -14,7 +14,7 @@ from watchtide.schemas import DOUBLE, EVENT, LONG, TEXT, TIME, layout
 from watchtide.session import setting
 from watchtide.sources.scratch import cached
 from watchtide.sources.tables import Table
-from watchtide.streaming.runtime import CarriedTable, append_stream, for_each_batch
+from watchtide.streaming.runtime import CarriedTable, append_stream, for_each_batch, head_start
 
 VISIT = layout(
     user_id=TEXT,
@@ -50,8 +50,9 @@ def start_visits(
         silver.read_stream(EVENT)
         .where(F.col("user_id").isNotNull())
         .select("user_id", "event_time", "event_type", "metrics.latency_ms")
-        .withWatermark("event_time", interval(lateness))
-        .groupBy("user_id", F.session_window("event_time", interval(pause)))
+        .withColumn("clock", shift("event_time", head_start()))
+        .withWatermark("clock", interval(lateness))
+        .groupBy("user_id", F.session_window("clock", interval(pause)))
         .agg(
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("last_event_time"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtide.operators.codec import decode_records
-from watchtide.operators.quality import rejection_reason
+from watchtide.operators.quality import CHECKED_FIELDS, rejection_reason
 from watchtide.schemas import BRONZE, QUARANTINE
 from watchtide.sources.files import Location
 from watchtide.sources.scratch import cached
@@ -43,12 +43,20 @@ def start_bronze(
 
 def start_quarantine(
     topic: Topic,
-    accepted: Table,
+    accepted: Table | None,
     quarantine: Table,
     checkpoint: str,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Splits a topic into decoded valid events and rejected messages with their bytes and reason."""
+    """Splits a topic into decoded valid events and rejected messages with their bytes and reason.
+
+    Beside a bronze stream there is no ``accepted`` table, and only the checked fields are decoded.
+    """
+
+    def set_aside(records: DataFrame, batch_id: int) -> None:
+        checked = decode_records(records, CHECKED_FIELDS).withColumn("reason", rejection_reason())
+        rejects = checked.where(F.col("reason").isNotNull()).select(QUARANTINE.names)
+        quarantine.append_batch(rejects.hint("rebalance"), batch_id)
 
     def split(records: DataFrame, batch_id: int) -> None:
         rejected = F.col("reason").isNotNull()
@@ -62,4 +70,4 @@ def start_quarantine(
             rejects = checked.where(rejected).select(QUARANTINE.names)
             quarantine.append_batch(rejects.hint("rebalance"), batch_id)
 
-    return for_each_batch(topic.read_stream(EARLIEST), split, checkpoint, every)
+    return for_each_batch(topic.read_stream(EARLIEST), split if accepted else set_aside, checkpoint, every)

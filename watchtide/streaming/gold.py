@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchtide.defaults import ALLOWED_LATENESS
 from watchtide.functions.events import is_slow, is_type
-from watchtide.functions.time import MINUTE, floor_to, interval
+from watchtide.functions.time import MINUTE, floor_to, interval, shift
 from watchtide.operators.metrics import gold_figures, with_window_end
 from watchtide.schemas import DOUBLE, EVENT, GOLD, LONG, SERIES, TEXT, TIME, layout
 from watchtide.session import fallback_settings
 from watchtide.sources.tables import Table
-from watchtide.streaming.runtime import append_stream, with_clock
+from watchtide.streaming.runtime import append_stream, head_start, with_clock
 
 # The silver fields that the minute metrics depend on.
 GOLD_INPUT = ("event_time", "product.feature", "geo.region", "metrics.latency_ms")
@@ -68,12 +68,12 @@ def start_error_rates(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Error rate and number of slow requests per feature, over a sliding window."""
-    errors = F.count_if(is_type("error"))
+    errors, lead = F.count_if(is_type("error")), head_start(slide)
     windows = (
         silver.read_stream(EVENT)
-        .select("event_time", "event_type", "product.feature", "metrics.latency_ms")
-        .withWatermark("event_time", interval(lateness))
-        .groupBy(F.window("event_time", interval(length), interval(slide)), "feature")
+        .select(shift("event_time", lead).alias("clock"), "event_type", "product.feature", "metrics.latency_ms")
+        .withWatermark("clock", interval(lateness))
+        .groupBy(F.window("clock", interval(length), interval(slide)), "feature")
         .agg(
             F.count("*").alias("events"),
             errors.alias("errors"),
@@ -81,5 +81,5 @@ def start_error_rates(
             F.count_if(is_slow()).alias("slow_events"),
         )
     )
-    rows = windows.selectExpr("window.start AS window_start", "window.end AS window_end", "*")
+    rows = windows.withColumns({f"window_{end}": shift(f"window.{end}", -lead) for end in ("start", "end")})
     return append_stream(rows.select(ERROR_RATE.names), rates, checkpoint, every)

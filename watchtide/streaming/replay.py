@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from watchtide.functions.time import instant
 from watchtide.sources.scratch import scratch_folder
 from watchtide.sources.tables import Table
+from watchtide.streaming.runtime import catch_up
 
 
 def delivery_number(arrival: Column, cutoffs: Sequence[datetime]) -> Column:
@@ -59,13 +60,12 @@ class Replay:
             name = f"delivery={number}"
             (self._waiting.location / name).move_to(self.inbox.location / name)
 
-    def deliver_to_running(self, stream: StreamingQuery, number: int) -> None:
-        """Makes a delivery while ``stream`` runs, lets it catch up, and stops it."""
+    def deliver_to_running(self, stream: StreamingQuery, *numbers: int) -> None:
+        """Makes deliveries while ``stream`` runs, lets it catch up after each, and stops it."""
         try:
-            self.deliver(number)
-            # The first wait may be answered by a look at the inbox from before the delivery.
-            stream.processAllAvailable()
-            stream.processAllAvailable()
+            for number in numbers:
+                self.deliver(number)
+                catch_up(stream)
         finally:
             stream.stop()
 

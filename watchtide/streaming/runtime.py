@@ -5,12 +5,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from watchtide.functions.time import EPOCH, MILLISECOND, instant, interval, utc_date
+from watchtide.functions.time import DAY, EPOCH, MILLISECOND, instant, interval, utc_date
 from watchtide.session import fallback_settings
 from watchtide.sources.files import Location
 from watchtide.sources.tables import DATE_FOLDER, Table, no_rows
@@ -22,6 +22,8 @@ _LOCAL_CHECKPOINTS = {
     )
 }
 
+_TWO_MILLENNIA = timedelta(days=730_485)
+
 _log = logging.getLogger(__name__)
 
 
@@ -60,6 +62,13 @@ def for_each_batch(
         return writer.foreachBatch(handle).start()
 
 
+def catch_up(stream: StreamingQuery) -> None:
+    """Waits until a running stream has handled all that arrived before this call."""
+    # The first wait may be answered by a look at the source from before the call.
+    stream.processAllAvailable()
+    stream.processAllAvailable()
+
+
 def await_logged(stream: StreamingQuery, look_every: timedelta = timedelta(seconds=5)) -> None:
     """Waits until ``stream`` ends, and logs each batch: what it read, dropped as late and remembers."""
     logged, ended = -1, False
@@ -80,14 +89,27 @@ def await_logged(stream: StreamingQuery, look_every: timedelta = timedelta(secon
             )
 
 
+def clock_of(time: str) -> Column:
+    """``time``, but never as low as the epoch.
+
+    That is Spark's first watermark, which would discard the events of a device whose clock was
+    reset before anything can be late.
+    """
+    return F.greatest(time, instant(EPOCH + MILLISECOND))
+
+
 def with_clock(events: DataFrame, lateness: timedelta) -> DataFrame:
-    """Adds ``clock``, a watermarked copy of ``event_time``.
+    """Adds ``clock``, the watermarked :func:`clock_of` ``event_time``."""
+    return events.withColumn("clock", clock_of("event_time")).withWatermark("clock", interval(lateness))
+
+
+def head_start(step: timedelta = DAY) -> timedelta:
+    """A multiple of ``step`` that moves every readable time past the epoch, Spark's first watermark.
 
-    Spark's first watermark is the epoch, which would discard the events of a device whose clock
-    was reset before anything can be late. The copy therefore never falls that low.
+    Windows that overlap or grow cannot share the one clamped time of :func:`with_clock`. They are
+    formed this much later instead, and moved back for the output.
     """
-    clock = F.greatest("event_time", instant(EPOCH + MILLISECOND))
-    return events.withColumn("clock", clock).withWatermark("clock", interval(lateness))
+    return step * (_TWO_MILLENNIA // step + 1)
 
 
 class CarriedTable:

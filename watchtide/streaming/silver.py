@@ -5,15 +5,18 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtide.defaults import ALLOWED_LATENESS
-from watchtide.operators.quality import first_arrival, valid_events
-from watchtide.schemas import BOOLEAN, BRONZE, EVENT
+from watchtide.functions.time import MILLISECOND, floor_to, shift
+from watchtide.operators.primitives.joins import overall
+from watchtide.operators.quality import valid_events
+from watchtide.schemas import ARRIVAL_ORDER, BOOLEAN, BRONZE, EVENT, RECORD_ID, TIME, layout
+from watchtide.sources.scratch import Workspace, cached
 from watchtide.sources.tables import Table
-from watchtide.streaming.runtime import append_stream, for_each_batch, with_clock
+from watchtide.streaming.runtime import CarriedTable, append_stream, clock_of, for_each_batch, with_clock
 
 
 def _is_newest_copy(ids: pa.Array, times: pa.Array) -> pa.Array:
@@ -63,6 +66,16 @@ def start_silver(
     return append_stream(events, silver, checkpoint, every)
 
 
+def _surplus_copies(batch: DataFrame, watermark: Column) -> DataFrame:
+    """The positions of all copies but, of each new id, the first that is not late."""
+    is_copy = F.col("is_new").isNull()
+    is_late = (clock_of("event_time") <= F.col("watermark")).eqNullSafe(True)
+    first = F.min(F.when(is_copy, F.struct(is_late, *ARRIVAL_ORDER))).alias("first")
+    by_id = batch.withColumn("watermark", watermark).groupBy("event_id")
+    winners = by_id.agg(first, F.bool_or("is_new").alias("is_new")).where("is_new").select("first.*")
+    return batch.where(is_copy).select(*RECORD_ID).join(winners, list(RECORD_ID), "anti")
+
+
 def start_silver_by_arrival(
     bronze: Table,
     silver: Table,
@@ -70,20 +83,28 @@ def start_silver_by_arrival(
     lateness: timedelta = ALLOWED_LATENESS,
     forget_ids: bool = False,
     max_lead: timedelta | None = None,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Like :func:`start_silver`, but of differing copies the first in the topic always wins.
+    """Like :func:`start_silver`, but of differing copies the first timely one in the topic wins.
 
-    The state store only says which ids of a batch are new; an aggregate then picks their rows. A
-    retried batch writes new files, so the next stage must start after this one has caught up.
+    The state store says which ids of a batch are new, and the surplus copies follow from ids and
+    positions alone. While those are few enough to broadcast, no whole event is shuffled. Rows keep
+    their position, by which a repair can tell whether an earlier copy exists.
     """
     copies = valid_events(bronze.read_stream(BRONZE), max_lead)
     new_ids = without_repeats(copies.select("event_id", "event_time"), lateness, forget_ids)
     marked = copies.unionByName(new_ids.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    newest = CarriedTable(bronze.spark, checkpoint, layout(event_time=TIME))
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
-        by_id = batch.groupBy("event_id").agg(
-            first_arrival(EVENT.names).alias("first"), F.bool_or("is_new").alias("is_new")
-        )
-        silver.append_batch(by_id.where("is_new").select("first.*"), batch_id)
-
-    return for_each_batch(marked, keep_first, checkpoint)
+        before = newest.before(batch_id)
+        watermark = overall(before, shift(floor_to(F.max("event_time"), MILLISECOND), -lateness))
+        with cached(batch), Workspace() as work:
+            if batch.count():
+                surplus = work.keep(_surplus_copies(batch, watermark))
+                kept = batch.where(F.col("is_new").isNull()).join(surplus, list(RECORD_ID), "anti")
+                silver.append_batch(kept.select(BRONZE.names), batch_id)
+            times = batch.select("event_time").union(before)
+            newest.store(batch_id, times.agg(F.max("event_time").alias("event_time")))
+
+    return for_each_batch(marked, keep_first, checkpoint, every)

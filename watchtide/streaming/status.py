@@ -10,7 +10,7 @@ from watchtide.functions.events import is_type
 from watchtide.functions.time import MINUTE
 from watchtide.operators.metrics import in_windows
 from watchtide.schemas import DOUBLE, EVENT, LONG, TEXT, TIME, layout
-from watchtide.sources.tables import Table
+from watchtide.sources.tables import BATCH_FOLDER, Table
 from watchtide.streaming.gold import GOLD_INPUT
 from watchtide.streaming.runtime import CarriedTable, for_each_batch
 
@@ -62,6 +62,8 @@ def start_live_status(
         merged = _newest_minutes(arrivals.unionByName(tallies.before(batch_id)))
         current = tallies.store(batch_id, merged)
         mean = F.col("latency_sum") / F.col("events_count")
-        status.replace(current.withColumn("avg_latency_ms", mean).select(LIVE_STATUS.names))
+        rows = current.withColumn("avg_latency_ms", mean).select(LIVE_STATUS.names)
+        # As one folder, the old status stays readable until the new one is complete.
+        status.replace_batches(rows.withColumn(BATCH_FOLDER, F.lit(0)), [])
 
     return for_each_batch(_as_tallies(silver.read_stream(EVENT)), upsert, checkpoint, every)
