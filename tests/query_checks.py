@@ -266,18 +266,22 @@ def detector_scorecard(result, folder):
         "ewma": {(row[1:3], row[0]) for row in ewma_rows(folder) if row[-1]},
         "cusum": {(row[:2], row[2]) for row in cusum_rows(folder)},
     }
-    labels = [(series_of(r), r["started_at"], r["ended_at"]) for r in read(folder, "incident_labels")]
-    usable = [(s, start, end) for s, start, end in labels if None not in (*s, end) and end > start]
+    since = datetime(2025, 1, 18, tzinfo=timezone.utc)
+    labels = [(series_of(r), r["started_at"], r["ended_at"], r["kind"]) for r in read(folder, "incident_labels")]
+    usable = [label for label in labels if None not in (*label[0], label[2]) and label[2] > label[1]]
     expected = []
     for detector, flags in detectors.items():
-        true_flags, delays = set(), []
-        for series, start, end in usable:
-            if inside := {(s, time) for s, time in flags if s == series and start <= time < end}:
-                true_flags |= inside
-                delays.append((min(inside)[1] - start) / timedelta(minutes=1))
-        counts = len(flags), len(true_flags), len(delays)
-        shares = share(len(true_flags), len(flags)), share(len(delays), len(usable))
-        expected.append((detector, *counts, fmean(delays) if delays else None, *shares))
+        flags, true_flags, delays = {flag for flag in flags if flag[1] >= since}, set(), defaultdict(list)
+        for series, start, end, kind in usable:
+            inside = {(s, time) for s, time in flags if s == series and start <= time < end}
+            true_flags |= inside
+            for name in ("all", kind or "unknown") if start >= since else ():
+                delays[name].append((min(inside)[1] - start) / timedelta(minutes=1) if inside else None)
+        precision = len(flags), len(true_flags), share(len(true_flags), len(flags))
+        for kind, outcomes in delays.items():
+            caught = [delay for delay in outcomes if delay is not None]
+            recall = len(outcomes), len(caught), len(caught) / len(outcomes), share(sum(caught), len(caught))
+            expected.append((detector, kind, *recall, *precision))
     assert_rows(result, expected)
 
 
@@ -291,9 +295,10 @@ def incident_explanation_report(result, folder):
         "latency_regression": lambda events: np.expm1(fmean(np.log1p(e["latency_ms"]) for e in events)),
         "traffic_spike": len,
     }
+    examples = {"error_burst": "error", "conversion_drop": "checkout"}
     events = read(folder, "silver_events")
     for row in result.to_pylist():
-        start, end, level = row["episode_start"], row["episode_end"], levels[row["symptom"]]
+        start, end, symptom = row["episode_start"], row["episode_end"], row["symptom"]
         own = [event for event in events if event.get(row["cause_dimension"]) == row["cause_value"]]
         during = [event for event in own if start <= event["event_time"] < end]
         assert row["events"] == len(during)
@@ -301,13 +306,18 @@ def incident_explanation_report(result, folder):
         assert row["errors"] == sum(map(is_error, during))
 
         quarters = grouped(during, lambda event: (event["event_time"] - start) // timedelta(minutes=15))
-        assert pytest.approx(row["observed"]) in [level(quarter) for quarter in quarters.values()]
-        assert level is len or row["expected"] == pytest.approx(level(own))
-        assert row["score"] > 6 and row["observed"] >= 2 * row["expected"]
-        reach = [row["traffic_share"] >= s and row["users"] >= n for s, n in ((0.05, 10), (0.25, 25))]
+        if level := levels.get(symptom):
+            assert pytest.approx(row["observed"]) in [level(quarter) for quarter in quarters.values()]
+            assert level is len or row["expected"] == pytest.approx(level(own))
+            assert row["score"] > 6 and row["observed"] >= 2 * row["expected"]
+        else:
+            assert row["score"] > 6 and 2 * row["observed"] <= row["expected"]
+        if outage := symptom == "traffic_drop":
+            assert row["observed"] == pytest.approx(len(during) / ((end - start) / timedelta(minutes=15)))
+        reach = [row["traffic_share"] >= s and (outage or row["users"] >= n) for s, n in ((0.05, 10), (0.25, 25))]
         assert row["severity"] == ("minor", "major", "critical")[sum(reach)]
 
-        telling = [event for event in during if row["symptom"] != "error_burst" or is_error(event)]
+        telling = [event for event in during if examples.get(symptom) in (None, event["event_type"])]
         slowest = sorted(telling, key=lambda event: (-event["latency_ms"], event["event_id"]))[:3]
         assert row["example_event_ids"] == [event["event_id"] for event in slowest]
         for part in (row["cause_value"] or "", f"{start:%Y-%m-%d %H:%M}", *row["example_event_ids"]):

@@ -9,21 +9,25 @@ import pytest
 from tests.compare import assert_rows, rows_of
 from tests.rows import at, event, frame, minute, record, window
 from watchtide.operators import alerts, anomalies
+from watchtide.operators.audits.lateness import lateness_tradeoff
 from watchtide.operators.audits.spelling import spelling_variants
 from watchtide.operators.audits.topic import partition_audit
-from watchtide.operators.behaviour.conversion import funnel
+from watchtide.operators.behaviour.conversion import conversion_by_latency, funnel
 from watchtide.operators.behaviour.users import heavy_hitters, user_peaks
 from watchtide.operators.detection import robust, sequential
 from watchtide.operators.detection.budget import budget_burns
 from watchtide.operators.detection.business import release_canaries
+from watchtide.operators.detection.comparison import scorecard
 from watchtide.operators.detection.shifts import level_shifts
+from watchtide.operators.diagnosis.attribution import mix_drift
 from watchtide.operators.diagnosis.correlation import latency_correlations
 from watchtide.operators.diagnosis.failure_domains import failure_domains
 from watchtide.operators.diagnosis.failures import error_causes, lost_checkout_causes
 from watchtide.operators.diagnosis.scope import anomaly_scopes
+from watchtide.operators.diagnosis.segments import slow_segments
 from watchtide.operators.freshness import silence_gaps
 from watchtide.operators.metrics import window_metrics
-from watchtide.schemas import ALERT_LOG, EVENT, GOLD, RECORD
+from watchtide.schemas import ALERT_LOG, EVENT, GOLD, INCIDENT_LABEL, RECORD
 from watchtide.session import setting
 
 
@@ -63,7 +67,7 @@ def test_clipping_goes_on_for_as_long_as_it_removes_something(spark):
     assert_rows(clipped, expected)
 
 
-def test_recurrences_do_not_depend_on_how_rows_are_batched_or_sliced(spark):
+def test_recurrences_do_not_depend_on_how_rows_are_batched(spark):
     rng = random.Random(4)
     around_midnight = [day * 1440 + n for day in range(3) for n in range(-20, 20)]
     rising = [minute(offset, p95=rng.randrange(50) + n) for n, offset in enumerate(around_midnight)]
@@ -71,14 +75,14 @@ def test_recurrences_do_not_depend_on_how_rows_are_batched_or_sliced(spark):
     escalated = [window(offset, escalated_at=at()) for offset in rng.sample(around_midnight, 99)]
     log = frame(spark, escalated, ALERT_LOG)
 
-    def results(**slicing):
-        yield sequential.ewma_scores(minutes, **slicing)
-        yield sequential.cusum_alarms(minutes, at(0), **slicing)
-        yield alerts.notifications(log, **slicing)
+    def results():
+        yield sequential.ewma_scores(minutes)
+        yield sequential.cusum_alarms(minutes, at(0))
+        yield alerts.notifications(log)
 
     whole = [rows_of(result) for result in results()]
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
-        assert all(whole) and [rows_of(result) for result in results(slice_size=50)] == whole
+        assert all(whole) and [rows_of(result) for result in results()] == whole
 
 
 def test_muted_alerts_do_not_extend_the_quiet_time(spark):
@@ -249,3 +253,66 @@ def test_a_canary_is_not_blamed_for_an_outage_during_its_rollout(spark):
         ("web", "new", 11, 2.0, True),
     ]
     assert_rows(release_canaries(frame(spark, rows, EVENT)).drop("compared_events", "zscore"), expected)
+
+
+def test_detectors_are_judged_on_one_period_and_per_kind(spark):
+    spans = [(-50, -40, "slow"), (-5, 5, "slow"), (10, 20, "slow"), (30, 40, "slow"), (50, 60, "spike")]
+    labels = [
+        window(0, incident_id=n, started_at=at(start), ended_at=at(end), kind=kind)
+        for n, (start, end, kind) in enumerate(spans)
+    ]
+    flagged = {"latency": [-45, 2, 13, 14, 99], "silent": []}
+    flags = {name: frame(spark, list(map(minute, offsets)), GOLD) for name, offsets in flagged.items()}
+    expected = [
+        ("latency", "all", 3, 1, 1 / 3, 3.0, 4, 3, 0.75),
+        ("latency", "slow", 2, 1, 0.5, 3.0, 4, 3, 0.75),
+        ("latency", "spike", 1, 0, 0.0, None, 4, 3, 0.75),
+        *(("silent", *kind, 0, 0.0, None, 0, 0, None) for kind in (("all", 3), ("slow", 2), ("spike", 1))),
+    ]
+    assert_rows(scorecard(flags, frame(spark, labels, INCIDENT_LABEL), since=at(0)), expected)
+
+
+def test_an_episode_ends_a_minute_after_its_last_start_whatever_end_is_stored(spark):
+    log = frame(spark, [window(0, 45), window(10, 7), window(10), window(21, -3)], ALERT_LOG)
+    expected = [(at(0), at(11), 2, 11), (at(21), at(22), 1, 1)]
+    assert_rows(alerts.episodes(log), expected, "episode_start", "episode_end", "windows", "duration_minutes")
+
+
+def test_a_session_falls_into_the_band_of_its_latency_up_to_the_first_checkout(spark):
+    sessions = {
+        "quick": [(0, "page_view", 50), (1, "checkout", 149), (2, "checkout", 9000), (31, "payment", 9000)],
+        "too late": [(1, "page_view", 50), (1, "checkout", 150), (31.1, "payment", 1)],
+        "browses": [(0, "page_view", 5000)],
+    }
+    rows = [
+        event("e", at(offset), session_id=name, event_type=kind, latency_ms=latency)
+        for name, steps in sessions.items()
+        for offset, kind, latency in steps
+    ]
+    assert_rows(conversion_by_latency(frame(spark, rows, EVENT)), [(0, 1, 1, 1.0, 2.0), (100, 1, 0, 0.0, 0.0)])
+
+
+def test_an_event_is_lost_once_its_minute_ends_a_whole_lateness_before_the_high_mark(spark):
+    """The first batch, before midnight, sets the high mark to minute -2."""
+    times = [(-2, -1), (-500, -1), (-7.5, 3), (-7.2, 3), (-7, 3)]
+    rows = [event("e", at(time), ingest_ts=at(arrival).isoformat()) for time, arrival in times]
+    losses = lateness_tradeoff(frame(spark, [*rows, event("e", at(), ingest_ts=None)], EVENT), [1, 5, 10])
+    assert_rows(losses, [(1, 5, 3, 0.6, 2), (5, 5, 2, 0.4, 1), (10, 5, 0, 0.0, 0)])
+
+
+def test_a_mix_that_swaps_one_half_drifts_by_half_a_bit(spark):
+    days = {0: ["ios", "web"], 1: ["ios", None], 3: ["tv"]}
+    rows = [event("e", at(days=day), os=os) for day, systems in days.items() for os in systems]
+    drift = mix_drift(frame(spark, rows, EVENT)).where("dimension IN ('os', 'region')")
+    day = at(days=1).date()
+    assert_rows(drift, [(day, "os", 0.5, None, 0.0, 0.5, 1), (day, "region", 0.0, "north", 1.0, 1.0, 0)])
+
+
+def test_a_pair_is_the_segment_if_neither_of_its_values_is_slow_enough_alone(spark):
+    slow = {("ios", "a"): 7, ("ios", "b"): 2, ("web", "a"): 2, ("web", "b"): 2}
+    rows = [
+        event("e", at(), os=os, region=region, latency_ms=1999 + (n < count))
+        for (os, region), count in slow.items()
+        for n in range(10)
+    ]
+    assert_rows(slow_segments(frame(spark, rows, EVENT)), [(at(), None, "a", "ios", None, 10, 7, 30, 6, 3.5)])

@@ -53,6 +53,8 @@ def test_every_other_job_writes_its_table(run, lake, topic, tmp_path):
     land(lake.table("requests"), [{"request_id": 1, "start_ts": "yesterday"}], BACKFILL_REQUEST)
     written = {
         "chain @topic @lake": "lake/alerts",
+        "repair @lake": "lake/silver/_corrections_by_event",
+        "revise-alerts @lake/silver @lake/anomalies @revised": "revised",
         "alerts @lake/anomalies @streamed @checkpoints/h": "streamed",
         "query incident_explanation_report @lake --output @reports": "reports",
         "rebuild-silver @topic @silver": "silver",

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchtide import defaults
 from watchtide.functions.time import instant, parse_iso, read_iso
-from watchtide.jobs import alerts, backfill, chain, gold, health, hourly, silver
+from watchtide.jobs import alerts, backfill, chain, gold, health, hourly, repair, silver
 from watchtide.operators.anomalies import series_baselines
 from watchtide.operators.metrics import arrived_late, window_metrics
 from watchtide.plans.catalog import AREAS, all_queries, queries_in
@@ -73,6 +73,10 @@ _ARGUMENTS = {
     "--time": {"type": read_iso, "help": "the time to run as; by default now"},
     "--since": {"type": read_iso, "help": "leave out everything before this ISO time"},
     "--forget-ids": {"action": "store_true", "help": "remember ids only for the allowed lateness"},
+    "--remember-ids": {"action": "store_true", "help": "remember every id for ever"},
+    "--escalate-every": {"type": minutes, "metavar": "MINUTES", "default": chain.Intervals.escalation},
+    "--hourly-every": {"type": minutes, "metavar": "MINUTES", "default": chain.Intervals.hourly},
+    "--check-every": {"type": minutes, "metavar": "MINUTES", "default": chain.Intervals.freshness},
     "--exact-p95": {"action": "store_true", "help": "count latencies instead of sketching them"},
     "--unweighted": {"action": "store_true", "help": "count each minute once, not per event"},
 }
@@ -93,6 +97,9 @@ class Call(Namespace):
         options = dict(self.source_option)
         return [Table(self.spark, getattr(self, name), self.format, options) for name in arguments]
 
+    def lake(self) -> Lakehouse:
+        return Lakehouse(self.spark, self.root, self.format, dict(self.source_option))
+
     def open_topic(self) -> Topic:
         options = dict(self.source_option)
         if not self.topic.startswith(_KAFKA):
@@ -116,11 +123,23 @@ def command(usage: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@command("chain topic root --time --forget-ids --max-lead")
+@command("chain topic root --time --remember-ids --max-lead --every --escalate-every --hourly-every --check-every")
 def _chain(call: Call) -> None:
-    """Catch up on every stage from the topic to the alerts."""
-    lake = Lakehouse(call.spark, call.root, call.format, dict(call.source_option))
-    chain.run_chain(call.open_topic(), lake, call.now, call.forget_ids, call.max_lead)
+    """Catch up on every stage from the topic to the alerts, or keep them all running."""
+    rules = chain.Rules(forget_ids=not call.remember_ids, max_lead=call.max_lead)
+    if call.every is None:
+        chain.run_chain(call.open_topic(), call.lake(), call.now, rules)
+        return
+    intervals = chain.Intervals(call.every, call.escalate_every, call.hourly_every, call.check_every)
+    with chain.RunningChain(call.open_topic(), call.lake(), rules, intervals) as running:
+        running.wait()
+
+
+@command("repair root --max-lead --since")
+def _repair(call: Call) -> None:
+    """Correct a chain's silver and gold with its late and repairable events."""
+    events, windows = repair.repair_chain(call.lake(), chain.Rules(max_lead=call.max_lead), call.since)
+    print(f"corrected {events} events and {windows} windows")
 
 
 @command("bronze topic bronze checkpoint --position --every")
@@ -232,6 +251,13 @@ def _replay_alerts(call: Call) -> None:
     alerts.replay_alerts(source.read(ANOMALY), target, *bounds, call.now)
 
 
+@command("revise-alerts silver anomalies alerts --time --at-least")
+def _revise_alerts(call: Call) -> None:
+    """Score all events anew, and raise and retract alerts accordingly."""
+    source, *tables = call.tables("silver", "anomalies", "alerts")
+    alerts.revise_alerts(source.read(EVENT), *tables, call.now, call.at_least).groupBy("revision").count().show()
+
+
 @command("collapse-alerts alerts collapsed")
 def _collapse_alerts(call: Call) -> None:
     """Write the alerts with one row per alerted window."""
@@ -349,7 +375,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Runs one command. Refused input and an unhealthy layer give a message and exit status 1."""
+    """Runs one command. Refused input, an unhealthy layer or a failed stage give exit status 1."""
     call = build_parser().parse_args(arguments, Call())
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -357,7 +383,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if stream := handler(call):
             await_logged(stream)
-    except (ValueError, health.UnhealthyLayerError) as error:
+    except (ValueError, health.UnhealthyLayerError, chain.StageError) as error:
         print(f"watchtide {call.command}: {error}", file=sys.stderr)
         return 1
     return 0

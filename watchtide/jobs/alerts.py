@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from watchtide.defaults import ESCALATION_THRESHOLD
 from watchtide.functions.time import instant
-from watchtide.operators.alerts import alerted_windows, new_escalations, new_replays
-from watchtide.schemas import ALERT, ALERT_LOG, ANOMALY
-from watchtide.sources.tables import Table
+from watchtide.operators.alerts import alert_changes, alerted_windows, new_escalations, new_replays, revisions
+from watchtide.operators.anomalies import score_within
+from watchtide.operators.metrics import window_metrics
+from watchtide.schemas import ALERT, ALERT_LOG, ANOMALY, REVISED_ALERT
+from watchtide.sources.scratch import Workspace, materialize
+from watchtide.sources.tables import BY_WINDOW, Table
 
 
 def escalate(
@@ -38,6 +41,32 @@ def replay_alerts(
     alerts.append(new_replays(anomalies.where(in_range), known, run_time), "window_start")
 
 
+def revise_alerts(
+    events: DataFrame,
+    anomalies: Table,
+    alerts: Table,
+    run_time: datetime,
+    threshold: float = ESCALATION_THRESHOLD,
+) -> DataFrame:
+    """Scores all ``events`` anew, late ones included, and brings both tables in line with that.
+
+    A late event moves the baseline of its whole series, so every window is scored again. Retractions
+    are appended and delete nothing. Alerts are written first, so after a failure the job is simply
+    run again. Returns the :func:`revisions` against the anomaly table as it was.
+    """
+    previous = anomalies.read(ANOMALY, missing_ok=True)
+    with Workspace() as work:
+        revised = work.keep(score_within(work.keep(window_metrics(events))))
+        outcome = materialize(revisions(previous, revised, threshold))
+        known = alerts.read(REVISED_ALERT, missing_ok=True)
+        alerts.append(alert_changes(revised, known, run_time, threshold), "window_start")
+        if anomalies.is_streamed():
+            anomalies.correct(BY_WINDOW, revised, previous)
+        elif previous.count() != revised.count() or not revised.exceptAll(previous).isEmpty():
+            anomalies.replace(revised)
+    return outcome
+
+
 def collapse_alerts(alerts: Table, collapsed: Table) -> DataFrame:
     """Writes, and returns, the alerts table with one row per alerted window."""
     windows = alerted_windows(alerts.read(ALERT_LOG))

@@ -1,39 +1,204 @@
-"""The whole way from a topic to alerts, as one job."""
+"""The whole way from a topic to alerts: as one job that catches up, or as one that keeps running."""
 
-from datetime import datetime, timedelta
+import logging
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
+from functools import partial
 
+from pyspark.sql.streaming import StreamingQuery
+
+from watchtide.defaults import ALLOWED_LATENESS
+from watchtide.functions.time import HOUR, MINUTE, SECOND
+from watchtide.jobs.health import UnhealthyLayerError, require_fresh
+from watchtide.jobs.hourly import rebuild_hourly
 from watchtide.sources.lakehouse import Lakehouse
 from watchtide.sources.topics import EARLIEST, Topic
 from watchtide.streaming.alerts import start_escalations
 from watchtide.streaming.anomalies import HISTORY, start_anomalies
-from watchtide.streaming.bronze import start_bronze
+from watchtide.streaming.bronze import start_bronze, start_quarantine
 from watchtide.streaming.gold import start_gold
+from watchtide.streaming.runtime import catch_up
 from watchtide.streaming.silver import start_silver_by_arrival
 
+_log = logging.getLogger(__name__)
+
+
+class StageError(RuntimeError):
+    """A stage of the chain has failed."""
+
+    def __init__(self, stage: str, cause: Exception):
+        super().__init__(f"stage {stage} failed: {cause}")
+        self.stage = stage
+
+
+@dataclass(frozen=True)
+class Rules:
+    """How the streams clean and score. Ids are forgotten by default, which keeps the state level."""
+
+    lateness: timedelta = ALLOWED_LATENESS
+    forget_ids: bool = True
+    max_lead: timedelta | None = None
+    scope: str = HISTORY
+
+
+@dataclass(frozen=True)
+class Intervals:
+    """How often the streams of a running chain look for news, and how often each batch job recurs."""
+
+    streams: timedelta = 10 * SECOND
+    escalation: timedelta = 10 * MINUTE
+    hourly: timedelta = HOUR
+    freshness: timedelta = 5 * MINUTE
+
+
+@contextmanager
+def _stage(name: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        raise StageError(name, error) from error
+
+
+def _streams(
+    topic: Topic, lake: Lakehouse, rules: Rules, every: timedelta | None = None
+) -> dict[str, Callable[[], StreamingQuery]]:
+    """How to start each stream, in the order in which rows pass through them."""
+    cleaning = {"lateness": rules.lateness, "forget_ids": rules.forget_ids, "max_lead": rules.max_lead}
+    starts = {
+        "quarantine": partial(start_quarantine, topic, None, lake.quarantine),
+        "bronze": partial(start_bronze, topic, lake.bronze, start=EARLIEST),
+        "silver": partial(start_silver_by_arrival, lake.bronze, lake.silver, **cleaning),
+        "gold": partial(start_gold, lake.silver, lake.gold, lateness=rules.lateness, exact_p95=True),
+        "anomalies": partial(start_anomalies, lake.gold, lake.anomalies, scope=rules.scope),
+    }
+    # These get their first folder only with their first row, but are read before.
+    for table in (lake.silver, lake.anomalies):
+        table.location.make_folder()
+    return {name: partial(start, lake.checkpoint(name), every=every) for name, start in starts.items()}
+
+
+def _escalate(lake: Lakehouse, run_time: datetime) -> None:
+    checkpoint = lake.checkpoint("alerts")
+    start_escalations(lake.anomalies, lake.alerts, checkpoint, run_time=run_time).awaitTermination()
+
 
-def run_chain(
-    topic: Topic,
-    lake: Lakehouse,
-    run_time: datetime,
-    forget_ids: bool = False,
-    max_lead: timedelta | None = None,
-) -> None:
+def run_streams(topic: Topic, lake: Lakehouse, rules: Rules = Rules(), up_to: str = "anomalies") -> None:
+    """Lets the streams ``up_to`` the named one catch up in turn, with the quarantine beside them."""
+    starts = _streams(topic, lake, rules)
+    with _stage("quarantine"):
+        beside = starts.pop("quarantine")()
+    try:
+        for name in list(starts)[: list(starts).index(up_to) + 1]:
+            with _stage(name):
+                starts[name]().awaitTermination()
+        with _stage("quarantine"):
+            beside.awaitTermination()
+    finally:
+        beside.stop()
+
+
+def run_chain(topic: Topic, lake: Lakehouse, run_time: datetime, rules: Rules = Rules()) -> None:
     """Lets bronze, silver, gold, anomalies and alerts catch up in turn.
 
     Every stage has its own checkpoint and handles only what is new to it, so the job can be
     scheduled, or started again after a failure at any point.
     """
-    checkpoint = lake.checkpoint
-    start_bronze(topic, lake.bronze, checkpoint("bronze"), EARLIEST).awaitTermination()
-    start_silver_by_arrival(
-        lake.bronze, lake.silver, checkpoint("silver"), forget_ids=forget_ids, max_lead=max_lead
-    ).awaitTermination()
-    # Nothing in the first backlog is late, so every reset clock would open a date folder of its own.
-    start_gold(
-        lake.silver, lake.gold, checkpoint("gold"), exact_p95=True, date_folders=False
-    ).awaitTermination()
-    start_anomalies(lake.gold, lake.anomalies, checkpoint("anomalies"), HISTORY).awaitTermination()
-    if lake.anomalies.location.exists():
-        start_escalations(
-            lake.anomalies, lake.alerts, checkpoint("alerts"), run_time=run_time
-        ).awaitTermination()
+    run_streams(topic, lake, rules)
+    with _stage("escalation"):
+        _escalate(lake, run_time)
+
+
+def _log_freshness(lake: Lakehouse, check_time: datetime) -> None:
+    """A stale layer is worth a warning, but no reason to stop the streams that would refresh it."""
+    layers = {"BRONZE": lake.bronze, "SILVER": lake.silver, "GOLD": lake.gold}
+    try:
+        _log.info("; ".join(require_fresh(layers, check_time)))
+    except UnhealthyLayerError as complaint:
+        _log.warning(complaint)
+
+
+class RunningChain:
+    """Inside its ``with`` block all streams run together, and the batch jobs recur beside them.
+
+    It shares its checkpoints with :func:`run_chain`, so either can take over from the other.
+    """
+
+    def __init__(
+        self,
+        topic: Topic,
+        lake: Lakehouse,
+        rules: Rules = Rules(),
+        intervals: Intervals = Intervals(),
+        clock: Callable[[], datetime] = partial(datetime.now, timezone.utc),
+    ):
+        self._starts = _streams(topic, lake, rules, intervals.streams)
+        self._jobs = {
+            "escalation": lambda: _escalate(lake, clock()),
+            "hourly": lambda: rebuild_hourly(lake.silver, lake.hourly),
+            "freshness": lambda: _log_freshness(lake, clock()),
+        }
+        self._turns = {name: threading.Lock() for name in self._jobs}
+        self._timers = [
+            threading.Thread(target=self._recur, args=(name, getattr(intervals, name)), daemon=True)
+            for name in self._jobs
+        ]
+        self._running: dict[str, StreamingQuery] = {}
+        self._failures: list[StageError] = []
+        self._stopped = threading.Event()
+
+    def __enter__(self) -> "RunningChain":
+        try:
+            for name, start in self._starts.items():
+                with _stage(name):
+                    self._running[name] = start()
+        except StageError:
+            self.stop()
+            raise
+        for timer in self._timers:
+            timer.start()
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.stop()
+
+    def run_now(self, job: str) -> None:
+        """Runs ``escalation``, ``hourly`` or ``freshness``, after any run of it that is under way."""
+        with self._turns[job], _stage(job):
+            self._jobs[job]()
+
+    def catch_up(self) -> None:
+        """Waits until all messages that have arrived so far have passed every stream."""
+        for name, stream in self._running.items():
+            with _stage(name):
+                catch_up(stream)
+        self._raise_failure()
+
+    def wait(self) -> None:
+        """Blocks until :meth:`stop` is called, or raises ``StageError`` once any stage has failed."""
+        while not self._stopped.wait(0.5):
+            self._raise_failure()
+
+    def stop(self) -> None:
+        """Stops the streams and lets the batch jobs that are under way finish."""
+        self._stopped.set()
+        for stream in self._running.values():
+            stream.stop()
+        for timer in filter(threading.Thread.is_alive, self._timers):
+            timer.join()
+
+    def _recur(self, job: str, interval: timedelta) -> None:
+        try:
+            while not self._stopped.wait(interval.total_seconds()):
+                self.run_now(job)
+        except StageError as failure:
+            self._failures.append(failure)
+
+    def _raise_failure(self) -> None:
+        for name, stream in self._running.items():
+            if error := stream.exception():
+                raise StageError(name, error) from error
+        if self._failures:
+            raise self._failures[0]

@@ -9,7 +9,7 @@ from watchtide.operators.primitives.joins import join_null_safe
 from watchtide.operators.primitives.timeline import dates_of
 from watchtide.schemas import EVENT, GOLD, WINDOW_KEY
 from watchtide.sources.scratch import materialize
-from watchtide.sources.tables import Table, on_dates
+from watchtide.sources.tables import BY_WINDOW, Table, on_dates
 
 
 def repair_gold(late_events: DataFrame, silver: Table, gold: Table) -> DataFrame:
@@ -17,7 +17,7 @@ def repair_gold(late_events: DataFrame, silver: Table, gold: Table) -> DataFrame
 
     A p95 cannot be patched, so each such window is computed anew from all its events, which also
     makes a second repair harmless. Returns those windows with their ``merge_action`` and
-    ``previous_count``.
+    ``previous_count``. A table that a stream appends to is corrected, any other rewritten by date.
     """
     affected = materialize(in_windows(late_events, MINUTE).select(*WINDOW_KEY).distinct())
     on_those_days = on_dates(dates_of(affected, "window_start"))
@@ -33,6 +33,9 @@ def repair_gold(late_events: DataFrame, silver: Table, gold: Table) -> DataFrame
             F.coalesce("previous_count", F.lit(0)).alias("previous_count"),
         )
     )
-    kept = join_null_safe(stored, affected, WINDOW_KEY, "anti")
-    gold.replace_dates(kept.select(GOLD.names).union(changes.select(GOLD.names)), "window_start")
+    if gold.is_streamed():
+        gold.correct(BY_WINDOW, changes.select(GOLD.names), join_null_safe(stored, affected, WINDOW_KEY, "semi"))
+    else:
+        kept = join_null_safe(stored, affected, WINDOW_KEY, "anti")
+        gold.replace_dates(kept.select(GOLD.names).union(changes.select(GOLD.names)), "window_start")
     return changes

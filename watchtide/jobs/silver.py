@@ -4,19 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.operators.codec import decode_records, encode_events
-from watchtide.operators.quality import first_arrivals, is_repairable, repaired_events, valid_events
-from watchtide.schemas import BRONZE, EVENT, LONG, QUARANTINE, layout
-from watchtide.sources.scratch import materialize
-from watchtide.sources.tables import BATCH_FOLDER, DATE_FOLDER, Table
+from watchtide.operators.quality import first_arrivals, is_repairable, is_valid, repaired_events, valid_events
+from watchtide.schemas import BRONZE, EVENT, LONG, QUARANTINE, RECORD_ID, layout
+from watchtide.sources.scratch import Workspace, materialize
+from watchtide.sources.tables import BATCH_FOLDER, BY_EVENT, DATE_FOLDER, Table
 from watchtide.sources.topics import Topic
 
 REBUILT_SILVER = layout(BRONZE, copies=LONG)
+_HELD = layout(QUARANTINE, batch_id=LONG)
 
 
 def rebuild_silver(topic: Topic, silver: Table) -> None:
-    """Replaces silver from the retained messages. The first arrival of an id wins on every run."""
-    events = valid_events(decode_records(topic.read())).select(BRONZE.names)
-    silver.replace(first_arrivals(events))
+    """Replaces silver from the retained messages. The first arrival of an id wins on every run.
+
+    A table that a stream appends to is corrected instead, so that the stream can go on, and keeps the
+    events that were recovered from its quarantine.
+    """
+    decoded = decode_records(topic.read())
+    events = valid_events(decoded).select(BRONZE.names)
+    if not silver.is_streamed():
+        silver.replace(first_arrivals(events))
+        return
+    stored = silver.read(BRONZE)
+    recovered = stored.join(decoded.where(~is_valid()), list(RECORD_ID), "semi")
+    with Workspace() as work:
+        rebuilt = work.keep(first_arrivals(events.unionByName(recovered)).drop("copies"))
+        silver.correct(BY_EVENT, rebuilt, stored)
 
 
 def republish(silver: Table, topic: Topic) -> None:
@@ -41,20 +54,33 @@ def compact_silver(silver: Table, compacted: Table) -> DataFrame:
     )
 
 
+def repairable_messages(quarantine: Table) -> DataFrame:
+    """The quarantined messages whose only fault is the type of their latency, with their batch."""
+    return quarantine.read(_HELD, missing_ok=True).where(is_repairable())
+
+
+def release_repairable(quarantine: Table, repairable: DataFrame) -> None:
+    """Rewrites the batches that the stored ``repairable`` messages span without them."""
+    first, last = repairable.agg(F.min(BATCH_FOLDER), F.max(BATCH_FOLDER)).first()
+    if first is not None:
+        remaining = quarantine.read(_HELD).where(F.col(BATCH_FOLDER).between(first, last) & ~is_repairable())
+        quarantine.replace_batches(remaining, range(first, last + 1))
+
+
 def reprocess_quarantine(quarantine: Table, silver: Table) -> DataFrame:
     """Moves messages whose only fault is the type of their latency from quarantine into silver.
 
     Returns the events that were added; ids that silver already has are left as they are. Silver is
     written first, so a failure in between leaves the messages in quarantine for the next run.
     """
-    held = quarantine.read(layout(QUARANTINE, batch_id=LONG), missing_ok=True)
-    repairable = materialize(held.where(is_repairable()))
-    # Matching silver against the few candidates, not the reverse, spares it a shuffle.
-    known = silver.read(EVENT).select("event_id").join(repairable, "event_id", "semi")
-    recovered = materialize(repaired_events(repairable).join(known, "event_id", "anti"))
-    silver.append(recovered, "event_time")
-
-    batches = [row[0] for row in repairable.select(BATCH_FOLDER).distinct().collect()]
-    remaining = held.where(F.col(BATCH_FOLDER).isin(batches) & ~is_repairable())
-    quarantine.replace_batches(remaining, batches)
+    with Workspace() as work:
+        repairable = work.keep(repairable_messages(quarantine))
+        # Matching silver against the few candidates, not the reverse, spares it a shuffle.
+        known = silver.read(EVENT).select("event_id").join(repairable, "event_id", "semi")
+        recovered = materialize(repaired_events(repairable).join(known, "event_id", "anti"))
+        if silver.is_streamed():
+            silver.correct(BY_EVENT, recovered)
+        else:
+            silver.append(recovered, "event_time")
+        release_repairable(quarantine, repairable)
     return recovered

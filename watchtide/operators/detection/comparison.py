@@ -6,11 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtide.functions.time import MINUTE, elapsed
+from watchtide.functions.time import MINUTE, elapsed, instant
 from watchtide.operators import incidents
 from watchtide.operators.anomalies import score_within
 from watchtide.operators.detection import robust, rolling, sequential
-from watchtide.operators.primitives.joins import overall
 from watchtide.operators.primitives.timeline import time_span
 from watchtide.schemas import WINDOW_KEY
 from watchtide.sources.scratch import materialize
@@ -28,29 +27,41 @@ def flags_by_detector(minutes: DataFrame, baseline_until: datetime) -> dict[str,
     }
 
 
-def scorecard(flags: dict[str, DataFrame], labels: DataFrame) -> DataFrame:
-    """Per detector: how many of its flags are false, and how many incidents it catches, how soon."""
+def scorecard(flags: dict[str, DataFrame], labels: DataFrame, since: datetime) -> DataFrame:
+    """Per detector and kind of incident: how many it catches and how soon, beside its precision.
+
+    All detectors are judged on the flags and the incidents from ``since`` on, by when each must have
+    its baseline. Some watch only traffic or only latency, hence the kinds; ``all`` sums them up. A
+    flag is true inside an incident of any kind, so precision is the same in all rows of a detector.
+    """
     named = [rows.select(F.lit(name).alias("detector"), *WINDOW_KEY) for name, rows in flags.items()]
-    flagged = materialize(reduce(DataFrame.union, named).distinct())
+    judged = reduce(DataFrame.union, named).where(F.col("window_start") >= instant(since))
+    flagged = materialize(judged.distinct())
     span = time_span(flagged, "window_start")
     alarms = (
         incidents.with_incident_flag(flagged, labels, span)
         .groupBy("detector")
         .agg(F.count("*").alias("flags"), F.count_if("is_incident").alias("true_flags"))
     )
+    due = labels.where(incidents.is_usable() & (F.col("started_at") >= instant(since)))
+    kinds = F.explode(F.array(F.lit("all"), F.coalesce("kind", F.lit("unknown"))))
     catches = (
-        incidents.labelled_windows(flagged, labels, span)
+        incidents.labelled_windows(flagged, due, span)
         .groupBy("detector", "incident_id")
         .agg(F.min(elapsed("started_at", "window_start", MINUTE)).alias("delay"))
-        .groupBy("detector")
-        .agg(F.count("*").alias("incidents_caught"), F.avg("delay").alias("mean_delay_minutes"))
     )
-    detectors = labels.sparkSession.range(1).select(F.explode(F.lit(list(flags))).alias("detector"))
-    known_incidents = overall(labels, F.count_if(incidents.is_usable()))
     return (
-        detectors.join(alarms, "detector", "left")
-        .join(catches, "detector", "left")
-        .fillna(0, ["flags", "true_flags", "incidents_caught"])
+        due.select("incident_id", "kind", F.explode(F.lit(list(flags))).alias("detector"))
+        .join(catches, ["detector", "incident_id"], "left")
+        .withColumn("kind", kinds)
+        .groupBy("detector", "kind")
+        .agg(
+            F.count("*").alias("incidents"),
+            F.count("delay").alias("incidents_caught"),
+            (F.count("delay") / F.count("*")).alias("incident_recall"),
+            F.avg("delay").alias("mean_delay_minutes"),
+        )
+        .join(alarms, "detector", "left")
+        .fillna(0, ["flags", "true_flags"])
         .withColumn("flag_precision", F.try_divide("true_flags", "flags"))
-        .withColumn("incident_recall", F.try_divide("incidents_caught", known_incidents))
     )

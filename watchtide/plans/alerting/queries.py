@@ -1,17 +1,27 @@
 """Queries that raise and digest alerts over an extract."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtide.jobs.alerts import collapse_alerts, escalate, replay_alerts
+from watchtide.functions.time import MILLISECOND, SECOND
+from watchtide.jobs.alerts import collapse_alerts, escalate, replay_alerts, revise_alerts
 from watchtide.jobs.backfill import read_range
-from watchtide.jobs.chain import run_chain
+from watchtide.jobs.chain import Intervals, Rules, RunningChain, run_chain
 from watchtide.operators import alerts, incidents
 from watchtide.operators.anomalies import SCORES, score_within_day
+from watchtide.operators.metrics import arrived_late
 from watchtide.plans import calendar
-from watchtide.schemas import ALERT, ALERT_STAMPS, GOLD, WINDOW
+from watchtide.schemas import ALERT, ALERT_STAMPS, ANOMALY, GOLD, WINDOW, WINDOW_KEY
 from watchtide.sources.extract import Extract
 from watchtide.sources.lakehouse import Lakehouse
+from watchtide.sources.topics import FolderTopic
+from watchtide.streaming.anomalies import BATCH
+from watchtide.streaming.replay import Replay, RunLog, delivery_number
+
+# In a replay a second stands for a minute.
+_REPLAY_INTERVALS = Intervals(100 * MILLISECOND, 10 * SECOND, 60 * SECOND, 5 * SECOND)
 
 
 def _scored_escalations(lake: Lakehouse) -> DataFrame:
@@ -27,6 +37,26 @@ def topic_to_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_escalations(lake)
 
 
+def continuous_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keeps the whole chain and its recurring jobs running while three deliveries arrive."""
+    lake, records = Lakehouse.scratch(spark), Extract(spark, data_dir).read("topic_records")
+    replay = Replay(records, delivery_number(F.col("broker_time"), calendar.DELIVERY_CUTOFFS))
+    rules, log = Rules(forget_ids=False, scope=BATCH), RunLog(lake.anomalies, ANOMALY)
+    topic = FolderTopic(replay.inbox)
+    with RunningChain(topic, lake, rules, _REPLAY_INTERVALS, lambda: calendar.RUN_TIME) as chain:
+        for number in replay.deliveries:
+            replay.deliver(number)
+            chain.catch_up()
+            log.note(number)
+        for job in ("escalation", "hourly"):
+            chain.run_now(job)
+
+    escalated = alerts.escalated_windows(lake.alerts.read(ALERT, missing_ok=True))
+    scored = log.rows("closed_by").join(escalated, list(WINDOW_KEY), "left")
+    figures = "closed_by", "events_count", "p95_latency_ms", *SCORES
+    return scored.select(*WINDOW_KEY, *figures, F.isnotnull("first_escalated_at").alias("escalated"))
+
+
 def alert_escalation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Escalates the severe anomalies that the alerts table has not escalated yet."""
     extract, lake = Extract(spark, data_dir), Lakehouse.scratch(spark)
@@ -48,6 +78,29 @@ def alert_replay_range(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def overlapping_alert_writers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs an escalation and a replay at the same time against one alerts table."""
+    extract, lake = Extract(spark, data_dir), Lakehouse.scratch(spark)
+    lake.anomalies.replace(score_within_day(extract.read("gold_metrics")))
+    lake.alerts.replace(extract.read("alert_log"))
+    scored, day = lake.anomalies.read(ANOMALY), read_range(*calendar.BACKFILL_RANGE)
+    with ThreadPoolExecutor() as pool:
+        runs = [
+            pool.submit(escalate, lake.anomalies, lake.alerts, calendar.RUN_TIME),
+            pool.submit(replay_alerts, scored, lake.alerts, *day, calendar.RUN_TIME),
+        ]
+    for run in runs:
+        run.result()
+    return lake.alerts.read(ALERT).select(*WINDOW.names, *SCORES, *ALERT_STAMPS.names)
+
+
+def late_data_alert_revision_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Once late events are in, confirms, retracts and raises the alerts of the on-time events."""
+    lake, events = Lakehouse.scratch(spark), Extract(spark, data_dir).read("silver_events")
+    revise_alerts(events.where(~arrived_late()), lake.anomalies, lake.alerts, calendar.CHECK_TIME)
+    return revise_alerts(events, lake.anomalies, lake.alerts, calendar.RUN_TIME)
+
+
 def alert_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapses an alert log that repeats itself to one row per alerted window."""
     log = Extract(spark, data_dir).table("alert_log")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchtide.functions.time import instant
 from watchtide.operators import anomalies, freshness, incidents
 from watchtide.operators.detection import budget, business, comparison, robust, rolling, sequential
+from watchtide.operators.detection.drill import injection_drill
 from watchtide.operators.detection.shifts import level_shifts
 from watchtide.plans import calendar
 from watchtide.schemas import ANOMALY, GOLD
@@ -19,9 +20,12 @@ from watchtide.streaming.replay import Replay
 
 
 def _score_day_by_day(spark: SparkSession, data_dir: str, start: Callable) -> Table:
+    """Feeds the days to a running stream, which is stopped once and resumed for the last."""
     lake = Lakehouse.scratch(spark)
     replay = Replay(Extract(spark, data_dir).read("gold_metrics"), calendar.daily_delivery())
-    replay.run_with_restarts(lambda gold: start(gold, lake.anomalies, lake.checkpoint("scores")))
+    for days in filter(None, (replay.deliveries[:-1], replay.deliveries[-1:])):
+        stream = start(replay.inbox, lake.anomalies, lake.checkpoint("scores"), every=Replay.POLLING)
+        replay.deliver_to_running(stream, *days)
     return lake.anomalies
 
 
@@ -133,8 +137,13 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.backtest_thresholds(read("gold_metrics"), read("incident_labels"))
 
 
+def anomaly_injection_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Makes every 25th event slow, and reports what each series' detection catches and misses."""
+    return injection_drill(Extract(spark, data_dir).read("silver_events"))
+
+
 def detector_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and delay of six detectors, side by side, against labelled incidents."""
+    """Precision of six detectors over one period, and their recall and delay per kind of incident."""
     read = Extract(spark, data_dir).read
     flags = comparison.flags_by_detector(read("gold_metrics"), calendar.CUSUM_BASELINE_END)
-    return comparison.scorecard(flags, read("incident_labels"))
+    return comparison.scorecard(flags, read("incident_labels"), calendar.CUSUM_BASELINE_END)

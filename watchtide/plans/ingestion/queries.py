@@ -7,7 +7,7 @@ from watchtide.functions.events import FLAT_EVENT
 from watchtide.jobs import silver as silver_jobs
 from watchtide.operators.quality import first_arrivals
 from watchtide.plans import calendar
-from watchtide.schemas import BRONZE, BYTES, EVENT, QUARANTINE, TEXT, layout
+from watchtide.schemas import BRONZE, BYTES, EVENT, QUARANTINE, RECORD_ID, TEXT, layout
 from watchtide.sources.extract import Extract
 from watchtide.sources.lakehouse import Lakehouse
 from watchtide.sources.topics import EARLIEST, LATEST, FolderTopic
@@ -15,8 +15,6 @@ from watchtide.streaming.bronze import start_bronze, start_quarantine
 from watchtide.streaming.replay import Replay, RunLog, delivery_number
 from watchtide.streaming.silver import start_silver
 
-_RECORD_ID = ("partition_id", "record_offset")
-
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams every raw message into the typed bronze table."""
@@ -38,7 +36,7 @@ def bronze_restart_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         stream = start_bronze(topic, lake.bronze, lake.checkpoint("bronze"), LATEST, Replay.POLLING)
         replay.deliver_to_running(stream, while_running)
         log.note(run)
-    return log.rows("run").select(*_RECORD_ID, "run", "event_id", "event_time", "metrics.latency_ms")
+    return log.rows("run").select(*RECORD_ID, "run", "event_id", "event_time", "metrics.latency_ms")
 
 
 def _split_topic(spark: SparkSession, data_dir: str) -> Lakehouse:
@@ -52,7 +50,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets aside the messages that cannot be decoded or fail a rule, each with its reason."""
     quarantined = _split_topic(spark, data_dir).quarantine.read(QUARANTINE, missing_ok=True)
     size = F.length("record_value").alias("value_bytes")
-    return quarantined.select(*_RECORD_ID, "broker_time", "reason", "event_id", size)
+    return quarantined.select(*RECORD_ID, "broker_time", "reason", "event_id", size)
 
 
 def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +59,7 @@ def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = lake.table("accepted").read(BRONZE, missing_ok=True)
     lake.silver.replace(first_arrivals(accepted).select(BRONZE.names))
     return silver_jobs.reprocess_quarantine(lake.quarantine, lake.silver).select(
-        "event_id", "event_time", "product.feature", "geo.region", "metrics.latency_ms", *_RECORD_ID
+        "event_id", "event_time", "product.feature", "geo.region", "metrics.latency_ms", *RECORD_ID
     )
 
 
@@ -97,7 +95,7 @@ def silver_rebuild_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds silver in one batch from the retained messages; the first arrival of an id wins."""
     silver = Lakehouse.scratch(spark).silver
     silver_jobs.rebuild_silver(Extract(spark, data_dir).topic(), silver)
-    return silver.read(silver_jobs.REBUILT_SILVER).select(*FLAT_EVENT, *_RECORD_ID, "copies")
+    return silver.read(silver_jobs.REBUILT_SILVER).select(*FLAT_EVENT, *RECORD_ID, "copies")
 
 
 def silver_compaction_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

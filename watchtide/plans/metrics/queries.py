@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtide.functions.time import HOUR, floor_to, instant
+from watchtide.functions.time import HOUR, MINUTE, floor_to, instant
 from watchtide.jobs.backfill import backfill, read_range, serve_requests
+from watchtide.jobs.chain import run_streams
 from watchtide.jobs.gold import repair_gold
 from watchtide.jobs.hourly import MERGED_HOURLY, merge_hours, rebuild_hourly
+from watchtide.jobs.repair import recovered_events, repair_chain
 from watchtide.operators import metrics, sketches
 from watchtide.operators.backfill import fruitless_requests
+from watchtide.operators.primitives.joins import join_null_safe
 from watchtide.plans import calendar
 from watchtide.schemas import ALERT, EVENT, GOLD, HOURLY, SERIES, WINDOW_KEY
 from watchtide.sources.extract import Extract
 from watchtide.sources.lakehouse import Lakehouse
 from watchtide.sources.scratch import materialize
+from watchtide.sources.topics import FolderTopic
 from watchtide.streaming.gold import ERROR_RATE, GOLD_INPUT, start_error_rates, start_gold
-from watchtide.streaming.replay import Replay, RunLog
+from watchtide.streaming.replay import Replay, RunLog, delivery_number
 from watchtide.streaming.status import LIVE_STATUS, STATUS_INPUT, start_live_status
 
 
@@ -51,6 +55,19 @@ def gold_late_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_gold(events.where(late), silver, gold)
 
 
+def live_tables_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams two deliveries to gold, and after each repairs those very tables with lost events."""
+    lake, records = Lakehouse.scratch(spark), Extract(spark, data_dir).read("topic_records")
+    replay = Replay(records, delivery_number(F.col("broker_time"), calendar.DELIVERY_CUTOFFS[-1:]))
+    for number in (1, 2):
+        replay.deliver(number)
+        run_streams(FolderTopic(replay.inbox), lake, up_to="gold")
+        repair_chain(lake)
+    recovered = metrics.in_windows(recovered_events(lake), MINUTE).groupBy(*WINDOW_KEY).count()
+    windows = join_null_safe(lake.gold.read(GOLD), recovered, WINDOW_KEY, "left")
+    return windows.select(*GOLD.names, F.zeroifnull("count").alias("recovered_events")).drop("window_end")
+
+
 def sliding_error_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams each feature's five-minute error rate and slow requests, refreshed every minute."""
     lake = Lakehouse.scratch(spark)
