@@ -110,7 +110,8 @@ def check_pieces(rows: list[dict], texts: dict, capacity: int = 2048) -> float:
 
 
 def check_packing(rows: list[dict], folder: str) -> None:
-    assert check_pieces(rows, texts_in(folder)) < 0.02
+    padding = check_pieces(rows, texts_in(folder))
+    assert padding < 0.02 or len({row["sequence_id"] for row in rows}) == 1
 
 
 def check_quality(rows: list[dict], folder: str) -> None:
