@@ -5,6 +5,7 @@ index, which Spark commits, makes a bundle part of the archive, so a lost or rep
 worst a file that nothing reads.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -51,10 +52,15 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
 
 
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop and PyArrow have different names for the scheme of S3."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _store(pages: Iterator[dict], folder: str, date: str, layout: Layout) -> Iterator[tuple]:
     """Writes the pages into as many bundles as they need, and yields their index entries."""
     for first in pages:
-        files, path = FileSystem.from_uri(folder)
+        files, path = _open_folder(folder)
         name = f"{uuid.uuid4().hex}.warc.zst"
         with files.open_output_stream(f"{path}/{name}", compression=None) as file:
             writer = SeekableWriter(file, layout.frame_bytes)
@@ -68,7 +74,7 @@ def _store(pages: Iterator[dict], folder: str, date: str, layout: Layout) -> Ite
 
 def _fetch(entries: Iterable[dict], folder: str) -> Iterator[records.Record]:
     for name, inside in groupby(entries, itemgetter("bundle")):
-        files, path = FileSystem.from_uri(folder)
+        files, path = _open_folder(folder)
         with files.open_input_file(f"{path}/{name}") as file:
             reader = SeekableReader(file)
             for entry in inside:

@@ -1,7 +1,5 @@
 """The input rules and the column expressions that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +44,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once even where ``body`` reads it per array element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def total(values: Column) -> Column:
     """The sum of an array of integers."""
     return F.aggregate(values, F.lit(0).cast("long"), lambda subtotal, value: subtotal + value)

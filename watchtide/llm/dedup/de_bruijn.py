@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchtide.functions import given
 from watchtide.llm import arrays, corpus
 from watchtide.llm.dedup import repeats
 from watchtide.llm.text import Texts, Words, window_hashes
@@ -82,7 +83,7 @@ def _spell(paths: DataFrame, texts: DataFrame) -> DataFrame:
         return walk.withField("digest", F.unhex(F.sha2(F.array_join(passage, " "), 256)))
 
     walks = paths.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("walks"))
-    digests = corpus.let(
+    digests = given(
         corpus.words(F.col("text")), lambda words: F.transform("walks", lambda walk: spelled(words, walk))
     )
     return texts.join(walks, "doc_id").select("doc_id", F.inline(digests))

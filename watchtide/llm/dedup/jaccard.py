@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchtide.functions import given
 from watchtide.llm import arrays
-from watchtide.llm.corpus import document_texts, let
+from watchtide.llm.corpus import document_texts
 from watchtide.llm.dedup import shingles
 from watchtide.llm.dedup.shingles import Sets
 from watchtide.operators.primitives.components import connected_components
@@ -56,7 +57,7 @@ def _typical_token(shared: Column) -> Column:
     def lowest_near(median: Column) -> Column:
         return F.array_min(F.filter(shared, lambda use: use["count"].between(median / 4, median * 4)))
 
-    return let(F.sort_array(shared["count"])[F.shiftright(F.size(shared), 1)], lowest_near)["token"]
+    return given(F.sort_array(shared["count"])[F.shiftright(F.size(shared), 1)], lowest_near)["token"]
 
 
 def _linkable(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:

@@ -18,6 +18,7 @@ from watchtide.llm.extraction.blocks import CONTENT_PARTS, Block, BlockParser
 from watchtide.llm.extraction.features import block_vectors
 from watchtide.llm.extraction.layouts import Layouts
 from watchtide.llm.extraction.network import Example, Weights
+from watchtide.sources.scratch import materialize
 
 _EXAMPLES = "page_id long, vectors binary, labels binary, prose string"
 _PROSE_CHARS = 1000
@@ -25,7 +26,9 @@ _PROSE_CHARS = 1000
 
 def _clean(pages: DataFrame) -> DataFrame:
     return corpus.one_row_per_id(pages, "page_id", "html").select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), corpus.or_empty("html").alias("html")
+        F.col("page_id").cast("long"),
+        F.col("url").cast("string"),
+        F.make_valid_utf8(corpus.or_empty("html")).alias("html"),
     )
 
 
@@ -46,8 +49,8 @@ def _sampled_examples(pages: DataFrame, sample_pages: int, sample_blocks: int) -
                 columns = [[page["page_id"]], [block_vectors([blocks]).tobytes()], [labels.tobytes()], [prose]]
                 yield pa.record_batch(columns, names=["page_id", "vectors", "labels", "prose"])
 
-    drawn = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").take(sample_pages)
-    sample = pages.where(F.col("page_id").isin([row.page_id for row in drawn]))
+    drawn = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages)
+    sample = pages.join(materialize(drawn), "page_id")
     examples, words = [], []
     for row in sorted(sample.mapInArrow(label, _EXAMPLES).collect()):
         labels = np.frombuffer(row.labels, np.float32)

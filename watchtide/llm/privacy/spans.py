@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtide.llm.corpus import let
+from watchtide.functions import given
 
 CONTEXT_CHARS = 40
 
@@ -32,9 +32,9 @@ def matches(text: Column, pattern: str) -> Column:
         )
 
     def if_any(values: Column) -> Column:
-        return F.when(F.size(values) > 0, let(F.split(text, pattern), lambda gaps: describe(values, gaps)))
+        return F.when(F.size(values) > 0, given(F.split(text, pattern), lambda gaps: describe(values, gaps)))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
+    return given(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
 def locate(texts: DataFrame, found: Mapping[str, Column]) -> DataFrame:
@@ -91,6 +91,6 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
 
         return F.concat(F.array_join(F.transform("cuts", up_to), ""), between(F.col("rest"), F.size(chars)))
 
-    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(let(F.split("row.text", ""), rewrite))
+    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(given(F.split("row.text", ""), rewrite))
     edited = docs.select("doc_id", F.struct("*").alias("row")).join(edits, "doc_id", "left")
     return edited.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchtide.functions import given
 from watchtide.llm import corpus
-from watchtide.llm.corpus import let, total
+from watchtide.llm.corpus import total
 from watchtide.sources.scratch import Workspace, materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -44,17 +45,17 @@ def _repeated_words(words: Column, width: int) -> Column:
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), twins), covered))
+        return F.when(all_differ, 0).otherwise(given(given(F.sort_array(placed), twins), covered))
 
     starts = F.sequence(F.lit(1), F.size(words) - width + 1)
     windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0).cast("long")
+    return F.when(F.size(words) > width, given(windows, count)).otherwise(0).cast("long")
 
 
 def text_statistics(text: Column, repeat_window: int) -> Column:
     """A struct of ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(corpus.WORD))
-    repeated_lines = let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
+    repeated_lines = given(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
     def measure(words: Column) -> Column:
         figures = {
@@ -66,7 +67,7 @@ def text_statistics(text: Column, repeat_window: int) -> Column:
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in figures.items()))
 
-    return let(corpus.words(text), measure)
+    return given(corpus.words(text), measure)
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
         normal = F.regexp_replace(F.lower(F.array_join(words, " ")), "[0-9]+", "0")
         return F.struct(F.xxhash64(normal).alias("line_hash"), F.size(words).alias("words"))
 
-    lines = F.transform(F.split("text", "\n"), lambda line: let(corpus.words(line), describe))
+    lines = F.transform(F.split("text", "\n"), lambda line: given(corpus.words(line), describe))
     return (
         texts.select("doc_id", "host", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
         .select("doc_id", "host", "text_hash", F.posexplode_outer("lines").alias("number", "line"))
@@ -111,7 +112,7 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(left, lambda number: lines[number]), "\n")
 
-    return F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), rest))
+    return F.when(numbers.isNull(), text).otherwise(given(F.split(text, "\n"), rest))
 
 
 def assess_quality(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
