@@ -74,6 +74,12 @@ def test_repeated_bytes_with_and_without_salted_buckets(spark, min_bytes, bucket
     assert by_id(cleaned, "n_bytes", "spans", "kept") == brute_force.repeated_bytes(texts, min_bytes)
 
 
+def test_a_very_long_periodic_text_makes_no_large_bucket(spark):
+    docs = table(spark, {1: "ab" * 25, 2: "ab" * 1_000_000 + "end", 3: "-" * 1_000_000})
+    expected = {1: ([], b"ab" * 25), 2: ([(0, 2_000_000)], b"end"), 3: ([], b"-" * 1_000_000)}
+    assert by_id(remove_repeated_bytes(docs), "spans", "kept") == expected
+
+
 @pytest.mark.parametrize("min_words", [50, 4])
 def test_repeated_passages(spark, min_words):
     texts = tangled_texts()

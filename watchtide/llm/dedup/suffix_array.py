@@ -2,8 +2,8 @@
 
 Suffixes are bucketed by the minimizer of their first bytes, so equal ones meet and neighbours
 travel together as one short excerpt. Spark shuffles the buckets, tasks sort them deep-shallow, and
-repeats are then adjacent. A crowded bucket is salted: each part is sorted alone, and the distinct
-strings of all parts meet in a second sort, bucketed by their whole content.
+repeats are then adjacent. A crowded bucket is salted: each part is sorted alone and hands on only
+the first holder of each string, and an aggregate over those settles which is first of all.
 """
 
 from collections.abc import Iterator
@@ -23,6 +23,7 @@ from watchtide.sources.scratch import Workspace
 
 _EXCERPTS = "bucket long, doc_id long, start long, excerpt binary"
 _FINDINGS = "doc_id long, start long, end long, excerpt binary"
+_EXCERPTS_AT_ONCE = 20_000
 
 
 def _stretches(texts: Texts, width: int) -> repeats.Stretches:
@@ -45,14 +46,12 @@ def _cut_excerpts(batches: arrays.Batches, width: int, bucket_size: int) -> Iter
         parts = (arrays.list_field(batch["repeated"], "count") + bucket_size - 1) // bucket_size
         salts = mix(mix(doc_ids.view(np.uint64)) + starts.view(np.uint64)) % parts.view(np.uint64)
         salted = ~((found.keys.view(np.uint64) + mix(salts)) >> 1).view(np.int64)
-        yield pa.record_batch(
-            {
-                "bucket": np.where(parts > 1, salted, found.keys),
-                "doc_id": doc_ids,
-                "start": starts,
-                "excerpt": _excerpts(texts, found.firsts, found.windows + width - 1),
-            }
-        )
+        buckets = np.where(parts > 1, salted, found.keys)
+        for first in range(0, len(buckets), _EXCERPTS_AT_ONCE):
+            some = slice(first, first + _EXCERPTS_AT_ONCE)
+            excerpts = _excerpts(texts, found.firsts[some], found.windows[some] + width - 1)
+            columns = [buckets[some], doc_ids[some], starts[some], excerpts]
+            yield pa.record_batch(columns, names=["bucket", "doc_id", "start", "excerpt"])
 
 
 def _search_buckets(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
@@ -76,9 +75,11 @@ def _search_buckets(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatc
     starts, ends = arrays.merge_intervals(suffixes[repeated], suffixes[repeated] + width)
     yield findings(starts, ends, pa.nulls(len(starts), pa.binary()))
 
+    # Each string gets a range of positions of its own, so that only its own occurrences merge.
     undecided = np.flatnonzero(~repeated & (buckets[row_of[suffixes]] < 0))
-    starts = suffixes[undecided]
-    yield findings(starts, starts + width, _excerpts(texts, starts, np.full(len(starts), width)))
+    starts = strings[undecided] * len(texts.data) + suffixes[undecided]
+    starts, ends = np.mod(arrays.merge_intervals(starts, starts + width), len(texts.data))
+    yield findings(starts, ends, _excerpts(texts, starts, np.full(len(starts), width)))
 
 
 def _search(excerpts: DataFrame, width: int) -> DataFrame:
@@ -115,10 +116,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, bucket_size: int
         suspects = repeats.repeated_stretches(originals, partial(_stretches, width=min_bytes), work)
         cut = partial(_cut_excerpts, width=min_bytes, bucket_size=bucket_size)
         found = work.keep(_search(texts.join(suspects, "doc_id").mapInArrow(cut, _EXCERPTS), min_bytes))
-        undecided = found.where("excerpt IS NOT NULL").select(
-            F.shiftrightunsigned(F.xxhash64("excerpt"), 1).alias("bucket"), "doc_id", "start", "excerpt"
-        )
-        spans = found.where("excerpt IS NULL").union(_search(undecided, min_bytes)).drop("excerpt")
+        undecided = found.where("excerpt IS NOT NULL").withColumnRenamed("excerpt", "digest")
+        spans = found.where("excerpt IS NULL").drop("excerpt").unionByName(repeats.later_holders(undecided, work))
         marked = repeats.with_spans(texts, spans, copies)
     schema = f"doc_id long, n_bytes long, spans {repeats.SPANS}, kept binary"
     cleaned = marked.mapInArrow(partial(_remove, width=min_bytes), schema)
