@@ -89,7 +89,7 @@ def test_the_network_learns_labels_that_only_context_from_both_sides_gives():
     assert np.mean((scores > 0) == labels) > 0.99
 
 
-@pytest.mark.parametrize(("layouts", "least"), [(NAMED_LAYOUTS, 0.98), (UNNAMED_LAYOUTS, 0.9)], ids=["named", "unnamed"])
+@pytest.mark.parametrize(("layouts", "least"), [(NAMED_LAYOUTS, 0.98), (UNNAMED_LAYOUTS, 0.9)])
 def test_pages_of_unseen_layouts_come_out_exactly(weights, layouts, least):
     pages, expected = zip(*(filled(layout, seed) for layout in layouts for seed in range(1, 31)))
     texts = main_texts(weights, list(map(BlockParser().blocks, pages)))
@@ -99,6 +99,7 @@ def test_pages_of_unseen_layouts_come_out_exactly(weights, layouts, least):
 def test_odd_pages_have_a_defined_text(spark, weights):
     html, text = filled(NAMED_LAYOUTS[0], 1)
     pages = {0: html, 1: None, 2: "", 3: "<nav><a>Home</a></nav>", 4: "<article><p>\U0001f6d2 ok</article>"}
-    extracted = extract_main_text(awkward(table(spark, pages, "page_id", "html", url={0: "u"}), "page_id", "html"), weights)
+    rows = table(spark, pages, "page_id", "html", url={0: "u"})
+    extracted = extract_main_text(awkward(rows, "page_id", "html"), weights)
     expected = {0: ("u", text, len(text)), 4: (None, "\U0001f6d2 ok", 4)} | dict.fromkeys((1, 2, 3), (None, "", 0))
     assert by_id(extracted, "url", "text", "n_chars") == expected

@@ -106,7 +106,7 @@ def _places(pieces: DataFrame, packing: Packing) -> DataFrame:
     per_number = (packing.classes + 1) * lanes
 
     queue = Window.partitionBy("lane", "size_class").orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start")
-    everyone = queue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    queued = F.count("*").over(queue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     size_class, number = F.col("size_class"), F.col("number")
     ranked = (
         pieces.select("doc_id", "start", "length")
@@ -114,7 +114,7 @@ def _places(pieces: DataFrame, packing: Packing) -> DataFrame:
         .withColumn("size_class", F.floor(packing.capacity / F.col("length")))
         .repartition("lane")
         .withColumn("number", F.floor((F.row_number().over(queue) - 1) / size_class))
-        .withColumn("full", (size_class <= packing.classes) & ((number + 1) * size_class <= F.count("*").over(everyone)))
+        .withColumn("full", (size_class <= packing.classes) & ((number + 1) * size_class <= queued))
     )
     in_sequence = Window.partitionBy("lane", "size_class", "number").orderBy("doc_id", "start")
     classed = ranked.where("full").select(
