@@ -61,6 +61,7 @@ def test_every_other_job_writes_its_table(run, lake, topic, tmp_path):
         "quarantine @topic @accepted @held @checkpoints/a": "held",
         "reprocess @held @silver": "silver",
         "compact @silver @compacted": "compacted",
+        "compact-gold @lake/gold @tidy": "tidy",
         "republish @silver @outbox": "outbox",
         "rebuild-gold @compacted @gold": "gold",
         "repair-gold @compacted @repaired --since 2025-01-20T00:30:00": "repaired",

@@ -50,6 +50,7 @@ def test_one_scan_and_no_needless_shuffle(spark, extract_dir, plan_of, name, shu
     [
         ("cusum_latency_shifts", "gold_metrics", 1, 1),
         ("latency_conversion_impact", "silver_events", 1, 3),
+        ("conversion_funnel", "silver_events", 1, 2),
         ("failure_domain_groups", "gold_metrics", 0, 2),
     ],
 )

@@ -320,6 +320,13 @@ def _compact(call: Call) -> None:
     silver.compact_silver(*call.tables("silver", "compacted")).orderBy(F.desc("event_date")).show()
 
 
+@command("compact-gold gold compacted")
+def _compact_gold(call: Call) -> None:
+    """Rewrite the gold table, as corrected, into few files per date."""
+    source, target = call.tables("gold", "compacted")
+    target.replace(source.read(GOLD), dated_by="window_start")
+
+
 @command("reprocess quarantine silver")
 def _reprocess(call: Call) -> None:
     """Move repairable messages from the quarantine into silver."""

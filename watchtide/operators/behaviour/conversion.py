@@ -54,7 +54,7 @@ def funnel(events: DataFrame) -> DataFrame:
         F.col("event_type").isin("page_view", "checkout", "payment")
     )
     entry = of_first_event(F.struct("event_time", "region", "os"), among=is_type("page_view"))
-    sessions = (
+    sessions = materialize(
         steps.groupBy("session_id")
         .agg(
             entry.alias("entry"),
