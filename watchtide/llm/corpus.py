@@ -29,6 +29,15 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", text: str = "text") ->
     return packed.join(repeated, key, "anti").select("row.*").union(chosen.select("row.*"))
 
 
+def attach(wide: DataFrame, findings: DataFrame, *keys: str) -> DataFrame:
+    """A left join of narrow ``findings``, at most one per key, to rows that carry whole texts.
+
+    Findings grow with the corpus, so they are never broadcast. Each task hashes its share of them,
+    and the texts stream past without being sorted or spilled.
+    """
+    return wide.join(findings.hint("shuffle_hash"), list(keys), "left")
+
+
 def or_empty(name: str) -> Column:
     """The text column ``name``, with null as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

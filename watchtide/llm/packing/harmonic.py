@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtide.llm import arrays
-from watchtide.llm.corpus import document_texts
+from watchtide.llm.corpus import attach, document_texts
 from watchtide.llm.packing.tokens import Encoder, read_tokenizer
 from watchtide.sources.scratch import materialize
 
@@ -141,4 +141,4 @@ def assign_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFra
     depend on how the input is partitioned.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
-    return pieces.join(_places(pieces, packing), ["doc_id", "start"])
+    return attach(pieces, _places(pieces, packing), "doc_id", "start")

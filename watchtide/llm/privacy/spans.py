@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtide.functions import given
+from watchtide.llm.corpus import attach
 
 CONTEXT_CHARS = 40
 
@@ -92,5 +93,5 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
         return F.concat(F.array_join(F.transform("cuts", up_to), ""), between(F.col("rest"), F.size(chars)))
 
     text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(given(F.split("row.text", ""), rewrite))
-    edited = docs.select("doc_id", F.struct("*").alias("row")).join(edits, "doc_id", "left")
+    edited = attach(docs.select("doc_id", F.struct("*").alias("row")), edits, "doc_id")
     return edited.select(F.col("row").withField("text", text).alias("row")).select("row.*")

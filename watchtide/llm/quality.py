@@ -141,7 +141,7 @@ def assess_quality(docs: DataFrame, host: str = "source", rules: QualityRules =
     left = n_words - removed
     depleted = (left < rules.min_words) | (100 * left < rules.min_left_percent * n_words)
     cleaned = _without_lines(F.col("text"), F.col("numbers"))
-    return measured.join(_boilerplate(texts, rules), "doc_id", "left").select(
+    return corpus.attach(measured, _boilerplate(texts, rules), "doc_id").select(
         "doc_id",
         *measured.columns[len(texts.columns) :],
         failed.alias("base_failed"),
