@@ -30,7 +30,7 @@ _WIDE_SEPARATOR = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _WORD_BYTES = np.array([re.match(rb"[0-9a-z\x80-\xff]", bytes([value])) is not None for value in range(256)])
 # Fingerprints are made of word pairs. Common single words would draw all of them together.
 _FEATURE_WORDS = 2
-_WINDOWS_AT_ONCE = 1 << 13
+_WINDOWS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,8 @@ their four blocks.
 from collections.abc import Collection, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from watchtide.llm import arrays
 
@@ -22,22 +24,24 @@ def sliding_fingerprints(features: np.ndarray, widths: Collection[int]) -> Itera
     A bit is set where at least half of the features have it. All 64 counters of a window advance
     together, as bit planes in two's complement that hold the ones seen less half the width.
     """
-    longest = min(max(widths), len(features))
-    planes = [np.zeros_like(features) for _ in range(longest.bit_length() + 1)]
-    for width in range(1, longest + 1):
-        planes = [plane[: len(features) - width + 1] for plane in planes]
+    sign, planes = np.zeros_like(features), []
+    for width in range(1, min(max(widths), len(features)) + 1):
+        if width.bit_length() > len(planes) + 1:
+            planes.append(sign.copy())
+        sign, *planes = (plane[: len(features) - width + 1] for plane in (sign, *planes))
         if width % 2:
-            borrow = ~features[width - 1 :]
+            carry = ~features[width - 1 :]
             for plane in planes:
-                plane ^= borrow
-                borrow &= plane
+                plane ^= carry
+                carry &= plane
         else:
             carry = features[width - 1 :]
             for plane in planes:
                 carry, flipped = carry & plane, carry
                 plane ^= flipped
+        sign ^= carry
         if width in widths:
-            yield width, ~planes[-1]
+            yield width, ~sign
 
 
 def fingerprint(features: np.ndarray) -> np.uint64:
@@ -58,16 +62,18 @@ class HammingIndex:
         self._postings = (np.argsort(keys) // (_BLOCKS * len(flips))).astype(np.int32)
         self._offsets = arrays.offsets_of(counts).astype(np.int32)
         # Per value, a bit for each block that lists it: small enough to stay in the processor's cache.
-        self._listed = np.packbits(counts.reshape(_BLOCKS, -1) > 0, axis=0, bitorder="little")[0]
+        self._listed = pa.array(np.packbits(counts.reshape(_BLOCKS, -1) > 0, axis=0, bitorder="little")[0])
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a query and a fingerprint within the radius, by their numbers; some repeat."""
         values = queries.view(np.uint16)
-        listed = self._listed.take(values).view(np.uint32) & _OWN_BLOCKS
-        hits = np.flatnonzero(listed.view(np.uint8) != 0)
+        listed = pc.take(self._listed, values, boundscheck=False).to_numpy().view(np.uint32) & _OWN_BLOCKS
+        hopeful = np.flatnonzero(listed != 0)
+        values, hits = queries[hopeful].view(np.uint16), np.flatnonzero(listed[hopeful].view(np.uint8) != 0)
         keys = (hits & (_BLOCKS - 1)) * _BLOCK_VALUES + values[hits]
         starts = self._offsets[keys]
         counts = self._offsets[keys + 1] - starts
-        askers, found = np.repeat(hits // _BLOCKS, counts), self._postings[arrays.ranges(starts, counts)]
+        askers = np.repeat(hopeful[hits // _BLOCKS], counts)
+        found = self._postings[arrays.ranges(starts, counts)]
         near = np.flatnonzero(np.bitwise_count(queries[askers] ^ self._fingerprints[found]) <= self._radius)
         return askers[near], found[near]
