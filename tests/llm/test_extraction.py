@@ -52,9 +52,10 @@ def filled(layout: str, seed: int) -> tuple[str, str]:
         ("<UL><LI>a<li><i>b</ul></span></p>1 < 2", ["a", "b", "1 < 2"]),
         ('<p title="x>y">a<span style="display: none">b</span><svg><text>c</text></svg>d', ["ad"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"]),
         ("<![x[ <p> <a <!-", []),
     ],
-    ids=["references", "unseen", "unclosed", "hidden", "deep", "broken"],
+    ids=["references", "unseen", "unclosed", "hidden", "deep", "overlong", "broken"],
 )
 def test_blocks_are_the_visible_text_of_leaves(html, blocks):
     assert [block.text for block in BlockParser().blocks(html)] == blocks

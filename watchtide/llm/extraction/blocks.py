@@ -42,6 +42,8 @@ _PART_OF_WORD = {word: part for part, words in PARTS.items() for word in words.s
 # Class names such as "has-sidebar" say what an element holds, not what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:\S*?[-_])??(?:has|no|with|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 # A path has a bit for each tag and each part among the ancestors, and hashed bits for other names.
 _TAG_BITS = {tag: 1 << bit for bit, tag in enumerate(BLOCK_TAGS)}
@@ -92,7 +94,7 @@ class BlockParser(HTMLParser):
         if len(self._markers) > 10_000:
             self._markers.clear()
         # The line break flushes the last text. A tag or comment that never ends is dropped, as browsers do.
-        self.feed(html + "\n")
+        self.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html) + "\n")
         self._end_block()
         return self._blocks
 
