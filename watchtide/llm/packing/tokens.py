@@ -5,12 +5,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from watchtide.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_BYTES = 1 << 26
+_CUT_MARKS = " \n.,"
+_REMEMBERED_BYTES = 100_000_000
 # What remembering a word costs beside its bytes and ids.
 _ENTRY_BYTES = 150
 
@@ -21,22 +23,28 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 def _never_joins_words(tokenizer: Tokenizer) -> bool:
-    """Whether no token can reach from a visible character over a space after it."""
+    """Whether no token can reach over one of the :func:`_word_starts`."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip or set(token.content) & set(_CUT_MARKS) for token in added)
     )
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The spaces after a character that is surely visible: printable ASCII, or U+00C0 to U+07FF."""
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+    """Where byte-level splitting always cuts.
+
+    That is at a blank after a surely visible character, of printable ASCII or U+00C0 to U+07FF, and
+    at a full stop or comma after a lower-case ASCII letter.
+    """
+    here, last, lead = data[2:], data[1:-1], data[:-2]
+    visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    space, line_end, stop, comma = (here == ord(mark) for mark in _CUT_MARKS)
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    return np.flatnonzero((visible & (space | line_end)) | (after_letter & (stop | comma))) + 2
 
 
 class Encoder:
@@ -50,20 +58,22 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: np.ndarray) -> pa.BinaryArray:
         texts = [word.decode(errors="replace") for word in words]
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE)
         sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)) * ID_TYPE.itemsize
-        self._known.update(zip(words, arrays.as_binary(ids, sizes).to_numpy(zero_copy_only=False)))
+        learned = arrays.as_binary(ids, sizes)
+        self._known.update(zip(words, learned.to_numpy(zero_copy_only=False)))
         self._known_bytes += ids.nbytes + sum(map(len, words)) + _ENTRY_BYTES * len(words)
+        return learned
 
     def _ids_of(self, words: np.ndarray) -> pa.BinaryArray:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        if new := [word for word in words if word not in self._known]:
-            self._learn(new)
-        return pa.array(list(map(self._known.get, words)), pa.binary())
+        known = pa.array(list(map(self._known.get, words)), pa.binary())
+        is_new = known.is_null()
+        return pc.replace_with_mask(known, is_new, self._learn(words[is_new.to_numpy(zero_copy_only=False)]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and how many each has."""
