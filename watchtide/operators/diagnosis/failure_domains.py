@@ -21,8 +21,12 @@ _TILE_SIZE = 1000
 def _patterns(series: DataFrame) -> DataFrame:
     """Each distinct set of minutes, with a number, its count of ``members`` and the first one."""
     return (
-        series.groupBy("minutes")
-        .agg(F.count("*").alias("members"), F.min(F.struct("region", "feature")).alias("first"))
+        series.groupBy("digest")
+        .agg(
+            F.any_value("minutes").alias("minutes"),
+            F.count("*").alias("members"),
+            F.min(F.struct("region", "feature")).alias("first"),
+        )
         .sortWithinPartitions("first")
         .withColumn("pattern", F.monotonically_increasing_id())
     )
@@ -112,6 +116,7 @@ def failure_domains(minutes: DataFrame, min_shared: int = 2, min_percent: int =
         .where("is_anomaly")
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.unix_seconds("window_start"))).alias("minutes"))
+        .withColumn("digest", F.sha2(F.to_json("minutes"), 256))
     )
     patterns = materialize(_patterns(series.where(F.array_size("minutes") >= min_shared)))
     links = _links(patterns, min_shared, min_percent)
@@ -125,7 +130,7 @@ def failure_domains(minutes: DataFrame, min_shared: int = 2, min_percent: int =
     placed = patterns.join(roots, "pattern", "left").withColumn("root", F.coalesce("root", "pattern"))
     groups = placed.groupBy("root").agg(F.sum("members").alias("size"), F.min("first").alias("name"))
     by_pattern = placed.join(neighbours, "pattern", "left").join(groups, "root")
-    return series.join(by_pattern, "minutes", "left").select(
+    return series.join(by_pattern.drop("minutes"), "digest", "left").select(
         *SERIES,
         F.array_size("minutes").cast("long").alias("anomalous_minutes"),
         (F.coalesce("members", F.lit(1)) - 1 + F.coalesce("others", F.lit(0))).alias("links"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchtide.functions.time import DAY, step_number
 from watchtide.sources.scratch import materialize
 
 
@@ -26,11 +27,13 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
 def repeat_for_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Repeats every row for each period, for reports that must also show periods without data.
 
-    ``periods`` has at most one row per hour of history, so the calendar bounds its size however
-    many events there are.
+    ``periods`` has at most one ``window_start`` per hour of history. Rows are dealt to its months and
+    joined there, so no list of all periods has to reach every task.
     """
-    calendar = overall(periods, F.collect_list(F.struct(*periods.columns)))
-    return rows.withColumn("calendar", calendar).select(*rows.columns, F.inline("calendar"))
+    month = step_number("window_start", 30 * DAY)
+    span = overall(periods, F.struct(F.min(month).alias("first"), F.max(month).alias("last")))
+    dealt = rows.withColumn("span", span).withColumn("month", F.explode(F.sequence("span.first", "span.last")))
+    return dealt.join(periods.withColumn("month", month), "month").drop("span", "month")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
