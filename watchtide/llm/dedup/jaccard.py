@@ -60,17 +60,31 @@ def _typical_token(shared: Column) -> Column:
     return given(F.sort_array(shared["count"])[F.shiftright(F.size(shared), 1)], lowest_near)["token"]
 
 
-def _linkable(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+def _equal_sets(profiles: DataFrame, work: Workspace) -> DataFrame:
+    """Per document, ``n_shingles``, the first that has the same set as ``set_id``, and how many ``copies`` do."""
+    holders = profiles.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
+    shared = work.keep(holders.where("holders > 1"))
+    has_twin = F.col("first").isNotNull() & (F.col("n_shingles") > 0)
+    return profiles.join(shared, "digest", "left").select(
+        "doc_id",
+        "n_shingles",
+        F.when(has_twin, F.col("first")).otherwise(F.col("doc_id")).alias("set_id"),
+        F.when(has_twin, F.col("holders")).otherwise(1).alias("copies"),
+    )
+
+
+def _linkable(profiles: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """The sets whose prefix shares enough with others to have a link, each with its ``family``."""
-    tokens = sets.select("set_id", F.explode("prefix").alias("token"))
+    firsts = profiles.join(work.keep(sets.where("doc_id != set_id").select("doc_id")), "doc_id", "anti")
+    tokens = firsts.select("doc_id", F.explode("prefix").alias("token"))
     counts = work.keep(tokens.groupBy("token").count().where("count > 1"))
     uses = F.collect_list(F.struct("token", "count")).alias("shared")
     smallest_partner = F.floor(F.col("n_shingles") * percent / 100)
     return (
         tokens.join(counts, "token")
-        .groupBy("set_id")
+        .groupBy("doc_id")
         .agg(uses)
-        .join(sets, "set_id")
+        .join(sets, "doc_id")
         .where(F.size("shared") > F.floor(smallest_partner / _TOKENS_PER_WITNESS))
         .select("set_id", "copies", "n_shingles", _typical_token(F.col("shared")).alias("family"))
     )
@@ -191,31 +205,27 @@ def similarity_classes(
         raise ValueError("shingle_words must be positive, and percent between 1 and 100")
     texts = document_texts(docs)
     with Workspace() as work:
-        profile = partial(_profile, width=shingle_words, percent=percent)
-        profiles = work.keep(texts.mapInArrow(profile, _PROFILES))
-        alike = [F.any_value(name).alias(name) for name in ("n_shingles", "prefix")]
-        sets = work.keep(
-            profiles.where("n_shingles > 0")
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), *alike)
-        )
-        linkable = work.keep(_linkable(sets, percent, work))
+        with Workspace() as screening:
+            profile = partial(_profile, width=shingle_words, percent=percent)
+            profiles = screening.keep(texts.mapInArrow(profile, _PROFILES))
+            sets = work.keep(_equal_sets(profiles, screening))
+            linkable = work.keep(_linkable(profiles, sets, percent, screening))
         groups = work.keep(_form_groups(linkable, texts, shingle_words, group_tokens, work))
 
         crowds = groups.where("size(members) > 1").select("members")
         visits = _visits(groups, percent, work).join(groups, "group_id")
         within = crowds.mapInArrow(partial(_link_within, percent=percent), _LINKS)
         across = visits.mapInArrow(partial(_link_across, percent=percent), _LINKS)
-        return materialize(_classes(profiles, sets, work.keep(within.union(across))))
+        return materialize(_classes(sets, work.keep(within.union(across)), work))
 
 
-def _classes(profiles: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    roots = connected_components(links, "set_id", "reaches").withColumnRenamed("node", "set_id")
+def _classes(sets: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    edges = work.keep(links.select("set_id", "reaches").distinct())
+    roots = connected_components(edges, "set_id", "reaches").withColumnRenamed("node", "set_id")
     degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    classes = sets.select("digest", "set_id", "copies").join(roots, "set_id", "left")
-    return profiles.join(classes.join(degrees, "set_id", "left"), "digest", "left").select(
+    return sets.join(work.keep(degrees.join(roots, "set_id", "left")), "set_id", "left").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("root", "set_id", "doc_id").alias("component_id"),
-        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
+        F.coalesce("root", "set_id").alias("component_id"),
+        (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
     )
