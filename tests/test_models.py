@@ -72,7 +72,7 @@ def test_the_weights_name_what_the_labelled_incidents_have_in_common(spark, tmp_
     incidents = [window(n, started_at=at(n), ended_at=at(n + 1)) for n in range(50, 1000, 100)]
     labels = frame(spark, incidents, INCIDENT_LABEL)
     model = IncidentModel.train(frame(spark, rows, GOLD), labels, str(tmp_path))
-    importance = dict(rows_of(model.weights, "input", "importance"))
+    importance = dict(rows_of(model.weights.where("input != 'intercept'"), "input", "importance"))
     assert set(sorted(importance, key=importance.get)[-2:]) == {"latency_excess", "latency_jump"}
     assert importance["traffic_excess"] == importance["traffic_jump"] == 0
 
