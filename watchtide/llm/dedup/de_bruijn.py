@@ -114,10 +114,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     texts = corpus.document_texts(docs)
     with Workspace() as work:
         copies = repeats.exact_copies(texts, work)
-        stretches = repeats.repeated_stretches(
-            texts.join(copies, "doc_id", "anti"), lambda batch: _stretches(Words.of(batch), min_words), work
+        suspects = work.keep(
+            repeats.repeated_stretches(texts, copies, lambda some: _stretches(Words.of(some), min_words), work)
         )
-        suspects = work.keep(texts.join(stretches, "doc_id"))
         paths = compact_paths(suspects.mapInArrow(partial(_walk, k=min_words), _STEPS), min_words, work)
         verified = repeats.later_holders(work.keep(_spell(paths, suspects)), work)
         marked = repeats.with_spans(texts, verified, copies)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtide.llm import arrays
+from watchtide.llm.corpus import attach
 from watchtide.llm.text import Texts, Words, mix
 from watchtide.sources.scratch import Workspace, materialize
 
@@ -84,9 +85,12 @@ def exact_copies(texts: DataFrame, work: Workspace) -> DataFrame:
 
 
 def repeated_stretches(
-    texts: DataFrame, stretches_of: Callable[[Texts], Stretches], work: Workspace
+    texts: DataFrame, copies: DataFrame, stretches_of: Callable[[Texts], Stretches], work: Workspace
 ) -> DataFrame:
-    """Per ``doc_id``, the ``repeated`` stretches: their ``ordinal`` and their key's ``count``."""
+    """The ``texts`` that have ``repeated`` stretches, each listed as its ``ordinal`` and its key's ``count``.
+
+    The ``copies`` take no part.
+    """
 
     def list_keys(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches, size=1 << 17):
@@ -94,20 +98,21 @@ def repeated_stretches(
             keys = arrays.as_lists(found.keys, np.bincount(found.rows, minlength=len(batch)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "keys": keys})
 
-    keys = texts.mapInArrow(list_keys, "doc_id long, keys array<long>").select(
-        "doc_id", F.posexplode("keys").alias("ordinal", "key")
-    )
-    # Joined as a table of its own, since Spark splits hot keys only between two plain shuffles.
-    counts = work.keep(keys.groupBy("key").count().where("count > 1"))
     listed = F.sort_array(F.collect_list(F.struct("ordinal", "count"))).alias("repeated")
-    return work.keep(keys.join(counts, "key").groupBy("doc_id").agg(listed))
+    with Workspace() as counting:
+        keyed = texts.mapInArrow(list_keys, "doc_id long, keys array<long>").join(copies, "doc_id", "anti")
+        keys = counting.keep(keyed).select("doc_id", F.posexplode("keys").alias("ordinal", "key"))
+        # Joined as a table of its own, since Spark splits hot keys only between two plain shuffles.
+        counts = counting.keep(keys.groupBy("key").count().where("count > 1"))
+        found = work.keep(keys.join(counts.hint("shuffle_hash"), "key").groupBy("doc_id").agg(listed))
+    return attach(texts, found, "doc_id").where("repeated IS NOT NULL")
 
 
 def with_spans(texts: DataFrame, spans: DataFrame, copies: DataFrame) -> DataFrame:
     """``texts`` with the list of their ``spans``; that of a copy covers all of it."""
     whole = copies.select("doc_id", F.lit(0).alias("start"), F.lit(_TO_THE_END).alias("end"))
     listed = F.collect_list(F.struct("start", "end")).alias("spans")
-    return texts.join(materialize(spans.unionByName(whole).groupBy("doc_id").agg(listed)), "doc_id", "left")
+    return attach(texts, materialize(spans.unionByName(whole).groupBy("doc_id").agg(listed)), "doc_id")
 
 
 class Removal(NamedTuple):

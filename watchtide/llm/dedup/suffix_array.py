@@ -112,10 +112,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, bucket_size: int
     texts = document_texts(docs)
     with Workspace() as work:
         copies = repeats.exact_copies(texts, work)
-        originals = texts.join(copies, "doc_id", "anti")
-        suspects = repeats.repeated_stretches(originals, partial(_stretches, width=min_bytes), work)
+        suspects = repeats.repeated_stretches(texts, copies, partial(_stretches, width=min_bytes), work)
         cut = partial(_cut_excerpts, width=min_bytes, bucket_size=bucket_size)
-        found = work.keep(_search(texts.join(suspects, "doc_id").mapInArrow(cut, _EXCERPTS), min_bytes))
+        found = work.keep(_search(suspects.mapInArrow(cut, _EXCERPTS), min_bytes))
         undecided = found.where("excerpt IS NOT NULL").withColumnRenamed("excerpt", "digest")
         spans = found.where("excerpt IS NULL").drop("excerpt").unionByName(repeats.later_holders(undecided, work))
         marked = repeats.with_spans(texts, spans, copies)
