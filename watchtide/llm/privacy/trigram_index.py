@@ -4,37 +4,32 @@ A posting is a ``trigram``, a ``block`` of 64 consecutive ids and a ``mask`` wit
 Postings are intersected block by block, so a trigram that is in every document makes no hot key.
 """
 
-import re
 from collections.abc import Collection, Mapping
 from functools import reduce
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchtide.functions import given
 from watchtide.llm.privacy.trigram_queries import Clause, trigrams_in
 
 _BLOCK_BITS = 6
 
 
-def _one_of(strings: list[str]) -> str:
-    """A pattern for sorted strings of one length, nested so that each character is tested once."""
-    if not strings[0]:
-        return ""
-    by_head = groupby(strings, key=lambda string: string[0])
-    return f"(?:{'|'.join(re.escape(head) + _one_of([each[1:] for each in rest]) for head, rest in by_head)})"
-
-
 def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, 1 << _BLOCK_BITS).cast("int"))
 
 
 def build_index(texts: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """The postings of all trigrams, to store for any later rule, or of ``only`` some, for one scan."""
-    trigram = _one_of(sorted(only)) if only else "..."
-    found = F.regexp_extract_all(F.lower("text"), F.lit(f"(?s)(?=({trigram}))"), 1)
+
+    def trigrams_of(text: Column) -> Column:
+        if only:
+            return F.filter(F.lit(sorted(only)), lambda trigram: text.contains(trigram))
+        return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1))
+
     return (
-        texts.select("doc_id", F.explode(F.array_distinct(found)).alias("trigram"))
+        texts.select("doc_id", F.explode(given(F.lower("text"), trigrams_of)).alias("trigram"))
         .groupBy("trigram", F.shiftright("doc_id", _BLOCK_BITS).alias("block"))
         .agg(F.bit_or(_bit(F.col("doc_id"))).alias("mask"))
     )
