@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from watchtide.llm import arrays, corpus
 from watchtide.llm.archive import records
 from watchtide.llm.archive.seekable import SeekableReader, SeekableWriter
+from watchtide.operators.primitives.joins import shuffle_partitions
 from watchtide.sources.files import Location
 from watchtide.sources.scratch import Workspace
 
@@ -136,9 +137,10 @@ class Archive:
     def read(self, entries: DataFrame | None = None) -> DataFrame:
         """The verified records of some ``entries`` of the index, or of all. Only their frames are read."""
         fetch = partial(_fetch, folder=self._bundles.uri())
+        entries = self.index() if entries is None else entries
         return (
-            (self.index() if entries is None else entries)
-            .repartition("bundle", F.floor(F.col("frame") / _FRAMES_PER_READ))
+            # A small entry stands for a whole page, so the number of tasks must not follow from their bytes.
+            entries.repartition(shuffle_partitions(entries), "bundle", F.floor(F.col("frame") / _FRAMES_PER_READ))
             .sortWithinPartitions("bundle", "frame", "offset")
             .mapInArrow(lambda batches: _batches(fetch(_rows(batches)), _RECORDS), from_arrow_schema(_RECORDS))
         )
