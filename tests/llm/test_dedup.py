@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpora import awkward, by_id, edited, odd_texts, prose, table
 from watchtide.llm import arrays
+from watchtide.llm.dedup import jaccard
 from watchtide.llm.dedup.de_bruijn import compact_paths, remove_repeated_passages
 from watchtide.llm.dedup.deep_shallow import sort_suffixes
 from watchtide.llm.dedup.jaccard import similarity_classes
@@ -110,3 +111,35 @@ def test_similarity_classes_whatever_the_size_of_groups(spark, words, percent, g
     classes = similarity_classes(awkward(table(spark, texts)), words, percent, group_tokens)
     expected = brute_force.similarity_classes(texts, words, percent)
     assert by_id(classes, "n_shingles", "component_id", "n_links") == expected
+
+
+def near_copy_families() -> dict[int, str]:
+    """A tight family, one that overlaps it, a loose one around its original, and one without any."""
+    first, third, fourth = prose(20, 150), prose(21, 150), prose(22, 200)
+    second = f"{first} {prose(23, 25)}"
+    texts = {n: edited(first, n, n % 5) for n in range(120)}
+    texts |= {200 + n: edited(second, n, n % 3) for n in range(80)}
+    texts |= {400 + n: edited(third, n, 3) for n in range(100)} | {500: third}
+    return texts | {600 + n: edited(fourth, n, 2 + n % 4) for n in range(100)}
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_families_that_fill_many_groups_lose_no_link(spark, count_links):
+    texts = near_copy_families()
+    classes = similarity_classes(table(spark, texts), group_tokens=4000, count_links=count_links)
+    expected = {key: found[: 2 + count_links] for key, found in brute_force.similarity_classes(texts).items()}
+    assert by_id(classes, *classes.columns[1:]) == expected
+
+
+def test_the_groups_of_a_tight_family_do_not_visit_each_other(spark, monkeypatch):
+    plan_visits, visits = jaccard._visits, []
+
+    def counted(*arguments):
+        planned = plan_visits(*arguments)
+        visits.append(planned.count())
+        return planned
+
+    monkeypatch.setattr(jaccard, "_visits", counted)
+    docs = table(spark, {n: f"{prose(24, 150)} number{n}" for n in range(400)})
+    classes = similarity_classes(docs, group_tokens=4000)
+    assert set(by_id(classes, "component_id", "n_links").values()) == {(0, 399)} and visits == [0]

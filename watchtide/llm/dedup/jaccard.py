@@ -5,7 +5,8 @@ size, and the matrix says which group's union holds which token. A set overlaps
 it overlaps the union, so only groups where that bound reaches the threshold are opened.
 
 Equal sets are joined once, and sets that share too little with the whole corpus are not indexed.
-An opened group reports a count of links and a representative per set, never its pairs.
+An opened group reports a count of links and a representative per set, never its pairs. In a family
+that fills several groups, the sets in the circle of its hub are not compared with each other at all.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from watchtide.functions import given
 from watchtide.llm import arrays
 from watchtide.llm.corpus import document_texts
-from watchtide.llm.dedup import shingles
+from watchtide.llm.dedup import hubs, shingles
 from watchtide.llm.dedup.shingles import Sets
 from watchtide.operators.primitives.components import connected_components
 from watchtide.sources.scratch import Workspace, materialize
@@ -90,29 +91,43 @@ def _linkable(profiles: DataFrame, sets: DataFrame, percent: int, work: Workspac
     )
 
 
+def _groups_needed(size: int) -> Column:
+    return F.ceil(F.sum(F.col("n_shingles") + _MEMBER_COST) / size).alias("parts")
+
+
 def _form_groups(linkable: DataFrame, texts: DataFrame, width: int, size: int, work: Workspace) -> DataFrame:
-    """``group_id``, ``members`` and their ``union``. A large family is dealt into several groups."""
+    """``group_id``, ``family``, ``hub``, ``members`` and their ``union``. A large family is dealt into several."""
 
     def tokenize(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             tokens = shingles.set_column(shingles.shingle_sets(batch["text"], width))
             yield batch.drop_columns("text").append_column("tokens", tokens)
 
-    parts = F.ceil(F.sum(F.col("n_shingles") + _MEMBER_COST) / size).alias("parts")
-    place = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), F.col("parts"))).alias("place")
+    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part")
     members = F.collect_list(F.struct("set_id", "copies", "tokens")).alias("members")
     union = F.sort_array(F.array_distinct(F.flatten("members.tokens"))).alias("union")
     return (
-        linkable.join(work.keep(linkable.groupBy("family").agg(parts)), "family")
+        linkable.join(work.keep(linkable.groupBy("family").agg(_groups_needed(size))), "family")
         .join(texts.withColumnRenamed("doc_id", "set_id"), "set_id")
-        .select(place, "set_id", "copies", "text")
-        .mapInArrow(tokenize, "place long, set_id long, copies long, tokens array<long>")
-        .groupBy("place")
+        .select("family", "hub", part, "set_id", "copies", "text")
+        .mapInArrow(tokenize, "family long, hub long, part long, set_id long, copies long, tokens array<long>")
+        .groupBy("family", "hub", "part")
         .agg(F.min("set_id").alias("group_id"), members)
-        .select("group_id", "members", union)
+        .select("group_id", "family", "hub", "members", union)
     )
 
 
+def _with_hubs(
+    linkable: DataFrame, texts: DataFrame, width: int, percent: int, size: int, all_linked: bool, work: Workspace
+) -> DataFrame:
+    """Gives the sets of each circle their ``hub`` and a family of their own. Other sets have no hub."""
+    large = work.keep(linkable.groupBy("family").agg(_groups_needed(size)).where("parts > 1").select("family"))
+    crowded = linkable.join(large, "family").withColumn("hub", F.lit(None).cast("long"))
+    groups = work.keep(_form_groups(work.keep(crowded), texts, width, size, work).select("family", "members"))
+    circles = work.keep(hubs.find_circles(groups, percent, all_linked, work))
+    return linkable.join(circles, "set_id", "left").withColumn("family", F.xxhash64("family", "hub"))
+
+
 def _probe(batches: arrays.Batches, percent: int) -> Iterator[pa.RecordBatch]:
     """Of each member, one token more than a partner can lack; those in fewest groups come first."""
     for batch in batches:
@@ -124,25 +139,35 @@ def _probe(batches: arrays.Batches, percent: int) -> Iterator[pa.RecordBatch]:
             starts = arrays.offsets_of(members.sizes)[:-1]
             rarest = order[arrays.ranges(starts, _may_miss(members.sizes, percent) + 1)]
             probes.append(arrays.distinct(members.tokens[rarest[elsewhere[rarest]]]))
-        yield pa.record_batch({"asker": batch["group_id"], "tokens": shingles.set_column(probes)})
+        yield pa.record_batch(
+            {"asker": batch["group_id"], "own_hub": batch["hub"], "tokens": shingles.set_column(probes)}
+        )
 
 
 def _visits(groups: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """Per two groups that may be linked, the ``queries`` of one and the ``group_id`` of the other."""
-    matrix = groups.select("group_id", F.explode("union").alias("token"))
-    counts = work.keep(matrix.groupBy("token").count().where("count > 1"))
+    matrix = groups.select("group_id", "hub", F.explode("union").alias("token"))
+    one_circle = (F.count("hub") == F.count("*")) & (F.min("hub") == F.max("hub"))
+    tokens = matrix.groupBy("token").agg(F.count("*").alias("count"), one_circle.alias("settled"))
+    counts = work.keep(tokens.where("count > 1 AND NOT settled").drop("settled"))
     cells = work.keep(matrix.join(counts, "token"))
     listed = F.sort_array(F.collect_list(F.struct("token", "count"))).alias("cells")
     probes = (
         groups.drop("union")
         .join(cells.groupBy("group_id").agg(listed), "group_id")
-        .mapInArrow(partial(_probe, percent=percent), "asker long, tokens array<long>")
-        .select("asker", F.explode("tokens").alias("token"))
+        .mapInArrow(partial(_probe, percent=percent), "asker long, own_hub long, tokens array<long>")
+        .select("asker", "own_hub", F.explode("tokens").alias("token"))
+    )
+    # A probe first meets the circles that hold its token, so it never meets the groups of its own.
+    outward = (
+        probes.join(work.keep(cells.select("token", "hub").distinct()), "token")
+        .where("hub IS NULL OR own_hub IS NULL OR hub != own_hub")
+        .selectExpr("asker", "token AS asked", "hub AS circle")
     )
     upward = F.col("asker") < F.col("group_id")
     # A link shows from both of its ends, so two groups count only if each finds the other.
     pairs = (
-        probes.join(cells, "token")
+        outward.join(cells, F.expr("asked = token AND circle <=> hub"))
         .where("asker != group_id")
         .groupBy(F.least("asker", "group_id").alias("low"), F.greatest("asker", "group_id").alias("high"))
         .agg(F.collect_set(F.when(upward, F.col("token"))).alias("hits"), F.bool_or(~upward).alias("mutual"))
@@ -163,11 +188,7 @@ def _link_within(batches: arrays.Batches, percent: int) -> Iterator[pa.RecordBat
     for batch in batches:
         found = []
         for members in Sets.of_each(batch["members"]):
-            tokens = np.sort(members.tokens)
-            shared = arrays.distinct(tokens[1:][tokens[1:] == tokens[:-1]])
-            linked = shingles.links_between(members, members, shared, percent)
-            itself = np.eye(len(linked), dtype=bool)
-            reaches, _ = shingles.lowest_reachable(linked | itself, members.ids, members.ids)
+            linked, reaches = shingles.links_among(members, percent)
             found.append(np.stack([members.ids, reaches, linked @ members.copies]))
         yield _link_rows(found)
 
@@ -190,7 +211,7 @@ def _link_across(batches: arrays.Batches, percent: int) -> Iterator[pa.RecordBat
 
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, group_tokens: int = 1 << 17
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, group_tokens: int = 1 << 17, count_links: bool = True
 ) -> DataFrame:
     """Links documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -200,6 +221,9 @@ def similarity_classes(
     a shingle is one shingle; a null or blank text has none and links with nothing. Rows without an
     id are left out, and rows that share one are one document. ``group_tokens``, the size that a
     group aims at, does not affect the result.
+
+    Without ``count_links`` there is no ``n_links``. The classes are the same, and near copies that are
+    known to be connected need not be compared, which matters in a large and loose family.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent between 1 and 100")
@@ -210,13 +234,18 @@ def similarity_classes(
             profiles = screening.keep(texts.mapInArrow(profile, _PROFILES))
             sets = work.keep(_equal_sets(profiles, screening))
             linkable = work.keep(_linkable(profiles, sets, percent, screening))
-        groups = work.keep(_form_groups(linkable, texts, shingle_words, group_tokens, work))
+        with Workspace() as circling:
+            linkable = work.keep(
+                _with_hubs(linkable, texts, shingle_words, percent, group_tokens, count_links, circling)
+            )
+        groups = work.keep(_form_groups(linkable, texts, shingle_words, group_tokens, work).drop("family"))
 
-        crowds = groups.where("size(members) > 1").select("members")
+        crowds = groups.where("hub IS NULL AND size(members) > 1").select("members")
         visits = _visits(groups, percent, work).join(groups, "group_id")
         within = crowds.mapInArrow(partial(_link_within, percent=percent), _LINKS)
         across = visits.mapInArrow(partial(_link_across, percent=percent), _LINKS)
-        return materialize(_classes(sets, work.keep(within.union(across)), work))
+        classes = _classes(sets, work.keep(within.union(across).union(hubs.circle_links(linkable, work))), work)
+        return materialize(classes if count_links else classes.drop("n_links"))
 
 
 def _classes(sets: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:

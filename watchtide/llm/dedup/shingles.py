@@ -82,6 +82,14 @@ def links_between(queries: Sets, members: Sets, vocabulary: np.ndarray, percent:
     return (100 * common >= percent * union) & (queries.ids[:, None] != members.ids)
 
 
+def links_among(members: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which members link with which, and the lowest id that those links lead to from each."""
+    tokens = np.sort(members.tokens)
+    shared = arrays.distinct(tokens[1:][tokens[1:] == tokens[:-1]])
+    linked = links_between(members, members, shared, percent)
+    return linked, lowest_reachable(linked | np.eye(len(linked), dtype=bool), members.ids, members.ids)[0]
+
+
 def lowest_reachable(linked: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray) -> list[np.ndarray]:
     """The lowest id that each row, and each column, of a matrix of links is connected to."""
     while True:
