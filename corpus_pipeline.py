@@ -40,7 +40,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each class of near duplicates."""
-    return _without(docs, similarity_classes(docs).where("component_id != doc_id"))
+    return _without(docs, similarity_classes(docs, count_links=False).where("component_id != doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
