@@ -96,7 +96,10 @@ def _groups_needed(size: int) -> Column:
 
 
 def _form_groups(linkable: DataFrame, texts: DataFrame, width: int, size: int, work: Workspace) -> DataFrame:
-    """``group_id``, ``family``, ``hub``, ``members`` and their ``union``. A large family is dealt into several."""
+    """``group_id``, ``family``, ``hub``, the ``smallest`` size of the ``members``, these and their ``union``.
+
+    A large family is dealt into several groups.
+    """
 
     def tokenize(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
@@ -106,14 +109,15 @@ def _form_groups(linkable: DataFrame, texts: DataFrame, width: int, size: int, w
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part")
     members = F.collect_list(F.struct("set_id", "copies", "tokens")).alias("members")
     union = F.sort_array(F.array_distinct(F.flatten("members.tokens"))).alias("union")
+    dealt = linkable.join(work.keep(linkable.groupBy("family").agg(_groups_needed(size))), "family")
     return (
-        linkable.join(work.keep(linkable.groupBy("family").agg(_groups_needed(size))), "family")
+        work.keep(dealt.select("family", "hub", part, "set_id", "copies"))
         .join(texts.withColumnRenamed("doc_id", "set_id"), "set_id")
-        .select("family", "hub", part, "set_id", "copies", "text")
+        .select("family", "hub", "part", "set_id", "copies", "text")
         .mapInArrow(tokenize, "family long, hub long, part long, set_id long, copies long, tokens array<long>")
         .groupBy("family", "hub", "part")
-        .agg(F.min("set_id").alias("group_id"), members)
-        .select("group_id", "family", "hub", "members", union)
+        .agg(F.min("set_id").alias("group_id"), F.min(F.size("tokens").cast("long")).alias("smallest"), members)
+        .select("group_id", "family", "hub", "smallest", "members", union)
     )
 
 
@@ -123,7 +127,7 @@ def _with_hubs(
     """Gives the sets of each circle their ``hub`` and a family of their own. Other sets have no hub."""
     large = work.keep(linkable.groupBy("family").agg(_groups_needed(size)).where("parts > 1").select("family"))
     crowded = linkable.join(large, "family").withColumn("hub", F.lit(None).cast("long"))
-    groups = work.keep(_form_groups(work.keep(crowded), texts, width, size, work).select("family", "members"))
+    groups = work.keep(_form_groups(crowded, texts, width, size, work).select("family", "members"))
     circles = work.keep(hubs.find_circles(groups, percent, all_linked, work))
     return linkable.join(circles, "set_id", "left").withColumn("family", F.xxhash64("family", "hub"))
 
@@ -144,13 +148,30 @@ def _probe(batches: arrays.Batches, percent: int) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _visits(groups: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Per two groups that may be linked, the ``queries`` of one and the ``group_id`` of the other."""
+def _shared_cells(groups: DataFrame, work: Workspace) -> DataFrame:
+    """The cells of the matrix whose token also lies in another group, and not in one circle alone."""
     matrix = groups.select("group_id", "hub", F.explode("union").alias("token"))
     one_circle = (F.count("hub") == F.count("*")) & (F.min("hub") == F.max("hub"))
     tokens = matrix.groupBy("token").agg(F.count("*").alias("count"), one_circle.alias("settled"))
     counts = work.keep(tokens.where("count > 1 AND NOT settled").drop("settled"))
-    cells = work.keep(matrix.join(counts, "token"))
+    return matrix.join(counts, "token")
+
+
+def _exposed(groups: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """The ids of the groups that share enough tokens for their smallest member to have a link outside."""
+    return (
+        groups.select("group_id", "smallest")
+        .join(cells.groupBy("group_id").count(), "group_id")
+        .where(100 * F.col("count") >= percent * F.col("smallest"))
+        .select("group_id")
+    )
+
+
+def _visits(groups: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Per two groups that may be linked, the ``queries`` of one and the ``members`` and ``union`` of the other."""
+    cells = work.keep(_shared_cells(groups, work))
+    exposed = work.keep(_exposed(groups, cells, percent))
+    groups, cells = (work.keep(rows.join(exposed, "group_id")) for rows in (groups, cells))
     listed = F.sort_array(F.collect_list(F.struct("token", "count"))).alias("cells")
     probes = (
         groups.drop("union")
@@ -174,8 +195,11 @@ def _visits(groups: DataFrame, percent: int, work: Workspace) -> DataFrame:
         .where("mutual AND size(hits) > 0")
     )
     queries = F.filter("members", lambda member: F.arrays_overlap(member["tokens"], "hits"))
-    return pairs.join(groups, F.col("low") == F.col("group_id")).select(
-        F.col("high").alias("group_id"), queries.alias("queries")
+    return (
+        pairs.join(groups, F.col("low") == F.col("group_id"))
+        .select(F.col("high").alias("group_id"), queries.alias("queries"))
+        .join(groups, "group_id")
+        .select("queries", "members", "union")
     )
 
 
@@ -241,9 +265,8 @@ def similarity_classes(
         groups = work.keep(_form_groups(linkable, texts, shingle_words, group_tokens, work).drop("family"))
 
         crowds = groups.where("hub IS NULL AND size(members) > 1").select("members")
-        visits = _visits(groups, percent, work).join(groups, "group_id")
         within = crowds.mapInArrow(partial(_link_within, percent=percent), _LINKS)
-        across = visits.mapInArrow(partial(_link_across, percent=percent), _LINKS)
+        across = _visits(groups, percent, work).mapInArrow(partial(_link_across, percent=percent), _LINKS)
         classes = _classes(sets, work.keep(within.union(across).union(hubs.circle_links(linkable, work))), work)
         return materialize(classes if count_links else classes.drop("n_links"))
 
