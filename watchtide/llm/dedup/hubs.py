@@ -48,11 +48,12 @@ def _enlist(batches: arrays.Batches, percent: int, all_linked: bool) -> Iterator
             if not all_linked and near.any() and not near.all():
                 _, reaches = shingles.links_among(members, percent)
                 near = np.isin(reaches, reaches[near])
-            yield pa.record_batch({"set_id": members.ids[near], "hub": np.full(near.sum(), hub)})
+            columns = [members.ids[near], members.copies[near], np.full(near.sum(), hub)]
+            yield pa.record_batch(columns, names=["set_id", "copies", "hub"])
 
 
 def find_circles(groups: DataFrame, percent: int, all_linked: bool, work: Workspace) -> DataFrame:
-    """``set_id`` and ``hub`` of the sets in the circle of their family's hub, the hub among them.
+    """``set_id``, ``copies`` and ``hub`` of the sets in the circle of their family's hub, the hub among them.
 
     ``groups`` have a ``family`` and ``members``. Links lead from every set of a circle to every other;
     with ``all_linked`` circles are narrower, and any two of their sets link directly.
@@ -63,11 +64,10 @@ def find_circles(groups: DataFrame, percent: int, all_linked: bool, work: Worksp
     nearest = F.min_by(F.struct("hub", "tokens"), F.struct("distance", "hub")).alias("nearest")
     hubs = work.keep(nominees.groupBy("family").agg(nearest).select("family", "nearest.*"))
     enlist = partial(_enlist, percent=percent, all_linked=all_linked)
-    return groups.join(hubs, "family").mapInArrow(enlist, "set_id long, hub long")
+    return groups.join(hubs, "family").mapInArrow(enlist, "set_id long, copies long, hub long")
 
 
-def circle_links(sets: DataFrame, work: Workspace) -> DataFrame:
-    """Per set that has a ``hub``: the lowest set of its circle, and the documents of the circle's other sets."""
-    inside = sets.where("hub IS NOT NULL")
-    circles = inside.groupBy("hub").agg(F.min("set_id").alias("reaches"), F.sum("copies").alias("documents"))
-    return inside.join(work.keep(circles), "hub").selectExpr("set_id", "reaches", "documents - copies AS links")
+def circle_links(circles: DataFrame, work: Workspace) -> DataFrame:
+    """Per set of ``circles``: the lowest set of its circle, and the documents of the circle's other sets."""
+    totals = circles.groupBy("hub").agg(F.min("set_id").alias("reaches"), F.sum("copies").alias("documents"))
+    return circles.join(work.keep(totals), "hub").selectExpr("set_id", "reaches", "documents - copies AS links")

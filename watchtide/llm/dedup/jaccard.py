@@ -26,6 +26,7 @@ from watchtide.operators.primitives.components import connected_components
 from watchtide.sources.scratch import Workspace, materialize
 
 _PROFILES = "doc_id long, n_shingles long, digest binary, prefix array<long>"
+_PLACED = "set_id long, copies long, family long, hub long, parts long, part long, tokens array<long>"
 _LINKS = "set_id long, reaches long, links long"
 
 # A prefix gets one token more per so many in its set, and linked prefixes then share as many more.
@@ -91,45 +92,45 @@ def _linkable(profiles: DataFrame, sets: DataFrame, percent: int, work: Workspac
     )
 
 
-def _groups_needed(size: int) -> Column:
-    return F.ceil(F.sum(F.col("n_shingles") + _MEMBER_COST) / size).alias("parts")
+def _placed(sets: DataFrame, contents: DataFrame, size: int, work: Workspace) -> DataFrame:
+    """The ``contents`` of ``sets``, each dealt to one ``part`` of the ``parts`` that its family needs."""
+    parts = F.ceil(F.sum(F.col("n_shingles") + _MEMBER_COST) / size).alias("parts")
+    places = sets.join(work.keep(sets.groupBy("family").agg(parts)), "family").select(
+        "set_id", "copies", "family", "hub", "parts", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part")
+    )
+    # Places grow with the corpus. Each task hashes its share, and the contents pass by unsorted.
+    return places.hint("shuffle_hash").join(contents, "set_id")
 
 
-def _form_groups(linkable: DataFrame, texts: DataFrame, width: int, size: int, work: Workspace) -> DataFrame:
-    """``group_id``, ``family``, ``hub``, the ``smallest`` size of the ``members``, these and their ``union``.
+def _gather(placed: DataFrame) -> DataFrame:
+    """A row per group, with its ``members``, the ``smallest`` of their sizes and their ``union``."""
+    members = F.collect_list(F.struct("set_id", "copies", "tokens")).alias("members")
+    return (
+        placed.groupBy("family", "hub", "parts", "part")
+        .agg(F.min("set_id").alias("group_id"), F.min(F.size("tokens").cast("long")).alias("smallest"), members)
+        .withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
+    )
 
-    A large family is dealt into several groups.
-    """
+
+def _form_groups(linkable: DataFrame, texts: DataFrame, width: int, size: int, work: Workspace) -> DataFrame:
+    """The sets in groups by family, none with a ``hub`` yet. A large family is dealt into several."""
 
     def tokenize(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             tokens = shingles.set_column(shingles.shingle_sets(batch["text"], width))
             yield batch.drop_columns("text").append_column("tokens", tokens)
 
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part")
-    members = F.collect_list(F.struct("set_id", "copies", "tokens")).alias("members")
-    union = F.sort_array(F.array_distinct(F.flatten("members.tokens"))).alias("union")
-    dealt = linkable.join(work.keep(linkable.groupBy("family").agg(_groups_needed(size))), "family")
-    return (
-        work.keep(dealt.select("family", "hub", part, "set_id", "copies"))
-        .join(texts.withColumnRenamed("doc_id", "set_id"), "set_id")
-        .select("family", "hub", "part", "set_id", "copies", "text")
-        .mapInArrow(tokenize, "family long, hub long, part long, set_id long, copies long, tokens array<long>")
-        .groupBy("family", "hub", "part")
-        .agg(F.min("set_id").alias("group_id"), F.min(F.size("tokens").cast("long")).alias("smallest"), members)
-        .select("group_id", "family", "hub", "smallest", "members", union)
-    )
+    sets = linkable.withColumn("hub", F.lit(None).cast("long"))
+    placed = _placed(sets, texts.withColumnRenamed("doc_id", "set_id"), size, work)
+    return _gather(placed.mapInArrow(tokenize, _PLACED))
 
 
-def _with_hubs(
-    linkable: DataFrame, texts: DataFrame, width: int, percent: int, size: int, all_linked: bool, work: Workspace
-) -> DataFrame:
-    """Gives the sets of each circle their ``hub`` and a family of their own. Other sets have no hub."""
-    large = work.keep(linkable.groupBy("family").agg(_groups_needed(size)).where("parts > 1").select("family"))
-    crowded = linkable.join(large, "family").withColumn("hub", F.lit(None).cast("long"))
-    groups = work.keep(_form_groups(crowded, texts, width, size, work).select("family", "members"))
-    circles = work.keep(hubs.find_circles(groups, percent, all_linked, work))
-    return linkable.join(circles, "set_id", "left").withColumn("family", F.xxhash64("family", "hub"))
+def _regroup(crowded: DataFrame, circles: DataFrame, size: int, work: Workspace) -> DataFrame:
+    """The members of ``crowded`` groups dealt anew, each circle apart from the rest of its family."""
+    members = crowded.select("family", F.inline("members"))
+    sets = members.select("set_id", "copies", "family", F.size("tokens").alias("n_shingles"))
+    sets = sets.join(circles.drop("copies"), "set_id", "left").withColumn("family", F.xxhash64("family", "hub"))
+    return _gather(_placed(work.keep(sets), members.select("set_id", "tokens"), size, work))
 
 
 def _probe(batches: arrays.Batches, percent: int) -> Iterator[pa.RecordBatch]:
@@ -258,16 +259,16 @@ def similarity_classes(
             profiles = screening.keep(texts.mapInArrow(profile, _PROFILES))
             sets = work.keep(_equal_sets(profiles, screening))
             linkable = work.keep(_linkable(profiles, sets, percent, screening))
-        with Workspace() as circling:
-            linkable = work.keep(
-                _with_hubs(linkable, texts, shingle_words, percent, group_tokens, count_links, circling)
-            )
-        groups = work.keep(_form_groups(linkable, texts, shingle_words, group_tokens, work).drop("family"))
-
-        crowds = groups.where("hub IS NULL AND size(members) > 1").select("members")
-        within = crowds.mapInArrow(partial(_link_within, percent=percent), _LINKS)
+        groups = work.keep(_form_groups(linkable, texts, shingle_words, group_tokens, work))
+
+        crowded = work.keep(groups.where("parts > 1").select("family", "members"))
+        circles = work.keep(hubs.find_circles(crowded, percent, count_links, work))
+        groups = groups.where("parts = 1").union(work.keep(_regroup(crowded, circles, group_tokens, work)))
+
+        unsettled = groups.where("hub IS NULL AND size(members) > 1").select("members")
+        within = unsettled.mapInArrow(partial(_link_within, percent=percent), _LINKS)
         across = _visits(groups, percent, work).mapInArrow(partial(_link_across, percent=percent), _LINKS)
-        classes = _classes(sets, work.keep(within.union(across).union(hubs.circle_links(linkable, work))), work)
+        classes = _classes(sets, work.keep(within.union(across).union(hubs.circle_links(circles, work))), work)
         return materialize(classes if count_links else classes.drop("n_links"))
 
 
