@@ -1,7 +1,7 @@
 import random
 
 from tests.llm import brute_force
-from tests.llm.corpora import awkward, by_id, odd_texts, prose, table
+from tests.llm.corpora import awkward, by_id, edited, odd_texts, prose, table
 from watchtide.llm.quality import QualityRules, assess_quality
 
 
@@ -29,3 +29,15 @@ def test_frequent_lines_go_per_host_and_depleted_documents_with_them(spark):
     expected |= {4: (False, 1, prose(4, 19)), 5: (False, 2, prose(5, 20))}
     assert by_id(assessed.select("*", "document.text"), "kept", "n_removed_lines", "text") == expected
     assert assess_quality(docs, rules=QualityRules(max_line_share=0.5)).where("n_removed_lines > 0").isEmpty()
+
+
+def test_a_hot_host_loses_its_boilerplate_and_keeps_its_near_copies(spark):
+    footer, pool = prose(10_000, 8), [prose(10_001 + n, 12) for n in range(9)]
+    kept = {n: prose(n, 25) for n in range(3000)}
+    kept |= {3000 + n: edited(prose(20_000, 200, per_line=20), n, 1 + n % 3) for n in range(600)}
+    kept |= {4000 + n: edited(prose(20_001, 200, per_line=40), n, 1) for n in range(25)}
+    signed = {key: f"{kept[key]}\n{footer}" for key in [*range(11), *range(4000, 4010)]}
+    stitched = {5000 + n: "\n".join(random.Random(n).sample(pool, 3)) for n in range(60)}
+    assessed = assess_quality(table(spark, kept | signed | stitched, source={}))
+    expected = {key: (True, text) for key, text in kept.items()} | dict.fromkeys(stitched, (False, ""))
+    assert by_id(assessed.select("*", "document.text"), "kept", "text") == expected

@@ -15,10 +15,17 @@ from watchtide.sources.scratch import Workspace, materialize
 
 SYMBOL = r"[#*$%&|<>]"
 
+_SHINGLE_WORDS = 5
+_TEXT, _LINE, _FAMILY = ["host", "text_hash"], ["host", "line_hash"], ["host", "family"]
+
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. A line is boilerplate when it is above both of its two."""
+    """The limits.
+
+    A line is boilerplate when it is in over ``max_line_documents`` and over ``max_line_share`` of its
+    host's documents. However large the host, that share allows no more than ``line_share_ceiling``.
+    """
 
     min_words: int = 20
     repeat_window: int = 8
@@ -26,6 +33,8 @@ class QualityRules:
     max_line_documents: int = 5
     max_line_share: float = 0.01
     min_left_percent: int = 30
+    line_share_ceiling: int = 10
+    near_copy_percent: int = 80
 
 
 def _repeated_words(words: Column, width: int) -> Column:
@@ -70,38 +79,101 @@ def text_statistics(text: Column, repeat_window: int) -> Column:
     return given(corpus.words(text), measure)
 
 
+def _normal(words: Column) -> Column:
+    return F.regexp_replace(F.lower(F.array_join(words, " ")), "[0-9]+", "0")
+
+
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     """A row per line with a word. Its ``line_hash`` ignores case, spacing and which digits it has."""
 
     def describe(words: Column) -> Column:
-        normal = F.regexp_replace(F.lower(F.array_join(words, " ")), "[0-9]+", "0")
-        return F.struct(F.xxhash64(normal).alias("line_hash"), F.size(words).alias("words"))
+        return F.struct(F.xxhash64(_normal(words)).alias("line_hash"), F.size(words).alias("words"))
 
     lines = F.transform(F.split("text", "\n"), lambda line: given(corpus.words(line), describe))
     return (
         texts.select("doc_id", "host", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
-        .select("doc_id", "host", "text_hash", F.posexplode_outer("lines").alias("number", "line"))
-        .select("doc_id", "host", "text_hash", "number", "line.*")
+        .withColumn("text_words", total(F.col("lines.words")))
+        .select("doc_id", *_TEXT, "text_words", F.posexplode_outer("lines").alias("number", "line"))
+        .select("doc_id", *_TEXT, "text_words", "number", "line.*")
         .where("words > 0")
     )
 
 
+def _shingles(text: Column) -> Column:
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS))))
+
+    return given(F.split(_normal(corpus.words(text)), " "), hashes)
+
+
+def _families(texts: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """The ``family`` of each near copy among distinct texts, by ``host`` and ``text_hash``.
+
+    Texts are grouped by the least of their shingles that is about as common as their median one,
+    which passes over both edits and footers. A text is a near copy if it and the shingles that
+    most of its group have overlap by ``percent`` of either.
+    """
+
+    def anchor(ordered: Column) -> Column:
+        median = F.get(ordered, (F.size(ordered) / 2).cast("int"))["holders"]
+        return F.array_min(F.filter(ordered, lambda use: use["holders"].between(median / 2, median * 2))["shingle"])
+
+    uses = work.keep(texts.select(*_TEXT, F.explode(_shingles(F.col("text"))).alias("shingle")))
+    shared = work.keep(uses.groupBy("host", "shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
+    grouped = work.keep(
+        corpus.attach(uses, shared, "host", "shingle")
+        .fillna(1, ["holders"])
+        .groupBy(_TEXT)
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("uses"))
+        .select(*_TEXT, anchor(F.col("uses")).alias("family"), F.col("uses.shingle").alias("shingles"))
+    )
+    sizes = work.keep(grouped.groupBy(_FAMILY).agg(F.count("*").alias("members")).where("members > 1"))
+    cores = work.keep(
+        grouped.select(*_FAMILY, F.explode("shingles").alias("shingle"))
+        .groupBy(*_FAMILY, "shingle")
+        .agg(F.count("*").alias("holders"))
+        .where("holders > 1")
+        .join(sizes, _FAMILY)
+        .where("2 * holders > members")
+        .groupBy(_FAMILY)
+        .agg(F.collect_list("shingle").alias("core"))
+    )
+    overlap, larger = F.size(F.array_intersect("shingles", "core")), F.greatest(F.size("shingles"), F.size("core"))
+    return work.keep(grouped.join(cores, _FAMILY).where(100 * overlap >= percent * larger).select(*_TEXT, "family"))
+
+
 def _boilerplate(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Per ``doc_id`` that has frequent lines, their ``numbers`` and how many ``words`` they hold."""
-    documents = F.count_distinct("text_hash")
+    share = F.least(rules.max_line_share * F.count_distinct("text_hash"), F.lit(rules.line_share_ceiling))
     with Workspace() as work:
         lines = work.keep(_hashed_lines(texts))
-        hosts = work.keep(lines.groupBy("host").agg(documents.alias("host_documents")))
-        frequent = work.keep(
-            lines.groupBy("host", "line_hash")
-            .agg(documents.alias("documents"))
-            .where(F.col("documents") > rules.max_line_documents)
-            .join(hosts, "host")
-            .where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
-            .select("host", "line_hash")
+        hosts = work.keep(lines.groupBy("host").agg(share.alias("allowed")))
+
+        def frequent(rows: DataFrame, document: Column) -> DataFrame:
+            return work.keep(
+                rows.groupBy(_LINE)
+                .agg(F.count_distinct(document).alias("documents"))
+                .where(F.col("documents") > rules.max_line_documents)
+                .join(hosts, "host")
+                .where("documents > allowed")
+                .select(_LINE)
+            )
+
+        repeated = work.keep(lines.join(frequent(lines, F.col("text_hash")), _LINE))
+        # Any other text is still a near copy of itself without all of its repeated lines.
+        at_risk = work.keep(
+            repeated.groupBy("doc_id", *_TEXT, "text_words")
+            .agg(F.sum("words").alias("words"))
+            .where(100 * F.col("words") > (100 - rules.near_copy_percent) * F.col("text_words"))
+            .groupBy(_TEXT)
+            .agg(F.min("doc_id").alias("doc_id"))
+            .drop("host")
         )
+        families = _families(texts.join(at_risk, "doc_id"), rules.near_copy_percent, work)
+        boilerplate = frequent(repeated.join(families, _TEXT, "left"), F.coalesce("family", "text_hash"))
         return materialize(
-            lines.join(frequent, ["host", "line_hash"])
+            repeated.join(boilerplate, _LINE)
             .groupBy("doc_id")
             .agg(F.collect_list("number").alias("numbers"), F.sum("words").alias("words"))
         )
@@ -120,7 +192,8 @@ def assess_quality(docs: DataFrame, host: str = "source", rules: QualityRules =
 
     A document has ``base_failed`` if it is too short or too repetitive as it came. It is also
     rejected if, without its boilerplate, it is too short or has too small a part of its words left.
-    Copies of one text count once, so that being copied does not turn a text into boilerplate.
+    Copies of one text count once, so that being copied does not turn a text into boilerplate. So
+    do near copies, where over a fifth of their words (the rest of ``near_copy_percent``) would go.
 
     Returns ``doc_id``, the fields of ``text_statistics``, ``base_failed``, ``kept``,
     ``n_removed_lines``, ``n_removed_words`` and ``document``, the input row with the cleaned text.
