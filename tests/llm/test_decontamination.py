@@ -1,7 +1,9 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
-from tests.llm.corpora import awkward, by_id, odd_texts, prose, table
+from tests.llm.corpora import awkward, by_id, edited, odd_texts, prose, table
 from watchtide.llm.decontamination.search import find_contamination
 from watchtide.llm.decontamination.simhash import HammingIndex, fingerprint, sliding_fingerprints
 
@@ -54,3 +56,30 @@ def test_a_template_that_many_items_share_weighs_too_little_to_match(spark):
     items = {n: f"{template} {prose(100 + n, 5)}" for n in range(30)}
     docs = table(spark, {1: f"{template} {prose(99, 5)}", 2: items[7]})
     assert by_id(find_contamination(docs, table(spark, items, "item_id")), "item_ids") == {1: [], 2: [7]}
+
+
+def best_window(text: str, item: str) -> float:
+    """The greatest Jaccard similarity of any window to any passage of the item, or 0 if under 0.8."""
+    size = min(len(item.split()), 64)
+
+    def windows(words: list[str]) -> list[set]:
+        shingles = [" ".join(words[at : at + 5]) for at in range(len(words) - 4)]
+        return [set(shingles[at : at + size - 4]) for at in range(len(words) - size + 1)]
+
+    best = max(len(a & b) / len(a | b) for a, b in product(windows(text.split()), windows(item.split())))
+    return best if best >= 0.8 else 0
+
+
+def assert_quotes_equal_brute_force(spark, items: dict, quotes: list[tuple[int, str]]) -> None:
+    texts = {n: f"{prose(1000 + n, 12)} {quote} {prose(9000 + n, n % 7)}" for n, (_, quote) in enumerate(quotes)}
+    found = find_contamination(table(spark, texts), table(spark, items, "item_id"))
+    best = {n: (key, best_window(texts[n], items[key])) for n, (key, _) in enumerate(quotes)}
+    expected = {n: ([key] if value else [], pytest.approx(value)) for n, (key, value) in best.items()}
+    assert by_id(found, "item_ids", "similarity") == expected
+
+
+def test_shortened_and_edited_quotes_equal_brute_force(spark):
+    items = {size: prose(size, size) for size in range(15, 65)}
+    quotes = [(key, " ".join(item.split()[cut:])) for key, item in items.items() for cut in range(9)]
+    quotes += [(key, edited(item, seed, 1)) for key, item in items.items() for seed in range(10)]
+    assert_quotes_equal_brute_force(spark, items, quotes)

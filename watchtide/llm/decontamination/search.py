@@ -1,7 +1,9 @@
 """Benchmark items in documents: SimHash proposes item-sized windows, weighted shingles verify them.
 
-Every window of every document that has the size of an item is fingerprinted and looked up. The
-corpus is never shuffled: items are sent to it, in blocks of bounded size with one scan for each.
+Every window of every document that has the size of an item is fingerprinted and looked up, which
+settles verbatim quotes. No radius holds all edited ones, so for the items not yet settled, every
+window with one of their key shingles is verified too. That misses no window that is similar enough.
+The corpus is never shuffled: items are sent to it, in blocks of bounded size with one scan for each.
 """
 
 import re
@@ -31,6 +33,8 @@ _WORD_BYTES = np.array([re.match(rb"[0-9a-z\x80-\xff]", bytes([value])) is not N
 # Fingerprints are made of word pairs. Common single words would draw all of them together.
 _FEATURE_WORDS = 2
 _WINDOWS_AT_ONCE = 1 << 15
+# Bounds on sums of weights give way by this much, so that rounding rules out no match.
+_SLACK = 1e-3
 
 
 @dataclass(frozen=True)
@@ -91,14 +95,28 @@ def _weighted_passages(benchmark: DataFrame, matching: Matching, work: Workspace
     )
 
 
+def _key_shingles(shingles: np.ndarray, weights: np.ndarray, min_similarity: float) -> np.ndarray:
+    """The heaviest shingles, so many that all the others together weigh too little for a match."""
+    order = np.argsort(weights, kind="stable")
+    return shingles[order][np.cumsum(weights[order]) >= min_similarity * weights.sum() - _SLACK]
+
+
 class _Finder:
     """Looks for one block of passages."""
 
     def __init__(self, passages: pa.Table, matching: Matching):
         self._matching = matching
         self._item_ids = passages["item_id"].to_numpy()
-        self._weights = passages["weights"].combine_chunks()
+        weighted = passages["weights"].combine_chunks()
+        shingles, weights = (arrays.list_field(weighted, name) for name in ("shingle", "weight"))
+        ends = np.cumsum(arrays.list_counts(weighted))[:-1]
+        self._weights = list(zip(np.split(shingles, ends), np.split(weights, ends)))
+        self._known, firsts = np.unique(shingles, return_index=True)
+        self._known_weights = weights[firsts]
+        keys = [_key_shingles(*passage, matching.min_similarity) for passage in self._weights]
+        self._keys, self._key_owners = np.concatenate(keys), arrays.owners_of(list(map(len, keys)))
         self._widths = passages["width"].to_numpy()
+        self._spans = self._widths + _FEATURE_WORDS - matching.shingle_words
         fingerprints = passages["fingerprint"].to_numpy().view(np.uint64)
         self._numbers = {width: np.flatnonzero(self._widths == width) for width in set(self._widths.tolist())}
         self._indexes = {
@@ -115,20 +133,56 @@ class _Finder:
                 if len(windows):
                     yield from set(zip((start + windows).tolist(), self._numbers[width][found].tolist()))
 
-    def _similarity(self, window: np.ndarray, passage: int) -> float:
-        """Weighted Jaccard. A shingle that only the window has weighs 1."""
-        own = arrays.distinct(window_hashes(window, self._matching.shingle_words).view(np.int64))
-        shingles, weights = (field.to_numpy() for field in self._weights[passage].values.flatten())
-        common = arrays.look_up(own, shingles)[1]
-        return weights[common].sum() / (weights.sum() + (len(own) - common.sum()))
+    def _keyed_windows(self, words: Words, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """A passage, after the first words of all windows with one of its keys and enough known weight."""
+        places, is_known = arrays.look_up(self._known, shingles)
+        weight_before = np.concatenate([[0], np.cumsum(self._known_weights[places] * is_known)])
+        known = np.flatnonzero(is_known)
+        known = known[np.argsort(shingles[known])]
+        first, last = (np.searchsorted(shingles[known], self._keys, side) for side in ("left", "right"))
+        present = np.flatnonzero(first < last)
+        for at, count in zip(*arrays.runs(self._key_owners[present])):
+            keys = present[at : at + count]
+            passage = self._key_owners[keys[0]]
+            hits, span = known[arrays.ranges(first[keys], last[keys] - first[keys])], self._spans[passage]
+            begins, ends = arrays.merge_intervals(np.maximum(hits - span + 1, 0), hits + 1)
+            starts = arrays.ranges(begins, ends - begins)
+            starts = starts[self._in_one_text(words, starts, passage)]
+            needed = self._matching.min_similarity * self._weights[passage][1].sum() - _SLACK
+            yield starts[weight_before[starts + span] - weight_before[starts] >= needed], passage
+
+    def _in_one_text(self, words: Words, starts: np.ndarray | int, passage: int) -> np.ndarray:
+        rows = words.rows_at(starts)
+        return starts + self._widths[passage] + _FEATURE_WORDS - 1 <= words.starts[rows] + words.lengths[rows]
+
+    def _similarity(self, shingles: np.ndarray, starts: np.ndarray, passage: int) -> float:
+        """The best weighted Jaccard of the windows at ``starts``. A shingle that only a window has weighs 1."""
+        own = np.sort(shingles[starts[:, None] + np.arange(self._spans[passage])])
+        is_first = np.ones(own.shape, bool)
+        is_first[:, 1:] = own[:, 1:] != own[:, :-1]
+        wanted, weights = self._weights[passage]
+        places, common = arrays.look_up(wanted, own)
+        held = np.zeros((len(own), len(wanted)))
+        held[np.nonzero(common)[0], places[common]] = weights[places[common]]
+        return (held.sum(axis=1) / (weights.sum() + (is_first & ~common).sum(axis=1))).max()
 
     def matches(self, batch: pa.RecordBatch) -> list[dict]:
         words, best = _words(batch["text"]), defaultdict(float)
-        for start, passage in self._candidates(words):
-            row, end = words.rows_at(start), start + self._widths[passage] + _FEATURE_WORDS - 1
+        shingles = window_hashes(words.hashes, self._matching.shingle_words).view(np.int64)
+
+        def verify(row: int, starts: np.ndarray, passage: int) -> None:
             key = batch["doc_id"][row].as_py(), self._item_ids[passage]
-            if end <= words.starts[row] + words.lengths[row] and best[key] < 1:
-                best[key] = max(best[key], self._similarity(words.hashes[start:end], passage))
+            for at in range(0, len(starts), _WINDOWS_AT_ONCE):
+                if best[key] < 1:
+                    best[key] = max(best[key], self._similarity(shingles, starts[at : at + _WINDOWS_AT_ONCE], passage))
+
+        for start, passage in self._candidates(words):
+            if self._in_one_text(words, start, passage):
+                verify(words.rows_at(start), np.array([start]), passage)
+        for starts, passage in self._keyed_windows(words, shingles):
+            rows = words.rows_at(starts)
+            for at, count in zip(*arrays.runs(rows)):
+                verify(rows[at], starts[at : at + count], passage)
         return [
             {"doc_id": doc_id, "item_id": item_id, "similarity": similarity}
             for (doc_id, item_id), similarity in best.items()
