@@ -83,3 +83,9 @@ def test_shortened_and_edited_quotes_equal_brute_force(spark):
     quotes = [(key, " ".join(item.split()[cut:])) for key, item in items.items() for cut in range(9)]
     quotes += [(key, edited(item, seed, 1)) for key, item in items.items() for seed in range(10)]
     assert_quotes_equal_brute_force(spark, items, quotes)
+
+
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_starts(spark):
+    words = prose(1, 150).split()
+    quotes = [(1, " ".join(words[at : at + size])) for size in (57, 58, 64) for at in range(151 - size)]
+    assert_quotes_equal_brute_force(spark, {1: " ".join(words)}, quotes)

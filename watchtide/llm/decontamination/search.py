@@ -24,7 +24,7 @@ from watchtide.llm.decontamination.simhash import HammingIndex, fingerprint, sli
 from watchtide.llm.text import Texts, Words, window_hashes
 from watchtide.sources.scratch import Workspace, materialize
 
-_PASSAGES = "item_id long, passage long, width long, fingerprint long, shingles array<long>"
+_PASSAGES = "item_id long, wording long, passage long, width long, fingerprint long, shingles array<long>"
 _MATCHES = "doc_id long, item_id long, similarity double"
 
 # Punctuation and spaces beyond ASCII: of Latin-1, general and CJK.
@@ -58,23 +58,29 @@ def _words(column: pa.Array) -> Words:
 
 
 def _cut_passages(batches: arrays.Batches, matching: Matching) -> Iterator[pa.RecordBatch]:
-    """Each item with a shingle; a long one as passages that overlap by half."""
+    """Each item with a shingle; a long one as a passage from each of its words.
+
+    Neighbouring passages would crowd the index, so only those that overlap by half have a fingerprint.
+    The others are found by their key shingles.
+    """
     for batch in arrays.small_batches(batches):
         words, rows = _words(batch["text"]), []
         for item_id, first, length in zip(batch["item_id"].to_pylist(), words.starts, words.lengths.tolist()):
             size = min(length, matching.passage_words)
             if size < matching.shingle_words:
                 continue
-            for start in [*range(0, length - size, size // 2), length - size]:
+            wording = window_hashes(words.hashes[first : first + length], length).view(np.int64)[0]
+            for start in range(length - size + 1):
                 passage = words.hashes[first + start : first + start + size]
                 features = window_hashes(passage, _FEATURE_WORDS)
                 shingles = arrays.distinct(window_hashes(passage, matching.shingle_words).view(np.int64))
                 rows.append(
                     {
                         "item_id": item_id,
+                        "wording": wording,
                         "passage": window_hashes(passage, size).view(np.int64)[0],
                         "width": len(features),
-                        "fingerprint": fingerprint(features).view(np.int64),
+                        "fingerprint": None if start % (size // 2) else fingerprint(features).view(np.int64),
                         "shingles": shingles,
                     }
                 )
@@ -83,11 +89,11 @@ def _cut_passages(batches: arrays.Batches, matching: Matching) -> Iterator[pa.Re
 
 
 def _weighted_passages(benchmark: DataFrame, matching: Matching, work: Workspace) -> DataFrame:
-    """The passages with ``weights``: a shingle that several share, as of a template, weighs under 1."""
+    """The passages with ``weights``: a shingle that several items share, as of a template, weighs under 1."""
     items = benchmark.where("item_id IS NOT NULL").select("item_id", or_empty("text").alias("text"))
     passages = items.mapInArrow(partial(_cut_passages, matching=matching), _PASSAGES)
     uses = work.keep(passages.withColumn("shingle", F.explode("shingles")).drop("shingles"))
-    weights = work.keep(uses.groupBy("shingle").agg((1 / (1 + F.log(F.count_distinct("passage")))).alias("weight")))
+    weights = work.keep(uses.groupBy("shingle").agg((1 / (1 + F.log(F.count_distinct("wording")))).alias("weight")))
     return (
         uses.join(weights, "shingle")
         .groupBy("item_id", "passage", "width", "fingerprint")
@@ -117,14 +123,18 @@ class _Finder:
         self._keys, self._key_owners = np.concatenate(keys), arrays.owners_of(list(map(len, keys)))
         self._widths = passages["width"].to_numpy()
         self._spans = self._widths + _FEATURE_WORDS - matching.shingle_words
-        fingerprints = passages["fingerprint"].to_numpy().view(np.uint64)
-        self._numbers = {width: np.flatnonzero(self._widths == width) for width in set(self._widths.tolist())}
+        fingerprints = passages["fingerprint"].fill_null(0).to_numpy().view(np.uint64)
+        indexed = np.flatnonzero(passages["fingerprint"].is_valid().to_numpy())
+        widths = self._widths[indexed]
+        self._numbers = {width: indexed[widths == width] for width in set(widths.tolist())}
         self._indexes = {
             width: HammingIndex(fingerprints[numbers], matching.radius) for width, numbers in self._numbers.items()
         }
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int]]:
         """The first word of a window, and a passage of its size with a near fingerprint."""
+        if not self._indexes:
+            return
         features = window_hashes(words.hashes, _FEATURE_WORDS)
         for start in range(0, len(features), _WINDOWS_AT_ONCE):
             part = features[start : start + _WINDOWS_AT_ONCE + self._matching.passage_words]
