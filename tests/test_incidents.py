@@ -9,7 +9,9 @@ from tests.compare import assert_rows, rows_of
 from tests.rows import at, event, frame
 from watchtide.operators.diagnosis.report import incident_reports
 from watchtide.operators.diagnosis.search import find_incidents
+from watchtide.operators.diagnosis.symptoms import abnormal_steps, value_totals
 from watchtide.schemas import EVENT
+from watchtide.sources.scratch import materialize
 
 DAY = 1440
 
@@ -129,3 +131,21 @@ def test_an_outage_and_a_conversion_drop_give_one_report_each(crowded):
     assert_rows(crowded.where("symptom LIKE '%drop'"), expected, *crowded.columns[:5])
     outage = crowded.where("symptom = 'traffic_drop' AND severity != 'minor'")
     assert_rows(outage, [(0.0, 0, [])], "observed", "events", "example_event_ids")
+
+
+def test_an_outage_in_the_newest_hours_of_a_year_is_judged(spark):
+    end = 365 * DAY
+    counts = {(offset, region): 200 for offset in range(0, end, 15) for region in ("north", "south")}
+    for offset in range(end - 180, end, 15):
+        del counts[offset, "north"]
+    # A step that has only begun, clocks that run ahead, and a busy client whose clock is wrong.
+    counts |= {(end, "south"): 60, (end + 15, "north"): 2, (end + 30, "south"): 1, (end + 600, "south"): 200}
+    rows = [(at(offset), region, count, 0, 0.0, 0.0, 0, 0) for (offset, region), count in counts.items()]
+    cells = spark.createDataFrame(
+        rows,
+        "window_start timestamp, region string, events long, errors long,"
+        " log_latency double, log_latency_squared double, checkouts long, converted long",
+    )
+    drops = abnormal_steps(materialize(value_totals(cells, ["region"])), threshold=6, min_factor=3, min_events=20)
+    expected = [("traffic_drop", "north", at(offset)) for offset in range(end - 180, end, 15)]
+    assert_rows(drops, expected, "symptom", "dimension_value", "window_start")

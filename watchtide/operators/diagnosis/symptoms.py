@@ -46,8 +46,8 @@ SYMPTOMS = {
 _TOTALS = ("events", "errors", "log_latency", "log_latency_squared", "checkouts", "converted")
 # Values of these dimensions come and go by design, so their traffic never counts as dropping.
 _TRANSIENT = ("app_version",)
-# Wrong clocks scatter a few events beyond both ends of the data. Drops are judged between these shares.
-_COVERED = (0.005, 0.995)
+# Wrong clocks scatter a few events beyond both ends of the data: less than this share of a usual step's.
+_STRAY_SHARE = 0.1
 # Nine tenths of squared normal deviations lie below this.
 _CHI_SQUARED_90 = 2.706
 
@@ -79,17 +79,31 @@ def by_value(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return whole.select("*", each_dimension([EVERYTHING, *dimensions]))
 
 
+def _inner_steps(traffic: DataFrame) -> DataFrame:
+    """The steps that, like both their neighbours, have more than stray events for their hour of the day.
+
+    Drops are judged from the first to the last of them. That leaves out one step at either end of
+    the data, which they may fill only in part, however long the history is.
+    """
+    hour = Window.partitionBy(step_within("window_start", HOUR, DAY))
+    around = steps(shift("window_start", -STEP), shift("window_start", STEP), STEP)
+    return (
+        traffic.withColumn("usual", F.percentile("events", 0.5, F.col("events")).over(hour))
+        .where(F.col("events") >= _STRAY_SHARE * F.col("usual"))
+        .select(F.explode(around).alias("window_start"))
+        .groupBy("window_start")
+        .count()
+        .where("count = 3")
+    )
+
+
 def value_totals(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The totals per step and value, with the ``last`` step that the data cover.
 
     From its first event on, a value has a row of zeros for every covered step without one.
     """
-    seconds = F.unix_seconds("window_start")
     traffic = cells.groupBy("window_start").agg(F.sum("events").alias("events"))
-    first, last = (
-        overall(traffic, floor_to(F.timestamp_seconds(F.percentile(seconds, share, F.col("events"))), STEP))
-        for share in _COVERED
-    )
+    first, last = (overall(_inner_steps(traffic), end("window_start")) for end in (F.min, F.max))
     seen = by_value(cells, dimensions).select("window_start", *VALUE, *_TOTALS)
     silent = (
         seen.groupBy(*VALUE)
