@@ -1,8 +1,13 @@
 import random
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import awkward, by_id, edited, odd_texts, prose, table
+from watchtide.llm import quality
 from watchtide.llm.quality import QualityRules, assess_quality
+from watchtide.sources.scratch import Workspace
 
 
 def test_statistics_equal_brute_force_on_repetitive_texts(spark):
@@ -41,3 +46,30 @@ def test_a_hot_host_loses_its_boilerplate_and_keeps_its_near_copies(spark):
     assessed = assess_quality(table(spark, kept | signed | stitched, source={}))
     expected = {key: (True, text) for key, text in kept.items()} | dict.fromkeys(stitched, (False, ""))
     assert by_id(assessed.select("*", "document.text"), "kept", "text") == expected
+
+
+def test_near_copies_are_not_joined_shingle_by_shingle(spark, monkeypatch):
+    copies, words = 200, 400
+    texts = {n: f"{prose(1000, words, per_line=20)}\n{prose(n, 3)}" for n in range(copies)}
+    docs = table(spark, texts, source={})
+    join, sizes = type(docs).join, []
+
+    def counted(*arguments):
+        joined = join(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(type(docs), "join", counted)
+    assert by_id(assess_quality(docs), "kept", "n_removed_lines") == dict.fromkeys(texts, (True, 0))
+    assert max(sizes) < copies * words / 4
+
+
+def test_holders_counted_by_passage_equal_a_plain_count(spark):
+    texts = {n: edited(prose(n % 3, 120), n, n % 5) for n in range(60)}
+    texts |= {60: "", 61: "one", 62: prose(62, 50), 63: f"{prose(0, 70)} {prose(1, 30)} {prose(0, 120)}"}
+    docs = table(spark, texts, key="text_hash", host={n: "ab"[n % 2] for n in texts})
+    sets = by_id(docs.withColumn("shingles", quality._shingles(F.col("text"))), "host", "shingles")
+    holders = Counter((host, shingle) for host, shingles in sets.values() for shingle in shingles)
+    expected = {key: sorted((holders[host, it], it) for it in shingles) for key, (host, shingles) in sets.items()}
+    with Workspace() as work:
+        assert by_id(quality._counted_shingles(docs, work).drop("host"), "counts") == expected

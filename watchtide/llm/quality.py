@@ -16,7 +16,9 @@ from watchtide.sources.scratch import Workspace, materialize
 SYMBOL = r"[#*$%&|<>]"
 
 _SHINGLE_WORDS = 5
+_MEAN_PASSAGE_SHINGLES = 8
 _TEXT, _LINE, _FAMILY = ["host", "text_hash"], ["host", "line_hash"], ["host", "family"]
+_PASSAGE = ["host", "passage_hash"]
 
 
 @dataclass(frozen=True)
@@ -107,6 +109,64 @@ def _shingles(text: Column) -> Column:
     return given(F.split(_normal(corpus.words(text)), " "), hashes)
 
 
+def _passages(shingles: Column) -> Column:
+    """Cuts ``shingles`` into runs. Their values place the cuts, so a stretch is cut alike in every text."""
+
+    def is_start(at: Column) -> Column:
+        return (at == 1) | (F.element_at(shingles, at) % _MEAN_PASSAGE_SHINGLES == 0)
+
+    def cut(starts: Column) -> Column:
+        def passage(start: Column, index: Column) -> Column:
+            end = F.coalesce(F.get(starts, index + 1), F.size(shingles) + 1)
+            return F.slice(shingles, start, end - start)
+
+        return F.transform(starts, passage)
+
+    return given(F.filter(F.sequence(F.lit(1), F.size(shingles)), is_start), cut)
+
+
+def _contents(uses: DataFrame, *scope: str) -> DataFrame:
+    """A row per ``shingle`` of each distinct passage of a ``scope``, with the passage's number of ``copies``."""
+    return (
+        uses.groupBy(*scope, "passage")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("passage_hash", F.xxhash64("passage"))
+        .select(*scope, "passage_hash", "copies", F.explode("passage").alias("shingle"))
+    )
+
+
+def _shared(contents: DataFrame, *scope: str) -> DataFrame:
+    """Each ``shingle`` that several texts of a ``scope`` have, and the number of these ``holders``."""
+    return contents.groupBy(*scope, "shingle").agg(F.sum("copies").alias("holders")).where("holders > 1")
+
+
+def _counted_shingles(texts: DataFrame, work: Workspace) -> DataFrame:
+    """Per text its ``passages``, and as ``counts`` the ``holders`` of each ``shingle`` on its host, in order.
+
+    A text has each of its shingles in exactly one passage, so the copies of passages add up to exact
+    counts. Shingles are looked up once per distinct passage, however many texts repeat it.
+    """
+    passages = F.explode(given(_shingles(F.col("text")), _passages))
+    uses = work.keep(texts.select(*_TEXT, passages.alias("passage")))
+    contents = work.keep(_contents(uses, "host"))
+    shared = work.keep(_shared(contents, "host"))
+    found = work.keep(
+        contents.join(shared.hint("shuffle_hash"), ["host", "shingle"])
+        .groupBy(_PASSAGE)
+        .agg(F.collect_list(F.struct("holders", "shingle")).alias("shared"))
+    )
+    own = F.transform(
+        F.array_except(F.flatten("passages"), "shared.shingle"),
+        lambda shingle: F.struct(F.lit(1).cast("long").alias("holders"), shingle.alias("shingle")),
+    )
+    return (
+        corpus.attach(uses.withColumn("passage_hash", F.xxhash64("passage")), found, *_PASSAGE)
+        .groupBy(_TEXT)
+        .agg(F.collect_list("passage").alias("passages"), F.flatten(F.collect_list("shared")).alias("shared"))
+        .select(*_TEXT, "passages", F.sort_array(F.concat(own, "shared")).alias("counts"))
+    )
+
+
 def _families(texts: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """The ``family`` of each near copy among distinct texts, by ``host`` and ``text_hash``.
 
@@ -119,27 +179,19 @@ def _families(texts: DataFrame, percent: int, work: Workspace) -> DataFrame:
         median = F.get(ordered, (F.size(ordered) / 2).cast("int"))["holders"]
         return F.array_min(F.filter(ordered, lambda use: use["holders"].between(median / 2, median * 2))["shingle"])
 
-    uses = work.keep(texts.select(*_TEXT, F.explode(_shingles(F.col("text"))).alias("shingle")))
-    shared = work.keep(uses.groupBy("host", "shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
-    grouped = work.keep(
-        corpus.attach(uses, shared, "host", "shingle")
-        .fillna(1, ["holders"])
-        .groupBy(_TEXT)
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("uses"))
-        .select(*_TEXT, anchor(F.col("uses")).alias("family"), F.col("uses.shingle").alias("shingles"))
-    )
+    family = given(F.col("counts"), anchor).alias("family")
+    grouped = work.keep(_counted_shingles(texts, work).select(*_TEXT, family, "passages"))
     sizes = work.keep(grouped.groupBy(_FAMILY).agg(F.count("*").alias("members")).where("members > 1"))
+    uses = grouped.select(*_FAMILY, F.explode("passages").alias("passage"))
     cores = work.keep(
-        grouped.select(*_FAMILY, F.explode("shingles").alias("shingle"))
-        .groupBy(*_FAMILY, "shingle")
-        .agg(F.count("*").alias("holders"))
-        .where("holders > 1")
+        _shared(_contents(uses, *_FAMILY), *_FAMILY)
         .join(sizes, _FAMILY)
         .where("2 * holders > members")
         .groupBy(_FAMILY)
         .agg(F.collect_list("shingle").alias("core"))
     )
-    overlap, larger = F.size(F.array_intersect("shingles", "core")), F.greatest(F.size("shingles"), F.size("core"))
+    shingles = F.flatten("passages")
+    overlap, larger = F.size(F.array_intersect(shingles, "core")), F.greatest(F.size(shingles), F.size("core"))
     return work.keep(grouped.join(cores, _FAMILY).where(100 * overlap >= percent * larger).select(*_TEXT, "family"))
 
 
