@@ -51,6 +51,13 @@ def test_each_stage_alone_drops_only_its_own_cases_and_keeps_the_columns(spark,
     assert all(size == (text and len(text)) for text, size in kept.values())
 
 
+def test_a_family_of_near_copies_passes_the_first_stage_whole_without_a_join_per_word(spark, folder, join_sizes):
+    copies, words = 150, 600
+    texts = {n: edited(prose(70, words, per_line=30), n, 1) for n in range(copies)}
+    assert by_id(corpus_pipeline.apply_quality_rules(spark, documents(spark, texts), folder), "text") == texts
+    assert max(join_sizes) < copies * words / 4
+
+
 def test_no_documents_give_no_pieces(spark, folder):
     documents(spark, {}).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()

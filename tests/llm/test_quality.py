@@ -48,20 +48,12 @@ def test_a_hot_host_loses_its_boilerplate_and_keeps_its_near_copies(spark):
     assert by_id(assessed.select("*", "document.text"), "kept", "text") == expected
 
 
-def test_near_copies_are_not_joined_shingle_by_shingle(spark, monkeypatch):
+def test_near_copies_are_not_joined_shingle_by_shingle(spark, join_sizes):
     copies, words = 200, 400
     texts = {n: f"{prose(1000, words, per_line=20)}\n{prose(n, 3)}" for n in range(copies)}
     docs = table(spark, texts, source={})
-    join, sizes = type(docs).join, []
-
-    def counted(*arguments):
-        joined = join(*arguments)
-        sizes.append(joined.count())
-        return joined
-
-    monkeypatch.setattr(type(docs), "join", counted)
     assert by_id(assess_quality(docs), "kept", "n_removed_lines") == dict.fromkeys(texts, (True, 0))
-    assert max(sizes) < copies * words / 4
+    assert max(join_sizes) < copies * words / 4
 
 
 def test_holders_counted_by_passage_equal_a_plain_count(spark):
