@@ -1,6 +1,7 @@
 """Repeated bytes, repeated passages and near duplicates against brute force."""
 
 import random
+import re
 from itertools import groupby
 
 import numpy as np
@@ -12,12 +13,13 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpora import awkward, by_id, edited, odd_texts, prose, table
 from watchtide.llm import arrays
-from watchtide.llm.dedup import jaccard
+from watchtide.llm.dedup import jaccard, repeats
 from watchtide.llm.dedup.de_bruijn import compact_paths, remove_repeated_passages
 from watchtide.llm.dedup.deep_shallow import sort_suffixes
 from watchtide.llm.dedup.jaccard import similarity_classes
-from watchtide.llm.dedup.suffix_array import remove_repeated_bytes
+from watchtide.llm.dedup.suffix_array import _stretches, remove_repeated_bytes
 from watchtide.llm.text import Texts, Words
+from watchtide.session import setting
 from watchtide.sources.scratch import Workspace
 
 quick = settings(deadline=None, database=None, derandomize=True)
@@ -81,6 +83,36 @@ def test_a_very_long_periodic_text_makes_no_large_bucket(spark):
     assert by_id(remove_repeated_bytes(docs), "spans", "kept") == expected
 
 
+def test_repeated_bytes_shuffle_the_texts_once_and_of_their_keys_only_counts(spark, monkeypatch, capsys, tmp_path):
+    table(spark, tangled_texts()).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    writer_of = type(docs).write.fget
+    monkeypatch.setattr(type(docs), "write", property(lambda rows: rows.explain("formatted") or writer_of(rows)))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        remove_repeated_bytes(docs).write.save(format="noop", mode="overwrite")
+
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    shuffled = [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+    assert sum("text" in columns for columns in shuffled) == 1
+    assert all("count" in columns for columns in shuffled if columns & {"key", "keys"})
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
+def test_keys_are_counted_across_blocks_and_without_the_copies(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_BLOCK_BYTES", 120)
+    common, rare, unique = (prose(seed, 30).encode("ascii", "ignore").decode()[:50] for seed in range(3))
+    texts = table(spark, dict(enumerate([common] * 40 + [rare, rare, unique, unique, "", None])))
+    with Workspace() as work:
+        found = repeats.repeated_stretches(texts, texts.where("doc_id = 43"), lambda some: _stretches(some, 50), work)
+        assert by_id(found, "repeated") == {n: [(0, 40 if n < 40 else 2)] for n in range(42)}
+
+
+@pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}, {1: prose(1, 40), 2: prose(2, 40)}])
+def test_a_corpus_without_any_repeat_keeps_all_its_bytes(spark, texts):
+    cleaned = remove_repeated_bytes(awkward(table(spark, texts)))
+    assert by_id(cleaned, "spans", "kept") == {key: ([], (text or "").encode()) for key, text in texts.items()}
+
+
 @pytest.mark.parametrize("min_words", [50, 4])
 def test_repeated_passages(spark, min_words):
     texts = tangled_texts()

@@ -111,7 +111,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
-    texts = corpus.document_texts(docs)
+    texts = repeats.stored_by_id(corpus.document_texts(docs))
     with Workspace() as work:
         copies = repeats.exact_copies(texts, work)
         suspects = work.keep(

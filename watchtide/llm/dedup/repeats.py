@@ -11,20 +11,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtide.llm import arrays
 from watchtide.llm.corpus import attach
 from watchtide.llm.text import Texts, Words, mix
-from watchtide.sources.scratch import Workspace, materialize
+from watchtide.sources.scratch import Workspace, materialize_bucketed
 
 SPANS = "array<struct<start: long, end: long>>"
 
+_KEYS = "block long, doc_id long, keys array<long>"
+_KEY_COUNTS = "block long, key long, count long"
+_REPEATED = "doc_id long, repeated array<struct<ordinal: int, count: long>>"
+
 # Only periodic text has longer stretches. Cutting them lets a count of stretches measure work.
 _LONGEST_STRETCH = 64
 # Shorter keys shuffle faster. Two that collide only add a stretch to the exact search.
 _KEY_BITS = 48
+# The keys of so much text are counted, and later looked up, at once.
+_BLOCK_BYTES = 1 << 22
 _TO_THE_END = 1 << 31
 
 
@@ -71,6 +78,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def stored_by_id(texts: DataFrame) -> DataFrame:
+    """``texts``, shuffled once and stored so that copies, stretches and spans are joined to them in place."""
+    return materialize_bucketed(texts.repartition("doc_id"), "doc_id")
+
+
 def later_holders(rows: DataFrame, work: Workspace) -> DataFrame:
     """The ``rows`` whose ``digest`` also occurs with a smaller ``doc_id``."""
     holders = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -84,27 +96,48 @@ def exact_copies(texts: DataFrame, work: Workspace) -> DataFrame:
     return work.keep(later_holders(digests, work))
 
 
+def _count_keys(block: pa.Table) -> pa.Table:
+    """How often each key occurs in one block."""
+    keys, counts = np.unique(pc.list_flatten(block["keys"]).to_numpy(), return_counts=True)
+    return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys, "count": counts})
+
+
+def _list_repeated(block: pa.Table, repeated: pa.Table) -> pa.Table:
+    """The texts of one block that have any of the ``repeated`` keys, with the list of those stretches."""
+    lengths = arrays.list_counts(block["keys"])
+    places = pc.index_in(pc.list_flatten(block["keys"]), repeated["key"])
+    found = places.is_valid().to_numpy()
+    ordinals = arrays.ranges(0, lengths)[found].astype(np.int32)
+    counts = repeated["count"].take(places.drop_null()).to_numpy()
+    stretches = pa.StructArray.from_arrays([ordinals, counts], ["ordinal", "count"])
+    rows, sizes = np.unique(arrays.owners_of(lengths)[found], return_counts=True)
+    return pa.table({"doc_id": block["doc_id"].take(rows), "repeated": arrays.as_lists(stretches, sizes)})
+
+
 def repeated_stretches(
     texts: DataFrame, copies: DataFrame, stretches_of: Callable[[Texts], Stretches], work: Workspace
 ) -> DataFrame:
     """The ``texts`` that have ``repeated`` stretches, each listed as its ``ordinal`` and its key's ``count``.
 
-    The ``copies`` take no part.
+    The ``copies`` take no part. Keys are stored by *block*, some texts that were read together and are
+    named after the first. Only each block's count per key is shuffled, and the totals above one come
+    back to it. So however common a key is, its task gets one row per block.
     """
 
     def list_keys(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches, size=1 << 17):
-            found = stretches_of(Texts.of(batch["text"]))
-            keys = arrays.as_lists(found.keys, np.bincount(found.rows, minlength=len(batch)))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "keys": keys})
+        for block in arrays.small_batches(batches, size=_BLOCK_BYTES):
+            for batch in arrays.small_batches([block], size=1 << 17):
+                found = stretches_of(Texts.of(batch["text"]))
+                keys = arrays.as_lists(found.keys, np.bincount(found.rows, minlength=len(batch)))
+                name = pa.repeat(block["doc_id"][0], len(batch))
+                yield pa.record_batch({"block": name, "doc_id": batch["doc_id"], "keys": keys})
 
-    listed = F.sort_array(F.collect_list(F.struct("ordinal", "count"))).alias("repeated")
     with Workspace() as counting:
-        keyed = texts.mapInArrow(list_keys, "doc_id long, keys array<long>").join(copies, "doc_id", "anti")
-        keys = counting.keep(keyed).select("doc_id", F.posexplode("keys").alias("ordinal", "key"))
-        # Joined as a table of its own, since Spark splits hot keys only between two plain shuffles.
-        counts = counting.keep(keys.groupBy("key").count().where("count > 1"))
-        found = work.keep(keys.join(counts.hint("shuffle_hash"), "key").groupBy("doc_id").agg(listed))
+        keyed = texts.join(copies.hint("shuffle_hash"), "doc_id", "anti").mapInArrow(list_keys, _KEYS)
+        blocks = counting.keep_bucketed(keyed, "block").groupBy("block")
+        counts = blocks.applyInArrow(_count_keys, _KEY_COUNTS)
+        totals = counts.withColumn("count", F.sum("count").over(Window.partitionBy("key"))).where("count > 1")
+        found = work.keep(blocks.cogroup(totals.groupBy("block")).applyInArrow(_list_repeated, _REPEATED))
     return attach(texts, found, "doc_id").where("repeated IS NOT NULL")
 
 
@@ -112,7 +145,8 @@ def with_spans(texts: DataFrame, spans: DataFrame, copies: DataFrame) -> DataFra
     """``texts`` with the list of their ``spans``; that of a copy covers all of it."""
     whole = copies.select("doc_id", F.lit(0).alias("start"), F.lit(_TO_THE_END).alias("end"))
     listed = F.collect_list(F.struct("start", "end")).alias("spans")
-    return attach(texts, materialize(spans.unionByName(whole).groupBy("doc_id").agg(listed)), "doc_id")
+    by_text = spans.unionByName(whole).groupBy("doc_id").agg(listed)
+    return attach(texts, materialize_bucketed(by_text, "doc_id"), "doc_id")
 
 
 class Removal(NamedTuple):

@@ -109,7 +109,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, bucket_size: int
     """
     if min_bytes < CELL:
         raise ValueError(f"min_bytes must be at least {CELL}")
-    texts = document_texts(docs)
+    texts = repeats.stored_by_id(document_texts(docs))
     with Workspace() as work:
         copies = repeats.exact_copies(texts, work)
         suspects = repeats.repeated_stretches(texts, copies, partial(_stretches, width=min_bytes), work)

@@ -12,6 +12,8 @@ from watchtide.sources.files import TemporaryFolder
 
 # Once a table is written, nothing reads the shuffles that led to it.
 _WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# By default a task sorts its rows by bucket, even if they all belong to one or a few.
+_BUCKET_SETTINGS = _WRITE_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -36,6 +38,18 @@ def _write(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def _write_bucketed(rows: DataFrame, folder: TemporaryFolder, key: str) -> DataFrame:
+    spark, name = rows.sparkSession, f"watchtide_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with fallback_settings(spark, _BUCKET_SETTINGS):
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{folder}/rows")
+    # Only the catalog can describe buckets. The frame and its files outlast the entry there.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     return str(_new_folder(spark))
@@ -59,6 +73,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows, _new_folder(rows.sparkSession))
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but the result is joined and grouped by ``key`` without a shuffle.
+
+    There is a bucket per shuffle partition, and each task writes a file per bucket that it has rows
+    for. So ``rows`` should come from a shuffle by ``key``, or have few keys in each task.
+    """
+    return _write_bucketed(rows, _new_folder(rows.sparkSession), key)
+
+
 class Workspace:
     """Scratch tables for the steps of one computation, freed when its ``with`` block ends."""
 
@@ -76,6 +99,11 @@ class Workspace:
         self._folders.append(_new_folder(rows.sparkSession))
         return _write(rows, self._folders[-1])
 
+    def keep_bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        """Like ``materialize_bucketed``, for as long as this workspace lasts."""
+        self._folders.append(_new_folder(rows.sparkSession))
+        return _write_bucketed(rows, self._folders[-1], key)
+
     def advance(self, rows: DataFrame) -> DataFrame:
         """Keeps the next state of a loop, and then frees all earlier tables."""
         table = self.keep(rows)
