@@ -2,17 +2,20 @@
 
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.rows import at, data_files, event, frame, land, record
 from watchtide.functions.time import HOUR, MILLISECOND, SECOND
+from watchtide.jobs import health
 from watchtide.jobs.alerts import revise_alerts
 from watchtide.jobs.chain import Intervals, RunningChain, StageError, run_chain, run_streams
 from watchtide.jobs.gold import repair_gold
 from watchtide.jobs.repair import recovered_events, repair_chain
 from watchtide.jobs.silver import rebuild_silver, reprocess_quarantine
 from watchtide.schemas import ALERT, ANOMALY, EVENT, GOLD, QUARANTINE, RECORD, REVISED_ALERT
+from watchtide.session import setting
 from watchtide.sources.topics import FolderTopic
 from watchtide.streaming.silver import start_silver
 
@@ -53,6 +56,28 @@ def test_a_running_chain_takes_new_messages_repeats_its_jobs_and_resumes(lake, s
     assert not lake.gold.spark.streams.active
 
 
+def test_a_running_chain_does_not_read_a_stale_layer_again(spark, lake, send, monkeypatch, caplog):
+    judge, examined, encoding = health.table_freshness, {}, "spark.sql.parquet.outputTimestampType"
+
+    def counted(rows, layer, *arguments):
+        examined[layer] = rows.count()
+        return judge(rows, layer, *arguments)
+
+    monkeypatch.setattr(health, "table_freshness", counted)
+    topic, on_demand = send(*(event(str(n), at(n)) for n in range(30))), Intervals(BRISK.streams, HOUR, HOUR, HOUR)
+    with setting(spark, encoding, "INT96"):
+        spark.conf.unset(encoding)
+        with RunningChain(topic, lake, intervals=on_demand, clock=lambda: at(100)) as chain:
+            chain.catch_up()
+            chain.run_now("freshness")
+            chain.run_now("freshness")
+        assert spark.conf.get(encoding, None) is None
+    assert examined == {"BRONZE": 1, "SILVER": 1, "GOLD": 1}
+    assert caplog.text.count("SILVER is stale: newest row is 71.0 minutes old") == 2
+    files = [path for layer in (lake.bronze, lake.silver, lake.gold) for path in data_files(layer.path)]
+    assert "INT96" not in {column.physical_type for path in files for column in pq.ParquetFile(path).schema}
+
+
 @pytest.mark.parametrize("stage", ["silver", "hourly"])
 def test_a_failing_stage_is_reported_by_name(lake, send, tmp_path, stage):
     (tmp_path / stage / "a folder that belongs to someone else").mkdir(parents=True)

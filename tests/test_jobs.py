@@ -28,6 +28,7 @@ from watchtide.schemas import (
     layout,
 )
 from watchtide.sources.extract import Extract
+from watchtide.sources.tables import BY_EVENT
 from watchtide.sources.topics import FolderTopic
 from watchtide.streaming.bronze import start_quarantine
 
@@ -220,6 +221,22 @@ def test_freshness_names_every_failing_layer(lake):
         require_fresh(layers, at(15))
 
 
+def test_a_recurring_freshness_check_follows_timeless_late_repeated_and_withdrawn_rows(lake):
+    reached = {}
+
+    def check(verdict: str, *arrivals: dict) -> None:
+        with pytest.raises(UnhealthyLayerError, match=verdict):
+            require_fresh({"SILVER": land(lake.silver, list(arrivals), EVENT)}, at(100), reached=reached)
+
+    check("is empty", event("timeless", None))
+    check(" 90.0 minutes", event(None, at(10)))
+    check(" 90.0 minutes", event("late", at(5)))
+    check(" 60.0 minutes", event("twice", at(40)), event("twice", at(40)))
+    stored = lake.silver.read(EVENT)
+    lake.silver.correct(BY_EVENT, stored.limit(0), stored.where("event_id = 'twice'"))
+    check(" 90.0 minutes")
+
+
 def test_the_chain_handles_only_what_is_new(lake, tmp_path):
     def send(offsets, **fields):
         records = [record(n, event(str(n), at(n), **fields)) for n in offsets]

@@ -16,7 +16,7 @@ from watchtide.streaming.alerts import start_escalations
 from watchtide.streaming.behaviour import CHECKOUT, VISIT, start_abandoned_checkouts, start_visits
 from watchtide.streaming.bronze import start_bronze, start_quarantine
 from watchtide.streaming.gold import ERROR_RATE, start_error_rates, start_gold
-from watchtide.streaming.replay import Replay
+from watchtide.streaming.replay import Replay, RunLog
 from watchtide.streaming.silver import start_silver, start_silver_by_arrival
 from watchtide.streaming.status import LIVE_STATUS, start_live_status
 
@@ -143,6 +143,18 @@ def test_of_differing_copies_the_first_in_the_topic_wins(feed):
     assert_rows(silver.read(EVENT), [(3,)], "metrics.latency_ms")
 
 
+def test_a_run_log_credits_files_without_reading_them(spark, lake):
+    log, context = RunLog(lake.silver, EVENT), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "noting")
+    log.note(1)
+    for run, rows in {2: [event("a", at()), event(None, None)], 3: [], 4: [event("a", at())] * 2}.items():
+        land(lake.silver, rows, EVENT)
+        log.note(run)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("noting")
+    assert_rows(log.rows("run"), [("a", 2), (None, 2), ("a", 4), ("a", 4)], "event_id", "run")
+
+
 def test_a_late_copy_does_not_win_over_a_timely_one_that_follows_it(feed):
     second = [record(n, None) | event("a", at(time)) for n, time in enumerate([50, 51, 52], 1)]
     silver = feed(start_silver_by_arrival, BRONZE, [record(0, None) | event("b", at(60))], second, crash=True)

continuous_chain_job: stop rereading rows that were already seen

Symptom: A running chain read 9.83 million rows to handle 400,000 messages, and more the longer it ran.
Evidence: Every freshness check scanned the layers in full, mostly twice, since their times had no Parquet statistics; the run log read the whole anomaly table after each delivery for its file names; silver passed over each batch once for its size and again for its newest time.
Fix: Write times with statistics and start each freshness check from the newest time last seen, list the run log's files without reading them, and take a silver batch's emptiness and newest time from one aggregate.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1489 -> 1305 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 9.73 -> 6.93 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3833 -> 3775 s, shuffle 4.12 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 59.53 -> 41.32 GB, longest task 51 -> 58 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1383 -> 1339 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 6.93 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -3,7 +3,7 @@
 import logging
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from functools import partial
@@ -14,6 +14,7 @@ from watchtide.defaults import ALLOWED_LATENESS
 from watchtide.functions.time import HOUR, MINUTE, SECOND
 from watchtide.jobs.health import UnhealthyLayerError, require_fresh
 from watchtide.jobs.hourly import rebuild_hourly
+from watchtide.session import TIME_STATISTICS, fallback_settings
 from watchtide.sources.lakehouse import Lakehouse
 from watchtide.sources.topics import EARLIEST, Topic
 from watchtide.streaming.alerts import start_escalations
@@ -111,11 +112,11 @@ def run_chain(topic: Topic, lake: Lakehouse, run_time: datetime, rules: Rules =
         _escalate(lake, run_time)
 
 
-def _log_freshness(lake: Lakehouse, check_time: datetime) -> None:
+def _log_freshness(lake: Lakehouse, check_time: datetime, reached: dict[str, int]) -> None:
     """A stale layer is worth a warning, but no reason to stop the streams that would refresh it."""
     layers = {"BRONZE": lake.bronze, "SILVER": lake.silver, "GOLD": lake.gold}
     try:
-        _log.info("; ".join(require_fresh(layers, check_time)))
+        _log.info("; ".join(require_fresh(layers, check_time, reached=reached)))
     except UnhealthyLayerError as complaint:
         _log.warning(complaint)
 
@@ -134,11 +135,13 @@ class RunningChain:
         intervals: Intervals = Intervals(),
         clock: Callable[[], datetime] = partial(datetime.now, timezone.utc),
     ):
+        self._spark = lake.bronze.spark
         self._starts = _streams(topic, lake, rules, intervals.streams)
+        reached: dict[str, int] = {}
         self._jobs = {
             "escalation": lambda: _escalate(lake, clock()),
             "hourly": lambda: rebuild_hourly(lake.silver, lake.hourly),
-            "freshness": lambda: _log_freshness(lake, clock()),
+            "freshness": lambda: _log_freshness(lake, clock(), reached),
         }
         self._turns = {name: threading.Lock() for name in self._jobs}
         self._timers = [
@@ -148,8 +151,11 @@ class RunningChain:
         self._running: dict[str, StreamingQuery] = {}
         self._failures: list[StageError] = []
         self._stopped = threading.Event()
+        self._settings = ExitStack()
 
     def __enter__(self) -> "RunningChain":
+        # File sinks ask the session at every batch, so the setting must last as long as they run.
+        self._settings.enter_context(fallback_settings(self._spark, TIME_STATISTICS))
         try:
             for name, start in self._starts.items():
                 with _stage(name):
@@ -188,6 +194,7 @@ class RunningChain:
             stream.stop()
         for timer in filter(threading.Thread.is_alive, self._timers):
             timer.join()
+        self._settings.close()
 
     def _recur(self, job: str, interval: timedelta) -> None:
         try:

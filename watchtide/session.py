@@ -7,11 +7,13 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
+TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # These affect speed and memory only. Results are the same on any session.
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **TIME_STATISTICS,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # This is also the smallest split, and the default of 4 MB holds half a million gold rows.
     "spark.sql.files.openCostInBytes": "1m",

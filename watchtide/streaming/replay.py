@@ -7,6 +7,7 @@ A replay reproduces that from a stored table, for instance to see what an outage
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from watchtide.functions.time import instant
 from watchtide.schemas import INT, layout
-from watchtide.sources.scratch import Workspace, scratch_folder
+from watchtide.sources.scratch import scratch_folder
 from watchtide.sources.tables import Table, no_rows
 from watchtide.streaming.runtime import catch_up
 
@@ -88,22 +89,19 @@ class RunLog:
     def __init__(self, table: Table, schema: StructType):
         self._table = table
         self._schema = schema
-        self._work = Workspace()
-        self._runs: DataFrame | None = None
+        self._runs: dict[str, int] = {}
 
     def note(self, run: int) -> None:
-        """Credits ``run`` with the files that are new since the last call. Runs must ascend."""
-        if not self._table.location.exists():
-            return
-        files = self._with_files().select("file", F.lit(run).alias("run"))
-        sightings = files if self._runs is None else files.union(self._runs)
-        self._runs = self._work.advance(sightings.groupBy("file").agg(F.min("run").alias("run")))
+        """Credits ``run`` with the files that are new since the last call. They are listed, not read."""
+        for path in self._table.read(self._schema, missing_ok=True).inputFiles():
+            self._runs.setdefault(path.rpartition("/")[2], run)
 
     def rows(self, run_column: str) -> DataFrame:
         """The rows of the table, each with the run that appended it."""
-        if self._runs is None:
+        if not self._runs:
             return no_rows(self._table.spark, layout(self._schema, **{run_column: INT}))
-        return self._with_files().join(self._runs, "file").drop("file").withColumnRenamed("run", run_column)
+        runs = pa.table({"file": list(self._runs), run_column: pa.array(self._runs.values(), pa.int32())})
+        return self._with_files().join(self._table.spark.createDataFrame(runs), "file").drop("file")
 
     def _with_files(self) -> DataFrame:
         return self._table.read(self._schema).withColumn("file", F.col("_metadata.file_name"))

@@ -100,11 +100,12 @@ def start_silver_by_arrival(
         before = newest.before(batch_id)
         watermark = overall(before, shift(floor_to(F.max("event_time"), MILLISECOND), -lateness))
         with cached(batch), Workspace() as work:
-            if batch.count():
+            latest = batch.agg(F.unix_micros(F.max("event_time"))).first()[0]
+            if latest is not None:
                 surplus = work.keep(_surplus_copies(batch, watermark))
                 kept = batch.where(F.col("is_new").isNull()).join(surplus, list(RECORD_ID), "anti")
                 silver.append_batch(kept.select(BRONZE.names), batch_id)
-            times = batch.select("event_time").union(before)
-            newest.store(batch_id, times.agg(F.max("event_time").alias("event_time")))
+        reached = F.greatest(F.max("event_time"), F.timestamp_micros(F.lit(latest).cast("long")))
+        newest.store(batch_id, before.coalesce(1).agg(reached.alias("event_time")))
 
     return for_each_batch(marked, keep_first, checkpoint, every)
