@@ -1,5 +1,6 @@
 """The chain while it keeps running, and the jobs that repair and revise its tables."""
 
+import re
 import time
 
 import pyarrow.parquet as pq
@@ -10,11 +11,11 @@ from tests.rows import at, data_files, event, frame, land, record
 from watchtide.functions.time import HOUR, MILLISECOND, SECOND
 from watchtide.jobs import health
 from watchtide.jobs.alerts import revise_alerts
-from watchtide.jobs.chain import Intervals, RunningChain, StageError, run_chain, run_streams
+from watchtide.jobs.chain import Intervals, Rules, RunningChain, StageError, run_chain, run_streams
 from watchtide.jobs.gold import repair_gold
 from watchtide.jobs.repair import recovered_events, repair_chain
 from watchtide.jobs.silver import rebuild_silver, reprocess_quarantine
-from watchtide.schemas import ALERT, ANOMALY, EVENT, GOLD, QUARANTINE, RECORD, REVISED_ALERT
+from watchtide.schemas import ALERT, ANOMALY, BRONZE, EVENT, GOLD, QUARANTINE, RECORD, REVISED_ALERT
 from watchtide.session import setting
 from watchtide.sources.topics import FolderTopic
 from watchtide.streaming.silver import start_silver
@@ -114,6 +115,45 @@ def test_repaired_events_count_once_while_the_streams_go_on(lake, send, tmp_path
     assert data_files(tmp_path) == files
 
 
+def arrival(offset: int, event_id: str | None, minute: float, **position) -> dict:
+    return record(offset, None, **position) | event(event_id, at(minute))
+
+
+def test_a_repair_reads_silver_once_for_its_ids_and_once_for_its_windows(spark, lake, monkeypatch, capsys):
+    streamed = [arrival(0, "a", 0), arrival(1, "newest", 30)]
+    land(lake.bronze, [*streamed, arrival(2, "late", 0)], BRONZE)
+    land(lake.silver, streamed, BRONZE)
+    land(lake.gold, [], GOLD)
+    frames = type(spark.range(0))
+    writer_of = frames.write.fget
+    monkeypatch.setattr(frames, "write", property(lambda rows: rows.explain("formatted") or writer_of(rows)))
+    assert repair_chain(lake) == (1, 1)
+    assert len(re.findall(r"Location: .*/silver\]", capsys.readouterr().out)) == 2
+    assert_gold(lake, {0: 2})
+
+
+def test_a_repair_copes_with_repeats_that_only_silver_holds_and_with_nulls(lake):
+    kept = [arrival(5, "newest", 30), *[arrival(6, "unplaced", 3, partition_id=None)] * 2]
+    land(lake.bronze, [*kept, arrival(7, None, 0), arrival(8, "untimed", 2, broker_time=None)], BRONZE)
+    land(lake.silver, [*kept, arrival(0, "expired", 0), arrival(1, "expired", 1)], BRONZE)
+    land(lake.gold, [], GOLD)
+    assert repair_chain(lake) == (3, 2)
+    assert_rows(lake.silver.read(BRONZE), [("expired", 0), ("newest", 5), ("untimed", 8)], "event_id", "record_offset")
+    assert_gold(lake, {0: 1, 2: 1})
+    assert repair_chain(lake) == (0, 0)
+
+
+@pytest.mark.parametrize(
+    ("minutes", "lateness", "closed"),
+    [([], 600, 0), ([0, 10.9], 600, 0), ([0, 11], 600, 1), ([0, 1.4], 30, 0), ([0, 1.5], 30, 1)],
+)
+def test_a_repair_closes_a_window_exactly_when_the_lateness_has_passed(lake, minutes, lateness, closed):
+    for table in (lake.bronze, lake.silver):
+        land(table, [arrival(n, str(n), minute) for n, minute in enumerate(minutes)], BRONZE)
+    land(lake.gold, [], GOLD)
+    assert repair_chain(lake, Rules(lateness=lateness * SECOND)) == (0, closed)
+
+
 def test_the_single_repair_jobs_accept_the_tables_of_the_chain(spark, lake, send):
     run_chain(send(event("a", at(0)), event("text", at(0), latency_ms="12"), event("b", at(30))), lake, at(99))
     assert lake.gold.folders("event_date") == ["2025-01-20"]

@@ -1,8 +1,8 @@
 """Repairing the tables of a chain with the events that its streams rejected or dropped as late."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from watchtide.functions.time import MINUTE, floor_to, instant, shift
@@ -18,19 +18,41 @@ from watchtide.sources.tables import BY_EVENT, BY_WINDOW, Table
 
 
 def _missed_firsts(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The position of the first arrival of each id that silver does not hold exactly once."""
+    """The position of the first arrival of each id that silver does not hold exactly once.
+
+    ``is_offered`` is false if only silver has that arrival, and ``is_stored`` if it has no row of the id.
+    """
     position, is_stored = F.struct(*ARRIVAL_ORDER), F.col("is_stored")
     copies = offered.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
-    is_right = (F.count_if(is_stored) == 1) & (F.min(F.when(is_stored, position)) == F.min(position))
-    by_id = copies.groupBy("event_id").agg(F.min(position).alias("first"), is_right.alias("is_right"))
-    return by_id.where("NOT is_right").select("event_id", "first.*")
+    first_offered, first_stored = F.min(F.when(~is_stored, position)), F.min(F.when(is_stored, position))
+    first = F.least(first_offered, first_stored)
+    by_id = copies.groupBy("event_id").agg(
+        first.alias("first"),
+        first_offered.eqNullSafe(first).alias("is_offered"),
+        first_stored.isNotNull().alias("is_stored"),
+        ((F.count_if(is_stored) == 1) & (first_stored == first)).alias("is_right"),
+    )
+    return by_id.where("NOT is_right").select("event_id", "first.*", "is_offered", "is_stored")
 
 
 def _repair_silver(offered: DataFrame, silver: Table, work: Workspace) -> int:
     stored = silver.read(BRONZE)
     missed = work.keep(_missed_firsts(offered, stored))
-    firsts = offered.unionByName(stored).join(missed, list(RECORD_ID), "semi").dropDuplicates(["event_id"])
-    return silver.correct(BY_EVENT, work.keep(firsts), stored.join(missed, "event_id", "semi"))
+    candidates = offered if missed.where("NOT is_offered").isEmpty() else offered.unionByName(stored)
+    firsts = candidates.join(missed, list(RECORD_ID), "semi").dropDuplicates(["event_id"])
+    # What silver holds of these ids is known to be wrong, so the ids alone can stand for those rows.
+    outdated = missed.where("is_stored").select("event_id").unionByName(stored.limit(0), allowMissingColumns=True)
+    return silver.correct(BY_EVENT, work.keep(firsts), outdated)
+
+
+def _closed_windows(events: DataFrame, lateness: timedelta, work: Workspace) -> DataFrame:
+    """The gold rows of ``events`` that end at least ``lateness`` before the newest of them."""
+    written = Observation()
+    windows = work.keep(window_metrics(events).observe(written, F.max(F.unix_micros("window_start")).alias("last")))
+    last_minute = F.timestamp_micros(F.lit(written.get["last"]).cast("long"))
+    # If the lateness is whole minutes, every time within the last minute closes the same windows.
+    newest = overall(events, F.max("event_time")) if lateness % MINUTE else last_minute
+    return windows.where(F.col("window_end") <= shift(newest, -lateness))
 
 
 def repair_chain(lake: Lakehouse, rules: Rules = Rules(), since: datetime | None = None) -> tuple[int, int]:
@@ -45,7 +67,7 @@ def repair_chain(lake: Lakehouse, rules: Rules = Rules(), since: datetime | None
     first_window = floor_to(instant(since), MINUTE) if since else None
     with Workspace() as work:
         repairable = work.keep(repairable_messages(lake.quarantine))
-        offered = lake.bronze.read(BRONZE).where(arrived).unionByName(repaired_events(repairable))
+        offered = lake.bronze.read(BRONZE).where(arrived).unionByName(work.keep(repaired_events(repairable)))
         events = _repair_silver(valid_events(offered, rules.max_lead), lake.silver, work)
         release_repairable(lake.quarantine, repairable)
 
@@ -53,9 +75,7 @@ def repair_chain(lake: Lakehouse, rules: Rules = Rules(), since: datetime | None
         if since:
             silver = silver.where(F.col("event_time") >= first_window)
             gold = gold.where(F.col("window_start") >= first_window)
-        watermark = overall(silver, shift(F.max("event_time"), -rules.lateness))
-        closed = work.keep(window_metrics(silver).where(F.col("window_end") <= watermark))
-        return events, lake.gold.correct(BY_WINDOW, closed, gold)
+        return events, lake.gold.correct(BY_WINDOW, _closed_windows(silver, rules.lateness, work), gold)
 
 
 def recovered_events(lake: Lakehouse) -> DataFrame:
